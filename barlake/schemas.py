@@ -71,6 +71,7 @@ HISTORY = _schema(
 )
 LANDED_BARS = _schema(load_id=_LONG, **_BAR, landed_at=_CLOCK)
 LOAD_RUNS = _schema(load_id=_LONG, as_of=_DAY, started_at=_CLOCK, run_kind=_TEXT)
+SYMBOLS = _schema(ticker=_TEXT)
 WATCHLISTS = _schema(list_id=_LONG, slot=IntegerType(), ticker=_TEXT)
 CORPORATE_ACTIONS = _schema(
     action_id=_LONG, ticker=_TEXT, ex_date=_DAY, kind=_TEXT, ratio=_DOUBLE, amount=_DOUBLE

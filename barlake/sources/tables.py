@@ -1,8 +1,10 @@
 """Read the input tables from a data folder that holds one `<name>.parquet` for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barlake import schemas
+from barlake.operators.conform import lowercase_columns, select_columns
 from barlake.storage.files import child
 
 # The wide downloads are missing here, because their columns depend on the symbols asked for.
@@ -26,6 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet files from outside, in a declared layout.
+
+    Spark would fill a missing column with nulls, so the files' own columns are checked first.
+    """
+    select_columns(lowercase_columns(spark.read.parquet(path)), schema.names)
+    return spark.read.schema(schema).parquet(path)
+
+
 def table_as_landing(data_dir: str, name: str) -> str:
     """A landing path under which a stream finds an input table's files.
 

@@ -11,6 +11,8 @@ from barlake.operators.conform import lowercase_columns
 from barlake.storage.partitioned import batched_listing, clustered, parallel_writes
 from barlake.storage.scratch import fresh_path
 
+PRICE_TABLE = "daily_prices"
+
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database under the warehouse root, or at `location`. One that exists is kept."""
@@ -61,7 +63,7 @@ def table_scan(spark: SparkSession, table: str) -> DataFrame:
 
 
 def publish_prices(
-    bars: DataFrame, database: str, table: str = "daily_prices", location: str | None = None
+    bars: DataFrame, database: str, table: str = PRICE_TABLE, location: str | None = None
 ) -> DataFrame:
     """Publish bars to SQL readers as a table partitioned by ticker, and return that table.
 
