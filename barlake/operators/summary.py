@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,6 +53,5 @@ def preview(rows: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFr
     Each task keeps only its own first `n`, so the table is never sorted as a whole.
     """
     first = (rows.orderBy(*order_by) if order_by else rows).limit(n)
-    entries = F.collect_list(F.struct(F.struct(*order_by).alias("order"), F.struct("*").alias("row")))
-    numbered = first.agg(F.sort_array(entries).alias("entries")).select(F.posexplode("entries"))
-    return numbered.select((F.col("pos") + 1).alias("position"), "col.row.*")
+    among_first = Window.orderBy(*order_by or [F.lit(0)])
+    return first.select(F.row_number().over(among_first).alias("position"), "*")

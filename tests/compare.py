@@ -27,10 +27,18 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(query: Callable, data_dir: str) -> pa.Table:
+    with database(data_dir) as connection:
+        return connection.sql(sql_for(query)).to_arrow_table()
+
+
+def sql_rows(query: Callable, data_dir: str) -> list[tuple]:
+    return _tuples(sql_result(query, data_dir))
+
+
 def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
     """The query gives the same columns, types and rows as its SQL."""
-    with database(data_dir) as connection:
-        expected = connection.sql(sql_for(query)).to_arrow_table()
+    expected = sql_result(query, data_dir)
     found = query(spark, data_dir).toArrow()
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(_tuples(found), _tuples(expected))

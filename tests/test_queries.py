@@ -4,7 +4,7 @@ import pytest
 
 from barlake.registry import ready_made_queries
 from barlake.sqlfiles import sql_for
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sql_rows
 
 QUERIES = ready_made_queries()
 EXACT = [name for name, query in QUERIES.items() if sql_for(query)]
@@ -18,6 +18,7 @@ def test_sample_data(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_odd_values(spark, awkward_dir, no_broadcasts, zone_with_clock_changes, name):
+    assert sql_rows(QUERIES[name], awkward_dir), "the odd tables should give this query work"
     assert_matches_sql(spark, QUERIES[name], awkward_dir)
 
 
