@@ -5,11 +5,8 @@ make a tile, which is one unit of work of bounded size however long the list is.
 single tile, so each member's series is shuffled once per list rather than once per pair.
 """
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barlake.analytics import tiles
@@ -30,19 +27,23 @@ _SERIES_PER_TASK = 20_000
 
 
 def watchlist_correlations(
-    watchlists: DataFrame, history: DataFrame, min_days: int = MIN_DAYS, block_size: int = BLOCK_SIZE
+    watchlists: DataFrame,
+    history: DataFrame,
+    min_days: int = MIN_DAYS,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Per pair of tickers that share a list, the Pearson correlation of their log returns.
 
     A pair needs `min_days` common days. The correlation is null if either return is constant.
     """
-    pairs = _over_tiles(
-        _tiles(watchlists, history, min_days, block_size),
+    pairs = _tiles(watchlists, history, min_days, block_size).applyInArrow(
         lambda tile: tiles.pair_correlations(tile, min_days),
         "ticker_a string, ticker_b string, days bigint, correlation double",
     )
     return pairs.groupBy("ticker_a", "ticker_b").agg(
-        F.count("*").alias("lists"), F.max("days").alias("days"), F.max("correlation").alias("correlation")
+        F.count("*").alias("lists"),
+        F.max("days").alias("days"),
+        F.max("correlation").alias("correlation"),
     )
 
 
@@ -57,29 +58,42 @@ def comoving_groups(
 
     A group is named by its least ticker. Tiles give out at most one edge per member, never pairs.
     """
-    edges = _over_tiles(
-        _tiles(watchlists, history, min_days, block_size),
-        lambda tile: tiles.linking_edges(tile, min_days, at_least),
-        "ticker string, root string",
+    edges = _tiles(watchlists, history, min_days, block_size).applyInArrow(
+        lambda tile: tiles.linking_edges(tile, min_days, at_least), "ticker string, root string"
     )
-    roots = connected_components(edges).withColumnRenamed("node", "ticker")
-    sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg((F.count("*") + 1).alias("group_size"))
+    roots = connected_components(edges).toDF("ticker", "group_ticker")
+    sizes = roots.groupBy("group_ticker").agg((F.count("*") + 1).alias("group_size"))
     priced = history.where(is_positive("adj_close")).select("ticker").distinct()
     grouped = (
         keep_keys(priced, watchlists, "ticker")
         .join(roots, "ticker", "left")
-        .select("ticker", F.coalesce("root", "ticker").alias("group_ticker"))
+        .withColumn("group_ticker", F.coalesce("group_ticker", "ticker"))
     )
-    return spread_join(grouped, sizes, "group_ticker", "left", spread_by=["ticker"]).fillna(1, ["group_size"])
+    sized = spread_join(grouped, sizes, "group_ticker", "left", spread_by=["ticker"])
+    return sized.fillna(1, ["group_size"])
+
+
+def _tiles(
+    watchlists: DataFrame, history: DataFrame, min_days: int, block_size: int
+) -> GroupedData:
+    """Per tile, its members with their `block` and their whole series."""
+    members = spread_join(
+        _place_in_tiles(list_members(watchlists), block_size),
+        _series(keep_keys(history, watchlists, "ticker"), min_days),
+        "ticker",
+        spread_by=_TILE,
+        rows_per_task=_SERIES_PER_TASK,
+    )
+    return members.groupBy(*_TILE)
 
 
-def _tiles(watchlists: DataFrame, history: DataFrame, min_days: int, block_size: int) -> DataFrame:
-    """One row per tile and member, with the member's `block` and its whole `series`."""
-    members = list_members(watchlists).drop("slot")
+def _place_in_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Hash each member into a block of its list, and repeat it for every tile of that block."""
     sizes = members.groupBy("list_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    long_lists = sizes.where(F.col("blocks") > 1)
     blocks = F.coalesce("blocks", F.lit(1))
-    placed = (
-        spread_join(members, sizes.where(F.col("blocks") > 1), "list_id", "left", spread_by=["ticker"])
+    return (
+        spread_join(members, long_lists, "list_id", "left", spread_by=["ticker"])
         .withColumn("block", F.pmod(F.xxhash64("ticker"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
@@ -90,12 +104,12 @@ def _tiles(watchlists: DataFrame, history: DataFrame, min_days: int, block_size:
             F.greatest("block", "other").alias("high_block"),
         )
     )
-    returns = log_returns(keep_keys(history, watchlists, "ticker")).where(is_finite("log_return"))
-    entry = F.struct(F.unix_date("date").alias("day"), "log_return")
-    series = returns.groupBy("ticker").agg(F.collect_list(entry).alias("series"))
-    long_enough = series.where(F.array_size("series") >= min_days)
-    return spread_join(placed, long_enough, "ticker", spread_by=_TILE, rows_per_task=_SERIES_PER_TASK)
 
 
-def _over_tiles(members: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    return members.groupBy(*_TILE).applyInArrow(work, schema)
+def _series(history: DataFrame, min_days: int) -> DataFrame:
+    """Per symbol, its `days` and `returns` as two arrays in step, one entry per day at most."""
+    returns = log_returns(history).where(is_finite("log_return"))
+    entry = F.struct(F.unix_date("date").alias("days"), F.col("log_return").alias("returns"))
+    series = returns.groupBy("ticker").agg(F.collect_list(entry).alias("series"))
+    long_enough = series.where(F.array_size("series") >= min_days)
+    return long_enough.select("ticker", "series.days", "series.returns")

@@ -18,7 +18,8 @@ def team_payroll(staff: DataFrame) -> DataFrame:
         .groupBy("scope", "salary")
         .agg(F.count("*").alias("people"))
     )
-    nobody = staff.sparkSession.range(1, numPartitions=1).select(everyone.alias("scope"), F.lit(0).alias("people"))
+    one_row = staff.sparkSession.range(1, numPartitions=1)
+    nobody = one_row.select(everyone.alias("scope"), F.lit(0).alias("people"))
     paid = F.sum(F.when(F.col("salary").isNotNull(), F.col("people")).otherwise(0))
     total = F.sum(F.col("salary").cast("decimal(19, 0)") * F.col("people").cast("decimal(18, 0)"))
     totals = (

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from barlake.functions.days import week_start
 from barlake.functions.numbers import is_positive
 from barlake.operators.adjust import adjusted_history
-from barlake.operators.history import by_date, gap_days, trading_days, usable_prices
+from barlake.operators.history import before_now, by_date, gap_days, trading_days, usable_prices
 from barlake.schemas import PRICES
 
-# Within a block of the exponential average, weights grow by no more than this factor.
-_WEIGHT_RANGE = 1e12
+# Within a block of the exponential average, weights differ by no more than this factor.
+_WEIGHT_RANGE = 1e100
 
 
-def moving_averages(history: DataFrame, simple: Sequence[int] = (20, 50), exponential: int = 20) -> DataFrame:
+def moving_averages(
+    history: DataFrame, simple: Sequence[int] = (20, 50), exponential: int = 20
+) -> DataFrame:
     """Simple and exponential averages of the adjusted close, counted in usable bars.
 
     A simple average is null until it has all its bars. The exponential one starts at the first
@@ -26,15 +28,16 @@ def moving_averages(history: DataFrame, simple: Sequence[int] = (20, 50), expone
     """
     bars = usable_prices(history).withColumn("bar", F.row_number().over(by_date()))
     averages = {f"sma_{span}": _simple_average(span) for span in simple}
-    smoothed = _with_exponential_average(bars.withColumns(averages), exponential, f"ema_{exponential}")
-    return smoothed.select("ticker", "date", "price", *averages, f"ema_{exponential}")
+    smoothed = _with_exponential_average(bars.withColumns(averages), exponential)
+    ema = F.col("ema").alias(f"ema_{exponential}")
+    return smoothed.select("ticker", "date", "price", *averages, ema)
 
 
 def _simple_average(span: int) -> Column:
     return F.when(F.col("bar") >= span, F.avg("price").over(by_date().rowsBetween(1 - span, 0)))
 
 
-def _with_exponential_average(bars: DataFrame, span: int, name: str) -> DataFrame:
+def _with_exponential_average(bars: DataFrame, span: int) -> DataFrame:
     """Unroll the recursion `ema = share * price + decay * previous` into running sums.
 
     Within a block of bars it is a running sum of prices with growing weights, scaled back. Blocks
@@ -48,18 +51,18 @@ def _with_exponential_average(bars: DataFrame, span: int, name: str) -> DataFram
     length = max(1, int(math.log(_WEIGHT_RANGE) / -math.log(decay)))
 
     step = (F.col("bar") - 1) % length
-    blocked = bars.withColumn("block", F.floor((F.col("bar") - 1) / length))
+    blocked = bars.withColumns(
+        {"block": F.floor((F.col("bar") - 1) / length), "weight": F.pow(decay, length - 1 - step)}
+    )
     in_block = Window.partitionBy("ticker", "block").orderBy("date")
-    term = F.col("price") * F.when(F.col("bar") == 1, 1.0).otherwise(share) * F.pow(decay, length - 1 - step)
+    term = F.col("price") * F.when(F.col("bar") == 1, 1.0).otherwise(share) * F.col("weight")
     running = F.sum(term).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    own = blocked.withColumn("own", running / F.pow(decay, length - 1 - step))
+    own = blocked.withColumn("own", running / F.col("weight"))
 
-    before = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    block_ends = F.collect_list(F.when(step == length - 1, F.col("own"))).over(before)
+    block_ends = F.collect_list(F.when(step == length - 1, F.col("own"))).over(before_now())
     carried = F.aggregate("block_ends", F.lit(0.0), lambda carry, end: carry * decay**length + end)
-    return own.withColumn("block_ends", block_ends).withColumn(
-        name, F.col("own") + carried * F.pow(decay, step + 1)
-    )
+    ema = F.col("own") + carried * F.pow(decay, step + 1)
+    return own.withColumn("block_ends", block_ends).withColumn("ema", ema)
 
 
 def filled_closes(history: DataFrame) -> DataFrame:
@@ -71,9 +74,8 @@ def filled_closes(history: DataFrame) -> DataFrame:
     bars = usable_prices(history).withColumn("until", until)
     days = gap_days(bars, F.col("date"), F.col("until"), trading_days(history))
     stale = F.row_number().over(Window.partitionBy("ticker", "date").orderBy("day")) - 1
-    return days.withColumn("days_stale", stale).select(
-        "ticker", F.col("day").alias("date"), "price", F.col("date").alias("source_date"), "days_stale"
-    )
+    filled = days.select("ticker", "day", "price", "date", stale)
+    return filled.toDF("ticker", "date", "price", "source_date", "days_stale")
 
 
 def period_bars(history: DataFrame) -> DataFrame:

@@ -68,8 +68,9 @@ def _correlate(tile: pa.Table, min_days: int) -> Pairs:
     sum_x, sum_y = sums[first, second], sums[second, first]
     squares_x, squares_y = squares[first, second], squares[second, first]
     spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
+    joint_spread = products[first, second] - sum_x * sum_y / count
     with np.errstate(invalid="ignore", divide="ignore"):
-        correlation = (products[first, second] - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y)
+        correlation = joint_spread / np.sqrt(spread_x * spread_y)
     correlation[(squares_x == 0) | (squares_y == 0)] = np.nan
     shaky = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
     for pair in np.flatnonzero(shaky):
@@ -80,12 +81,11 @@ def _correlate(tile: pa.Table, min_days: int) -> Pairs:
 
 def _as_matrix(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Returns by ticker and day, zero in the gaps, and ones where there is no gap."""
-    series = tile["series"].combine_chunks()
-    entries = series.flatten()
-    row = np.repeat(np.arange(len(tile)), series.value_lengths().to_numpy())
-    days, column = np.unique(entries.field("day").to_numpy(), return_inverse=True)
+    own_days, own_returns = (tile[name].combine_chunks() for name in ("days", "returns"))
+    row = np.repeat(np.arange(len(tile)), own_days.value_lengths().to_numpy())
+    days, column = np.unique(own_days.flatten().to_numpy(), return_inverse=True)
     returns, present = np.zeros((2, len(tile), len(days)))
-    returns[row, column] = entries.field("log_return").to_numpy()
+    returns[row, column] = own_returns.flatten().to_numpy()
     present[row, column] = 1
     return returns, present
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from barlake.functions.numbers import nan_to_null
 from barlake.operators.filters import trailing_period
 from barlake.operators.history import price_growth
-from barlake.operators.joins import keep_keys, spread_join
+from barlake.operators.joins import is_small, keep_keys, spread_join
 from barlake.schemas import FIELDS, PRICES
+from barlake.session import shuffle_partitions
 
 # Members per task of a join, where each member then turns into a month, or years, of rows.
 _MEMBERS_FOR_A_MONTH = 50_000
@@ -65,16 +66,22 @@ def align_watchlists(watchlists: DataFrame, history: DataFrame, as_of: date) ->
 def watchlist_returns(watchlists: DataFrame, history: DataFrame, base: float = 100.0) -> DataFrame:
     """Every list as an equal-weight portfolio that is rebalanced daily and starts at `base`.
 
-    A member without a price on a day is left out of that day's mean.
+    A member without a price on a day is left out of that day's mean. While the lists are small
+    enough to broadcast, each task takes whole days and averages them without a further shuffle.
     """
-    growth = price_growth(keep_keys(history, watchlists, "ticker")).where(F.col("growth").isNotNull())
-    held = spread_join(
-        list_members(watchlists).drop("slot"),
-        growth.select("ticker", "date", "growth"),
-        "ticker",
-        spread_by=["list_id"],
-        rows_per_task=_MEMBERS_FOR_A_HISTORY,
+    members = list_members(watchlists).drop("slot")
+    growth = (
+        price_growth(keep_keys(history, watchlists, "ticker"))
+        .where(F.col("growth").isNotNull())
+        .select("ticker", "date", "growth")
     )
+    if is_small(members):
+        by_day = growth.repartition(shuffle_partitions(history.sparkSession), "date")
+        held = by_day.join(F.broadcast(members), "ticker")
+    else:
+        held = spread_join(
+            members, growth, "ticker", spread_by=["list_id"], rows_per_task=_MEMBERS_FOR_A_HISTORY
+        )
     days = held.groupBy("list_id", "date").agg(
         F.count("*").alias("members"), F.avg("growth").alias("day_growth")
     )

@@ -44,7 +44,10 @@ def validate_bars(history: DataFrame, clean: str, quarantine: str) -> DataFrame:
 def price_spikes(history: DataFrame, times: float = 5.0) -> DataFrame:
     """Bars whose adjusted close is over `times` as high, or as low, as that of both neighbours."""
     bars = usable_prices(history).withColumns(
-        {"previous_price": F.lag("price").over(by_date()), "next_price": F.lead("price").over(by_date())}
+        {
+            "previous_price": F.lag("price").over(by_date()),
+            "next_price": F.lead("price").over(by_date()),
+        }
     )
     price, before, after = F.col("price"), F.col("previous_price"), F.col("next_price")
     up = (price > times * before) & (price > times * after)
@@ -57,8 +60,11 @@ def missing_bar_ranges(history: DataFrame) -> DataFrame:
     """The runs of trading days that a symbol lacks between two days on which it has a close."""
     present = history.where(is_finite("close")).select("ticker", "date").distinct()
     gaps = present.withColumn("next_date", F.lead("date").over(by_date()))
-    lacking = gap_days(gaps, F.date_add("date", 1), F.date_sub("next_date", 1), trading_days(history))
+    first, last = F.date_add("date", 1), F.date_sub("next_date", 1)
+    lacking = gap_days(gaps, first, last, trading_days(history))
     holes = lacking.groupBy("ticker", "date").agg(
-        F.min("day").alias("first_missing"), F.max("day").alias("last_missing"), F.count("*").alias("days")
+        F.min("day").alias("first_missing"),
+        F.max("day").alias("last_missing"),
+        F.count("*").alias("days"),
     )
     return holes.drop("date")

@@ -1,6 +1,6 @@
 """Watch which fields the provider sends, to notice a change before it fails a load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.names import ascii_lower
@@ -10,23 +10,29 @@ def provider_field_drift(replies: DataFrame) -> DataFrame:
     """Per run and field, how many replies have it, lack it, or have it more than once.
 
     A field is a label with A to Z lower-cased, and `spellings` counts the labels behind it. Repeats
-    are found within each reply's own array, so no reply is shuffled and no series is read.
+    are neighbours in each reply's sorted labels, so no reply is shuffled and no series is read.
     """
     answered = replies.where(F.col("error").isNull())
-    labelled = answered.select("as_of", F.array_compact(F.col("quotes.label")).alias("labels"))
-    fields = F.col("fields")
-    entries = (
-        labelled.withColumn("fields", F.transform("labels", ascii_lower))
-        .select("as_of", "fields", F.posexplode("labels").alias("place", "label"))
-        .withColumn("field", fields[F.col("place")])
+    labels = F.transform(
+        F.array_compact(F.col("quotes.label")),
+        lambda label: F.struct(ascii_lower(label).alias("field"), label.alias("label")),
     )
-    is_first = F.array_position(fields, F.col("field")) == F.col("place") + 1
-    repeats = F.array_size(fields) - F.array_size(F.array_remove(fields, F.col("field"))) > 1
-    spellings = entries.groupBy("as_of", "field", "label").agg(
-        F.count_if(is_first).alias("replies"), F.count_if(is_first & repeats).alias("clashes")
+    entries = answered.select("as_of", F.sort_array(labels).alias("labels")).select(
+        "as_of", "labels", F.posexplode("labels").alias("place", "entry")
+    )
+
+    def same_field(offset: int) -> Column:
+        neighbour = F.get("labels", F.col("place") + offset)
+        return neighbour["field"].eqNullSafe(F.col("entry.field"))
+
+    spellings = entries.groupBy("as_of", "entry.field", "entry.label").agg(
+        F.count_if(~same_field(-1)).alias("replies"),
+        F.count_if(~same_field(-1) & same_field(1)).alias("clashes"),
     )
     drift = spellings.groupBy("as_of", "field").agg(
-        F.sum("replies").alias("replies"), F.count("*").alias("spellings"), F.sum("clashes").alias("clashes")
+        F.sum("replies").alias("replies"),
+        F.count("*").alias("spellings"),
+        F.sum("clashes").alias("clashes"),
     )
     # One row per calendar day.
     totals = F.broadcast(answered.groupBy("as_of").agg(F.count("*").alias("answered")))

@@ -46,43 +46,36 @@ def load_changes(landed: DataFrame) -> DataFrame:
     A load is compared with the symbol's previous one. A bar counts as withdrawn only if it is not
     older than the load's first day; older ones merely left the trailing month.
     """
-    bars = landed.select(*LOADED_BARS.names).distinct()
-    by_symbol = Window.partitionBy("ticker").orderBy("load_id")
-    loads = (
-        bars.groupBy("ticker", "load_id")
-        .agg(F.count("*").alias("bars"), F.min("date").alias("first_date"))
-        .select(
-            "ticker",
-            "load_id",
-            "bars",
-            F.lag("load_id").over(by_symbol).alias("previous_load_id"),
-            F.lead("load_id").over(by_symbol).alias("next_load_id"),
-            F.lead("first_date").over(by_symbol).alias("next_first_date"),
-        )
-    )
-
     by_bar = Window.partitionBy(*BAR_KEY).orderBy("load_id")
-    fates = bars.select(
+    bars = landed.select(*LOADED_BARS.names).distinct().select(
         *BAR_KEY,
         "load_id",
+        F.lag("load_id").over(by_bar).alias("seen_before_in"),
         F.lead("load_id").over(by_bar).alias("seen_again_in"),
-        F.lead(bar_values()).over(by_bar).eqNullSafe(bar_values()).alias("same"),
+        F.lag(bar_values()).over(by_bar).eqNullSafe(bar_values()).alias("same"),
     )
+    by_symbol = Window.partitionBy("ticker").orderBy("load_id")
+    loads = landed.groupBy("ticker", "load_id").agg(F.min("date").alias("first_date")).select(
+        "ticker",
+        "load_id",
+        F.lag("load_id").over(by_symbol).alias("previous_load_id"),
+        F.lead("load_id").over(by_symbol).alias("next_load_id"),
+        F.lead("first_date").over(by_symbol).alias("next_first_date"),
+    )
+    known = F.coalesce(F.col("seen_before_in") == F.col("previous_load_id"), F.lit(False))
     kept = F.col("seen_again_in").eqNullSafe(F.col("next_load_id"))
-    carried_over = (
-        fates.join(loads.where(F.col("next_load_id").isNotNull()), ["ticker", "load_id"])
-        .groupBy("ticker", F.col("next_load_id").alias("load_id"))
+    changes = (
+        bars.join(loads, ["ticker", "load_id"])
+        .groupBy("ticker", "load_id", "previous_load_id")
         .agg(
-            F.count_if(kept & ~F.col("same")).alias("changed"),
-            F.count_if(kept & F.col("same")).alias("unchanged"),
-            F.count_if(~kept & (F.col("date") >= F.col("next_first_date"))).alias("withdrawn"),
+            F.count_if(~known).alias("added"),
+            F.count_if(known & ~F.col("same")).alias("changed"),
+            F.count_if(known & F.col("same")).alias("unchanged"),
+            F.count_if(~kept & (F.col("date") >= F.col("next_first_date"))).alias("withdrawn_next"),
         )
     )
-
-    counts = ["changed", "unchanged", "withdrawn"]
-    changes = loads.join(carried_over, ["ticker", "load_id"], "left").fillna(0, counts)
-    added = F.col("bars") - F.col("changed") - F.col("unchanged")
-    return changes.select("ticker", "load_id", "previous_load_id", added.alias("added"), *counts)
+    withdrawn = F.lag("withdrawn_next", default=0).over(by_symbol)
+    return changes.withColumn("withdrawn", withdrawn).drop("withdrawn_next")
 
 
 def rescaled_symbols(
@@ -109,8 +102,8 @@ def rescaled_symbols(
         .where((F.col("shared_days") >= min_days) & ~F.col("factor").between(below, above))
     )
     previous = F.lag("load_id").over(Window.partitionBy("ticker").orderBy("load_id"))
-    successive = landed.select("ticker", "load_id").distinct().withColumn("previous_load_id", previous)
-    return factors.join(successive, key, "left_semi")
+    loads = landed.select("ticker", "load_id").distinct()
+    return factors.join(loads.withColumn("previous_load_id", previous), key, "left_semi")
 
 
 def watchlist_freshness(watchlists: DataFrame, landed: DataFrame) -> DataFrame:

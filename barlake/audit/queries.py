@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import defaults
-from barlake.audit import bars, copies, fields, loads, revisions, trades
+from barlake.audit import bars, copies, entries, fields, loads, revisions, trades
 from barlake.schemas import BAR_KEY
 from barlake.sources.tables import read_table
 from barlake.storage.scratch import fresh_path
@@ -31,6 +31,12 @@ def watchlist_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.watchlist_freshness(watchlists, read_table(spark, data_dir, "landed_bars"))
 
 
+def watchlist_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist entries that match no ticker, and the ticker that each probably means."""
+    watchlists = read_table(spark, data_dir, "watchlists")
+    return entries.watchlist_corrections(watchlists, read_table(spark, data_dir, "bar_history"))
+
+
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that each bar has had."""
     return revisions.bar_revisions(read_table(spark, data_dir, "landed_bars"))
@@ -44,8 +50,8 @@ def bars_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as clean and quarantined bars, and list the latter with their flags."""
     history = read_table(spark, data_dir, "bar_history")
-    quarantined = bars.validate_bars(history, fresh_path(spark, "clean"), fresh_path(spark, "quarantine"))
-    return quarantined.select(*BAR_KEY, *bars.rule_flags())
+    clean, quarantine = fresh_path(spark, "clean"), fresh_path(spark, "quarantine")
+    return bars.validate_bars(history, clean, quarantine).select(*BAR_KEY, *bars.rule_flags())
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

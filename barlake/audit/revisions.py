@@ -50,11 +50,9 @@ def bars_as_known(landed: DataFrame, moment: datetime) -> DataFrame:
     final = F.struct(*(F.max_by(field, "load_id").alias(field) for field in FIELDS))
     bars = landed.groupBy(*BAR_KEY).agg(
         *(F.max_by(field, if_known).alias(field) for field in FIELDS),
-        F.max(if_known).alias("known_load_id"),
+        F.max(if_known).alias("load_id"),
         final.alias("final"),
     )
-    return (
-        bars.withColumnRenamed("known_load_id", "load_id")
-        .where(F.col("load_id").isNotNull())
-        .select(*LOADED_BARS.names, (~F.col("final").eqNullSafe(bar_values())).alias("revised_later"))
-    )
+    revised = ~F.col("final").eqNullSafe(bar_values())
+    known_bars = bars.where(F.col("load_id").isNotNull())
+    return known_bars.select(*LOADED_BARS.names, revised.alias("revised_later"))

@@ -2,7 +2,8 @@ WITH answered AS (
     SELECT * FROM provider_replies WHERE error IS NULL
 ), labels AS (
     SELECT reply_id, as_of, quote.label AS label,
-           translate(quote.label, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS field
+           translate(quote.label, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS field
     FROM (SELECT reply_id, as_of, unnest(quotes) AS quote FROM answered)
     WHERE quote.label IS NOT NULL
 ), counted AS (

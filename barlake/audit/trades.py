@@ -31,11 +31,14 @@ def late_trade_ratio(ticks: DataFrame, late_after_seconds: int = 60) -> DataFram
     )
 
 
-def reconcile_ticks_with_bars(ticks: DataFrame, history: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def reconcile_ticks_with_bars(
+    ticks: DataFrame, history: DataFrame, tolerance: float = 0.01
+) -> DataFrame:
     """Compare each day's last trade with the provider's close, on the days that the feed covers."""
     traded = daily_bars(ticks).select(*BAR_KEY, F.col("close").alias("tick_close"), "trades")
     # One row per calendar day, however many trades there are.
-    feed_days = priced_trades(ticks).select(F.col("traded_at").cast("date").alias("date")).distinct()
+    day = F.col("traded_at").cast("date").alias("date")
+    feed_days = priced_trades(ticks).select(day).distinct()
     quoted = (
         history.where(is_finite("close"))
         .join(F.broadcast(feed_days), "date", "left_semi")
@@ -54,18 +57,19 @@ def reconcile_ticks_with_bars(ticks: DataFrame, history: DataFrame, tolerance: f
     return both.select(*BAR_KEY, tick, bar, trades, status.alias("status"))
 
 
-def approx_trade_quantiles(ticks: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
+def approx_trade_quantiles(
+    ticks: DataFrame, quantiles: Mapping[str, float] = QUANTILES
+) -> DataFrame:
     """Per symbol, the number of trades and estimated quantiles of their size.
 
     Each task sends one small sketch per symbol. It keeps bigints, so every estimate is a size that
     was really traded.
     """
-    sketches = (
-        ticks.where(F.col("shares") > 0)
-        .groupBy("ticker")
-        .agg(F.count("*").alias("trades"), F.kll_sketch_agg_bigint("shares", _SKETCH_SIZE).alias("sizes"))
+    sketches = ticks.where(F.col("shares") > 0).groupBy("ticker").agg(
+        F.count("*").alias("trades"), F.kll_sketch_agg_bigint("shares", _SKETCH_SIZE).alias("sizes")
     )
     estimates = [
-        F.kll_sketch_get_quantile_bigint("sizes", F.lit(rank)).alias(name) for name, rank in quantiles.items()
+        F.kll_sketch_get_quantile_bigint("sizes", F.lit(rank)).alias(name)
+        for name, rank in quantiles.items()
     ]
     return sketches.select("ticker", "trades", *estimates)

@@ -168,7 +168,8 @@ def _reload_splits(spark: SparkSession, args: Arguments) -> None:
     """Replace the stored bars of symbols that split by their adjusted full history."""
     actions = read_checked(spark, args.actions, schemas.CORPORATE_ACTIONS)
     history = read_checked(spark, args.history, schemas.HISTORY)
-    rows = maintenance.reload_split_symbols(spark, args.lake, actions, history, args.start, args.end)
+    days = args.start, args.end
+    rows = maintenance.reload_split_symbols(spark, args.lake, actions, history, *days)
     log.info("reloaded %d rows", rows)
 
 

@@ -1,73 +1,125 @@
 """Turn notices of splits and dividends into price adjustments."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.numbers import is_positive
+from barlake.operators.conform import union_all
+from barlake.operators.history import before_now, by_date, up_to_now
 from barlake.operators.joins import keep_keys, spread_join
 from barlake.operators.versions import newest_bars
-from barlake.schemas import LOADED_BARS, PRICES
+from barlake.schemas import BAR_KEY, FIELDS, LOADED_BARS, PRICES
 
 
 def final_notices(actions: DataFrame, kind: str, value: str) -> DataFrame:
-    """Per ticker and `ex_date`, the last notice of a kind, which corrects all before it."""
-    notices = actions.where(F.col("kind") == kind).groupBy("ticker", "ex_date")
-    return notices.agg(F.max("action_id").alias("action_id"), F.max_by(value, "action_id").alias(value))
+    """Per ticker and ex-`date`, the last notice of a kind, which corrects all before it."""
+    return (
+        actions.where(F.col("kind") == kind)
+        .groupBy("ticker", F.col("ex_date").alias("date"))
+        .agg(F.max("action_id").alias("action_id"), F.max_by(value, "action_id").alias(value))
+    )
 
 
 def valid_splits(actions: DataFrame) -> DataFrame:
-    """The final split notices, without those whose ratio makes them void."""
-    return final_notices(actions, "split", "ratio").where(is_positive("ratio"))
+    """The `ratio` of each final split notice, without those that it makes void."""
+    return final_notices(actions, "split", "ratio").where(is_positive("ratio")).drop("action_id")
+
+
+def action_timeline(history: DataFrame, actions: DataFrame) -> DataFrame:
+    """One row per symbol and day with a bar, a split or a dividend, whichever of them it has.
+
+    `is_bar` tells whether the day has a bar. A split has its `ratio`, and a dividend its
+    `action_id`, `amount` and `factor`. `prior_date` and `prior_close` are those of the latest
+    earlier bar with a usable close. Merging the tables, rather than joining them by ranges of days,
+    pairs no action with more than one bar.
+    """
+    bars = history.withColumn("is_bar", F.lit(True))
+    events = union_all([bars, valid_splits(actions), final_notices(actions, "dividend", "amount")])
+    values = (*FIELDS, "adj_close", "is_bar", "ratio", "action_id", "amount")
+    days = events.groupBy(*BAR_KEY).agg(*(F.max(value).alias(value) for value in values))
+
+    def prior(column: str) -> Column:
+        usable = F.when(is_positive("close"), F.col(column))
+        return F.last(usable, ignorenulls=True).over(before_now())
+
+    amount, close = F.col("amount"), F.col("prior_close")
+    priced = days.withColumns({"prior_date": prior("date"), "prior_close": prior("close")})
+    return priced.withColumn("factor", F.when((amount > 0) & (amount < close), 1 - amount / close))
 
 
 def dividend_factors(actions: DataFrame, history: DataFrame) -> DataFrame:
     """Per dividend, the last close before its ex-date and the `factor` for all earlier prices.
 
-    Dividends and closes are merged into one timeline per symbol, with at most one row per calendar
-    day, so no dividend is ever paired with more than one close.
+    The factor is null unless the amount is above zero and below that close.
     """
     dividends = actions.where(F.col("kind") == "dividend")
-    closes = keep_keys(history.where(is_positive("close")), dividends, "ticker")
-    events = dividends.select("ticker", "ex_date", "action_id", "amount").unionByName(
-        closes.select("ticker", F.col("date").alias("ex_date"), "close"), allowMissingColumns=True
-    )
-    days = events.groupBy("ticker", "ex_date").agg(
-        F.max("action_id").alias("action_id"),
-        F.max_by("amount", "action_id").alias("amount"),
-        F.max("close").alias("close"),
-    )
-    earlier = Window.partitionBy("ticker").orderBy("ex_date").rowsBetween(Window.unboundedPreceding, -1)
-    priced = days.select(
+    timeline = action_timeline(keep_keys(history, dividends, "ticker"), dividends)
+    return timeline.where(F.col("action_id").isNotNull()).select(
         "ticker",
-        "ex_date",
+        F.col("date").alias("ex_date"),
         "action_id",
         "amount",
-        F.max(F.when(F.col("close").isNotNull(), F.col("ex_date"))).over(earlier).alias("prior_date"),
-        F.last("close", ignorenulls=True).over(earlier).alias("prior_close"),
+        "prior_date",
+        "prior_close",
+        "factor",
     )
-    amount, close = F.col("amount"), F.col("prior_close")
-    factor = F.when((amount > 0) & (amount < close), 1 - amount / close)
-    return priced.where(F.col("action_id").isNotNull()).withColumn("factor", factor)
+
+
+def adjustment_mismatches(
+    history: DataFrame, actions: DataFrame, tolerance: float = 0.001
+) -> DataFrame:
+    """The bars at which the provider's adjustment and the notices disagree.
+
+    A provider's adjustment is adjusted close over close. From one bar to the next it should grow by
+    exactly the splits and dividends between them: the `expected_step`. Where the `provider_step`
+    differs by more than the tolerance, the `finding` is that an action was `not_applied`, that the
+    step is `unannounced`, or that it has the `wrong_size`.
+    """
+    timeline = with_explained_adjustment(action_timeline(history, actions))
+    bars = timeline.where(is_positive("close") & is_positive("adj_close"))
+    adjustment = F.col("adj_close") / F.col("close")
+    steps = bars.select(
+        *BAR_KEY,
+        F.lag("date").over(by_date()).alias("previous_date"),
+        F.try_divide(adjustment, F.lag(adjustment).over(by_date())).alias("provider_step"),
+        F.exp(F.col("explained") - F.lag("explained").over(by_date())).alias("expected_step"),
+    )
+
+    def agree(one: Column, other: Column | int) -> Column:
+        return F.abs(one - other) <= tolerance * other
+
+    found, expected = F.col("provider_step"), F.col("expected_step")
+    finding = (
+        F.when(agree(expected, 1), "unannounced")
+        .when(agree(found, 1), "not_applied")
+        .otherwise("wrong_size")
+    )
+    return steps.where(~agree(found, expected)).withColumn("finding", finding)
+
+
+def with_explained_adjustment(timeline: DataFrame) -> DataFrame:
+    """Add `explained`: by how much all actions so far have raised the log of the adjustment."""
+    step = F.log(F.coalesce("ratio", F.lit(1.0)) / F.coalesce("factor", F.lit(1.0)))
+    return timeline.withColumn("explained", F.sum(step).over(up_to_now()))
 
 
 def repair_stale_splits(landed: DataFrame, runs: DataFrame, actions: DataFrame) -> DataFrame:
     """Each bar's newest version, divided by the splits that came after the run that fetched it.
 
-    Splits after the latest run are left out, since no load is on their scale yet.
+    Splits after the latest run are left out, since no load is on their scale yet. A symbol's splits
+    travel as one array, with at most one entry per calendar day.
     """
     latest_run = runs.agg(F.max("as_of")).scalar()
     splits = (
         valid_splits(actions)
-        .where(F.col("ex_date") <= latest_run)
+        .where(F.col("date") <= latest_run)
         .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(F.struct("ex_date", "ratio"))).alias("splits"))
-    )
-    dated = spread_join(
-        newest_bars(landed), runs.select("load_id", "as_of"), "load_id", "left", spread_by=["ticker"]
+        .agg(F.sort_array(F.collect_list(F.struct("date", "ratio"))).alias("splits"))
     )
-    # Either side has at most one entry per symbol and calendar day.
-    bars = dated.join(splits, "ticker", "left")
-    missed = F.filter("splits", lambda split: split["ex_date"] > F.col("as_of"))
+    run_days = runs.select("load_id", "as_of")
+    bars = spread_join(newest_bars(landed), run_days, "load_id", "left", spread_by=BAR_KEY)
+    bars = spread_join(bars, splits, "ticker", "left", spread_by=["date"])
+    missed = F.filter("splits", lambda split: split["date"] > F.col("as_of"))
     product = F.aggregate(missed, F.lit(1.0), lambda factor, split: factor * split["ratio"])
     scaled = bars.withColumn("factor", F.coalesce(product, F.lit(1.0)))
     repaired = scaled.withColumns({price: F.try_divide(price, "factor") for price in PRICES})

@@ -12,6 +12,12 @@ def dividend_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.dividend_factors(notices, read_table(spark, data_dir, "bar_history"))
 
 
+def adjustment_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the provider's adjusted closes disagree with the splits and dividends."""
+    notices = read_table(spark, data_dir, "corporate_actions")
+    return actions.adjustment_mismatches(read_table(spark, data_dir, "bar_history"), notices)
+
+
 def repair_stale_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed bars on today's scale, also those last fetched before a split."""
     return actions.repair_stale_splits(

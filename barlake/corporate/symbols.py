@@ -1,6 +1,6 @@
 """Follow ticker changes to the ticker that a symbol has today."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.graphs import follow_chains
@@ -14,29 +14,45 @@ def resolve_symbol_changes(changes: DataFrame) -> DataFrame:
     the higher id counts. Dates rise along a chain, so it ends even if a ticker is used again.
     """
     links = spread_join(
-        changes, _successors(changes), ["new_ticker", "changed_on"], "left", spread_by=["change_id"]
+        changes, _successors(changes), ["new_ticker", "changed_on"], spread_by=["change_id"]
     )
-    end = F.struct(F.col("new_ticker").alias("current_ticker"), F.col("changed_on").alias("last_changed_on"))
-    chains = follow_chains(
-        links.select(F.col("change_id").alias("node"), "old_ticker", "changed_on", "successor", end.alias("end"))
+    chains = follow_chains(links.select(F.col("change_id").alias("node"), "successor"))
+    ends = changes.select(
+        F.col("change_id").alias("last"),
+        F.col("new_ticker").alias("current_ticker"),
+        F.col("changed_on").alias("last_changed_on"),
     )
-    return chains.select(
-        F.col("node").alias("change_id"), "old_ticker", "changed_on", "end.*", F.col("hops").cast("int")
+    resolved = spread_join(chains, ends, "last", spread_by=["node"])
+    return changes.join(resolved.withColumnRenamed("node", "change_id"), "change_id").select(
+        "change_id",
+        "old_ticker",
+        "changed_on",
+        "current_ticker",
+        "last_changed_on",
+        F.col("hops").cast("int"),
     )
 
 
 def _successors(changes: DataFrame) -> DataFrame:
     """For each ticker and each day on which it changes hands, the next change that gives it up.
 
-    Changes are first reduced to one row per ticker and day, which bounds the window by the calendar.
+    Changes are first reduced to one row per ticker and day, so the calendar bounds the window.
     """
-    taken = F.struct(F.col("new_ticker").alias("ticker"), F.lit(None).cast("bigint").alias("given_up_by"))
-    given_up = F.struct(F.col("old_ticker").alias("ticker"), F.col("change_id").alias("given_up_by"))
+
+    def event(ticker: str, given_up_by: Column) -> Column:
+        return F.struct(F.col(ticker).alias("ticker"), given_up_by.alias("given_up_by"))
+
+    taken = event("new_ticker", F.lit(None).cast("bigint"))
+    given_up = event("old_ticker", F.col("change_id"))
     days = (
         changes.select("changed_on", F.inline(F.array(taken, given_up)))
         .groupBy("ticker", "changed_on")
         .agg(F.max("given_up_by").alias("given_up_by"))
     )
-    later = Window.partitionBy("ticker").orderBy(F.desc("changed_on")).rowsBetween(Window.unboundedPreceding, -1)
-    successor = F.last("given_up_by", ignorenulls=True).over(later)
-    return days.select(F.col("ticker").alias("new_ticker"), "changed_on", successor.alias("successor"))
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("changed_on"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        F.col("ticker").alias("new_ticker"),
+        "changed_on",
+        F.last("given_up_by", ignorenulls=True).over(later).alias("successor"),
+    )

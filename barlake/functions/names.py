@@ -13,9 +13,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name."""
-    return F.col(quoted(name))
+def named(name: str, *fields: str) -> Column:
+    """The column with exactly this name, or a field nested in it."""
+    return F.col(".".join(map(quoted, (name, *fields))))
 
 
 def ascii_lower(text: Column) -> Column:

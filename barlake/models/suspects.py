@@ -21,13 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.audit.bars import rule_flags
-from barlake.corporate.actions import final_notices, valid_splits
+from barlake.corporate.actions import action_timeline, with_explained_adjustment
 from barlake.functions.numbers import is_positive
-from barlake.operators.conform import union_all
-from barlake.operators.history import by_date, up_to_now
-from barlake.schemas import PRICES
-from barlake.storage.files import child
-from barlake.storage.scratch import fresh_path, materialize
+from barlake.operators.history import by_date
+from barlake.schemas import BAR_KEY, PRICES
+from barlake.storage.scratch import fresh_path, materialize, scratch_folder
 
 # The score of a bar with missing or impossible values, and the highest there is.
 CERTAIN = 20.0
@@ -41,7 +39,8 @@ _USUAL_QUANTILE = 0.8
 _PRIOR_BARS = 10
 _LEAST_SIZE = 1e-4
 _SYMBOLS_IN_A_MARKET = 5
-_SCORE_DIGITS = 3
+_STEPS_PER_POINT = 1000
+_ACCURACY = 1000
 
 
 @dataclass(frozen=True)
@@ -55,7 +54,8 @@ class Tail:
         """Minus the base-10 logarithm of the share of bars beyond, under a power law."""
         start = max(self.one_in_ten, 1.0)
         decade = math.log(max(self.one_in_hundred / start, 1.5))
-        return F.when(multiple > start, 1 + F.log(multiple / start) / decade).otherwise(multiple / start)
+        beyond = 1 + F.log(multiple / start) / decade
+        return F.when(multiple > start, beyond).otherwise(multiple / start)
 
 
 def suspect_bar_scores(history: DataFrame, actions: DataFrame) -> DataFrame:
@@ -64,117 +64,105 @@ def suspect_bar_scores(history: DataFrame, actions: DataFrame) -> DataFrame:
     Bars of equal score share a rank. The reason is the strongest signal, or the rule that the bar
     breaks.
     """
-    folder = fresh_path(history.sparkSession, "suspects")
-    signals = _less_market_moves(materialize(bar_signals(history, actions), child(folder, "signals")))
-    multiples = materialize(_in_usual_sizes(signals), child(folder, "multiples"))
+    spark = history.sparkSession
+    interim = scratch_folder(spark, "signals")
+    signals = materialize(bar_signals(history, actions), interim.path)
+    multiples = _in_usual_sizes(_less_market_moves(signals), _market_sizes(signals))
+    multiples = materialize(multiples, fresh_path(spark, "multiples"))
+    interim.remove()
     return _ranked(_scored(multiples, _fit_tails(multiples)))
 
 
 def bar_signals(history: DataFrame, actions: DataFrame) -> DataFrame:
     """Per bar, the raw signals in natural-log units, and the first `broken_rule`, if any."""
-    bars = _with_explained_adjustment(history, actions)
-    price, volume = _log("adj_close"), _log("volume")
-    unexplained = price - _log("close") - F.col("explained")
-    bars = bars.withColumns({"log_price": price, "log_volume": volume, "unexplained": unexplained})
-
+    bars = with_explained_adjustment(action_timeline(history, actions)).where("is_bar")
+    logs = {name: F.when(is_positive(name), F.log(name)) for name in (*PRICES, "adj_close")}
+    prices = [logs[name] for name in PRICES]
+    broken = (F.when(flag, rule) for rule, flag in rule_flags().items())
+    bars = bars.select(
+        *BAR_KEY,
+        logs["adj_close"].alias("log_price"),
+        F.log("volume").alias("log_volume"),
+        (logs["adj_close"] - logs["close"] - F.col("explained")).alias("unexplained"),
+        (F.greatest(*prices) - F.least(*prices)).alias("range"),
+        F.coalesce(*broken).alias("broken_rule"),
+    )
     # Comparing with two earlier bars blames a one-day error on that day only, not on the next.
-    steps = [
-        F.abs(F.col("unexplained") - F.lag("unexplained", back).over(by_date())) for back in (1, 2)
-    ]
-    prices = [_log(name) for name in PRICES]
+    steps = [F.col("unexplained") - F.lag("unexplained", back).over(by_date()) for back in (1, 2)]
     return bars.select(
-        "ticker",
-        "date",
+        *BAR_KEY,
         _off_neighbours("log_price").alias("spike"),
-        (F.greatest(*prices) - F.least(*prices)).alias("range"),
-        F.least(*steps).alias("adjustment"),
+        "range",
+        F.least(*map(F.abs, steps)).alias("adjustment"),
         F.abs(_off_neighbours("log_volume")).alias("volume"),
-        F.coalesce(*(F.when(flag, rule) for rule, flag in rule_flags().items())).alias("broken_rule"),
+        "broken_rule",
     )
 
 
-def _with_explained_adjustment(history: DataFrame, actions: DataFrame) -> DataFrame:
-    """The distinct bars, with the log of the adjustment that the actions so far account for."""
-    splits = valid_splits(actions).select("ticker", F.col("ex_date").alias("date"), "ratio")
-    dividends = final_notices(actions, "dividend", "amount").select(
-        "ticker", F.col("ex_date").alias("date"), "amount"
-    )
-    values = [*PRICES, "adj_close", "volume", "is_bar", "ratio", "amount"]
-    days = (
-        union_all([history.withColumn("is_bar", F.lit(True)), splits, dividends])
-        .groupBy("ticker", "date")
-        .agg(*(F.max(value).alias(value) for value in values))
-    )
-    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    prior_close = F.last(F.when(is_positive("close"), F.col("close")), ignorenulls=True).over(earlier)
-    paid_out = F.when(F.col("amount") > 0, -F.log1p(-F.col("amount") / prior_close))
-    step = F.coalesce(F.log("ratio"), F.lit(0.0)) + F.coalesce(paid_out, F.lit(0.0))
-    explained = days.withColumn("step", step).withColumn("explained", F.sum("step").over(up_to_now()))
-    return explained.where("is_bar")
-
-
-def _log(column: str) -> Column:
-    return F.when(is_positive(column), F.log(column))
-
-
 def _off_neighbours(column: str) -> Column:
     """How far a value is from the median of itself and two neighbours on either side."""
     around = [F.lag(column, offset).over(by_date()) for offset in (-2, -1, 1, 2)]
-    values = F.sort_array(F.array_compact(F.array(F.col(column), *around)))
-    size = F.array_size(values)
-    middles = [F.get(values, F.shiftright(end, 1)) for end in (size - 1, size)]
-    return F.col(column) - (middles[0] + middles[1]) / 2
+    nulls_last = F.sort_array(F.array(F.col(column), *around), asc=False)
+    known = F.count(column).over(by_date().rowsBetween(-2, 2)).cast("int")
+    upper, lower = (F.get(nulls_last, F.shiftright(end, 1)) for end in (known - 1, known))
+    return F.col(column) - (upper + lower) / 2
 
 
 def _less_market_moves(signals: DataFrame) -> DataFrame:
-    shared = F.when(F.count("spike") >= _SYMBOLS_IN_A_MARKET, F.percentile_approx("spike", 0.5, 1000))
+    """Make the spike a size, and forgive the part of it that the day's typical symbol shares."""
+    typical = F.percentile_approx("spike", 0.5, _ACCURACY)
+    shared = F.when(F.count("spike") >= _SYMBOLS_IN_A_MARKET, typical).otherwise(0.0)
     # One row per calendar day.
-    market = F.broadcast(signals.groupBy("date").agg(F.coalesce(shared, F.lit(0.0)).alias("market")))
+    market = F.broadcast(signals.groupBy("date").agg(shared.alias("market")))
     own = F.least(F.abs("spike"), F.abs(F.col("spike") - F.col("market")))
     return signals.join(market, "date").withColumn("spike", own).drop("market")
 
 
-def _in_usual_sizes(signals: DataFrame) -> DataFrame:
+def _market_sizes(signals: DataFrame) -> dict[str, float]:
+    sizes = (F.percentile_approx(F.abs(name), _USUAL_QUANTILE, _ACCURACY) for name in _LEARNED)
+    found = signals.agg(*sizes).first()
+    return {name: max(size or 0.0, _LEAST_SIZE) for name, size in zip(_LEARNED, found)}
+
+
+def _in_usual_sizes(signals: DataFrame, market_sizes: dict[str, float]) -> DataFrame:
     """Divide signals by the symbol's usual size, which leans on the market's if it has few bars."""
-    quantiles = (F.percentile_approx(name, _USUAL_QUANTILE, 1000).alias(name) for name in _LEARNED)
-    overall = signals.agg(*quantiles).first()
     symbol = Window.partitionBy("ticker")
 
     def usual(name: str) -> Column:
         bars = F.count(name).over(symbol)
         own = F.coalesce(F.percentile(name, _USUAL_QUANTILE).over(symbol), F.lit(0.0))
-        market = max(overall[name] or 0.0, _LEAST_SIZE)
-        return (bars * own + _PRIOR_BARS * market) / (bars + _PRIOR_BARS)
+        return (bars * own + _PRIOR_BARS * market_sizes[name]) / (bars + _PRIOR_BARS)
 
     sized = signals.withColumns({f"usual_{name}": usual(name) for name in _LEARNED})
-    multiples = ((F.col(name) / F.col(f"usual_{unit}")).alias(name) for name, unit in _UNITS.items())
-    return sized.select("ticker", "date", "broken_rule", *multiples)
+    multiples = {name: F.col(name) / F.col(f"usual_{unit}") for name, unit in _UNITS.items()}
+    return sized.withColumns(multiples).select(*BAR_KEY, "broken_rule", *_UNITS)
 
 
 def _fit_tails(multiples: DataFrame) -> dict[str, Tail]:
-    quantiles = (F.percentile_approx(name, [0.9, 0.99], 2000).alias(name) for name in _LEARNED)
+    quantiles = (F.percentile_approx(name, [0.9, 0.99], _ACCURACY) for name in _LEARNED)
     found = multiples.where(F.col("broken_rule").isNull()).agg(*quantiles).first()
-    return {name: Tail(*(found[name] or (0.0, 0.0))) for name in _LEARNED}
+    return {name: Tail(*(pair or (0.0, 0.0))) for name, pair in zip(_LEARNED, found)}
 
 
 def _scored(multiples: DataFrame, tails: dict[str, Tail]) -> DataFrame:
-    evidence = [
-        F.struct(tails[unit].surprise(F.coalesce(name, F.lit(0.0))).alias("score"), F.lit(name).alias("reason"))
-        for name, unit in _UNITS.items()
-    ]
-    strongest = multiples.withColumn("strongest", F.greatest(*evidence))
-    score = F.when(F.col("broken_rule").isNull(), F.least("strongest.score", F.lit(CERTAIN))).otherwise(CERTAIN)
-    return strongest.select(
-        "ticker",
-        "date",
-        F.round(score, _SCORE_DIGITS).alias("score"),
-        F.coalesce("broken_rule", "strongest.reason").alias("reason"),
+    """Each bar's score as a whole number of small `steps`, and its reason."""
+    surprises = multiples.withColumns(
+        {name: tails[unit].surprise(F.coalesce(name, F.lit(0.0))) for name, unit in _UNITS.items()}
+    )
+    strongest = F.greatest(*_UNITS)
+    signal = (F.when(F.col(name) == strongest, name) for name in _UNITS)
+    score = F.least(F.when(F.col("broken_rule").isNull(), strongest), F.lit(CERTAIN))
+    return surprises.select(
+        *BAR_KEY,
+        F.floor(score * _STEPS_PER_POINT).alias("steps"),
+        F.coalesce("broken_rule", *signal).alias("reason"),
     )
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    """Rank without sorting the bars: rounded scores have at most 20,001 values to count by."""
-    counts = scored.groupBy("score").agg(F.count("*").alias("bars"))
-    higher = F.sum("bars").over(Window.orderBy(F.desc("score"))) - F.col("bars")
-    ranks = F.broadcast(counts.select("score", (higher + 1).alias("rank")))
-    return scored.join(ranks, "score").select("ticker", "date", "score", "rank", "reason")
+    """Rank without sorting the bars: their scores have at most 20,001 values to count by."""
+    counts = scored.groupBy("steps").agg(F.count("*").alias("bars"))
+    higher = F.sum("bars").over(Window.orderBy(F.desc("steps"))) - F.col("bars")
+    ranks = F.broadcast(counts.select("steps", (higher + 1).alias("rank")))
+    score = (F.col("steps") / _STEPS_PER_POINT).alias("score")
+    return scored.join(ranks, "steps", "left").select(*BAR_KEY, score, "rank", "reason")

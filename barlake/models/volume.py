@@ -19,6 +19,7 @@ MIN_EARLIER_BARS = 5
 # The forecast is the mean of the last month, corrected by how these other horizons differ from it.
 _LEVEL_BARS = 20
 _HORIZONS = {"last_bar": 1, "last_two": 2, "last_week": 5, "ever": None}
+_RIDGE = 1e-3
 
 # With fewer training rows than this, fitted weights would be worse than a plain rule.
 _MIN_TRAINING_ROWS = 50
@@ -64,7 +65,7 @@ def forecast_volume(history: DataFrame, train_until: date) -> VolumeForecast:
         "ticker", "date", "actual", "naive", model.prediction().alias("predicted")
     )
     model_error, naive_error = rows.agg(_error("predicted"), _error("naive")).first()
-    log.info("after %s the model's error is %s and the naive one %s", train_until, model_error, naive_error)
+    log.info("error after %s: model %s, naive %s", train_until, model_error, naive_error)
     return VolumeForecast(model, rows, model_error, naive_error)
 
 
@@ -93,7 +94,7 @@ def fit_volume_model(features: DataFrame) -> VolumeModel:
     """Ridge regression by the normal equations, which takes one pass over the rows."""
     assembler = VectorAssembler(inputCols=list(_HORIZONS), outputCol="features")
     examples = assembler.transform(features.withColumn("label", F.col("actual") - F.col("level")))
-    fitted = LinearRegression(solver="normal", regParam=1e-3).fit(examples.select("features", "label"))
+    fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
     return VolumeModel(fitted.intercept, dict(zip(_HORIZONS, map(float, fitted.coefficients))))
 
 

@@ -9,43 +9,40 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.conform import union_all
 from barlake.operators.joins import spread_join
-from barlake.storage.files import child
-from barlake.storage.scratch import fresh_path, materialize, materialize_counting
-
-# Doubling this often covers any chain that can be counted, so only a cycle lasts longer.
-_MAX_DOUBLINGS = 31
+from barlake.storage.scratch import Steps
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
-    """Give each `node` the `end` of the last node on its chain, and the `hops` up to it.
+    """Give each `node` the `last` node of its chain. `hops` counts the nodes from one to the other.
 
-    `links` has one row per `node`, with its `successor`, null at the end of a chain, and an `end`
-    of any type. Other columns are carried along. Every step doubles the distance that unfinished
-    nodes have covered; finished ones are not written again.
+    `links` has one row per `node`, with its `successor`, which is another row's node or null. A
+    node without a successor is its own last and has one hop. Every step doubles the distance that
+    nodes have covered.
     """
-    folder = fresh_path(links.sparkSession, "chains")
-    unfinished = F.col("successor").isNotNull()
-    moving = links.withColumn("hops", F.lit(1).cast("bigint"))
-    finished = []
-    for step in range(_MAX_DOUBLINGS):
-        moved, remaining = materialize_counting(moving, child(folder, str(step)), unfinished)
-        if not remaining:
-            return union_all([*finished, moved]).drop("successor")
-        ahead = union_all([*finished, moved]).select(
-            F.col("node").alias("successor"), F.struct("successor", "end", "hops").alias("ahead")
+    steps = Steps(links.sparkSession, "chains")
+    ends_here = F.col("successor").isNull()
+    reach = links.select(
+        "node",
+        F.coalesce("successor", "node").alias("last"),
+        F.when(ends_here, 0).otherwise(1).cast("bigint").alias("distance"),
+        ends_here.alias("arrived"),
+    )
+    reach, moving = steps.store(reach, counting=~F.col("arrived"))
+    while moving:
+        ahead = reach.toDF("last", "further", "beyond", "arrives")
+        doubled = spread_join(reach, ahead, "last", spread_by=["node"]).select(
+            "node",
+            F.col("further").alias("last"),
+            (F.col("distance") + F.col("beyond")).alias("distance"),
+            F.col("arrives").alias("arrived"),
         )
-        finished.append(moved.where(~unfinished))
-        joined = spread_join(moved.where(unfinished), ahead, "successor", "left", spread_by=["node"])
-        moving = joined.withColumns(
-            {
-                "successor": F.col("ahead.successor"),
-                "end": F.when(F.col("ahead").isNull(), F.col("end")).otherwise(F.col("ahead.end")),
-                "hops": F.col("hops") + F.coalesce("ahead.hops", F.lit(0)),
-            }
-        ).drop("ahead")
-    raise ValueError("the links form a cycle")
+        moving_before = moving
+        reach, moving = steps.store(doubled, counting=~F.col("arrived"))
+        # On a chain that ends, every step brings at least one more node to its end.
+        if moving == moving_before:
+            raise ValueError("the links form a cycle")
+    return reach.select("node", "last", (F.col("distance") + 1).alias("hops"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,20 +51,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns, the ends of each edge. The roots themselves get no row. This is the
     alternating method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    folder = fresh_path(edges.sparkSession, "components")
+    steps = Steps(edges.sparkSession, "components")
     one, other = map(F.col, edges.columns)
     downward = edges.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    edges = materialize(downward.distinct(), child(folder, "edges"))
+    edges, count = steps.store(downward.distinct(), counting=F.lit(True))
+    stars = cycle((_small_star, _large_star))
     quiet_steps = 0
-    for step, star in enumerate(cycle((_small_star, _large_star))):
-        rewired = star(edges).groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        edges, moved = materialize_counting(rewired, child(folder, str(step)), F.col("moved"))
-        edges = edges.drop("moved")
+    while count and quiet_steps < 2:
+        rewired = next(stars)(edges).groupBy("node", "root").agg(F.max("moved").alias("moved"))
+        stored, moved = steps.store(rewired, counting=F.col("moved"))
+        edges = stored.drop("moved")
         quiet_steps = 0 if moved else quiet_steps + 1
-        if quiet_steps == 2:
-            return edges
+    return edges
 
 
 def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:

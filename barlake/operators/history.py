@@ -22,6 +22,11 @@ def up_to_now() -> WindowSpec:
     return by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before_now() -> WindowSpec:
+    """Each symbol's rows from its first up to the one before the current one."""
+    return by_date().rowsBetween(Window.unboundedPreceding, -1)
+
+
 def usable_prices(history: DataFrame) -> DataFrame:
     """Per ticker and date, the adjusted close as `price`, if it is finite and above zero."""
     usable = history.where(is_positive("adj_close"))

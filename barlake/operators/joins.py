@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.storage.scratch import fresh_path, materialize
+
 ROWS_PER_TASK = 500_000
 
 # How many of the most common keys are split. Any other holds less than this part of all rows.
@@ -26,6 +28,13 @@ def is_small(table: DataFrame) -> bool:
     return estimate <= broadcast_limit(table)
 
 
+def with_known_size(table: DataFrame) -> DataFrame:
+    """A small result of a large input, stored if the planner would otherwise take it for large."""
+    if is_small(table):
+        return table
+    return materialize(table, fresh_path(table.sparkSession, "lookup"))
+
+
 def spread_join(
     rows: DataFrame,
     table: DataFrame,

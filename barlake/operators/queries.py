@@ -9,6 +9,7 @@ from barlake.schemas import BAR_COLUMNS, BAR_KEY
 from barlake.sources.tables import read_table
 
 SAMPLING_RATE = 0.05
+SEED = 0
 
 
 def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def align_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint downloads as one row per day and symbol."""
-    return reshape.wide_to_long(read_table(spark, data_dir, "wide_frames"), defaults.DOWNLOAD_SYMBOLS)
+    wide = read_table(spark, data_dir, "wide_frames")
+    return reshape.wide_to_long(wide, defaults.DOWNLOAD_SYMBOLS)
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +51,8 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's day as the text under which the lake would file it."""
-    ticks = read_table(spark, data_dir, "ticks")
-    return conform.date_to_string(ticks.select("trade_id", "ticker", F.col("traded_at").alias("date")))
+    ticks = read_table(spark, data_dir, "ticks").withColumnRenamed("traded_at", "date")
+    return conform.date_to_string(ticks.select("trade_id", "ticker", "date"))
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +63,11 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three price tables in one, matched by column name, each row marked with its `source`."""
-    tables = {name: read_table(spark, data_dir, name) for name in ("stored_prices", "landed_bars", "bar_history")}
-    tables["bar_history"] = conform.date_to_string(tables["bar_history"])
-    stacked = conform.union_all(rows.withColumn("source", F.lit(name)) for name, rows in tables.items())
+    stored, landed, history = (
+        read_table(spark, data_dir, name).withColumn("source", F.lit(name))
+        for name in ("stored_prices", "landed_bars", "bar_history")
+    )
+    stacked = conform.union_all([stored, landed, conform.date_to_string(history)])
     return stacked.select("source", *BAR_COLUMNS, "adj_close", "load_id")
 
 
@@ -90,5 +94,5 @@ def hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hit_ratio_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of odd lots, estimated from one trade in twenty."""
-    ticks = read_table(spark, data_dir, "ticks")
-    return summary.hit_ratio_estimate(ticks, trades.is_odd_lot(), SAMPLING_RATE)
+    ticks, row_id = read_table(spark, data_dir, "ticks"), summary.place_in_file()
+    return summary.hit_ratio_estimate(ticks, trades.is_odd_lot(), SAMPLING_RATE, SEED, row_id)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, NumericType, StructField, StructType
 
 from barlake.functions.names import clashing, named
+from barlake.functions.numbers import nan_to_null
 from barlake.operators.conform import SchemaError, conform_value, lowercase_columns, select_columns
 from barlake.operators.filters import symbol_list, watchlist_filter
-from barlake.schemas import BARS, FIELDS
+from barlake.schemas import BARS, FIELDS, PRICES
 
 
 class Reject(NamedTuple):
@@ -50,7 +51,8 @@ def wide_to_long(wide: DataFrame, symbols: Sequence[str]) -> DataFrame:
         nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in BARS[1:]]
         return wide.select("date", *nothing).limit(0)
     bars = [_bar_of(symbol, wide.schema[symbol.lower()]) for symbol in usable]
-    return wide.select("date", F.inline(F.array(*bars)))
+    long = wide.select("date", F.inline(F.array(*bars)))
+    return long.withColumns({price: nan_to_null(price) for price in PRICES})
 
 
 def align_symbols(bars: DataFrame, symbols: Sequence[str], *, nested: bool = False) -> DataFrame:
@@ -66,21 +68,16 @@ def align_symbols(bars: DataFrame, symbols: Sequence[str], *, nested: bool = Fal
     if not symbols:
         return bars.select("date").limit(0)
 
-    def cell(symbol: str, field: str) -> Column:
-        value = conform_value(field, F.col(field), bars.schema[field].dataType)
-        return F.max(F.when(F.col("ticker") == symbol, value))
-
-    if nested:
-        columns = [
-            F.struct(*(cell(symbol, field).alias(field) for field in FIELDS)).alias(symbol.lower())
-            for symbol in symbols
-        ]
-    else:
-        columns = [
-            cell(symbol, field).alias(f"{symbol.lower()}_{field}")
-            for symbol in symbols
-            for field in FIELDS
-        ]
+    values = {name: conform_value(name, F.col(name), bars.schema[name].dataType) for name in FIELDS}
+    columns = []
+    for symbol in symbols:
+        is_own = F.col("ticker") == symbol
+        cells = {name: F.max(F.when(is_own, value)) for name, value in values.items()}
+        if nested:
+            bar = F.struct(*(cell.alias(name) for name, cell in cells.items()))
+            columns.append(bar.alias(symbol.lower()))
+        else:
+            columns += [cell.alias(f"{symbol.lower()}_{name}") for name, cell in cells.items()]
     return watchlist_filter(bars, symbols).groupBy("date").agg(*columns)
 
 
@@ -100,8 +97,9 @@ def _fault(kind: DataType) -> str | None:
 
 def _bar_of(symbol: str, column: StructField) -> Column:
     given = {field.name.lower(): field for field in column.dataType}
-    values = [
-        conform_value(name, named(column.name)[given[name].name], given[name].dataType).alias(name)
-        for name in FIELDS
-    ]
-    return F.struct(F.lit(symbol).alias("ticker"), *values)
+    values = {name: named(column.name, given[name].name) for name in FIELDS}
+    return F.struct(
+        F.lit(symbol).alias("ticker"),
+        *(values[price].cast("double").alias(price) for price in PRICES),
+        conform_value("volume", values["volume"], given["volume"].dataType).alias("volume"),
+    )

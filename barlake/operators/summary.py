@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_DRAW_BITS = 53
+
 
 def row_count(rows: DataFrame) -> DataFrame:
     """One row with the number of rows, repeats and empty bars included."""
@@ -23,28 +24,33 @@ def hit_ratio(rows: DataFrame, condition: Column | str) -> DataFrame:
 
 
 def hit_ratio_estimate(
-    rows: DataFrame, condition: Column | str, rate: float, seed: int = 0
+    rows: DataFrame, condition: Column | str, rate: float, seed: int, row_id: Column | None = None
 ) -> DataFrame:
-    """`hit_ratio` over a random sample, with the standard error of the ratio."""
-    estimate = hit_ratio(random_sample(rows, rate, seed), condition)
+    """`hit_ratio` over a `random_sample`, with the standard error of the ratio."""
+    estimate = hit_ratio(random_sample(rows, rate, seed, row_id), condition)
     variance = F.try_divide(F.col("ratio") * (1 - F.col("ratio")), "samples")
     return estimate.withColumn("std_error", F.sqrt(variance))
 
 
-def random_sample(rows: DataFrame, rate: float, seed: int) -> DataFrame:
+def random_sample(
+    rows: DataFrame, rate: float, seed: int, row_id: Column | None = None
+) -> DataFrame:
     """Draw each row independently with probability `rate`.
 
-    Rows read from Parquet are drawn by a hash of their place in their file, so a seed gives the
-    same sample on a cluster of any size. For other rows it also depends on their partitioning.
+    With a `row_id` that tells all rows apart, a seed gives the same sample on a cluster of any
+    size. Without one, the sample also depends on how the rows are partitioned.
     """
     if not 0 <= rate <= 1:
         raise ValueError(f"the sampling rate must be from 0 to 1, not {rate}")
-    try:
-        origin = rows.metadataColumn("_metadata")
-        draw = F.xxhash64(F.lit(seed), origin["file_path"], origin["row_index"])
-        return rows.where(F.shiftrightunsigned(draw, 11) < round(rate * 2**53))
-    except AnalysisException:
+    if row_id is None:
         return rows.sample(fraction=float(rate), seed=seed)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 64 - _DRAW_BITS)
+    return rows.where(draw < int(rate * 2**_DRAW_BITS))
+
+
+def place_in_file() -> Column:
+    """Identifies each row of a table that is read straight from Parquet, repeats included."""
+    return F.struct("_metadata.file_path", "_metadata.row_index")
 
 
 def preview(rows: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:

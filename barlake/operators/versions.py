@@ -36,7 +36,8 @@ def newest_known_bars(loaded: DataFrame) -> DataFrame:
     more rows, and the order in which rows are combined makes no difference.
     """
     if "first_load_id" not in loaded.columns:
-        loaded = loaded.withColumns(dict.fromkeys(("first_load_id", "last_load_id"), F.col("load_id")))
+        own_load = F.col("load_id")
+        loaded = loaded.withColumns({"first_load_id": own_load, "last_load_id": own_load})
     if_known = F.when(~is_empty_bar(), F.col("load_id"))
     return (
         loaded.groupBy(*BAR_KEY)

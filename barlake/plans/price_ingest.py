@@ -47,7 +47,11 @@ def ingest_replies(watchlist: Watchlist, replies: DataFrame, target: str) -> Loa
 
 
 def ingest_from_provider(
-    spark: SparkSession, watchlist: Watchlist, provider: Provider | Download, as_of: date, target: str
+    spark: SparkSession,
+    watchlist: Watchlist,
+    provider: Provider | Download,
+    as_of: date,
+    target: str,
 ) -> LoadReport:
     """Ask a provider for the month up to `as_of`, and load what it answers."""
     if not isinstance(watchlist, DataFrame):
@@ -63,7 +67,7 @@ def ingest_wide(watchlist: Sequence[str], wide: DataFrame, target: str) -> LoadR
     for ticker, reason in dropped:
         log.warning("dropped %s: %s", ticker, reason)
     rejects = rows_to_table(wide.sparkSession, dropped, "ticker string, reason string")
-    bars = conform_bars(wide_to_long(wide, usable))
+    bars = date_to_string(wide_to_long(wide, usable))
     return load_bars(bars, target, rejects=rejects, few_symbols=True)
 
 
@@ -74,10 +78,10 @@ def ingest_single_symbol(symbol: str, frame: DataFrame, target: str) -> LoadRepo
 
 
 def ingest_trades(watchlist: Watchlist, as_of: date, ticks: DataFrame, target: str) -> LoadReport:
-    """Build the watched symbols' daily bars for the month up to `as_of` from trades, and load them."""
+    """Load the daily bars that the watched symbols' trades make in the month up to `as_of`."""
     with reporting_failure("read the watchlist"):
         trades = watchlist_filter(trailing_period(ticks, as_of, column="traded_at"), watchlist)
-    with cached(conform_bars(daily_bars(trades))) as bars:
+    with cached(date_to_string(daily_bars(trades)).select(*BAR_COLUMNS)) as bars:
         return load_bars(bars, target)
 
 
@@ -99,7 +103,7 @@ def load_bars(
 def _ingest_answers(answers: DataFrame, target: str) -> LoadReport:
     needed = answers.select("ticker", "as_of", "error", "dates", "quotes")
     with cached(screen_replies(needed)) as screened:
-        rejects = screened.where(F.col("reason").isNotNull()).select("ticker", "as_of", "reason", "field")
+        rejects = screened.where(F.col("reason").isNotNull()).drop("dates", "quotes")
         with reporting_failure("read the replies"):
             log_rejects(rejects)
         month = trailing_period(unpack_replies(good_replies(screened)), F.col("as_of"))

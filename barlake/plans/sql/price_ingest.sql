@@ -32,7 +32,8 @@ WITH answers AS (
            unnest(list_filter(quotes, lambda quote: quote.label = 'High')[1].series) AS high,
            unnest(list_filter(quotes, lambda quote: quote.label = 'Low')[1].series) AS low,
            unnest(list_filter(quotes, lambda quote: quote.label = 'Close')[1].series) AS close,
-           unnest(list_filter(quotes, lambda quote: quote.label = 'Adj Close')[1].series) AS adj_close,
+           unnest(list_filter(quotes, lambda quote: quote.label = 'Adj Close')[1].series)
+               AS adj_close,
            unnest(list_filter(quotes, lambda quote: quote.label = 'Volume')[1].series) AS volume
     FROM screened
     WHERE reason IS NULL

@@ -57,3 +57,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 def task_slots(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks to give a step whose work is much larger than its input.
+
+    Adaptive execution goes by the input's bytes, and would leave such a step to a few tasks.
+    """
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

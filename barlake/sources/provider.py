@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from barlake.operators.conform import union_all
 from barlake.operators.joins import keep_keys
 from barlake.schemas import ANSWERS, BAR_COLUMNS
 from barlake.session import task_slots
@@ -62,8 +63,8 @@ class RecordedProvider:
     def answer(self, symbols: DataFrame, start: date, end: date) -> DataFrame:
         requests = keep_keys(last_requests(self.replies, "ticker"), symbols, "ticker")
         known = latest_replies(self.replies, requests).select(*ANSWERS.names)
-        unknown = symbols.join(requests, "ticker", "left_anti").withColumn("error", F.lit("no reply"))
-        return known.unionByName(unknown, allowMissingColumns=True)
+        unknown = symbols.join(requests, "ticker", "left_anti")
+        return union_all([known, unknown.withColumn("error", F.lit("no reply"))])
 
 
 def request_answers(
@@ -83,7 +84,7 @@ def fetch_bars(
     A symbol that fails gives one row that holds only its ticker and an `error`, and stops no other.
     """
     screened = screen_replies(request_answers(watchlist, provider, start, end), UNADJUSTED)
-    bars = unpack_replies(good_replies(screened), UNADJUSTED).where(F.col("date").between(start, end))
+    bars = unpack_replies(good_replies(screened), UNADJUSTED).select(*BAR_COLUMNS)
     error = F.concat_ws(": ", "reason", F.coalesce("field", F.nullif(F.col("error"), F.lit(""))))
     failures = screened.where(F.col("reason").isNotNull()).select("ticker", error.alias("error"))
-    return bars.select(*BAR_COLUMNS).unionByName(failures, allowMissingColumns=True)
+    return union_all([bars.where(F.col("date").between(start, end)), failures])

@@ -34,18 +34,19 @@ def screen_replies(replies: DataFrame, labels: Labels = ADJUSTABLE) -> DataFrame
     Both are null for a good reply. Labels match exactly, and others are ignored. The numbers
     themselves never make a reply bad.
     """
-    dates = F.array_size("dates")
-    checks = {
+    needed, days = F.lit(list(labels)), F.array_size("dates")
+    at_fault = {
         "missing_field": lambda label: F.coalesce(_occurrences(label), F.lit(0)) == 0,
         "repeated_field": lambda label: _occurrences(label) > 1,
-        "ragged_field": lambda label: ~F.array_size(_series(label)).eqNullSafe(dates),
+        "ragged_field": lambda label: ~F.array_size(_series(label)).eqNullSafe(days),
     }
-    faults = [
+    fields = {reason: F.get(F.filter(needed, check), 0) for reason, check in at_fault.items()}
+    fault = F.coalesce(
         _fault(F.col("error").isNotNull(), "provider_error"),
-        _fault(dates.isNull() | F.exists("dates", F.isnull), "bad_dates"),
-        *(_fault(check(label), reason, label) for reason, check in checks.items() for label in labels),
-    ]
-    return replies.withColumn("fault", F.coalesce(*faults)).select(*replies.columns, "fault.*")
+        _fault(days.isNull() | F.exists("dates", F.isnull), "bad_dates"),
+        *(_fault(field.isNotNull(), reason, field) for reason, field in fields.items()),
+    )
+    return replies.withColumn("fault", fault).select(*replies.columns, "fault.*")
 
 
 def good_replies(screened: DataFrame) -> DataFrame:
@@ -108,16 +109,16 @@ def isolate_bad_symbols(replies: DataFrame, quarantine: str) -> tuple[DataFrame,
     return good_replies(screened), materialize(mark_recovered(screened), quarantine)
 
 
-def _occurrences(label: str) -> Column:
+def _occurrences(label: Column) -> Column:
     given = F.col("quotes.label")
     return F.array_size(given) - F.array_size(F.array_remove(given, label))
 
 
-def _series(label: str) -> Column:
+def _series(label: Column | str) -> Column:
     place = F.array_position(F.col("quotes.label"), label).cast("int")
     return F.try_element_at(F.col("quotes.series"), F.nullif(place, F.lit(0)))
 
 
-def _fault(applies: Column, reason: str, field: str | None = None) -> Column:
+def _fault(applies: Column, reason: str, field: Column | None = None) -> Column:
     fault = F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("field"))
     return F.when(applies, fault)

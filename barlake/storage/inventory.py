@@ -29,14 +29,14 @@ def volume_types(spark: SparkSession, path: str) -> DataFrame:
             return any(f.name.lower() == "volume" and pa.types.is_floating(f.type) for f in schema)
 
         for batch in batches:
-            floating = [is_floating(footer) for footer in batch.column("footer").to_pylist()]
-            yield batch.drop_columns("footer").append_column("floating", pa.array(floating, pa.bool_()))
+            floating = pa.array(map(is_floating, batch.column("footer").to_pylist()), pa.bool_())
+            yield batch.drop_columns("footer").append_column("floating", floating)
 
-    footers = lake_files(spark, path).select("ticker", "path", _footer(F.col("content")).alias("footer"))
+    footers = lake_files(spark, path).select("ticker", "path", _footer("content").alias("footer"))
     return footers.mapInArrow(inspect, "ticker string, path string, floating boolean")
 
 
-def _footer(content: Column) -> Column:
+def _footer(content: str) -> Column:
     """The end of a Parquet file from its footer on, which is all that Python needs to see."""
     little_endian = [F.hex(F.substring(content, place - _TRAILER_BYTES, 1)) for place in range(4)]
     length = F.conv(F.concat(*reversed(little_endian)), 16, 10).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from barlake.operators.adjust import adjusted_history
 from barlake.operators.conform import conform_value, date_to_string, union_all
-from barlake.operators.joins import keep_keys, spread_join
+from barlake.operators.joins import keep_keys, spread_join, with_known_size
 from barlake.schemas import BAR_COLUMNS, BARS
 from barlake.storage.files import exists
 from barlake.storage.inventory import lake_files, volume_types
@@ -34,12 +34,12 @@ def compact_lake(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -
     if not exists(spark, path):
         return 0
     prepare_for_writing(spark, path)
-    files = lake_files(spark, path)
     wanted = F.least(F.count("*"), F.ceil(F.sum("length") / file_bytes))
-    slices = files.groupBy("ticker").agg(wanted.alias("slices")).where(F.col("slices") > 1)
-    rows = spread_join(read_lake(spark, path).distinct(), slices, "ticker", "left")
-    sliced = rows.withColumn(SLICE, F.pmod(F.xxhash64(*BAR_COLUMNS), F.coalesce("slices", F.lit(1))))
-    return replace_partitions(sliced.drop("slices"), path)
+    sizes = lake_files(spark, path).groupBy("ticker").agg(wanted.alias("slices"))
+    large = with_known_size(sizes.where(F.col("slices") > 1))
+    rows = spread_join(read_lake(spark, path).distinct(), large, "ticker", "left")
+    dealt = F.pmod(F.xxhash64(*BAR_COLUMNS), F.coalesce("slices", F.lit(1)))
+    return replace_partitions(rows.withColumn(SLICE, dealt).drop("slices"), path)
 
 
 def reload_split_symbols(

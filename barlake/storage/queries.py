@@ -24,8 +24,8 @@ def partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_watchlist_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched symbols' March as read from a lake, with equal copies counted."""
-    watchlists = read_table(spark, data_dir, "watchlists")
-    return lake.watchlist_month(spark, _stored_lake(spark, data_dir), watchlists, defaults.LAKE_AS_OF)
+    path, watchlists = _stored_lake(spark, data_dir), read_table(spark, data_dir, "watchlists")
+    return lake.watchlist_month(spark, path, watchlists, defaults.LAKE_AS_OF)
 
 
 def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def reload_split_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _stored_lake(spark, data_dir)
     actions = read_table(spark, data_dir, "corporate_actions")
     history = read_table(spark, data_dir, "bar_history")
-    maintenance.reload_split_symbols(spark, path, actions, history, defaults.MONTH_START, defaults.AS_OF)
+    may = defaults.MONTH_START, defaults.AS_OF
+    maintenance.reload_split_symbols(spark, path, actions, history, *may)
     return lake.read_lake(spark, path)
 
 

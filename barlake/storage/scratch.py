@@ -59,3 +59,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+class Steps:
+    """The stored state of an iteration, in which each step replaces the one before."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._label = label
+        self._current: OwnFolder | None = None
+
+    def store(self, rows: DataFrame, counting: Column) -> tuple[DataFrame, int]:
+        """Store the next step, as `materialize_counting` does, and remove the previous one."""
+        folder = scratch_folder(self._spark, self._label)
+        stored = materialize_counting(rows, folder.path, counting)
+        if self._current:
+            self._current.remove()
+        self._current = folder
+        return stored

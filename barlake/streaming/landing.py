@@ -32,17 +32,21 @@ def landed_files(spark: SparkSession, landing: str, schema: StructType, pace: Pa
     return reader.parquet(landing)
 
 
-def start_appending(rows: DataFrame, target: str, checkpoint: str, pace: Pace, by: str) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, target: str, checkpoint: str, pace: Pace, by: str
+) -> StreamingQuery:
     """Append a stream to a partitioned folder, each row exactly once.
 
     The folder keeps a log of its committed files, and readers see only those.
     """
-    writer = clustered(rows, by).writeStream.format("parquet").partitionBy(by).option("path", target)
+    writer = clustered(rows, by).writeStream.format("parquet").partitionBy(by)
     with parallel_writes(rows.sparkSession):
-        return _start(writer, checkpoint, pace)
+        return _start(writer.option("path", target), checkpoint, pace)
 
 
-def start_merging(rows: DataFrame, merge: Callable[[DataFrame], None], checkpoint: str, pace: Pace) -> StreamingQuery:
+def start_merging(
+    rows: DataFrame, merge: Callable[[DataFrame], None], checkpoint: str, pace: Pace
+) -> StreamingQuery:
     """Hand each batch of changes to `merge`, which gets a batch again if it was interrupted."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge(batch))
     return _start(writer, checkpoint, pace)

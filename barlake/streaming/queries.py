@@ -19,7 +19,8 @@ def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reply_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current adjusted bars of all good replies; the bad ones go to a quarantine."""
     landing = table_as_landing(data_dir, "provider_replies")
-    return replies.stream_reply_ingest(spark, landing, *_folders(spark, "lake", "quarantine", "checkpoint"))
+    folders = _folders(spark, "lake", "quarantine", "checkpoint")
+    return replies.stream_reply_ingest(spark, landing, *folders)
 
 
 def stream_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:

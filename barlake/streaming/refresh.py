@@ -11,7 +11,9 @@ from barlake.storage.partitioned import read_partitioned
 from barlake.streaming.landing import Pace, landed_files, run_to_end, start_appending, start_merging
 
 
-def daily_refresh(spark: SparkSession, landing: str, target: str, checkpoint: str, pace: Pace = Pace()) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, landing: str, target: str, checkpoint: str, pace: Pace = Pace()
+) -> DataFrame:
     """Append every landed row to a lake once, and return the newest bar per symbol and day.
 
     Loads may land in any order. The stream keeps no state, since the choice is made on reading.
@@ -39,7 +41,8 @@ def stream_price_upsert(
     def merge(batch: DataFrame) -> None:
         table.merge(_with_month(newest_known_bars(batch)), _combine)
 
-    run_to_end(start_merging(landed_files(spark, landing, LANDED_BARS, pace), merge, checkpoint, pace))
+    loads = landed_files(spark, landing, LANDED_BARS, pace)
+    run_to_end(start_merging(loads, merge, checkpoint, pace))
     return read_merged(spark, target)
 
 

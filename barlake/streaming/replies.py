@@ -13,7 +13,12 @@ from barlake.streaming.landing import Pace, landed_files, run_to_end, start_appe
 
 
 def stream_reply_ingest(
-    spark: SparkSession, landing: str, target: str, quarantine: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    quarantine: str,
+    checkpoint: str,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Append the adjusted bars of good replies to a lake, and list bad ones in a quarantine.
 
@@ -21,10 +26,11 @@ def stream_reply_ingest(
     stop falls. Returns the current bars.
     """
     screened = screen_replies(landed_files(spark, landing, REPLIES, pace))
-    bars = date_to_string(adjust_prices(unpack_replies(good_replies(screened)))).select(*REPLY_BARS.names)
+    adjusted = adjust_prices(unpack_replies(good_replies(screened)))
+    bars, faults = date_to_string(adjusted).select(*REPLY_BARS.names), reply_faults(screened)
     run_to_end(
         start_appending(bars, target, child(checkpoint, "bars"), pace, by="ticker"),
-        start_appending(reply_faults(screened), quarantine, child(checkpoint, "faults"), pace, by="reason"),
+        start_appending(faults, quarantine, child(checkpoint, "faults"), pace, by="reason"),
     )
     return current_bars(spark, target)
 

@@ -4,45 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from barlake.functions.days import interval_start
+from barlake.functions.days import interval_start, iso_day
 from barlake.operators.joins import spread_join
 from barlake.operators.trades import intraday_bars, priced_trades
 from barlake.schemas import INTRADAY_BARS, LAST_TRADES, TICKS, TRADES
 from barlake.storage.files import child, exists
 from barlake.storage.keyed import KeyedTable, replacing
-from barlake.storage.partitioned import partitioned_append, read_partitioned
-from barlake.storage.scratch import cached
+from barlake.storage.partitioned import partitioned_append
 from barlake.streaming.landing import Pace, landed_files, run_to_end, start_merging
 
-_DAY = StructField("day", DateType())
-_SHARD = StructField("shard", IntegerType())
+# The last trades are stored in this many partitions, so that a batch need not rewrite them all.
 _SHARDS = 8
 
 
 def stream_intraday_bars(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, pace: Pace = Pace(), minutes: int = 5
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    pace: Pace = Pace(),
+    minutes: int = 5,
 ) -> DataFrame:
     """Keep a table of intraday bars exact under late and repeated trades, and return it.
 
     No watermark can promise that, and stream state that remembers every trade would grow for ever.
-    Trades are instead logged in Parquet, by day, beside the checkpoint. Each batch rebuilds only the
-    bars it touches, from the log. A batch that is run again logs copies, and copies count once.
+    Trades are instead logged in Parquet, by day, in the checkpoint folder. Each batch rebuilds only
+    the bars it touches, from that log. A batch that is run again logs copies, which count once.
     """
-    log, table = child(checkpoint, "trades"), _bar_table(target)
-    bar_key = ["day", "ticker", "bar_start"]
-
-    def merge(batch: DataFrame) -> None:
-        session = batch.sparkSession
-        with cached(batch.withColumn("day", F.col("traded_at").cast("date"))) as arrived:
-            first_batch = not exists(session, log)
-            if not partitioned_append(arrived, log, by="day"):
-                return
-            trades = arrived if first_batch else _trades_of_touched_bars(arrived, log, minutes)
-            bars = intraday_bars(trades, minutes).withColumn("day", F.col("bar_start").cast("date"))
-            table.merge(bars, replacing(*bar_key))
-
-    trades = priced_trades(landed_files(spark, landing, TICKS, pace))
-    run_to_end(start_merging(trades, merge, child(checkpoint, "stream"), pace))
+    trade_log, table = child(checkpoint, "trades"), _bar_table(target)
+
+    def merge(arrived: DataFrame) -> None:
+        nothing_logged = not exists(arrived.sparkSession, trade_log)
+        dated = arrived.withColumn("day", iso_day(F.col("traded_at")))
+        if not partitioned_append(dated, trade_log, by="day", few_partitions=True):
+            return
+        trades = arrived if nothing_logged else _trades_of_touched_bars(dated, trade_log, minutes)
+        bars = intraday_bars(trades, minutes).withColumn("day", F.col("bar_start").cast("date"))
+        table.merge(bars, replacing("ticker", "bar_start"))
+
+    feed = priced_trades(landed_files(spark, landing, TICKS, pace))
+    run_to_end(start_merging(feed, merge, child(checkpoint, "stream"), pace))
     return read_intraday_bars(spark, target)
 
 
@@ -71,8 +72,11 @@ def stream_last_trade(
         )
         .select("*", "last.*", F.pmod(F.hash("ticker"), F.lit(_SHARDS)).alias("shard"))
     )
-    table = _last_trade_table(target)
-    run_to_end(start_merging(latest, lambda rows: table.merge(rows, replacing("ticker")), checkpoint, pace))
+
+    def merge(changed: DataFrame) -> None:
+        _last_trade_table(target).merge(changed, replacing("ticker"))
+
+    run_to_end(start_merging(latest, merge, checkpoint, pace))
     return read_last_trades(spark, target)
 
 
@@ -81,19 +85,20 @@ def read_last_trades(spark: SparkSession, target: str) -> DataFrame:
     return _last_trade_table(target).read(spark).drop("shard")
 
 
-def _trades_of_touched_bars(arrived: DataFrame, log: str, minutes: int) -> DataFrame:
-    start = interval_start(F.col("traded_at"), minutes)
-    touched = arrived.select("ticker", start.alias("bar_start")).distinct()
-    # At most one value per calendar day. As literals, they keep other days' folders closed.
-    days = [row.day for row in arrived.select("day").distinct().collect()]
-    logged = read_partitioned(arrived.sparkSession, log, StructType([*TRADES, _DAY]), by="day")
-    candidates = logged.where(F.col("day").isin(days)).withColumn("bar_start", start)
-    return spread_join(candidates, touched, ["ticker", "bar_start"], "left_semi")
+def _trades_of_touched_bars(arrived: DataFrame, trade_log: str, minutes: int) -> DataFrame:
+    """All logged trades of the bars that a batch touches. Other days are not even listed."""
+    start = interval_start(F.col("traded_at"), minutes).alias("bar_start")
+    touched = arrived.select("ticker", start).distinct()
+    days = arrived.select("day").distinct().collect()
+    folders = [child(trade_log, f"day={row.day}") for row in days]
+    logged = arrived.sparkSession.read.schema(TRADES).parquet(*folders)
+    return spread_join(logged.select("*", start), touched, ["ticker", "bar_start"], "left_semi")
 
 
 def _bar_table(path: str) -> KeyedTable:
-    return KeyedTable(path, StructType([*INTRADAY_BARS, _DAY]), "day")
+    return KeyedTable(path, StructType([*INTRADAY_BARS, StructField("day", DateType())]), "day")
 
 
 def _last_trade_table(path: str) -> KeyedTable:
-    return KeyedTable(path, StructType([*LAST_TRADES, _SHARD]), "shard")
+    schema = StructType([*LAST_TRADES, StructField("shard", IntegerType())])
+    return KeyedTable(path, schema, "shard")

@@ -20,7 +20,7 @@ from barlake.sources.tables import DECLARED
 
 NAN, INF = math.nan, math.inf
 
-ODD_TICKERS = ["0050", "50", "^A", "A.B", "A=X", "A/W", "ApA", "APA", "A U", "A ", "Ａ", "😀", "%2F", ""]
+ODD_TICKERS = "0050|50|^A|A.B|A=X|A/W|ApA|APA|A U|A |Ａ|😀|%2F|".split("|")
 TICKERS = [*CORE_SYMBOLS[:-1], *ODD_TICKERS]
 
 # Around the edges of the months that the queries ask for, and some that are no proper dates.
@@ -28,7 +28,7 @@ DATE_TEXTS = [
     *("2024-02-29", "2024-03-01", "2024-03-15", "2024-03-31", "2024-04-01", "2024-04-30"),
     *("2024-05-02", "2024-03-15 ", "2024-3-9", "20240310", ""),
 ]
-TRADE_DAYS = [date(2024, 3, 10), date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 31), date(2024, 6, 1)]
+TRADE_DAYS = [datetime(2024, *day) for day in ((3, 10), (4, 30), (5, 1), (5, 31), (6, 1))]
 CLOCK_TIMES = [
     timedelta(0),
     timedelta(hours=1, minutes=59, seconds=30),
@@ -59,7 +59,8 @@ WIDE = pa.schema(
         "ybro": _quote(),
     }
 )
-SCHEMAS = {**{name: to_arrow_schema(schema) for name, schema in DECLARED.items()}, "wide_frames": WIDE}
+SCHEMAS = {name: to_arrow_schema(schema) for name, schema in DECLARED.items()}
+SCHEMAS["wide_frames"] = WIDE
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -115,19 +116,23 @@ def _history(dice: random.Random) -> list[dict]:
         own_noise, level = dice.choice([0.002, 0.008, 0.03]), 50.0
         for day, move in list(zip(days, sectors[number % 3]))[first:]:
             level *= 1 if ticker == "A.B" else math.exp(move + dice.gauss(0, own_noise))
-            if dice.random() < 0.06 or (number % 4 == 1 and date(2024, 5, 6) < day < date(2024, 5, 20)):
+            halted = number % 4 == 1 and date(2024, 5, 6) < day < date(2024, 5, 20)
+            if dice.random() < 0.06 or halted:
                 continue
             close = level * (_or_odd(dice, 1, [100, 0.01], 0.03) if number % 5 == 2 else 1)
             prices = {"open": close, "high": close * 1.01, "low": close * 0.99, "close": close}
-            prices = {name: _or_odd(dice, value, [*ODD_PRICES, 1.0], 0.02) for name, value in prices.items()}
+            odd = [*ODD_PRICES, 1.0]
+            prices = {name: _or_odd(dice, value, odd, 0.02) for name, value in prices.items()}
             adjusted = _or_odd(dice, close / 2, ODD_PRICES, 0.03)
             volume = _or_odd(dice, dice.randrange(1000, 9000), ODD_VOLUMES, 0.04)
-            rows.append({"ticker": ticker, "date": day, **prices, "adj_close": adjusted, "volume": volume})
+            values = {**prices, "adj_close": adjusted, "volume": volume}
+            rows.append({"ticker": ticker, "date": day, **values})
     return [*rows, {"ticker": "NOPRICES", "date": date(2024, 5, 11)}]
 
 
 def _actions(dice: random.Random) -> list[dict]:
-    days = [date(2023, 1, 1), date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 11), date(2024, 5, 31), date(2025, 1, 1)]
+    days = [date(2023, 1, 1), date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 11)]
+    days += [date(2024, 5, 31), date(2025, 1, 1)]
     return [
         {
             "action_id": number,
@@ -142,8 +147,8 @@ def _actions(dice: random.Random) -> list[dict]:
 
 
 def _runs() -> list[dict]:
-    days = [date(2024, 3, 31), date(2024, 4, 29), date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 1)]
-    days += [date(2024, 5, 11), date(2024, 5, 20), date(2024, 5, 31)]
+    days = [date(2024, 3, 31), date(2024, 4, 29), date(2024, 4, 30), date(2024, 5, 1)]
+    days += [date(2024, 5, 1), date(2024, 5, 11), date(2024, 5, 20), date(2024, 5, 31)]
     started = datetime(2024, 5, 1, 9)
     return [
         {"load_id": number, "as_of": day, "started_at": started, "run_kind": "scheduled"}
@@ -158,8 +163,9 @@ def _landed(dice: random.Random) -> list[dict]:
     for load_id in (0, 1, 2, 4, 5, 99):
         for ticker in dice.sample(TICKERS, 14):
             scale, landed_at = dice.choice([1.0, 1.0, 0.5, 1.0005]), dice.choice(moments)
+            delivery = {"load_id": load_id, "ticker": ticker, "landed_at": landed_at}
             rows += [
-                {"load_id": load_id, "date": day, "ticker": ticker, **_bar(dice, scale), "landed_at": landed_at}
+                {**delivery, "date": day, **_bar(dice, scale)}
                 for day in dice.sample(DATE_TEXTS, dice.choice([1, 8, 10]))
             ]
     return rows
@@ -167,13 +173,16 @@ def _landed(dice: random.Random) -> list[dict]:
 
 def _stored(dice: random.Random) -> list[dict]:
     tickers = [*TICKERS[1:], "UNWATCHED"]
-    return [{"date": dice.choice(DATE_TEXTS), "ticker": dice.choice(tickers), **_bar(dice)} for _ in range(500)]
+    return [
+        {"date": dice.choice(DATE_TEXTS), "ticker": dice.choice(tickers), **_bar(dice)}
+        for _ in range(500)
+    ]
 
 
 def _ticks(dice: random.Random) -> list[dict]:
     rows = []
     for trade_id in range(-50, 900):
-        traded_at = datetime.combine(dice.choice(TRADE_DAYS), datetime.min.time()) + dice.choice(CLOCK_TIMES)
+        traded_at = dice.choice(TRADE_DAYS) + dice.choice(CLOCK_TIMES)
         rows.append(
             {
                 "trade_id": trade_id,
@@ -189,12 +198,14 @@ def _ticks(dice: random.Random) -> list[dict]:
 
 
 def _replies(dice: random.Random) -> list[dict]:
-    days = [datetime(2024, 2, 29), datetime(2024, 3, 1), datetime(2024, 3, 31, 23), datetime(2024, 4, 30)]
-    days += [datetime(2024, 5, 1), datetime(2024, 5, 31), datetime(2024, 5, 31, 16), datetime(2024, 6, 1)]
+    days = [datetime(2024, *day) for day in ((2, 29), (3, 1), (3, 31, 23), (4, 30))]
+    days += [datetime(2024, *day) for day in ((5, 1), (5, 31), (5, 31, 16), (6, 1))]
     rows = []
     for reply_id in range(150):
         dates = dice.sample(days, dice.choice([0, 3, 8, 8]))
-        quotes = [{"label": label, "series": _series(dice, label, len(dates))} for label in ADJUSTABLE]
+        quotes = [
+            {"label": label, "series": _series(dice, label, len(dates))} for label in ADJUSTABLE
+        ]
         dice.shuffle(quotes)
         reply = {
             "reply_id": reply_id,
@@ -221,6 +232,8 @@ def _damage(dice: random.Random, dates: list, quotes: list) -> dict:
     first, *others = quotes
     first = first or {"label": "Close", "series": []}
     label = first["label"] or "Open"
+    respelled = {**first, "label": dice.choice([label.upper(), label + " ", None])}
+    extra = {"label": dice.choice([label.lower(), "ÉX", "éx"]), "series": None}
     return dice.choice(
         [
             {"error": dice.choice(["", "too many requests"])},
@@ -228,8 +241,8 @@ def _damage(dice: random.Random, dates: list, quotes: list) -> dict:
             {"quotes": dice.choice([None, [], others])},
             {"quotes": [*quotes, first]},
             {"quotes": [{**first, "series": dice.choice([None, [1.0] * 99])}, *others]},
-            {"quotes": [{**first, "label": dice.choice([label.upper(), label + " ", None])}, *others]},
-            {"quotes": [None, *quotes, {"label": dice.choice([label.lower(), "ÉX", "éx"]), "series": None}]},
+            {"quotes": [respelled, *others]},
+            {"quotes": [None, *quotes, extra]},
         ]
     )
 
@@ -237,7 +250,7 @@ def _damage(dice: random.Random, dates: list, quotes: list) -> dict:
 def _watchlists(dice: random.Random) -> list[dict]:
     entries = [*TICKERS, "NOPRICES", "NOHISTORY", "zuqa", "A,B", None]
     lists = [dice.choices(entries, k=dice.choice([1, 2, 3, 6])) for _ in range(25)]
-    lists += [[None], TICKERS[::2], TICKERS[1::2]]
+    lists += [[None], TICKERS[::2], TICKERS[1::2], ["apa", " ApA", "ＱＥＶＵ", "XOLU, vyko,XOLU,"]]
     return [
         {"list_id": list_id, "slot": slot, "ticker": ticker}
         for list_id, tickers in enumerate(lists)
@@ -247,11 +260,11 @@ def _watchlists(dice: random.Random) -> list[dict]:
 
 def _changes(dice: random.Random) -> list[dict]:
     start = date(2020, 1, 1)
-    steps = [(dice.choice(ODD_TICKERS), dice.choice(ODD_TICKERS), dice.randrange(8)) for _ in range(80)]
-    steps += [(f"T{n}", f"T{n + 1}", n) for n in range(37)]
+    steps = [(*dice.choices(ODD_TICKERS, k=2), start + timedelta(n % 8)) for n in range(80)]
+    steps += [(f"T{n}", f"T{n + 1}", start + timedelta(n)) for n in range(37)]
     dice.shuffle(steps)
     return [
-        {"change_id": number, "old_ticker": old, "new_ticker": new, "changed_on": start + timedelta(day)}
+        {"change_id": number, "old_ticker": old, "new_ticker": new, "changed_on": day}
         for number, (old, new, day) in enumerate(steps)
     ]
 
@@ -267,7 +280,8 @@ def _staff(dice: random.Random) -> list[dict]:
         }
         for _ in range(200)
     ]
-    return [*rows, {"team": "unpaid"}, {"team": "pair", "salary": -1}, {"team": "pair", "salary": 2**41}]
+    far_apart = [{"team": "pair", "salary": salary} for salary in (-1, 2**41)]
+    return [*rows, {"team": "unpaid"}, *far_apart]
 
 
 def _wide(dice: random.Random) -> list[dict]:

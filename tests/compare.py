@@ -13,6 +13,8 @@ from barlake.sqlfiles import sql_for
 
 TABLES = (*DECLARED, "wide_frames")
 
+Rows = DataFrame | Iterable[Sequence]
+
 _RELATIVE = 1e-9
 _ABSOLUTE = 1e-11
 
@@ -44,7 +46,7 @@ def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> N
     assert_rows(_tuples(found), _tuples(expected))
 
 
-def assert_rows(found: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_rows(found: Rows, expected: Rows) -> None:
     """The same rows in any order. Doubles may differ by rounding; NaN equals only NaN."""
     found, expected = _in_order(found), _in_order(expected)
     for row, wanted in zip(found, expected):
@@ -56,7 +58,7 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _in_order(rows: Rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=_sort_key)
 

@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from barlake.operators.graphs import connected_components, follow_chains
 from tests.compare import assert_rows
@@ -50,14 +49,13 @@ def test_chains_match_walking(spark, no_broadcasts):
         hops = 1
         while successors[node] is not None:
             node, hops = successors[node], hops + 1
-        return f"end {node}", hops
+        return node, hops
 
     links = spark.createDataFrame(list(successors.items()), "node int, successor int")
-    found = follow_chains(links.withColumn("end", F.concat(F.lit("end "), "node")))
-    assert_rows(found.select("node", "end", "hops"), [(node, *walk(node)) for node in successors])
+    assert_rows(follow_chains(links), [(node, *walk(node)) for node in successors])
 
 
 def test_a_cycle_is_refused(spark):
-    links = spark.createDataFrame([(1, 2, "a"), (2, 1, "b")], "node int, successor int, end string")
+    links = spark.createDataFrame([(1, 2), (2, 1), (3, 4), (4, None)], "node int, successor int")
     with pytest.raises(ValueError, match="cycle"):
         follow_chains(links)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from barlake.audit.copies import approx_lake_redundancy
 from barlake.audit.trades import QUANTILES, approx_trade_quantiles
 from barlake.operators.median import exact_medians
-from barlake.operators.summary import hit_ratio, hit_ratio_estimate, preview, random_sample
+from barlake.operators.summary import (
+    hit_ratio,
+    hit_ratio_estimate,
+    place_in_file,
+    preview,
+    random_sample,
+)
 from barlake.schemas import TICKS
 from barlake.session import overridden
 from tests.builders import table
@@ -41,8 +47,8 @@ def read_digits(spark, digits, folder):
 
 
 def test_an_estimate_is_within_its_error(digits, read_digits):
-    for rows in (digits, read_digits()):
-        samples, hits, ratio, error = hit_ratio_estimate(rows, "x < 3", rate=0.05, seed=7).first()
+    for rows, row_id in ((digits, None), (read_digits(), place_in_file())):
+        samples, hits, ratio, error = hit_ratio_estimate(rows, "x < 3", 0.05, 7, row_id).first()
         assert abs(samples - 10_000) < 5 * math.sqrt(10_000)
         assert ratio == hits / samples
         assert error == pytest.approx(math.sqrt(ratio * (1 - ratio) / samples))
@@ -51,7 +57,7 @@ def test_an_estimate_is_within_its_error(digits, read_digits):
 
 def test_a_seed_draws_the_same_rows_however_the_files_are_split(spark, read_digits):
     def estimate(seed):
-        return hit_ratio_estimate(read_digits(), "x < 3", rate=0.05, seed=seed).first()
+        return hit_ratio_estimate(read_digits(), "x < 3", 0.05, seed, place_in_file()).first()
 
     usual = estimate(7)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
@@ -60,8 +66,9 @@ def test_a_seed_draws_the_same_rows_however_the_files_are_split(spark, read_digi
 
 
 def test_sampling_rates_at_the_limits(read_digits):
-    assert random_sample(read_digits(), 0, seed=1).count() == 0
-    assert random_sample(read_digits(), 1, seed=1).count() == 200_000
+    for row_id in (None, place_in_file()):
+        assert random_sample(read_digits(), 0, 1, row_id).count() == 0
+        assert random_sample(read_digits(), 1, 1, row_id).count() == 200_000
     with pytest.raises(ValueError):
         random_sample(read_digits(), 1.5, seed=1)
 
