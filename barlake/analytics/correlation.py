@@ -13,8 +13,8 @@ from barlake.analytics import tiles
 from barlake.analytics.watchlists import list_members
 from barlake.functions.numbers import is_finite, is_positive
 from barlake.operators.graphs import connected_components
-from barlake.operators.history import log_returns
-from barlake.operators.joins import keep_keys, spread_join
+from barlake.operators.history import log_returns, only_symbols_of
+from barlake.operators.joins import spread_join
 
 # Tasks carry that module's code with them, so executors need not have this package installed.
 register_pickle_by_value(tiles)
@@ -65,7 +65,7 @@ def comoving_groups(
     sizes = roots.groupBy("group_ticker").agg((F.count("*") + 1).alias("group_size"))
     priced = history.where(is_positive("adj_close")).select("ticker").distinct()
     grouped = (
-        keep_keys(priced, watchlists, "ticker")
+        only_symbols_of(priced, watchlists)
         .join(roots, "ticker", "left")
         .withColumn("group_ticker", F.coalesce("group_ticker", "ticker"))
     )
@@ -79,7 +79,7 @@ def _tiles(
     """Per tile, its members with their `block` and their whole series."""
     members = spread_join(
         _place_in_tiles(list_members(watchlists), block_size),
-        _series(keep_keys(history, watchlists, "ticker"), min_days),
+        _series(log_returns(history, only=watchlists), min_days),
         "ticker",
         spread_by=_TILE,
         rows_per_task=_SERIES_PER_TASK,
@@ -106,9 +106,9 @@ def _place_in_tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _series(history: DataFrame, min_days: int) -> DataFrame:
+def _series(returns: DataFrame, min_days: int) -> DataFrame:
     """Per symbol, its `days` and `returns` as two arrays in step, one entry per day at most."""
-    returns = log_returns(history).where(is_finite("log_return"))
+    returns = returns.where(is_finite("log_return"))
     entry = F.struct(F.unix_date("date").alias("days"), F.col("log_return").alias("returns"))
     series = returns.groupBy("ticker").agg(F.collect_list(entry).alias("series"))
     long_enough = series.where(F.array_size("series") >= min_days)

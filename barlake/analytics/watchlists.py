@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barlake.functions.numbers import nan_to_null
 from barlake.operators.filters import trailing_period
 from barlake.operators.history import price_growth
-from barlake.operators.joins import is_small, keep_keys, spread_join
+from barlake.operators.joins import is_small, spread_join
 from barlake.schemas import FIELDS, PRICES
 from barlake.session import shuffle_partitions
 
@@ -71,11 +71,12 @@ def watchlist_returns(watchlists: DataFrame, history: DataFrame, base: float = 1
     """
     members = list_members(watchlists).drop("slot")
     growth = (
-        price_growth(keep_keys(history, watchlists, "ticker"))
+        price_growth(history, only=watchlists)
         .where(F.col("growth").isNotNull())
         .select("ticker", "date", "growth")
     )
     if is_small(members):
+        # The number is given because the work per row is far larger than its bytes suggest.
         by_day = growth.repartition(shuffle_partitions(history.sparkSession), "date")
         held = by_day.join(F.broadcast(members), "ticker")
     else:

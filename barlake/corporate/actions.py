@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from barlake.functions.numbers import is_positive
 from barlake.operators.conform import union_all
-from barlake.operators.history import before_now, by_date, up_to_now
-from barlake.operators.joins import keep_keys, spread_join
+from barlake.operators.history import before_now, by_date, only_symbols_of, up_to_now
+from barlake.operators.joins import spread_join
 from barlake.operators.versions import newest_bars
 from barlake.schemas import BAR_KEY, FIELDS, LOADED_BARS, PRICES
 
@@ -25,7 +25,9 @@ def valid_splits(actions: DataFrame) -> DataFrame:
     return final_notices(actions, "split", "ratio").where(is_positive("ratio")).drop("action_id")
 
 
-def action_timeline(history: DataFrame, actions: DataFrame) -> DataFrame:
+def action_timeline(
+    history: DataFrame, actions: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
     """One row per symbol and day with a bar, a split or a dividend, whichever of them it has.
 
     `is_bar` tells whether the day has a bar. A split has its `ratio`, and a dividend its
@@ -37,6 +39,7 @@ def action_timeline(history: DataFrame, actions: DataFrame) -> DataFrame:
     events = union_all([bars, valid_splits(actions), final_notices(actions, "dividend", "amount")])
     values = (*FIELDS, "adj_close", "is_bar", "ratio", "action_id", "amount")
     days = events.groupBy(*BAR_KEY).agg(*(F.max(value).alias(value) for value in values))
+    days = only_symbols_of(days, only)
 
     def prior(column: str) -> Column:
         usable = F.when(is_positive("close"), F.col(column))
@@ -53,7 +56,7 @@ def dividend_factors(actions: DataFrame, history: DataFrame) -> DataFrame:
     The factor is null unless the amount is above zero and below that close.
     """
     dividends = actions.where(F.col("kind") == "dividend")
-    timeline = action_timeline(keep_keys(history, dividends, "ticker"), dividends)
+    timeline = action_timeline(history, dividends, only=dividends)
     return timeline.where(F.col("action_id").isNotNull()).select(
         "ticker",
         F.col("date").alias("ex_date"),

@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    edges, count = steps.store(downward.distinct(), counting=F.lit(True))
+    edges, count = steps.store(downward.distinct())
     stars = cycle((_small_star, _large_star))
     quiet_steps = 0
     while count and quiet_steps < 2:

@@ -33,9 +33,20 @@ def usable_prices(history: DataFrame) -> DataFrame:
     return usable.select("ticker", "date", F.col("adj_close").alias("price")).distinct()
 
 
-def price_growth(history: DataFrame) -> DataFrame:
+def only_symbols_of(days: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """Keep the symbols that `wanted` names, if it is given. Call it right after dropping copies.
+
+    If they are few, Spark moves this filter down to the scan. Otherwise it shares the shuffle of
+    the window that follows, so unlike `keep_keys` it needs neither measuring nor salt.
+    """
+    if wanted is None:
+        return days
+    return days.join(wanted.select("ticker").distinct(), "ticker", "left_semi")
+
+
+def price_growth(history: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Usable prices with their `growth` since the `previous_date`, however long ago that was."""
-    return usable_prices(history).withColumns(
+    return only_symbols_of(usable_prices(history), only).withColumns(
         {
             "previous_date": F.lag("date").over(by_date()),
             "growth": F.col("price") / F.lag("price").over(by_date()),
@@ -43,10 +54,10 @@ def price_growth(history: DataFrame) -> DataFrame:
     )
 
 
-def log_returns(history: DataFrame) -> DataFrame:
+def log_returns(history: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Per ticker and date, the `log_return`. A symbol's first usable bar has none and no row."""
-    returns = price_growth(history).select("ticker", "date", F.log("growth").alias("log_return"))
-    return returns.where(F.col("log_return").isNotNull())
+    returns = price_growth(history, only).withColumn("log_return", F.log("growth"))
+    return returns.where(F.col("log_return").isNotNull()).select("ticker", "date", "log_return")
 
 
 def trading_days(history: DataFrame) -> DataFrame:

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.session import shuffle_partitions
 from barlake.storage.scratch import fresh_path, materialize
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 
-# How many of the most common keys are split. Any other holds less than this part of all rows.
+# This many of the most common keys are split. Any other has less than one in this many rows.
 HOT_KEYS = 10_000
 
+# With a few salts per partition a key is spread evenly; more would only copy the table further.
+_SALTS_PER_PARTITION = 4
+
 _SALT = "_salt"
 _SALTS = "_salts"
 _BYTES_PER_KEY = 32
@@ -70,7 +74,11 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `wanted`, however often it does.
 
     A large table often names few keys. They are therefore measured, and broadcast if they fit,
-    which spares `rows` the shuffle and lets Spark skip partition folders.
+    which spares `rows` the shuffle. If `wanted` comes from files, Spark also skips the partition
+    folders of other keys.
+
+    Call it after aggregating by the key rather than before. Spark moves a broadcast filter down to
+    the scan by itself, and any other then shuffles only the aggregated rows.
     """
     # Unlike a test for null, a comparison makes Spark consider dynamic partition pruning.
     keys = wanted.select(key).where(F.col(key).cast("string") >= "").distinct()
@@ -81,7 +89,9 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias(_SALTS))
-    return counts.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS), *keys).limit(HOT_KEYS)
+    hottest = counts.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS), *keys).limit(HOT_KEYS)
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return hottest.withColumn(_SALTS, F.least(_SALTS, F.lit(most)))
 
 
 def _measured_bytes(keys: DataFrame, key: str) -> int:

@@ -41,8 +41,9 @@ def backfill_failed_runs(
         if start is None:
             log.info("no run failed; %s is untouched", target)
             return 0
-        needed = watchlist_filter(history.where(F.col("date").between(start, end)), watchlist)
-        bars = spread_join(adjusted_history(needed), run_days, "date", spread_by=["ticker"])
+        needed = adjusted_history(history.where(F.col("date").between(start, end)))
+        watched = watchlist_filter(needed, watchlist)
+        bars = spread_join(watched, run_days, "date", spread_by=["ticker"])
         rows = date_to_string(bars).select(*LOADED_BARS.names)
         if exists(spark, target):
             rows = rows.join(read_backfill(spark, target), ["load_id", *BAR_KEY], "left_anti")

@@ -79,9 +79,10 @@ def ingest_single_symbol(symbol: str, frame: DataFrame, target: str) -> LoadRepo
 
 def ingest_trades(watchlist: Watchlist, as_of: date, ticks: DataFrame, target: str) -> LoadReport:
     """Load the daily bars that the watched symbols' trades make in the month up to `as_of`."""
+    month = daily_bars(trailing_period(ticks, as_of, column="traded_at"))
     with reporting_failure("read the watchlist"):
-        trades = watchlist_filter(trailing_period(ticks, as_of, column="traded_at"), watchlist)
-    with cached(date_to_string(daily_bars(trades)).select(*BAR_COLUMNS)) as bars:
+        watched = watchlist_filter(month, watchlist)
+    with cached(date_to_string(watched).select(*BAR_COLUMNS)) as bars:
         return load_bars(bars, target)
 
 

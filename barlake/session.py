@@ -60,8 +60,5 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks to give a step whose work is much larger than its input.
-
-    Adaptive execution goes by the input's bytes, and would leave such a step to a few tasks.
-    """
+    """How many tasks a shuffle has before adaptive execution merges small ones."""
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

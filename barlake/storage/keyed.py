@@ -14,7 +14,7 @@ from barlake.storage.partitioned import (
     read_partitioned,
     replace_partitions,
 )
-from barlake.storage.scratch import cached
+from barlake.storage.scratch import materialize_counting, scratch_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -37,17 +37,24 @@ class KeyedTable:
         changes twice equals applying them once, so does the merge, and it can simply be run again
         after a stop at any point.
         """
+        # The changes are stored, not cached: Spark skips no partitions for a join with cached rows.
+        interim = scratch_folder(changes.sparkSession, "changes")
+        try:
+            stored, count = materialize_counting(changes.select(*self.schema.names), interim.path)
+            if count:
+                self._merge_stored(stored, combine)
+        finally:
+            interim.remove()
+
+    def _merge_stored(self, changes: DataFrame, combine: Combine) -> None:
         spark = changes.sparkSession
-        with cached(changes.select(*self.schema.names)) as changes:
-            if changes.isEmpty():
-                return
-            if not exists(spark, self.path):
-                append_rows(changes, self.path, self.by)
-                return
-            prepare_for_writing(spark, self.path, self.by)
-            stored = keep_keys(self.read(spark), changes, self.by)
-            merged = combine(stored, changes).select(*self.schema.names)
-            replace_partitions(merged, self.path, self.by)
+        if not exists(spark, self.path):
+            append_rows(changes, self.path, self.by)
+            return
+        prepare_for_writing(spark, self.path, self.by)
+        touched = keep_keys(self.read(spark), changes, self.by)
+        merged = combine(touched, changes).select(*self.schema.names)
+        replace_partitions(merged, self.path, self.by)
 
 
 def replacing(*key: str) -> Combine:

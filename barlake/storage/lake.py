@@ -28,7 +28,7 @@ def watchlist_month(spark: SparkSession, path: str, watchlist: Watchlist, as_of:
     Folders of other symbols are not opened, and the days are filtered in the file scan.
     """
     month = trailing_period(read_lake(spark, path), as_of)
-    return distinct_copies(watchlist_filter(month, watchlist))
+    return watchlist_filter(distinct_copies(month), watchlist)
 
 
 def price_table(path: str) -> KeyedTable:

@@ -53,7 +53,7 @@ def reload_split_symbols(
     prepare_for_writing(spark, path)
     splits = actions.where((F.col("kind") == "split") & F.col("ex_date").between(start, end))
     stale = keep_keys(read_lake(spark, path).select("ticker").distinct(), splits, "ticker")
-    fresh = adjusted_history(keep_keys(history, stale, "ticker"))
+    fresh = keep_keys(adjusted_history(history), stale, "ticker")
     return replace_partitions(date_to_string(fresh), path)
 
 

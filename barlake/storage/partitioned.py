@@ -109,7 +109,7 @@ def replace_partitions(rows: DataFrame, path: str, by: str = "ticker") -> int:
     if _unapplied(spark, path):
         raise RuntimeError(f"{path} has an unfinished replacement; prepare it before reading it")
     stage = OwnFolder(spark, path, _STAGED)
-    staged, count = materialize_counting(rows, child(stage.path, _ROWS), F.lit(True))
+    staged, count = materialize_counting(rows, child(stage.path, _ROWS))
     if count:
         touch(spark, child(stage.path, _READY))
         _apply(staged, stage.path, path, by)

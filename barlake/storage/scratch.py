@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +45,23 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, path: str, condition: Column) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count on the way the rows that meet a condition."""
+def materialize_counting(
+    rows: DataFrame, path: str, condition: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count on the way all rows, or those that meet a condition."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(condition).alias("rows")), path)
+    count = F.count("*") if condition is None else F.count_if(condition)
+    stored = materialize(rows.observe(seen, count.alias("rows")), path)
     return stored, seen.get["rows"]
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the length of a block. What an executor loses is computed again."""
+    if rows.storageLevel != StorageLevel.NONE:
+        # The caller has cached them, and may want them afterwards.
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
@@ -69,7 +77,7 @@ class Steps:
         self._label = label
         self._current: OwnFolder | None = None
 
-    def store(self, rows: DataFrame, counting: Column) -> tuple[DataFrame, int]:
+    def store(self, rows: DataFrame, counting: Column | None = None) -> tuple[DataFrame, int]:
         """Store the next step, as `materialize_counting` does, and remove the previous one."""
         folder = scratch_folder(self._spark, self._label)
         stored = materialize_counting(rows, folder.path, counting)

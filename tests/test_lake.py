@@ -193,6 +193,16 @@ def test_loads_merge_in_any_order_and_leave_other_symbols_alone(spark, lake, ord
     assert files_of(lake, "KEPT") == untouched
 
 
+def test_a_merge_opens_no_other_symbols_files(spark, lake):
+    adopt_lake(table(spark, BARS, STORED), lake)
+    for file in Path(lake, "ticker=KEPT").glob("*.parquet"):
+        # Deliberately corrupted, so that opening it would fail the merge.
+        file.write_bytes(b"not a Parquet file")
+    upsert_loads(table(spark, LOADED_BARS, itertools.chain(*LOADS)), lake)
+    changed = merged(spark, lake).where("ticker != 'KEPT'")
+    assert_rows(changed, [row for row in MERGED if row[0] != "KEPT"])
+
+
 @pytest.mark.parametrize("point", STOPS)
 def test_a_stopped_merge_loses_nothing_and_a_rerun_completes_it(spark, lake, point):
     adopt_lake(table(spark, BARS, STORED), lake)

@@ -2,8 +2,11 @@
 
 import pytest
 
+from barlake.operators.filters import watchlist_filter
+from barlake.operators.trades import daily_bars
 from barlake.registry import ready_made_queries
 from barlake.session import overridden
+from barlake.sources.tables import read_table
 from tests.builders import plan_of
 
 QUERIES = ready_made_queries()
@@ -70,3 +73,25 @@ def test_large_tables_need_no_cross_join_and_no_python(plan, no_broadcasts, name
     found = plan(name)
     for step in ("Cartesian", "NestedLoop", "Python", "InArrow", "InPandas"):
         assert step not in found
+
+
+@pytest.mark.parametrize("name", ["dividend_factors", "watchlist_returns"])
+def test_a_short_list_of_symbols_is_applied_before_the_first_shuffle(plan, name):
+    assert "LeftSemi" in stage_reading("bar_history", plan(name))
+
+
+@pytest.mark.parametrize("name", ["dividend_factors", "watchlist_returns"])
+def test_copies_are_dropped_before_the_first_shuffle_in_any_case(plan, no_broadcasts, name):
+    assert "HashAggregate" in stage_reading("bar_history", plan(name))
+
+
+def test_watched_trades_are_chosen_before_their_bars_are_built(spark, awkward_dir):
+    ticks, watchlists = (read_table(spark, awkward_dir, name) for name in ("ticks", "watchlists"))
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        found = plan_of(watchlist_filter(daily_bars(ticks), watchlists))
+    assert "LeftSemi" in stage_reading("ticks", found)
+
+
+def stage_reading(table: str, plan: str) -> str:
+    """The steps between a table's first scan and the shuffle that follows it."""
+    return plan.split(f"{table}.parquet")[0].split("- Exchange ")[-1]

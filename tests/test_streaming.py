@@ -11,10 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barlake.operators.versions import newest_bars
+from barlake.schemas import LANDED_BARS
 from barlake.sources.replies import reply_faults, screen_replies
 from barlake.sources.tables import read_table
 from barlake.streaming import queries, refresh, replies, trades
 from barlake.streaming.landing import Pace
+from tests.builders import bar, table
 from tests.compare import assert_rows, sql_rows
 from tests.crashes import killed
 
@@ -108,6 +110,20 @@ def test_a_merging_stream_survives_replays_and_stops(spark, awkward_dir, folders
     assert_rows(job(spark, *folders, ONE_BY_ONE), sql_rows(query, awkward_dir))
 
 
+def test_a_merge_reads_only_the_months_that_it_changes(spark, folders):
+    landing, target, _ = folders
+    for load_id, days in enumerate((["2024-01-02", "2024-05-02"], ["2024-05-02"])):
+        load = [bar("A", day, load_id=load_id) for day in days]
+        table(spark, LANDED_BARS, load).write.mode("append").parquet(landing)
+        merged = refresh.stream_price_upsert(spark, *folders)
+        for file in Path(target, "month=2024-01").glob("*.parquet"):
+            # Deliberately corrupted, so that opening it would fail the next merge.
+            file.write_bytes(b"not a Parquet file")
+    may = spark.read.parquet(f"{target}/month=2024-05")
+    assert_rows(may.select("load_id", "first_load_id"), [(1, 0)])
+    assert len(merged.inputFiles()) == 2
+
+
 def test_a_stream_can_keep_running(spark, awkward_dir, folders):
     landing, target, _ = folders
     deliveries = Deliveries(awkward_dir, "landed_bars", landing, files=2)
