@@ -20,6 +20,8 @@ from barlake.registry import ready_made_queries
 from barlake.session import Connections, open_session
 from barlake.sources.tables import read_checked
 from barlake.storage import catalog, lake, maintenance
+from barlake.storage.files import exists
+from barlake.storage.partitioned import UnfitFolder
 from barlake.streaming import refresh, replies, trades
 from barlake.streaming.landing import Pace
 
@@ -157,10 +159,10 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     log.info("the lake now holds %d rows", maintenance.compact_lake(spark, args.lake))
 
 
-@_job("unify-volume lake")
+@_job("unify-volume lake target?")
 def _unify_volume(spark: SparkSession, args: Arguments) -> None:
-    """Make volume a bigint in all files of the lake."""
-    log.info("rewrote %d rows", maintenance.unify_volume_type(spark, args.lake))
+    """Make volume a bigint in all files of the lake, in place or in a new copy."""
+    log.info("wrote %d rows", maintenance.unify_volume_type(spark, args.lake, args.target))
 
 
 @_job("reload-splits lake actions history start end")
@@ -227,8 +229,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = open_session(f"barlake {args.command}", connections)
     try:
         with reporting_failure(f"run {args.command}"):
+            _require_lake(spark, getattr(args, "lake", None))
             args.run(spark, args)
-    except (LoadError, SchemaError) as failure:
+    except (LoadError, SchemaError, UnfitFolder) as failure:
         log.error("%s", failure.__cause__ or failure)
         return 1
     return 0
@@ -260,6 +263,12 @@ def _add_option(command: argparse.ArgumentParser, usage: str) -> None:
     command.add_argument(f"--{name}", required=name == usage, **_OPTIONS[name], **known)
 
 
+def _require_lake(spark: SparkSession, path: str | None) -> None:
+    """A missing lake reads as empty, so a mistyped path would publish an empty table."""
+    if path and not exists(spark, path):
+        raise LoadError(f"there is no lake at {path}")
+
+
 def _watchlist(spark: SparkSession, args: Arguments) -> Watchlist:
     return args.symbols or read_checked(spark, args.watchlist, schemas.SYMBOLS)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 log = logging.getLogger(__name__)
 
 LOGGED_REJECTS = 20
+LOGGED_WIDTH = 60
 
 
 class LoadError(RuntimeError):
@@ -42,11 +43,14 @@ def reporting_failure(action: str) -> Iterator[None]:
 
 
 def as_text(rows: Sequence[Row]) -> str:
-    """A few rows as a table for the log."""
-    return pd.DataFrame([row.asDict() for row in rows], dtype=object).to_string(index=False)
+    """A few rows as a table for the log. Long values, such as an error page, are shortened."""
+    table = pd.DataFrame([row.asDict() for row in rows], dtype=object)
+    return table.to_string(index=False, max_colwidth=LOGGED_WIDTH)
 
 
 def log_rejects(rejects: DataFrame) -> None:
-    """Name the first rejected symbols in the log. The report holds all of them."""
-    if first := rejects.take(LOGGED_REJECTS):
-        log.warning("rejected, among any others:\n%s", as_text(first))
+    """Count the rejects in the log and name the first. The report holds all of them."""
+    first = rejects.take(LOGGED_REJECTS)
+    if first:
+        count = len(first) if len(first) < LOGGED_REJECTS else rejects.count()
+        log.warning("rejected %d, among them:\n%s", count, as_text(first))

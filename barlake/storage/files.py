@@ -32,6 +32,18 @@ def children_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(child(folder, match.getPath().getName()) for match in matches)
 
 
+def foreign_partitions(spark: SparkSession, folder: str, by: str) -> list[str]:
+    """The partition folders that Spark can read but would itself have named differently.
+
+    PyArrow, for one, writes a blank in a key as %20, where Spark keeps the blank.
+    """
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    unusual = children_like(spark, folder, f"{by}=*[!0-9A-Za-z._-]*")
+    keys = {path: path.removeprefix(child(folder, f"{by}=")) for path in unusual}
+    escape, unescape = names.escapePathName, names.unescapePathName
+    return [path for path, key in keys.items() if escape(unescape(key)) != key]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _locate(spark, path)

@@ -13,9 +13,10 @@ from barlake.operators.joins import keep_keys, spread_join, with_known_size
 from barlake.schemas import BAR_COLUMNS, BARS
 from barlake.storage.files import exists
 from barlake.storage.inventory import lake_files, volume_types
-from barlake.storage.lake import read_lake
+from barlake.storage.lake import append_bars, read_lake
 from barlake.storage.partitioned import (
     SLICE,
+    UnfitFolder,
     batched_listing,
     prepare_for_writing,
     replace_partitions,
@@ -57,26 +58,30 @@ def reload_split_symbols(
     return replace_partitions(date_to_string(fresh), path)
 
 
-def unify_volume_type(spark: SparkSession, path: str) -> int:
-    """Make volume a nullable bigint in every file of a lake. Returns the rows rewritten.
+def unify_volume_type(spark: SparkSession, path: str, target: str | None = None) -> int:
+    """Make volume a nullable bigint in every file of a lake. Returns the rows written.
 
     A writer that infers types stores volume as a double, with NaN, as soon as a run has a gap, and
-    no single schema can then read the lake. Only symbols with such a file are rewritten.
+    no single schema can then read the lake. Only symbols with such a file are rewritten. Given a
+    new folder as `target`, the whole lake is instead copied there and itself stays as it is.
     """
+    if target and exists(spark, target):
+        raise UnfitFolder(f"{target} exists already")
     if not exists(spark, path):
         return 0
     prepare_for_writing(spark, path)
-    types = volume_types(spark, path)
-    mixed = F.max("floating").over(Window.partitionBy("ticker"))
-    affected = types.withColumn("mixed", mixed).where("mixed").select("floating", "path")
+    files = volume_types(spark, path)
+    if not target:
+        mixed = F.max("floating").over(Window.partitionBy("ticker"))
+        files = files.withColumn("mixed", mixed).where("mixed")
     # Only file names are collected, which Spark's reader needs on this machine in any case.
-    paths = defaultdict(list)
-    for floating, file in affected.collect():
-        paths[floating].append(file)
-    if not paths:
+    names = defaultdict(list)
+    for floating, name in files.select("floating", "path").collect():
+        names[floating].append(name)
+    if not names:
         return 0
-    parts = [_read_files(spark, path, files, floating) for floating, files in paths.items()]
-    return replace_partitions(union_all(parts), path)
+    bars = union_all(_read_files(spark, path, own, floating) for floating, own in names.items())
+    return append_bars(bars, target) if target else replace_partitions(bars, path)
 
 
 def _read_files(spark: SparkSession, lake: str, files: list[str], floating: bool) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.session import overridden, task_slots
-from barlake.storage.files import OwnFolder, child, children_like, exists, touch
+from barlake.storage.files import OwnFolder, child, children_like, exists, foreign_partitions, touch
 from barlake.storage.scratch import materialize_counting
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,10 @@ _APPLIED = "applied"
 _STREAM_LOG = "_spark_metadata"
 
 
+class UnfitFolder(ValueError):
+    """Writing to this folder would hide rows or double them."""
+
+
 def clustered(rows: DataFrame, by: str) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files.
 
@@ -108,6 +112,11 @@ def replace_partitions(rows: DataFrame, path: str, by: str = "ticker") -> int:
     spark = rows.sparkSession
     if _unapplied(spark, path):
         raise RuntimeError(f"{path} has an unfinished replacement; prepare it before reading it")
+    if foreign := foreign_partitions(spark, path, by):
+        raise UnfitFolder(
+            f"another writer named {foreign[0]}, and a replacement would leave it beside the new "
+            "folder; copy the lake first, as unify-volume does when given a target"
+        )
     stage = OwnFolder(spark, path, _STAGED)
     staged, count = materialize_counting(rows, child(stage.path, _ROWS))
     if count:
@@ -120,7 +129,7 @@ def replace_partitions(rows: DataFrame, path: str, by: str = "ticker") -> int:
 def prepare_for_writing(spark: SparkSession, path: str, by: str = "ticker") -> None:
     """Finish a replacement that an earlier run left half done."""
     if exists(spark, child(path, _STREAM_LOG)):
-        raise ValueError(f"{path} belongs to a stream, whose readers would not see other files")
+        raise UnfitFolder(f"{path} belongs to a stream, whose readers would not see other files")
     for stage in _unapplied(spark, path):
         _apply(spark.read.parquet(child(stage, _ROWS)), stage, path, by)
         log.warning("finished an interrupted replacement; %s is no longer needed", stage)

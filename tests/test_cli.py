@@ -86,6 +86,11 @@ def test_a_missing_or_unfit_source_fails_the_job(run, folder, source):
     assert not os.path.exists(folder("lake"))
 
 
+def test_a_mistyped_lake_is_not_published(spark, run):
+    assert run("publish --lake %absent --database mistyped") == 1
+    assert not spark.catalog.databaseExists("mistyped")
+
+
 def test_the_package_runs_as_a_program():
     root = Path(barlake.__file__).parent.parent
     listed = subprocess.check_output([sys.executable, "-m", "barlake", "list"], cwd=root, text=True)

@@ -22,7 +22,7 @@ from barlake.storage.lake import (
     watchlist_month,
 )
 from barlake.storage.maintenance import compact_lake, reload_split_symbols, unify_volume_type
-from barlake.storage.partitioned import replace_partitions
+from barlake.storage.partitioned import UnfitFolder, replace_partitions
 from tests.awkward import ODD_TICKERS
 from tests.builders import bar, data_files, history, plan_of, table
 from tests.compare import assert_rows
@@ -255,3 +255,19 @@ def test_files_of_other_writers_get_one_volume_type(spark, lake):
     assert types == {pa.int64()}
     assert files_of(lake, "WHOLE") == untouched
     assert unify_volume_type(spark, lake) == 0
+
+
+def test_folders_that_another_writer_named_differently_are_copied_not_doubled(spark, lake, folder):
+    rows = pa.Table.from_pylist([bar(ticker, DAY, volume=7.0) for ticker in ("A U", "A U", "^A")])
+    pq.write_to_dataset(rows, lake, partition_cols=["ticker"])
+    before = data_files(lake)
+    with pytest.raises(UnfitFolder, match="A%20U"):
+        unify_volume_type(spark, lake)
+
+    assert unify_volume_type(spark, lake, target=folder("copy")) == 3
+    with pytest.raises(UnfitFolder, match="exists already"):
+        unify_volume_type(spark, lake, target=folder("copy"))
+    assert data_files(lake) == before
+    assert compact_lake(spark, folder("copy")) == 2
+    copied = read_lake(spark, folder("copy"))
+    assert_rows(copied.select("ticker", "volume"), [("A U", 7), ("^A", 7)])
