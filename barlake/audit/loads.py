@@ -113,12 +113,11 @@ def watchlist_freshness(watchlists: DataFrame, landed: DataFrame) -> DataFrame:
         .groupBy("ticker")
         .agg(F.countDistinct("list_id").alias("lists"))
     )
-    loaded = (
-        landed.where(is_finite("close"))
-        .groupBy("ticker")
-        .agg(F.max("date").alias("last_date"), F.max("load_id").alias("last_load_id"))
+    priced = landed.where(is_finite("close"))
+    loaded = priced.groupBy("ticker").agg(
+        F.max("date").alias("last_date"), F.max("load_id").alias("last_load_id")
     )
-    newest = loaded.agg(F.max("last_date")).scalar()
+    newest = priced.agg(F.max("date")).scalar()
     status = (
         F.when(F.col("last_date").isNull(), "never")
         .when(F.col("last_date") == newest, "fresh")

@@ -95,7 +95,9 @@ def fit_volume_model(features: DataFrame) -> VolumeModel:
     assembler = VectorAssembler(inputCols=list(_HORIZONS), outputCol="features")
     examples = assembler.transform(features.withColumn("label", F.col("actual") - F.col("level")))
     fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    return VolumeModel(fitted.intercept, dict(zip(_HORIZONS, map(float, fitted.coefficients))))
+    # The last digits depend on the order in which tasks finish, so a refit would not repeat them.
+    intercept, *weights = (round(float(w), 9) for w in (fitted.intercept, *fitted.coefficients))
+    return VolumeModel(intercept, dict(zip(_HORIZONS, weights)))
 
 
 def _error(forecast: str) -> Column:

@@ -1,7 +1,7 @@
 """The daily price job: bring the watched symbols' trailing month into the lake.
 
 The job has one variant per kind of source, and all end in `load_bars`. They append, so runs that
-overlap store a bar more than once; `storage.lake.upsert_loads` and `streaming.refresh` do not.
+overlap store a bar more than once. `storage.lake.upsert_loads` keeps a table without such copies.
 """
 
 import logging

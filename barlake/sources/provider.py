@@ -18,7 +18,6 @@ from barlake.sources import downloads
 from barlake.sources.downloads import Download
 from barlake.sources.replies import (
     UNADJUSTED,
-    good_replies,
     last_requests,
     latest_replies,
     screen_replies,
@@ -84,7 +83,14 @@ def fetch_bars(
     A symbol that fails gives one row that holds only its ticker and an `error`, and stops no other.
     """
     screened = screen_replies(request_answers(watchlist, provider, start, end), UNADJUSTED)
-    bars = unpack_replies(good_replies(screened), UNADJUSTED).select(*BAR_COLUMNS)
-    error = F.concat_ws(": ", "reason", F.coalesce("field", F.nullif(F.col("error"), F.lit(""))))
-    failures = screened.where(F.col("reason").isNotNull()).select("ticker", error.alias("error"))
-    return union_all([bars.where(F.col("date").between(start, end)), failures])
+    failed = F.col("reason").isNotNull()
+    detail = F.coalesce("field", F.nullif(F.col("error"), F.lit("")))
+    answers = screened.select(
+        "ticker",
+        F.when(failed, F.concat_ws(": ", "reason", detail)).alias("failure"),
+        F.when(~failed, F.col("dates")).alias("dates"),
+        "quotes",
+    )
+    rows = unpack_replies(answers, UNADJUSTED, keep_empty=True)
+    wanted = F.col("failure").isNotNull() | F.col("date").between(start, end)
+    return rows.where(wanted).select(*BAR_COLUMNS, F.col("failure").alias("error"))

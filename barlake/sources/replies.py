@@ -59,14 +59,18 @@ def reply_faults(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull()).select(*REPLY_FAULTS.names)
 
 
-def unpack_replies(replies: DataFrame, labels: Labels = ADJUSTABLE) -> DataFrame:
+def unpack_replies(
+    replies: DataFrame, labels: Labels = ADJUSTABLE, *, keep_empty: bool = False
+) -> DataFrame:
     """One bar per `position` of each good reply. The reply's other columns are repeated.
 
-    Non-finite prices become null. Volume is cut toward zero, and null if it fits no bigint.
+    Non-finite prices become null. Volume is cut toward zero, and null if it fits no bigint. With
+    `keep_empty`, a reply without dates gives one row without values.
     """
     carried = [name for name in replies.columns if name not in ("error", "dates", "quotes")]
     series = [_series(label).alias(column) for label, column in labels.items()]
-    entries = F.posexplode(F.arrays_zip("dates", *series)).alias("position", "entry")
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    entries = explode(F.arrays_zip("dates", *series)).alias("position", "entry")
     values = [
         (whole_number if column == "volume" else finite)(f"entry.{column}").alias(column)
         for column in labels.values()

@@ -61,6 +61,9 @@ class OwnFolder:
     def path(self) -> str:
         return self._path
 
-    def remove(self) -> None:
+    def remove(self, first: str | None = None) -> None:
+        """Remove the folder. That is not atomic, so a marker in it can be named to go `first`."""
         system, location = _locate(self._spark, self._path)
+        if first:
+            system.delete(location.suffix(f"/{first}"), False)
         system.delete(location, True)

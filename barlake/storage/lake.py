@@ -1,5 +1,6 @@
 """The price lake: bars in Parquet files, under one `ticker=<symbol>` folder per symbol."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from barlake.operators.filters import Watchlist, trailing_period, watchlist_filter
 from barlake.operators.versions import distinct_copies, fullest_bars, newest_bars
-from barlake.schemas import BARS, LOADED_BARS
+from barlake.schemas import BAR_KEY, BARS, LOADED_BARS
 from barlake.storage.keyed import KeyedTable
 from barlake.storage.partitioned import partitioned_append, read_partitioned
 
+log = logging.getLogger(__name__)
+
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Every row of a lake, with all the copies that overlapping loads left."""
@@ -19,7 +22,9 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
 
 def append_bars(bars: DataFrame, path: str) -> int:
     """Add bars to a lake, without any further columns they have, and return their number."""
-    return partitioned_append(bars.select(*BARS.names), path)
+    rows = partitioned_append(bars.select(*BARS.names), path)
+    log.info("appended %d rows to %s", rows, path)
+    return rows
 
 
 def watchlist_month(spark: SparkSession, path: str, watchlist: Watchlist, as_of: date) -> DataFrame:
@@ -55,4 +60,4 @@ def _keep_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _keep_stored(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.unionByName(changes.join(stored, ["ticker", "date"], "left_anti"))
+    return stored.unionByName(changes.join(stored, list(BAR_KEY), "left_anti"))

@@ -61,8 +61,8 @@ def partitioned_append(
 ) -> int:
     """Add rows as new files, leaving stored files alone, and return how many were added.
 
-    Without rows nothing is written and no folder appears. `few_partitions` skips the shuffle,
-    which only pays when every task would otherwise write to many folders.
+    Without rows nothing is written and no folder appears. `few_partitions` skips the shuffle that
+    keeps each task from writing to every folder, which is not worth it for a handful of them.
     """
     if rows.isEmpty():
         return 0
@@ -118,11 +118,16 @@ def replace_partitions(rows: DataFrame, path: str, by: str = "ticker") -> int:
             "folder; copy the lake first, as unify-volume does when given a target"
         )
     stage = OwnFolder(spark, path, _STAGED)
-    staged, count = materialize_counting(rows, child(stage.path, _ROWS))
+    try:
+        staged, count = materialize_counting(rows, child(stage.path, _ROWS))
+    except Exception:
+        stage.remove()
+        raise
     if count:
         touch(spark, child(stage.path, _READY))
         _apply(staged, stage.path, path, by)
-    stage.remove()
+    # A half-removed stage must never look ready, or the next writer would apply what is left of it.
+    stage.remove(first=_READY)
     return count
 
 

@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 from barlake.storage import partitioned
 
-STOPS = ("after staging", "while moving files", "before cleaning up")
+STOPS = ("after staging", "while moving files", "before cleaning up", "while cleaning up")
 
 
 class Killed(Exception):
@@ -35,10 +35,20 @@ def killed(point: str) -> Iterator[None]:
         apply(*arguments)
         stop()
 
-    name, stand_in = {
-        "after staging": ("touch", stop),
-        "while moving files": ("_apply", drop_partitions_and_stop),
-        "before cleaning up": ("_apply", apply_and_stop),
+    def remove_some_and_stop(folder, first=None):
+        """Everything but the ready marker goes, unless that was asked to go first."""
+        if not Path(folder.path).name.startswith("_staged"):
+            return
+        shutil.rmtree(Path(folder.path, "rows"))
+        for marker in {"applied", first} - {None}:
+            Path(folder.path, marker).unlink()
+        stop()
+
+    owner, name, stand_in = {
+        "after staging": (partitioned, "touch", stop),
+        "while moving files": (partitioned, "_apply", drop_partitions_and_stop),
+        "before cleaning up": (partitioned, "_apply", apply_and_stop),
+        "while cleaning up": (partitioned.OwnFolder, "remove", remove_some_and_stop),
     }[point]
-    with patch.object(partitioned, name, stand_in):
+    with patch.object(owner, name, stand_in):
         yield

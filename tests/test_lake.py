@@ -153,6 +153,14 @@ def test_a_stopped_compaction_loses_nothing_and_a_rerun_completes_it(spark, lake
     assert list(files_per_partition(lake).values()) == [1, 1, 1]
 
 
+def test_a_replacement_that_fails_early_leaves_nothing_behind(spark, lake, bloated):
+    before = sorted(os.listdir(lake))
+    failing = bloated.withColumn("low", F.raise_error("no such price").cast("double"))
+    with pytest.raises(Exception, match="no such price"):
+        replace_partitions(failing, lake)
+    assert sorted(os.listdir(lake)) == before
+
+
 def test_rows_appended_after_a_stop_survive_the_rerun(spark, lake, bloated):
     with killed("while moving files"), pytest.raises(Killed):
         compact_lake(spark, lake)
