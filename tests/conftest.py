@@ -13,8 +13,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
-        # Tests run many short jobs, for which quick compilation beats thorough compilation.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "3g",
         "spark.log.level": "OFF",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL: on sample data, on odd values and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barlake.registry import ready_made_queries
@@ -10,21 +12,32 @@ QUERIES = ready_made_queries()
 EXACT = [name for name, query in QUERIES.items() if sql_for(query)]
 ESTIMATES = [name for name in QUERIES if name not in EXACT]
 
-
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(spark, QUERIES[name], sample_dir)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_odd_values(spark, awkward_dir, no_broadcasts, zone_with_clock_changes, name):
-    assert sql_rows(QUERIES[name], awkward_dir), "the odd tables should give this query work"
-    assert_matches_sql(spark, QUERIES[name], awkward_dir)
+# The odd values also get the plans for large tables, and a zone whose clocks change.
+AWKWARD_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_no_rows(spark, empty_dir, name):
-    assert_matches_sql(spark, QUERIES[name], empty_dir)
+def test_a_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    query = QUERIES[name]
+    assert sql_rows(query, awkward_dir), "the odd tables should give this query work"
+
+    def compare(data_dir: str) -> None:
+        session = spark.newSession()
+        for key, value in AWKWARD_SETTINGS.items() if data_dir == awkward_dir else ():
+            session.conf.set(key, value)
+        try:
+            assert_matches_sql(session, query, data_dir)
+        except AssertionError as mismatch:
+            mismatch.add_note(f"on the tables in {data_dir}")
+            raise
+
+    # Short jobs mostly wait for planning, so the three run side by side. Streams take turns,
+    # because the first one sets up how Spark calls back into Python.
+    with ThreadPoolExecutor(1 if name.startswith("stream") else 3) as pool:
+        list(pool.map(compare, (sample_dir, awkward_dir, empty_dir)))
 
 
 def test_only_estimates_and_learned_models_lack_sql():
