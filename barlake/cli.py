@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 
 from barlake import schemas
 from barlake.audit.bars import validate_bars
+from barlake.corporate.symbols import with_current_tickers
 from barlake.operators.conform import SchemaError
-from barlake.operators.filters import Watchlist
+from barlake.operators.filters import Watchlist, watchlist_table
 from barlake.plans import price_ingest, warehouse_load
 from barlake.plans.backfill import backfill_failed_runs
 from barlake.plans.reporting import LoadError, LoadReport, reporting_failure
@@ -32,7 +33,9 @@ Job = Callable[[SparkSession, Arguments], None]
 
 _OPTIONS = {
     "actions": {"help": "Parquet notices of splits and dividends"},
+    "adjusted": {"action": "store_true", "help": "the provider has adjusted its prices already"},
     "as-of": {"type": date.fromisoformat, "help": "the last day to load, as YYYY-MM-DD"},
+    "changes": {"help": "Parquet notices of ticker changes"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "columns": {"nargs": "+", "help": "the column names for --rows"},
     "data": {"help": "folder with one <name>.parquet per input table"},
@@ -82,12 +85,17 @@ def _ingest_replies(spark: SparkSession, args: Arguments) -> None:
     _keep_rejects(price_ingest.ingest_replies(_watchlist(spark, args), recorded, args.target), args)
 
 
-@_job("ingest-provider watchlist|symbols provider as-of target quarantine?")
+@_job("ingest-provider watchlist|symbols provider as-of target quarantine? adjusted? changes?")
 def _ingest_provider(spark: SparkSession, args: Arguments) -> None:
     """Download the trailing month, one request per symbol, and append it to the lake."""
     download = pkgutil.resolve_name(args.provider)
-    watchlist = _watchlist(spark, args)
-    report = price_ingest.ingest_from_provider(spark, watchlist, download, args.as_of, args.target)
+    watchlist = watchlist_table(spark, _watchlist(spark, args))
+    if args.changes:
+        changes = read_checked(spark, args.changes, schemas.SYMBOL_CHANGES)
+        watchlist = with_current_tickers(watchlist, changes)
+    report = price_ingest.ingest_from_provider(
+        spark, watchlist, download, args.as_of, args.target, adjusted=args.adjusted
+    )
     _keep_rejects(report, args)
 
 

@@ -30,3 +30,9 @@ def repair_stale_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_symbol_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's ticker for every ticker that was given up."""
     return symbols.resolve_symbol_changes(read_table(spark, data_dir, "symbol_changes"))
+
+
+def current_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every watchlist entry, with a retired ticker replaced by the one its symbol has today."""
+    changes = read_table(spark, data_dir, "symbol_changes")
+    return symbols.with_current_tickers(read_table(spark, data_dir, "watchlists"), changes)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.graphs import follow_chains
-from barlake.operators.joins import spread_join
+from barlake.operators.joins import spread_join, with_known_size
 
 
 def resolve_symbol_changes(changes: DataFrame) -> DataFrame:
@@ -33,6 +33,37 @@ def resolve_symbol_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def retired_tickers(changes: DataFrame) -> DataFrame:
+    """Per `ticker` that is out of use, the day it was `retired_on` and its `current_ticker`.
+
+    A ticker that was given up more than once stands for the symbol that held it last. One that a
+    symbol took on that day or later is in use again, and has no row.
+    """
+    last = F.max(F.struct(F.col("changed_on").alias("retired_on"), "change_id", "current_ticker"))
+    given_up = (
+        resolve_symbol_changes(changes)
+        .groupBy(F.col("old_ticker").alias("ticker"))
+        .agg(last.alias("last"))
+        .select("ticker", "last.retired_on", "last.current_ticker")
+    )
+    taken = changes.groupBy("new_ticker").agg(F.max("changed_on").alias("taken_on"))
+    in_use = (F.col("new_ticker") == F.col("ticker")) & (F.col("taken_on") >= F.col("retired_on"))
+    return given_up.join(taken, in_use, "left_anti")
+
+
+def with_current_tickers(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replace each retired `ticker` by today's, so that the price job finds the symbol again.
+
+    Those rows name their `former_ticker` and the day it was `retired_on`. No row is dropped.
+    """
+    joined = spread_join(rows, with_known_size(retired_tickers(changes)), "ticker", "left")
+    tickers = {
+        "ticker": F.coalesce("current_ticker", "ticker"),
+        "former_ticker": F.when(F.col("retired_on").isNotNull(), F.col("ticker")),
+    }
+    return joined.withColumns(tickers).select(*rows.columns, "former_ticker", "retired_on")
+
+
 def _successors(changes: DataFrame) -> DataFrame:
     """For each ticker and each day on which it changes hands, the next change that gives it up.
 

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.joins import keep_keys
+from barlake.schemas import SYMBOLS
 
 # Symbols as a short list, or as a table of any size with a `ticker` column.
 Watchlist = Sequence[str] | DataFrame
@@ -19,6 +20,13 @@ def watchlist_filter(rows: DataFrame, watchlist: Watchlist) -> DataFrame:
     return rows.where(F.col("ticker").isin(symbol_list(watchlist)))
 
 
+def watchlist_table(spark: SparkSession, watchlist: Watchlist) -> DataFrame:
+    """A watchlist of either kind as a table."""
+    if isinstance(watchlist, DataFrame):
+        return watchlist
+    return spark.createDataFrame(list(zip(symbol_list(watchlist))), SYMBOLS)
+
+
 def symbol_list(symbols: Sequence[str]) -> list[str]:
     """The distinct symbols of a short list, in their order."""
     if isinstance(symbols, str):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.adjust import adjust_prices
 from barlake.operators.conform import conform_bars, date_to_string, lowercase_columns, tag_symbol
-from barlake.operators.filters import Watchlist, symbol_list, trailing_period, watchlist_filter
+from barlake.operators.filters import Watchlist, trailing_period, watchlist_filter, watchlist_table
 from barlake.operators.reshape import isolate_bad_columns, wide_to_long
 from barlake.operators.trades import daily_bars
 from barlake.plans.reporting import LoadReport, as_text, log_rejects, reporting_failure
@@ -22,6 +22,8 @@ from barlake.sources.downloads import Download
 from barlake.sources.literal import rows_to_table
 from barlake.sources.provider import Provider, request_answers
 from barlake.sources.replies import (
+    ADJUSTABLE,
+    BAR_LABELS,
     good_replies,
     last_requests,
     latest_replies,
@@ -52,13 +54,18 @@ def ingest_from_provider(
     provider: Provider | Download,
     as_of: date,
     target: str,
+    *,
+    adjusted: bool = False,
 ) -> LoadReport:
-    """Ask a provider for the month up to `as_of`, and load what it answers."""
-    if not isinstance(watchlist, DataFrame):
-        watchlist = rows_to_table(spark, zip(symbol_list(watchlist)), "ticker string")
+    """Ask a provider for the month up to `as_of`, and load what it answers.
+
+    Its prices are adjusted by its `Adj Close`. If they are `adjusted` already, they need none and
+    are stored as they come.
+    """
+    symbols = watchlist_table(spark, watchlist)
     with reporting_failure("fetch from the provider"):
-        answers = request_answers(watchlist, provider, as_of - _MONTH, as_of)
-    return _ingest_answers(answers.withColumn("as_of", F.lit(as_of)), target)
+        answers = request_answers(symbols, provider, as_of - _MONTH, as_of)
+    return _ingest_answers(answers.withColumn("as_of", F.lit(as_of)), target, adjusted)
 
 
 def ingest_wide(watchlist: Sequence[str], wide: DataFrame, target: str) -> LoadReport:
@@ -101,12 +108,13 @@ def load_bars(
     return LoadReport(rows, first_rows, rejects)
 
 
-def _ingest_answers(answers: DataFrame, target: str) -> LoadReport:
+def _ingest_answers(answers: DataFrame, target: str, adjusted: bool = False) -> LoadReport:
+    labels = BAR_LABELS if adjusted else ADJUSTABLE
     needed = answers.select("ticker", "as_of", "error", "dates", "quotes")
-    with cached(screen_replies(needed)) as screened:
+    with cached(screen_replies(needed, labels)) as screened:
         rejects = screened.where(F.col("reason").isNotNull()).drop("dates", "quotes")
         with reporting_failure("read the replies"):
             log_rejects(rejects)
-        month = trailing_period(unpack_replies(good_replies(screened)), F.col("as_of"))
-        bars = date_to_string(adjust_prices(month)).select(*BAR_COLUMNS)
+        month = trailing_period(unpack_replies(good_replies(screened), labels), F.col("as_of"))
+        bars = date_to_string(month if adjusted else adjust_prices(month)).select(*BAR_COLUMNS)
         return load_bars(bars, target, rejects=rejects)

@@ -11,8 +11,10 @@ from barlake.storage.catalog import create_database, table_overwrite, table_scan
 
 log = logging.getLogger(__name__)
 
+# The names under which SQL readers look for the staff table.
 DATABASE = "my_data_warehouse"
 TABLE = "employees"
+
 SHOWN_ROWS = 20
 
 

@@ -6,8 +6,8 @@ from datetime import date
 import pandas as pd
 import pyarrow as pa
 
-# Takes a symbol, a first and a last day. Gives a frame with a column per label, and the days as
-# its index or as a column `Date`.
+# Takes a symbol, a first and a last day. Gives a frame with a column per label, or per symbol and
+# label, and the days as its index or as a column `Date`.
 Download = Callable[[str, date, date], pd.DataFrame]
 
 
@@ -18,12 +18,19 @@ def answer_all(
     for batch in batches:
         for symbol in batch.column("ticker").to_pylist():
             try:
-                answer = _as_answer(download(symbol, start, end))
+                answer = _as_answer(_own_columns(download(symbol, start, end), symbol))
             except Exception as failure:
                 answer = {"error": f"{type(failure).__name__}: {failure}"}
             yield pa.RecordBatch.from_pylist([{"ticker": symbol, **answer}], layout)
 
 
+def _own_columns(frame: pd.DataFrame, symbol: str) -> pd.DataFrame:
+    """Clients for joint downloads head each column by symbol and label, in either order."""
+    if frame.columns.nlevels == 1:
+        return frame
+    return frame.xs(symbol, axis="columns", level=0 if symbol in frame.columns.unique(0) else 1)
+
+
 def _as_answer(frame: pd.DataFrame) -> dict:
     if "Date" in frame.columns:
         frame = frame.set_index("Date")

@@ -17,7 +17,7 @@ from barlake.session import task_slots
 from barlake.sources import downloads
 from barlake.sources.downloads import Download
 from barlake.sources.replies import (
-    UNADJUSTED,
+    BAR_LABELS,
     last_requests,
     latest_replies,
     screen_replies,
@@ -82,7 +82,7 @@ def fetch_bars(
 
     A symbol that fails gives one row that holds only its ticker and an `error`, and stops no other.
     """
-    screened = screen_replies(request_answers(watchlist, provider, start, end), UNADJUSTED)
+    screened = screen_replies(request_answers(watchlist, provider, start, end), BAR_LABELS)
     failed = F.col("reason").isNotNull()
     detail = F.coalesce("field", F.nullif(F.col("error"), F.lit("")))
     answers = screened.select(
@@ -91,6 +91,6 @@ def fetch_bars(
         F.when(~failed, F.col("dates")).alias("dates"),
         "quotes",
     )
-    rows = unpack_replies(answers, UNADJUSTED, keep_empty=True)
+    rows = unpack_replies(answers, BAR_LABELS, keep_empty=True)
     wanted = F.col("failure").isNotNull() | F.col("date").between(start, end)
     return rows.where(wanted).select(*BAR_COLUMNS, F.col("failure").alias("error"))

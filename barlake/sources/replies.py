@@ -23,7 +23,7 @@ ADJUSTABLE = {
     "Adj Close": "adj_close",
     "Volume": "volume",
 }
-UNADJUSTED = {label: column for label, column in ADJUSTABLE.items() if column != "adj_close"}
+BAR_LABELS = {label: column for label, column in ADJUSTABLE.items() if column != "adj_close"}
 
 Labels = Mapping[str, str]
 

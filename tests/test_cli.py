@@ -8,8 +8,11 @@ import pytest
 
 import barlake
 from barlake.cli import main
+from barlake.schemas import SYMBOL_CHANGES
 from barlake.sources.replies import ADJUSTABLE
 from barlake.storage.lake import read_lake
+from tests.builders import FIRST_DAY, table
+from tests.compare import assert_rows
 
 
 def made_up_download(symbol, start, end):
@@ -67,6 +70,14 @@ def test_a_lake_is_loaded_maintained_and_published(spark, run, folder):
     assert published.count() == read_lake(spark, folder("lake")).count() > 0
 
 
+def test_a_provider_is_asked_for_todays_tickers(spark, run, folder):
+    change = {"change_id": 1, "old_ticker": "A", "new_ticker": "Z", "changed_on": FIRST_DAY}
+    table(spark, SYMBOL_CHANGES, [change]).write.parquet(folder("changes"))
+    line = f"ingest-provider --symbols A B Z --provider {__name__}:made_up_download --adjusted"
+    assert run(f"{line} --changes %changes --as-of 2024-05-31 --target %lake") == 0
+    assert_rows(read_lake(spark, folder("lake")).select("ticker"), [("B",), ("Z",)])
+
+
 def test_literal_rows_reach_the_warehouse(spark, run):
     assert run('warehouse-load --rows [["Ada",4200]] --columns name salary --database typed') == 0
     assert spark.table("typed.employees").dtypes == [("name", "string"), ("salary", "bigint")]

@@ -30,7 +30,11 @@ def made_up_download(call_log: str):
             raise TimeoutError("no answer")
         values = {"Open": 1, "High": 4.0, "Low": math.nan, "Close": 3.0, "Volume": 7.9, "Note": "x"}
         frame = pd.DataFrame(values, pd.to_datetime(["2024-04-30", "2024-05-01", "2024-05-31"]))
+        joint = pd.concat({"OTHER": frame.head(1), symbol: frame}, axis="columns")
         return {
+            "BY_SYMBOL": joint,
+            "BY_LABEL": joint.swaplevel(axis="columns"),
+            "LEFT_OUT": joint.drop(columns=symbol, level=0),
             "TOKYO": frame.tz_localize("Asia/Tokyo"),
             "COLUMN": frame.rename_axis("Date").reset_index(),
             "SHORT": frame.drop(columns="Volume"),
@@ -43,7 +47,8 @@ def made_up_download(call_log: str):
 
 
 def test_each_symbol_is_asked_once_and_failures_stop_no_other(spark, folder):
-    answering, failing = ["PLAIN", "TOKYO", "COLUMN"], ["DOWN", "SHORT", "UNDATED", "NOTHING"]
+    answering = ["PLAIN", "TOKYO", "COLUMN", "BY_SYMBOL", "BY_LABEL"]
+    failing = ["DOWN", "SHORT", "UNDATED", "NOTHING", "LEFT_OUT"]
     symbols = [*answering, "QUIET", *failing]
     asked = watchlist(spark, *symbols, "PLAIN", None)
     fetched = fetch_bars(asked, made_up_download(folder("calls")), START, END)
