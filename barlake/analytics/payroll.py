@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.median import exact_medians
+from barlake.storage.scratch import fresh_path, materialize
 
 
 def team_payroll(staff: DataFrame) -> DataFrame:
@@ -13,11 +14,13 @@ def team_payroll(staff: DataFrame) -> DataFrame:
     """
     team = F.struct(F.lit(False).alias("is_total"), "team")
     everyone = F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("team"))
-    counts = (
+    by_salary = (
         staff.select(F.explode(F.array(team, everyone)).alias("scope"), "salary")
         .groupBy("scope", "salary")
         .agg(F.count("*").alias("people"))
     )
+    # The medians take several passes, which read these counts rather than the staff.
+    counts = materialize(by_salary, fresh_path(staff.sparkSession, "salaries"))
     one_row = staff.sparkSession.range(1, numPartitions=1)
     nobody = one_row.select(everyone.alias("scope"), F.lit(0).alias("people"))
     paid = F.sum(F.when(F.col("salary").isNotNull(), F.col("people")).otherwise(0))

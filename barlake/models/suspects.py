@@ -89,23 +89,32 @@ def bar_signals(history: DataFrame, actions: DataFrame) -> DataFrame:
     )
     # Comparing with two earlier bars blames a one-day error on that day only, not on the next.
     steps = [F.col("unexplained") - F.lag("unexplained", back).over(by_date()) for back in (1, 2)]
-    return bars.select(
+    compared = {
+        "adjustment": F.least(*map(F.abs, steps)),
+        "near_prices": _with_neighbours("log_price"),
+        "near_volumes": _with_neighbours("log_volume"),
+    }
+    return bars.withColumns(compared).select(
         *BAR_KEY,
-        _off_neighbours("log_price").alias("spike"),
+        (F.col("log_price") - _middle("near_prices")).alias("spike"),
         "range",
-        F.least(*map(F.abs, steps)).alias("adjustment"),
-        F.abs(_off_neighbours("log_volume")).alias("volume"),
+        "adjustment",
+        F.abs(F.col("log_volume") - _middle("near_volumes")).alias("volume"),
         "broken_rule",
     )
 
 
-def _off_neighbours(column: str) -> Column:
-    """How far a value is from the median of itself and two neighbours on either side."""
+def _with_neighbours(column: str) -> Column:
+    """A value and two neighbours on either side, as a sorted array without nulls."""
     around = [F.lag(column, offset).over(by_date()) for offset in (-2, -1, 1, 2)]
-    nulls_last = F.sort_array(F.array(F.col(column), *around), asc=False)
-    known = F.count(column).over(by_date().rowsBetween(-2, 2)).cast("int")
-    upper, lower = (F.get(nulls_last, F.shiftright(end, 1)) for end in (known - 1, known))
-    return F.col(column) - (upper + lower) / 2
+    return F.sort_array(F.array_compact(F.array(F.col(column), *around)))
+
+
+def _middle(ordered: str) -> Column:
+    """The median of a sorted array."""
+    size = F.array_size(ordered)
+    lower, upper = (F.get(ordered, F.shiftright(end, 1)) for end in (size - 1, size))
+    return (lower + upper) / 2
 
 
 def _less_market_moves(signals: DataFrame) -> DataFrame:

@@ -77,16 +77,16 @@ def volume_features(history: DataFrame) -> DataFrame:
         start = -bars if bars else Window.unboundedPreceding
         return F.avg("actual").over(by_date().rowsBetween(start, -1))
 
-    level = mean_of_last(_LEVEL_BARS)
-    described = traded.withColumn("actual", F.log("volume")).select(
+    means = traded.withColumn("actual", F.log("volume")).select(
         "ticker",
         "date",
         "actual",
         F.lag("actual").over(by_date()).alias("naive"),
-        level.alias("level"),
-        *((mean_of_last(bars) - level).alias(name) for name, bars in _HORIZONS.items()),
+        mean_of_last(_LEVEL_BARS).alias("level"),
+        *(mean_of_last(bars).alias(name) for name, bars in _HORIZONS.items()),
         F.row_number().over(by_date()).alias("bar"),
     )
+    described = means.withColumns({name: F.col(name) - F.col("level") for name in _HORIZONS})
     return described.where(F.col("bar") > MIN_EARLIER_BARS).drop("bar")
 
 
