@@ -112,6 +112,13 @@ def _ingest_symbol(spark: SparkSession, args: Arguments) -> None:
     price_ingest.ingest_single_symbol(args.symbol, spark.read.parquet(args.source), args.target)
 
 
+@_job("ingest-bars watchlist|symbols as-of source target")
+def _ingest_bars(spark: SparkSession, args: Arguments) -> None:
+    """Append the trailing month of a table with a row per symbol and day to the lake."""
+    bars = spark.read.parquet(args.source)
+    price_ingest.ingest_bars(_watchlist(spark, args), args.as_of, bars, args.target)
+
+
 @_job("ingest-trades watchlist|symbols as-of trades target")
 def _ingest_trades(spark: SparkSession, args: Arguments) -> None:
     """Build the trailing month's daily bars from trades and append them to the lake."""
@@ -149,6 +156,7 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
 @_job("warehouse-load source|rows columns? database? table?")
 def _warehouse_load(spark: SparkSession, args: Arguments) -> None:
     """Publish rows as a managed table and read it back."""
+    _warn_without_metastore(spark)
     rows = spark.read.parquet(args.source) if args.source else args.rows
     table = args.table or warehouse_load.TABLE
     warehouse_load.load_warehouse(spark, rows, args.columns, database=args.database, table=table)
@@ -157,6 +165,7 @@ def _warehouse_load(spark: SparkSession, args: Arguments) -> None:
 @_job("publish lake database? table?")
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the lake to SQL readers as a managed table, partitioned by ticker."""
+    _warn_without_metastore(spark)
     table = args.table or catalog.PRICE_TABLE
     catalog.publish_prices(lake.read_lake(spark, args.lake), args.database, table)
 
@@ -277,6 +286,11 @@ def _require_lake(spark: SparkSession, path: str | None) -> None:
         raise LoadError(f"there is no lake at {path}")
 
 
+def _warn_without_metastore(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("without a metastore only the table's files outlive this job, not its name")
+
+
 def _watchlist(spark: SparkSession, args: Arguments) -> Watchlist:
     return args.symbols or read_checked(spark, args.watchlist, schemas.SYMBOLS)
 

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.adjust import adjust_prices
-from barlake.operators.conform import conform_bars, date_to_string, lowercase_columns, tag_symbol
+from barlake.operators.conform import (
+    conform_bars,
+    date_to_string,
+    lowercase_columns,
+    select_columns,
+    tag_symbol,
+)
 from barlake.operators.filters import Watchlist, trailing_period, watchlist_filter, watchlist_table
 from barlake.operators.reshape import isolate_bad_columns, wide_to_long
 from barlake.operators.trades import daily_bars
@@ -40,6 +46,20 @@ SHOWN_ROWS = 5
 # A request for this many days covers the longest calendar month.
 _MONTH = timedelta(days=31)
 
+# The headings, in lower case, under which a download may hold the adjusted close.
+_ADJUSTED_CLOSE = ("adj close", "adj_close")
+
+
+def ingest_bars(watchlist: Watchlist, as_of: date, bars: DataFrame, target: str) -> LoadReport:
+    """Load the month up to `as_of` from a table with a row per symbol and day. Repeats stay.
+
+    Prices are scaled by the adjusted close. Without such a column they count as adjusted already.
+    """
+    month = trailing_period(_adjusted(lowercase_columns(bars)), as_of)
+    with reporting_failure("read the watchlist"):
+        watched = watchlist_filter(month, watchlist)
+    return load_bars(conform_bars(watched), target)
+
 
 def ingest_replies(watchlist: Watchlist, replies: DataFrame, target: str) -> LoadReport:
     """Load the provider's recorded replies: per symbol and run, the last one that was asked for."""
@@ -79,8 +99,8 @@ def ingest_wide(watchlist: Sequence[str], wide: DataFrame, target: str) -> LoadR
 
 
 def ingest_single_symbol(symbol: str, frame: DataFrame, target: str) -> LoadReport:
-    """Load a download of one symbol, which has a column per field and no ticker."""
-    bars = conform_bars(tag_symbol(lowercase_columns(frame), symbol))
+    """Load a whole download of one symbol, which has no ticker. It is adjusted like other bars."""
+    bars = conform_bars(_adjusted(tag_symbol(lowercase_columns(frame), symbol)))
     return load_bars(bars, target, few_symbols=True)
 
 
@@ -108,6 +128,13 @@ def load_bars(
     return LoadReport(rows, first_rows, rejects)
 
 
+def _adjusted(bars: DataFrame) -> DataFrame:
+    for heading in _ADJUSTED_CLOSE:
+        if heading in bars.columns:
+            return adjust_prices(select_columns(bars, [*BAR_COLUMNS, heading]), heading)
+    return select_columns(bars, BAR_COLUMNS)
+
+
 def _ingest_answers(answers: DataFrame, target: str, adjusted: bool = False) -> LoadReport:
     labels = BAR_LABELS if adjusted else ADJUSTABLE
     needed = answers.select("ticker", "as_of", "error", "dates", "quotes")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake import defaults
 from barlake.plans import backfill
-from barlake.plans.price_ingest import ingest_replies, ingest_trades, ingest_wide
+from barlake.plans.price_ingest import ingest_bars, ingest_replies, ingest_trades, ingest_wide
 from barlake.plans.warehouse_load import DATABASE, load_warehouse
 from barlake.schemas import BAR_COLUMNS
 from barlake.sources.tables import read_table
@@ -31,6 +31,14 @@ def price_ingest_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, target)
 
 
+def price_ingest_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake that the price job makes of the watched symbols' May in the unadjusted history."""
+    target = fresh_path(spark, "lake")
+    watchlists = read_table(spark, data_dir, "watchlists")
+    ingest_bars(watchlists, defaults.AS_OF, read_table(spark, data_dir, "bar_history"), target)
+    return read_lake(spark, target)
+
+
 def price_ingest_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake that the price job makes of the watched symbols' trades in May."""
     target = fresh_path(spark, "lake")

@@ -21,7 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # As on a cluster, a task that fails is tried again.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     yield session
     session.stop()
 

@@ -38,6 +38,7 @@ def run(spark, awkward_dir, tmp_path):
         f"ingest-provider --symbols A B --provider {__name__}:made_up_download --as-of 2024-05-31",
         "ingest-wide --symbols ZUQA YBRO --source @wide_frames --quarantine %rejects",
         "ingest-symbol --symbol A --source @bar_history",
+        "ingest-bars --watchlist @watchlists --as-of 2024-05-31 --source @bar_history",
         "ingest-trades --symbols ZUQA --as-of 2024-05-31 --trades @ticks",
         "backfill --symbols ZUQA --runs @load_runs --landed @landed_bars --history @bar_history",
         "validate --history @bar_history --quarantine %quarantine",
@@ -78,9 +79,10 @@ def test_a_provider_is_asked_for_todays_tickers(spark, run, folder):
     assert_rows(read_lake(spark, folder("lake")).select("ticker"), [("B",), ("Z",)])
 
 
-def test_literal_rows_reach_the_warehouse(spark, run):
+def test_literal_rows_reach_the_warehouse(spark, run, caplog):
     assert run('warehouse-load --rows [["Ada",4200]] --columns name salary --database typed') == 0
     assert spark.table("typed.employees").dtypes == [("name", "string"), ("salary", "bigint")]
+    assert "without a metastore" in caplog.text
 
 
 def test_a_query_is_shown_or_written(spark, run, awkward_dir, folder, capsys):
