@@ -55,6 +55,7 @@ _OPTIONS = {
     "rows": {"type": json.loads, "help": 'rows as JSON, such as [["Ada", "Data", 4200]]'},
     "runs": {"help": "the Parquet log of the daily job"},
     "source": {"help": "the Parquet file or folder to load"},
+    "spare-files": {"type": int, "default": 0, "help": "only symbols with this many spare files"},
     "start": {"type": date.fromisoformat, "help": "the first day, as YYYY-MM-DD"},
     "symbol": {"help": "the ticker of the source's bars"},
     "symbols": {"nargs": "+", "help": "the watched symbols"},
@@ -170,10 +171,18 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     catalog.publish_prices(lake.read_lake(spark, args.lake), args.database, table)
 
 
-@_job("compact lake")
+@_job("register lake database? table?")
+def _register(spark: SparkSession, args: Arguments) -> None:
+    """Show the lake to SQL readers as an external table, or add new symbols to that table."""
+    _warn_without_metastore(spark)
+    catalog.register_lake(spark, args.lake, args.database, args.table or catalog.PRICE_TABLE)
+
+
+@_job("compact lake spare-files?")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Drop identical copies from the lake and merge its small files."""
-    log.info("the lake now holds %d rows", maintenance.compact_lake(spark, args.lake))
+    rows = maintenance.compact_lake(spark, args.lake, spare_files=args.spare_files)
+    log.info("wrote %d rows", rows)
 
 
 @_job("unify-volume lake target?")

@@ -1,4 +1,4 @@
-"""Databases and managed Parquet tables in the session's catalog."""
+"""Databases and Parquet tables in the session's catalog."""
 
 import uuid
 from collections.abc import Iterator
@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.functions.names import quoted
 from barlake.operators.conform import lowercase_columns
-from barlake.storage.partitioned import batched_listing, clustered, parallel_writes
+from barlake.schemas import BARS
+from barlake.storage.files import exists
+from barlake.storage.partitioned import (
+    UnfitFolder,
+    batched_listing,
+    clustered,
+    parallel_writes,
+    refuse_foreign_names,
+    refuse_stream_folder,
+)
 from barlake.storage.scratch import fresh_path
 
 PRICE_TABLE = "daily_prices"
@@ -74,3 +83,32 @@ def publish_prices(
     with batched_listing(spark):
         table_overwrite(lowercase_columns(bars), qualified(database, table), partition_by="ticker")
     return table_scan(spark, qualified(database, table))
+
+
+def register_lake(
+    spark: SparkSession,
+    path: str,
+    database: str,
+    table: str = PRICE_TABLE,
+    location: str | None = None,
+) -> DataFrame:
+    """Show a lake to SQL readers as an external table, without copying it, and return that table.
+
+    Run it again after each load, so that the catalog learns of new symbols. Readers see the plain
+    files, so unlike a published copy this table can be incomplete during a rewrite of the lake.
+    """
+    refuse_stream_folder(spark, path)
+    refuse_foreign_names(spark, path)
+    name, note = qualified(database, table), f"The price lake at {path.rstrip('/')}"
+    create_database(spark, database, location)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({BARS.toDDL()}) USING parquet "
+        "PARTITIONED BY (ticker) LOCATION :path COMMENT :note",
+        args={"name": name, "path": path, "note": note},
+    )
+    if spark.catalog.getTable(name).description != note:
+        raise UnfitFolder(f"{name} exists already and does not show {path}")
+    if exists(spark, path):
+        with batched_listing(spark):
+            spark.catalog.recoverPartitions(name)
+    return table_scan(spark, name)

@@ -26,19 +26,28 @@ from barlake.storage.partitioned import (
 FILE_BYTES = 256 * 2**20
 
 
-def compact_lake(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -> int:
-    """Drop identical copies and merge each symbol's small files. Returns the rows left.
+def compact_lake(
+    spark: SparkSession, path: str, file_bytes: int = FILE_BYTES, spare_files: int = 0
+) -> int:
+    """Drop identical copies and merge each symbol's small files. Returns the rows written.
 
     Copies that differ all stay, since nothing tells which is newer. A large symbol is written by
-    several tasks, one per `file_bytes` it had, but never into more files than before.
+    several tasks, one per `file_bytes` it had, but never into more files than before. With
+    `spare_files`, only symbols that have that many more files than they need are read at all.
     """
     if not exists(spark, path):
         return 0
     prepare_for_writing(spark, path)
     wanted = F.least(F.count("*"), F.ceil(F.sum("length") / file_bytes))
-    sizes = lake_files(spark, path).groupBy("ticker").agg(wanted.alias("slices"))
-    large = with_known_size(sizes.where(F.col("slices") > 1))
-    rows = spread_join(read_lake(spark, path).distinct(), large, "ticker", "left")
+    sizes = lake_files(spark, path).groupBy("ticker").agg(
+        wanted.alias("slices"), (F.count("*") - wanted).alias("spare")
+    )
+    large = with_known_size(sizes.where(F.col("slices") > 1).drop("spare"))
+    distinct = read_lake(spark, path).distinct()
+    if spare_files:
+        bloated = with_known_size(sizes.where(F.col("spare") >= spare_files))
+        distinct = keep_keys(distinct, bloated, "ticker")
+    rows = spread_join(distinct, large, "ticker", "left")
     dealt = F.pmod(F.xxhash64(*BAR_COLUMNS), F.coalesce("slices", F.lit(1)))
     return replace_partitions(rows.withColumn(SLICE, dealt).drop("slices"), path)
 

@@ -31,7 +31,7 @@ _STREAM_LOG = "_spark_metadata"
 
 
 class UnfitFolder(ValueError):
-    """Writing to this folder would hide rows or double them."""
+    """Using this folder as asked would hide rows or double them."""
 
 
 def clustered(rows: DataFrame, by: str) -> DataFrame:
@@ -112,11 +112,7 @@ def replace_partitions(rows: DataFrame, path: str, by: str = "ticker") -> int:
     spark = rows.sparkSession
     if _unapplied(spark, path):
         raise RuntimeError(f"{path} has an unfinished replacement; prepare it before reading it")
-    if foreign := foreign_partitions(spark, path, by):
-        raise UnfitFolder(
-            f"another writer named {foreign[0]}, and a replacement would leave it beside the new "
-            "folder; copy the lake first, as unify-volume does when given a target"
-        )
+    refuse_foreign_names(spark, path, by)
     stage = OwnFolder(spark, path, _STAGED)
     try:
         staged, count = materialize_counting(rows, child(stage.path, _ROWS))
@@ -133,13 +129,27 @@ def replace_partitions(rows: DataFrame, path: str, by: str = "ticker") -> int:
 
 def prepare_for_writing(spark: SparkSession, path: str, by: str = "ticker") -> None:
     """Finish a replacement that an earlier run left half done."""
-    if exists(spark, child(path, _STREAM_LOG)):
-        raise UnfitFolder(f"{path} belongs to a stream, whose readers would not see other files")
+    refuse_stream_folder(spark, path)
     for stage in _unapplied(spark, path):
         _apply(spark.read.parquet(child(stage, _ROWS)), stage, path, by)
         log.warning("finished an interrupted replacement; %s is no longer needed", stage)
 
 
+def refuse_stream_folder(spark: SparkSession, path: str) -> None:
+    """A stream's folder holds exactly the files that its log lists, whatever else lies in it."""
+    if exists(spark, child(path, _STREAM_LOG)):
+        raise UnfitFolder(f"{path} belongs to a stream, and only the files in its log count")
+
+
+def refuse_foreign_names(spark: SparkSession, path: str, by: str = "ticker") -> None:
+    """Replacements and catalogs know one folder per partition, and would miss a second one."""
+    if foreign := foreign_partitions(spark, path, by):
+        raise UnfitFolder(
+            f"another writer named {foreign[0]}, so its partition may come to have two folders; "
+            "copy the lake first, as unify-volume does when given a target"
+        )
+
+
 def _unapplied(spark: SparkSession, path: str) -> list[str]:
     return [
         stage

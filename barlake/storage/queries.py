@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake import defaults
 from barlake.audit.copies import symbol_holdings
+from barlake.schemas import BAR_COLUMNS
 from barlake.sources.tables import read_table
 from barlake.storage import catalog, lake, maintenance
 from barlake.storage.partitioned import restore_key
@@ -54,6 +55,13 @@ def publish_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbol_holdings(restore_key(published, "ticker"))
 
 
+def register_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lake of the stored prices, as SQL readers see it through an external table."""
+    database, location = catalog.scratch_database(spark, "market")
+    table = catalog.register_lake(spark, _stored_lake(spark, data_dir), database, location=location)
+    return restore_key(table, "ticker").select(*BAR_COLUMNS)
+
+
 def create_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol changes from a table whose database was created again after it was stored."""
     database, table = _stored_table(spark, data_dir, "symbol_changes")

@@ -1,5 +1,6 @@
 import logging
 import uuid
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,12 +13,15 @@ from barlake.storage.catalog import (
     create_database,
     publish_prices,
     qualified,
+    register_lake,
     table_overwrite,
     table_scan,
     use_database,
 )
+from barlake.storage.lake import append_bars, read_lake
+from barlake.storage.partitioned import UnfitFolder
 from barlake.storage.scratch import fresh_path, shared_root
-from tests.builders import bar, table
+from tests.builders import bar, data_files, table
 from tests.compare import assert_rows
 
 # Made-up people.
@@ -84,6 +88,34 @@ def test_publishing_again_replaces_all_partitions(spark, database):
     assert spark.sql(f"SHOW PARTITIONS {database}.daily_prices").count() == 4
 
 
+def test_a_registered_lake_is_not_copied_and_follows_its_loads(spark, database, folder):
+    lake = folder("it's a lake")
+    for tickers in (["0050", "A/W"], ["0050", "A U", "ApA", "APA"]):
+        append_bars(table(spark, BARS, [bar(ticker, "2024-05-01") for ticker in tickers]), lake)
+        shown = register_lake(spark, lake, database)
+        assert_rows(shown.select(*BARS.names), read_lake(spark, lake))
+    files = data_files(lake)
+    spark.sql(f"DROP TABLE {database}.daily_prices")
+    assert data_files(lake) == files
+
+
+def test_registering_never_takes_over_another_table(spark, database, folder):
+    bars = table(spark, BARS, [bar("A", "2024-05-01")])
+    publish_prices(bars, database)
+    append_bars(bars.union(bars), folder("lake"))
+    with pytest.raises(UnfitFolder, match="exists already"):
+        register_lake(spark, folder("lake"), database)
+    assert spark.table(f"{database}.daily_prices").count() == 1
+
+
+@pytest.mark.parametrize("inside", ["_spark_metadata", "ticker=A%20U"])
+def test_folders_that_a_catalog_would_misread_are_not_registered(spark, database, folder, inside):
+    Path(folder("lake"), inside).mkdir(parents=True)
+    with pytest.raises(UnfitFolder):
+        register_lake(spark, folder("lake"), database)
+    assert not spark.catalog.databaseExists(database)
+
+
 def test_connections_become_spark_settings():
     # Made-up addresses, which nothing connects to.
     metastore, root, store = "thrift://catalog.example:9083", "s3a://tables/", "https://s3.example"

@@ -62,13 +62,16 @@ def test_a_lake_is_loaded_maintained_and_published(spark, run, folder):
         "ingest-wide --symbols ZUQA --source @wide_frames --target %lake",
         "unify-volume --lake %lake",
         f"reload-splits --lake %lake --actions @corporate_actions --history @bar_history {may}",
+        "compact --lake %lake --spare-files 1",
         "compact --lake %lake",
         "upsert --lake %lake --landed @landed_bars --target %prices",
         "publish --lake %lake --database command_line",
+        "register --lake %lake --database command_line --table in_place",
     ):
         assert run(line) == 0
-    published = spark.table("command_line.daily_prices")
-    assert published.count() == read_lake(spark, folder("lake")).count() > 0
+    for name in ("daily_prices", "in_place"):
+        published = spark.table(f"command_line.{name}")
+        assert published.count() == read_lake(spark, folder("lake")).count() > 0
 
 
 def test_a_provider_is_asked_for_todays_tickers(spark, run, folder):

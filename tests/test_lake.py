@@ -143,6 +143,19 @@ def test_compaction_splits_large_symbols_but_adds_no_files(spark, lake):
     assert 1 < files["ticker=LARGE"] <= 3 and files["ticker=SINGLE"] == 1
 
 
+def test_compaction_can_leave_tidy_symbols_unopened(spark, lake):
+    for tickers in (["", "BLOATED", "TIDY"], ["", "BLOATED", "TIDY"], ["", "BLOATED"]):
+        append_bars(bars_of(spark, *tickers), lake)
+    # Deliberately corrupted, so that opening them would fail.
+    for name in files_of(lake, "TIDY"):
+        Path(lake, name).write_text("not a Parquet file")
+    tidy = files_of(lake, "TIDY")
+    assert compact_lake(spark, lake, spare_files=2) == 2
+    assert compact_lake(spark, lake, spare_files=2) == 0
+    assert files_of(lake, "TIDY") == tidy
+    assert_rows(read_lake(spark, lake).where("ticker != 'TIDY'"), bars_of(spark, "", "BLOATED"))
+
+
 @pytest.mark.parametrize("point", STOPS)
 def test_a_stopped_compaction_loses_nothing_and_a_rerun_completes_it(spark, lake, bloated, point):
     with killed(point), pytest.raises(Killed):
