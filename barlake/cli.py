@@ -93,7 +93,7 @@ def _ingest_provider(spark: SparkSession, args: Arguments) -> None:
     watchlist = watchlist_table(spark, _watchlist(spark, args))
     if args.changes:
         changes = read_checked(spark, args.changes, schemas.SYMBOL_CHANGES)
-        watchlist = with_current_tickers(watchlist, changes)
+        watchlist = with_current_tickers(watchlist, changes, args.as_of)
     report = price_ingest.ingest_from_provider(
         spark, watchlist, download, args.as_of, args.target, adjusted=args.adjusted
     )

@@ -1,5 +1,7 @@
 """Follow ticker changes to the ticker that a symbol has today."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,11 +53,16 @@ def retired_tickers(changes: DataFrame) -> DataFrame:
     return given_up.join(taken, in_use, "left_anti")
 
 
-def with_current_tickers(rows: DataFrame, changes: DataFrame) -> DataFrame:
+def with_current_tickers(
+    rows: DataFrame, changes: DataFrame, as_of: date | None = None
+) -> DataFrame:
     """Replace each retired `ticker` by today's, so that the price job finds the symbol again.
 
     Those rows name their `former_ticker` and the day it was `retired_on`. No row is dropped.
+    Changes that take effect after `as_of` are left out.
     """
+    if as_of:
+        changes = changes.where(F.col("changed_on") <= as_of)
     joined = spread_join(rows, with_known_size(retired_tickers(changes)), "ticker", "left")
     tickers = {
         "ticker": F.coalesce("current_ticker", "ticker"),

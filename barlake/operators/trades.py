@@ -16,7 +16,12 @@ def is_odd_lot() -> Column:
 
 
 def priced_trades(ticks: DataFrame) -> DataFrame:
-    """The trades that have a finite price, with the columns that bars are made of."""
+    """The trades that have a finite price, with the columns that bars are made of.
+
+    In a feed without sizes each trade counts as one share, so a bar's volume is its trade count.
+    """
+    if "shares" not in ticks.columns:
+        ticks = ticks.withColumn("shares", F.lit(1).cast("bigint"))
     return ticks.where(is_finite("price")).select(*TRADES.names)
 
 

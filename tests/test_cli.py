@@ -1,6 +1,7 @@
 import os
 import subprocess
 import sys
+from datetime import date
 from pathlib import Path
 
 import pandas as pd
@@ -11,7 +12,6 @@ from barlake.cli import main
 from barlake.schemas import SYMBOL_CHANGES
 from barlake.sources.replies import ADJUSTABLE
 from barlake.storage.lake import read_lake
-from tests.builders import FIRST_DAY, table
 from tests.compare import assert_rows
 
 
@@ -75,8 +75,8 @@ def test_a_lake_is_loaded_maintained_and_published(spark, run, folder):
 
 
 def test_a_provider_is_asked_for_todays_tickers(spark, run, folder):
-    change = {"change_id": 1, "old_ticker": "A", "new_ticker": "Z", "changed_on": FIRST_DAY}
-    table(spark, SYMBOL_CHANGES, [change]).write.parquet(folder("changes"))
+    changes = [(1, "A", "Z", date(2024, 5, 31)), (2, "B", "NOT_YET", date(2024, 6, 1))]
+    spark.createDataFrame(changes, SYMBOL_CHANGES).write.parquet(folder("changes"))
     line = f"ingest-provider --symbols A B Z --provider {__name__}:made_up_download --adjusted"
     assert run(f"{line} --changes %changes --as-of 2024-05-31 --target %lake") == 0
     assert_rows(read_lake(spark, folder("lake")).select("ticker"), [("B",), ("Z",)])
