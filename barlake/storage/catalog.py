@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.functions.names import quoted
 from barlake.operators.conform import lowercase_columns
 from barlake.schemas import BARS
-from barlake.storage.files import exists
+from barlake.storage.files import absolute, exists
 from barlake.storage.partitioned import (
     UnfitFolder,
     batched_listing,
@@ -97,9 +97,11 @@ def register_lake(
     Run it again after each load, so that the catalog learns of new symbols. Readers see the plain
     files, so unlike a published copy this table can be incomplete during a rewrite of the lake.
     """
+    # A catalog would look for a relative path in the database's folder.
+    path = absolute(spark, path)
     refuse_stream_folder(spark, path)
     refuse_foreign_names(spark, path)
-    name, note = qualified(database, table), f"The price lake at {path.rstrip('/')}"
+    name, note = qualified(database, table), f"The price lake at {path}"
     create_database(spark, database, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({BARS.toDDL()}) USING parquet "

@@ -18,6 +18,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, as Spark's readers and writers understand it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

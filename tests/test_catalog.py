@@ -1,4 +1,5 @@
 import logging
+import os
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -99,6 +100,12 @@ def test_a_registered_lake_is_not_copied_and_follows_its_loads(spark, database,
     assert data_files(lake) == files
 
 
+def test_a_lake_is_registered_by_any_spelling_of_its_path(spark, database, folder):
+    append_bars(table(spark, BARS, [bar("A", "2024-05-01")]), folder("lake"))
+    for path in (os.path.relpath(folder("lake")), folder("lake") + "/", "file:" + folder("lake")):
+        assert register_lake(spark, path, database).count() == 1
+
+
 def test_registering_never_takes_over_another_table(spark, database, folder):
     bars = table(spark, BARS, [bar("A", "2024-05-01")])
     publish_prices(bars, database)
