@@ -4,8 +4,11 @@ import argparse
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+import tempfile
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,7 @@ from barlake.sources.tables import read_checked
 from barlake.storage import catalog, lake, maintenance
 from barlake.storage.files import exists
 from barlake.storage.partitioned import UnfitFolder
+from barlake.storage.scratch import scratch_scope, set_single_machine_root
 from barlake.streaming import refresh, replies, trades
 from barlake.streaming.landing import Pace
 
@@ -254,7 +258,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     connections = Connections(args.metastore, args.warehouse_root, args.object_store)
     spark = open_session(f"barlake {args.command}", connections)
     try:
-        with reporting_failure(f"run {args.command}"):
+        with reporting_failure(f"run {args.command}"), _working_space():
             _require_lake(spark, getattr(args, "lake", None))
             args.run(spark, args)
     except (LoadError, SchemaError, UnfitFolder) as failure:
@@ -263,6 +267,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+@contextmanager
+def _working_space() -> Iterator[None]:
+    """Release what a job stores on the way. On one machine it needs no shared folder."""
+    with tempfile.TemporaryDirectory(prefix="barlake-") as folder, scratch_scope():
+        set_single_machine_root(Path(folder).as_uri())
+        try:
+            yield
+        finally:
+            set_single_machine_root(None)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barlake", description="Jobs for a lake of price bars.")
     parser.add_argument("--metastore", help="URI of a Hive metastore, as thrift://host:port")

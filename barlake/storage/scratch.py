@@ -1,8 +1,8 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,29 +10,54 @@ from pyspark.sql import functions as F
 
 from barlake.storage.files import OwnFolder, child
 
+_single_machine_root: str | None = None
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch scope", default=None)
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may do without one, and then gets a temporary folder.
-    """
+def set_single_machine_root(path: str | None) -> None:
+    """Name the working folder of sessions that run on one machine and have none of their own."""
+    global _single_machine_root
+    _single_machine_root = path
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. The library never picks one itself."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+    if not root and context.master.partition("[")[0] == "local":
+        root = _single_machine_root
+    if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barlake-"))
-    return context.getCheckpointDir()
+    return root
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders that this thread made inside it.
+
+    Results may read from them, so write or collect results inside the block. A path that was
+    handed out before the block belongs to the scope around it.
+    """
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under the shared root. It comes into being with the first write."""
-    return OwnFolder(spark, child(shared_root(spark), "barlake"), label)
+    folder = OwnFolder(spark, child(shared_root(spark), "barlake"), label)
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
+    return folder
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """The path of a new scratch folder, for results that must outlive the call."""
+    """The path of a new scratch folder. It lasts as long as the caller's `scratch_scope`, if any."""
     return scratch_folder(spark, label).path
 
 
