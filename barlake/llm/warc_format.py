@@ -115,7 +115,7 @@ def _fields(next_line) -> dict[str, str]:
     name = None
     while line := next_line().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
-            fields[name] += f" {line.strip()}"
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             name, value = name.strip().lower(), value.strip(" \t")
