@@ -24,11 +24,9 @@ from barlake.audit.bars import rule_flags
 from barlake.corporate.actions import action_timeline, with_explained_adjustment
 from barlake.functions.numbers import is_positive
 from barlake.operators.history import by_date
+from barlake.operators.joins import spread_join
 from barlake.schemas import BAR_KEY, PRICES
-from barlake.storage.scratch import fresh_path, materialize, scratch_folder
-
-# The score of a bar with missing or impossible values, and the highest there is.
-CERTAIN = 20.0
+from barlake.storage.scratch import fresh_path, materialize_observing, scratch_folder
 
 # Per signal, the one whose usual size it is measured in. Adjustments are usually exactly explained,
 # so an error in them is measured like any other wrong price.
@@ -38,8 +36,7 @@ _LEARNED = ("spike", "range", "volume")
 _USUAL_QUANTILE = 0.8
 _PRIOR_BARS = 10
 _LEAST_SIZE = 1e-4
-_SYMBOLS_IN_A_MARKET = 5
-_STEPS_PER_POINT = 1000
+_BUCKETS_PER_LOG_SCORE = 1000
 _ACCURACY = 1000
 
 
@@ -61,16 +58,28 @@ class Tail:
 def suspect_bar_scores(history: DataFrame, actions: DataFrame) -> DataFrame:
     """Every distinct bar with its `score`, its `rank` from the most suspect, and the `reason`.
 
-    Bars of equal score share a rank. The reason is the strongest signal, or the rule that the bar
-    breaks.
+    A bar with missing or impossible values is wrong for certain. It has `breaks_rule` set and that
+    rule as its reason, and such bars are ranked among themselves, so that they do not bury the
+    errors that only the model finds. For the others the reason is the strongest signal. Scores have
+    no upper limit, and equal ones share a rank.
     """
     spark = history.sparkSession
     interim = scratch_folder(spark, "signals")
-    signals = materialize(bar_signals(history, actions), interim.path)
-    multiples = _in_usual_sizes(_less_market_moves(signals), _market_sizes(signals))
-    multiples = materialize(multiples, fresh_path(spark, "multiples"))
+    usual = {name: _quantile(F.abs(name), _USUAL_QUANTILE) for name in _LEARNED}
+    signals, sizes = materialize_observing(bar_signals(history, actions), interim.path, usual)
+    sizes = {name: max(size or 0.0, _LEAST_SIZE) for name, size in sizes.items()}
+
+    sound = F.col("broken_rule").isNull()
+    rare = {
+        f"{name}_{one_in}": _quantile(F.when(sound, F.col(name)), 1 - 1 / one_in)
+        for name in _LEARNED
+        for one_in in (10, 100)
+    }
+    multiples = _in_usual_sizes(_less_market_moves(signals), sizes)
+    multiples, found = materialize_observing(multiples, fresh_path(spark, "multiples"), rare)
     interim.remove()
-    return _ranked(_scored(multiples, _fit_tails(multiples)))
+    tails = {n: Tail(found[f"{n}_10"] or 0.0, found[f"{n}_100"] or 0.0) for n in _LEARNED}
+    return _ranked(_scored(multiples, tails))
 
 
 def bar_signals(history: DataFrame, actions: DataFrame) -> DataFrame:
@@ -119,18 +128,17 @@ def _middle(ordered: str) -> Column:
 
 def _less_market_moves(signals: DataFrame) -> DataFrame:
     """Make the spike a size, and forgive the part of it that the day's typical symbol shares."""
-    typical = F.percentile_approx("spike", 0.5, _ACCURACY)
-    shared = F.when(F.count("spike") >= _SYMBOLS_IN_A_MARKET, typical).otherwise(0.0)
+    # A symbol alone is no market, and each further one makes the typical move more credible.
+    credibility = 1 - 1 / F.greatest(F.count("spike"), F.lit(1))
+    shared = credibility * _quantile(F.col("spike"), 0.5)
     # One row per calendar day.
     market = F.broadcast(signals.groupBy("date").agg(shared.alias("market")))
     own = F.least(F.abs("spike"), F.abs(F.col("spike") - F.col("market")))
     return signals.join(market, "date").withColumn("spike", own).drop("market")
 
 
-def _market_sizes(signals: DataFrame) -> dict[str, float]:
-    sizes = (F.percentile_approx(F.abs(name), _USUAL_QUANTILE, _ACCURACY) for name in _LEARNED)
-    found = signals.agg(*sizes).first()
-    return {name: max(size or 0.0, _LEAST_SIZE) for name, size in zip(_LEARNED, found)}
+def _quantile(values: Column, share: float) -> Column:
+    return F.percentile_approx(values, share, _ACCURACY)
 
 
 def _in_usual_sizes(signals: DataFrame, market_sizes: dict[str, float]) -> DataFrame:
@@ -147,31 +155,37 @@ def _in_usual_sizes(signals: DataFrame, market_sizes: dict[str, float]) -> DataF
     return sized.withColumns(multiples).select(*BAR_KEY, "broken_rule", *_UNITS)
 
 
-def _fit_tails(multiples: DataFrame) -> dict[str, Tail]:
-    quantiles = (F.percentile_approx(name, [0.9, 0.99], _ACCURACY) for name in _LEARNED)
-    found = multiples.where(F.col("broken_rule").isNull()).agg(*quantiles).first()
-    return {name: Tail(*(pair or (0.0, 0.0))) for name, pair in zip(_LEARNED, found)}
-
-
 def _scored(multiples: DataFrame, tails: dict[str, Tail]) -> DataFrame:
-    """Each bar's score as a whole number of small `steps`, and its reason."""
     surprises = multiples.withColumns(
         {name: tails[unit].surprise(F.coalesce(name, F.lit(0.0))) for name, unit in _UNITS.items()}
     )
     strongest = F.greatest(*_UNITS)
     signal = (F.when(F.col(name) == strongest, name) for name in _UNITS)
-    score = F.least(F.when(F.col("broken_rule").isNull(), strongest), F.lit(CERTAIN))
     return surprises.select(
         *BAR_KEY,
-        F.floor(score * _STEPS_PER_POINT).alias("steps"),
+        strongest.alias("score"),
         F.coalesce("broken_rule", *signal).alias("reason"),
+        F.col("broken_rule").isNotNull().alias("breaks_rule"),
     )
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    """Rank without sorting the bars: their scores have at most 20,001 values to count by."""
-    counts = scored.groupBy("steps").agg(F.count("*").alias("bars"))
-    higher = F.sum("bars").over(Window.orderBy(F.desc("steps"))) - F.col("bars")
-    ranks = F.broadcast(counts.select("steps", (higher + 1).alias("rank")))
-    score = (F.col("steps") / _STEPS_PER_POINT).alias("score")
-    return scored.join(ranks, "steps", "left").select(*BAR_KEY, score, "rank", "reason")
+    """Rank without sorting all bars in one place: count the higher buckets, then rank inside one.
+
+    Buckets are narrow in the logarithm of the score, so there are a few thousand at most. Equal
+    scores are counted before they are ranked, however many there are.
+    """
+    key, bucket_key = ["breaks_rule", "score"], ["breaks_rule", "bucket"]
+    bucket = F.floor(F.log1p("score") * _BUCKETS_PER_LOG_SCORE)
+    counts = scored.groupBy(*key).agg(F.count("*").alias("bars")).withColumn("bucket", bucket)
+
+    def ahead(within: list[str], by: str) -> Column:
+        return F.sum("bars").over(Window.partitionBy(*within).orderBy(F.desc(by))) - F.col("bars")
+
+    buckets = counts.groupBy(*bucket_key).agg(F.sum("bars").alias("bars"))
+    offsets = buckets.select(*bucket_key, ahead(["breaks_rule"], "bucket").alias("offset"))
+    ranks = counts.join(F.broadcast(offsets), bucket_key).select(
+        *key, (F.col("offset") + ahead(bucket_key, "score") + 1).alias("rank")
+    )
+    ranked = spread_join(scored, ranks, key, spread_by=BAR_KEY)
+    return ranked.select(*BAR_KEY, "score", "rank", "reason", "breaks_rule")

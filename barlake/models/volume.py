@@ -4,13 +4,12 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.history import by_date
-from barlake.storage.scratch import fresh_path, materialize_counting
+from barlake.storage.scratch import fresh_path, materialize
 
 log = logging.getLogger(__name__)
 
@@ -19,11 +18,11 @@ MIN_EARLIER_BARS = 5
 # The forecast is the mean of the last month, corrected by how these other horizons differ from it.
 _LEVEL_BARS = 20
 _HORIZONS = {"last_bar": 1, "last_two": 2, "last_week": 5, "ever": None}
-_RIDGE = 1e-3
 
-# With fewer training rows than this, fitted weights would be worse than a plain rule.
-_MIN_TRAINING_ROWS = 50
+# The fit is pulled toward this plain rule, about as hard as fifty typical rows would pull it.
 _PLAIN_WEIGHTS = {"last_bar": 0.2, "last_two": 0.0, "last_week": 0.5, "ever": 0.0}
+_WEIGHT_PULL = 5.0
+_INTERCEPT_PULL = 50.0
 
 
 @dataclass(frozen=True)
@@ -54,13 +53,10 @@ def forecast_volume(history: DataFrame, train_until: date) -> VolumeForecast:
     `actual` is a bar's log volume, `naive` that of the bar before, and `predicted` the model's.
     """
     is_training = F.col("date") <= F.lit(train_until)
-    features, training_rows = materialize_counting(
-        volume_features(history), fresh_path(history.sparkSession, "volume-features"), is_training
+    features = materialize(
+        volume_features(history), fresh_path(history.sparkSession, "volume-features")
     )
-    if training_rows >= _MIN_TRAINING_ROWS:
-        model = fit_volume_model(features.where(is_training))
-    else:
-        model = VolumeModel(0.0, _PLAIN_WEIGHTS)
+    model = fit_volume_model(features.where(is_training))
     rows = features.where(~is_training).select(
         "ticker", "date", "actual", "naive", model.prediction().alias("predicted")
     )
@@ -91,12 +87,19 @@ def volume_features(history: DataFrame) -> DataFrame:
 
 
 def fit_volume_model(features: DataFrame) -> VolumeModel:
-    """Ridge regression by the normal equations, which takes one pass over the rows."""
-    assembler = VectorAssembler(inputCols=list(_HORIZONS), outputCol="features")
-    examples = assembler.transform(features.withColumn("label", F.col("actual") - F.col("level")))
-    fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+    """Ridge regression toward a plain rule, by the normal equations and in one pass.
+
+    One formula serves any number of rows: few barely move the rule, and none leave it as it is.
+    """
+    inputs = [F.lit(1.0), *map(F.col, _HORIZONS)]
+    terms = [*inputs, F.col("actual") - F.col("level")]
+    sums = features.agg(*(F.sum(one * other) for one in inputs for other in terms)).first()
+    products = np.array([total or 0.0 for total in sums]).reshape(len(inputs), len(terms))
+    pull = np.diag([_INTERCEPT_PULL, *[_WEIGHT_PULL] * len(_HORIZONS)])
+    plain = [0.0, *(_PLAIN_WEIGHTS[name] for name in _HORIZONS)]
+    fitted = np.linalg.solve(products[:, :-1] + pull, products[:, -1] + pull @ plain)
     # The last digits depend on the order in which tasks finish, so a refit would not repeat them.
-    intercept, *weights = (round(float(w), 9) for w in (fitted.intercept, *fitted.coefficients))
+    intercept, *weights = (round(float(weight), 9) for weight in fitted)
     return VolumeModel(intercept, dict(zip(_HORIZONS, weights)))
 
 

@@ -1,6 +1,6 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,7 +57,7 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """The path of a new scratch folder. It lasts as long as the caller's `scratch_scope`, if any."""
+    """The path of a new scratch folder, which lasts until the caller's `scratch_scope` ends."""
     return scratch_folder(spark, label).path
 
 
@@ -70,14 +70,22 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(
+    rows: DataFrame, path: str, aggregates: Mapping[str, Column]
+) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and compute aggregates on the way, which spares them a pass."""
+    seen = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(seen, *named), path), seen.get
+
+
 def materialize_counting(
     rows: DataFrame, path: str, condition: Column | None = None
 ) -> tuple[DataFrame, int]:
     """Like `materialize`, and count on the way all rows, or those that meet a condition."""
-    seen = Observation()
     count = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(seen, count.alias("rows")), path)
-    return stored, seen.get["rows"]
+    stored, found = materialize_observing(rows, path, {"rows": count})
+    return stored, found["rows"]
 
 
 @contextmanager

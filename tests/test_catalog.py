@@ -21,7 +21,8 @@ from barlake.storage.catalog import (
 )
 from barlake.storage.lake import append_bars, read_lake
 from barlake.storage.partitioned import UnfitFolder
-from barlake.storage.scratch import fresh_path, shared_root
+from barlake.storage.files import exists
+from barlake.storage.scratch import fresh_path, materialize, scratch_scope, shared_root
 from tests.builders import bar, data_files, table
 from tests.compare import assert_rows
 
@@ -149,6 +150,15 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert fresh_path(spark, "work") != fresh_path(spark, "work")
 
 
+def test_a_scope_removes_the_scratch_folders_made_inside_it_and_no_others(spark):
+    outside = fresh_path(spark, "result")
+    with pytest.raises(KeyError), scratch_scope():
+        inside = fresh_path(spark, "interim")
+        materialize(materialize(spark.range(3), inside), outside)
+        raise KeyError
+    assert exists(spark, outside) and not exists(spark, inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

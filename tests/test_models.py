@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barlake.defaults import TRAIN_UNTIL
 from barlake.models.market import market_model
-from barlake.models.suspects import CERTAIN, suspect_bar_scores
-from barlake.models.volume import forecast_volume
+from barlake.models.suspects import suspect_bar_scores
+from barlake.models.volume import fit_volume_model, forecast_volume
 from barlake.schemas import CORPORATE_ACTIONS, HISTORY, PRICES
 from barlake.sources.tables import read_table
 from tests.builders import FIRST_DAY, history, history_rows, table
@@ -57,6 +57,19 @@ def test_forecasts_need_five_earlier_traded_bars_and_stay_finite(spark, training
     assert_rows(forecast_volume(table(spark, HISTORY, rows * 2), train_until).rows, expected)
 
 
+def test_each_training_row_moves_the_plain_rule_a_little(spark):
+    names = ("level", "last_bar", "last_two", "last_week", "ever", "actual")
+    schema = ", ".join(f"{name} double" for name in names)
+
+    def weight(rows: int) -> float:
+        features = spark.createDataFrame([(0.0, 0.3, 0.0, 0.0, 0.0, 0.3)] * rows, schema)
+        return fit_volume_model(features).weights["last_bar"]
+
+    weights = [weight(rows) for rows in (0, 48, 49, 50, 51)]
+    assert weights[0] == 0.2 and weights[1] > 0.3
+    assert all(0 < step < 0.003 for step in np.diff(weights[1:]))
+
+
 def scale(row, factor, columns=(*PRICES, "adj_close")):
     row.update({column: row[column] * factor for column in columns})
 
@@ -125,7 +138,23 @@ def scores(spark):
 
 
 def test_planted_errors_rank_first_with_their_reasons(scores):
-    assert {key: row.reason for key, row in scores.items() if row.rank <= len(PLANTED)} == PLANTED
+    first = {key: row.reason for key, row in scores.items() if row.rank < len(PLANTED)}
+    assert first == PLANTED
+    assert [key for key, row in scores.items() if row.breaks_rule] == [(10, 130)]
+
+
+def test_extreme_errors_do_not_tie_and_small_markets_make_no_jump(spark):
+    def scores_of(symbols: int) -> dict:
+        bars = made_up_market(symbols=8)[:symbols]
+        scale(bars[1][30], 1e60)
+        scale(bars[2][30], 1e90)
+        rows = table(spark, HISTORY, [row for own in bars for row in own])
+        found = suspect_bar_scores(rows, table(spark, CORPORATE_ACTIONS, [])).collect()
+        return {(int(row.ticker), (row.date - FIRST_DAY).days): row for row in found}
+
+    four, five = scores_of(4), scores_of(5)
+    assert (five[2, 30].rank, five[1, 30].rank) == (1, 2)
+    assert abs(four[0, 100].score - five[0, 100].score) < 1
 
 
 def test_real_events_and_the_neighbours_of_errors_look_normal(scores):
@@ -142,5 +171,6 @@ def test_ranks_follow_scores_also_on_odd_values(spark, awkward_dir):
     bars = read_table(spark, awkward_dir, "bar_history")
     found = suspect_bar_scores(bars, read_table(spark, awkward_dir, "corporate_actions")).toPandas()
     assert len(found) == bars.distinct().count()
-    assert found.score.between(0, CERTAIN).all() and found.reason.notna().all()
-    assert list(found["rank"]) == list(found.score.rank(method="min", ascending=False))
+    assert np.isfinite(found.score).all() and found.score.min() >= 0 and found.reason.notna().all()
+    expected = found.groupby("breaks_rule").score.rank(method="min", ascending=False)
+    assert list(found["rank"]) == list(expected)
