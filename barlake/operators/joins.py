@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.names import quoted
 from barlake.session import shuffle_partitions
 from barlake.storage.scratch import fresh_path, materialize
 
@@ -52,8 +53,8 @@ def spread_join(
 
     `how` is inner, left, left_semi or left_anti. A small table is left for Spark to broadcast.
     Otherwise each key with more than `rows_per_task` rows is salted: its rows are dealt out by a
-    hash of `spread_by`, or by the partition they come from, and only that key's table rows are
-    copied. Salts are repeatable, so a task that is run again sends each row to the same place.
+    hash of `spread_by`, by default their other plain columns, and only that key's table rows are
+    copied. Rows that hold nothing but the key are dealt out by the partition they come from.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
@@ -61,7 +62,8 @@ def spread_join(
     else:
         hot = F.broadcast(_hot_keys(rows, keys, rows_per_task))
         salts = F.coalesce(_SALTS, F.lit(1))
-        dealt = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
+        plain = [quoted(name) for name, kind in rows.dtypes if name not in keys and "<" not in kind]
+        dealt = F.xxhash64(*(spread_by or plain or [F.spark_partition_id()]))
         salted = rows.join(hot, keys, "left").withColumn(_SALT, F.pmod(dealt, salts))
         copied = table.join(hot, keys, "left").withColumn(
             _SALT, F.explode(F.sequence(F.lit(0), salts - 1))

@@ -27,9 +27,10 @@ def test_salting_changes_no_result(no_broadcasts, skewed, lookup, how, spread_by
     assert_rows(found, skewed.join(lookup, "key", how).select(*found.columns))
 
 
-def test_a_hot_key_is_joined_by_many_tasks(spark, no_broadcasts, skewed, lookup):
+@pytest.mark.parametrize("spread_by", [(), ("id",)])
+def test_a_hot_key_is_joined_by_many_tasks(spark, no_broadcasts, skewed, lookup, spread_by):
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = spread_join(skewed, lookup, "key", spread_by=["id"], rows_per_task=50)
+        joined = spread_join(skewed.coalesce(1), lookup, "key", spread_by=spread_by, rows_per_task=50)
         tasks = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < sum(task["count"] for task in tasks) / 3
 
