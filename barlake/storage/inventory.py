@@ -1,43 +1,48 @@
 """The files of a lake as a table, so that tasks can inspect them instead of one machine."""
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.cloudpickle import register_pickle_by_value
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from barlake.operators.conform import conform_value
+from barlake.schemas import BAR_COLUMNS, BARS
+from barlake.session import shuffle_partitions
+from barlake.storage import parquet_files
 from barlake.storage.partitioned import batched_listing, restore_key
 
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary, ticker string"
+# Tasks carry that module's code with them, so executors need not have this package installed.
+register_pickle_by_value(parquet_files)
 
-# A Parquet file ends with its footer, the footer's length in four bytes, and four magic bytes.
-_TRAILER_BYTES = 8
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary, ticker string"
+_EITHER_VOLUME = StructType([*BARS, StructField("floating_volume", DoubleType())])
 
 
 def lake_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file, with `ticker`, `path` and `length`. `content` is read only if used."""
+    """One row per data file, with `ticker`, `path` and `length`. No file is opened."""
     with batched_listing(spark):
         files = spark.read.format("binaryFile").schema(_LISTING).load(path)
-    return restore_key(files, "ticker")
+    return restore_key(files, "ticker").select("ticker", "path", "length")
 
 
 def volume_types(spark: SparkSession, path: str) -> DataFrame:
     """Per file, with `ticker` and `path`, whether it stores volume as a `floating` point number."""
+    files = lake_files(spark, path).drop("length")
+    classify = partial(parquet_files.classify, _store_endpoint(spark))
+    return files.mapInArrow(classify, "ticker string, path string, floating boolean")
 
-    def inspect(batches):
-        def is_floating(footer: bytes) -> bool:
-            schema = pq.read_schema(pa.BufferReader(footer))
-            return any(f.name.lower() == "volume" and pa.types.is_floating(f.type) for f in schema)
-
-        for batch in batches:
-            floating = pa.array(map(is_floating, batch.column("footer").to_pylist()), pa.bool_())
-            yield batch.drop_columns("footer").append_column("floating", floating)
 
-    footers = lake_files(spark, path).select("ticker", "path", _footer("content").alias("footer"))
-    return footers.mapInArrow(inspect, "ticker string, path string, floating boolean")
+def bars_in(files: DataFrame) -> DataFrame:
+    """The bars in files that `volume_types` lists, each read by its own schema in a task."""
+    spark = files.sparkSession
+    read = partial(parquet_files.read_rows, to_arrow_schema(_EITHER_VOLUME), _store_endpoint(spark))
+    rows = files.repartition(shuffle_partitions(spark), "path").mapInArrow(read, _EITHER_VOLUME)
+    whole = conform_value("volume", F.col("floating_volume"), DoubleType())
+    return rows.withColumn("volume", F.coalesce("volume", whole)).select(*BAR_COLUMNS)
 
 
-def _footer(content: str) -> Column:
-    """The end of a Parquet file from its footer on, which is all that Python needs to see."""
-    little_endian = [F.hex(F.substring(content, place - _TRAILER_BYTES, 1)) for place in range(4)]
-    length = F.conv(F.concat(*reversed(little_endian)), 16, 10).cast("int")
-    return F.substr(content, -(length + _TRAILER_BYTES))
+def _store_endpoint(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.hadoop.fs.s3a.endpoint", None)

@@ -6,15 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barlake.operators.joins import keep_keys
+from barlake.operators.joins import keep_keys, spread_join
 from barlake.storage.files import exists
 from barlake.storage.partitioned import (
+    Levels,
     append_rows,
+    levels,
     prepare_for_writing,
     read_partitioned,
     replace_partitions,
 )
-from barlake.storage.scratch import materialize_counting, scratch_folder
+from barlake.storage.scratch import fresh_path, materialize_counting, scratch_scope
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -25,36 +27,49 @@ class KeyedTable:
 
     path: str
     schema: StructType
-    by: str
+    by: Levels
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_partitioned(spark, self.path, self.schema, self.by)
 
-    def merge(self, changes: DataFrame, combine: Combine) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, news: Combine | None = None) -> None:
         """Merge changes, one row per key, rewriting only the partitions that they fall in.
 
         `combine(stored, changes)` gives the new content of those partitions. If applying the same
         changes twice equals applying them once, so does the merge, and it can simply be run again
-        after a stop at any point.
+        after a stop at any point. `news(stored, changes)` can narrow the changes to those that make
+        a difference, so that partitions without any are not written.
         """
-        # The changes are stored, not cached: Spark skips no partitions for a join with cached rows.
-        interim = scratch_folder(changes.sparkSession, "changes")
-        try:
-            stored, count = materialize_counting(changes.select(*self.schema.names), interim.path)
+        spark = changes.sparkSession
+        with scratch_scope():
+            changes, count = self._stored(changes)
+            if not count:
+                return
+            if not exists(spark, self.path):
+                append_rows(changes, self.path, self.by)
+                return
+            prepare_for_writing(spark, self.path, self.by)
+            stored = self.read(spark)
+            if news:
+                changes, count = self._stored(news(self._touched(stored, changes), changes))
             if count:
-                self._merge_stored(stored, combine)
-        finally:
-            interim.remove()
+                merged = combine(self._touched(stored, changes), changes)
+                replace_partitions(merged.select(*self.schema.names), self.path, self.by)
 
-    def _merge_stored(self, changes: DataFrame, combine: Combine) -> None:
-        spark = changes.sparkSession
-        if not exists(spark, self.path):
-            append_rows(changes, self.path, self.by)
-            return
-        prepare_for_writing(spark, self.path, self.by)
-        touched = keep_keys(self.read(spark), changes, self.by)
-        merged = combine(touched, changes).select(*self.schema.names)
-        replace_partitions(merged, self.path, self.by)
+    def _stored(self, changes: DataFrame) -> tuple[DataFrame, int]:
+        """Changes are stored, not cached: Spark skips no partitions for a join with cached rows."""
+        path = fresh_path(changes.sparkSession, "changes")
+        return materialize_counting(changes.select(*self.schema.names), path)
+
+    def _touched(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows of the partitions that changes fall in. Each level prunes folders by itself."""
+        by = levels(self.by)
+        for level in by:
+            stored = keep_keys(stored, changes, level)
+        if len(by) == 1:
+            return stored
+        partitions = changes.select(*by).distinct()
+        return spread_join(stored, partitions, by, "left_semi")
 
 
 def replacing(*key: str) -> Combine:

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barlake.operators.filters import Watchlist, trailing_period, watchlist_filter
 from barlake.operators.versions import distinct_copies, fullest_bars, newest_bars
@@ -36,28 +37,43 @@ def watchlist_month(spark: SparkSession, path: str, watchlist: Watchlist, as_of:
     return watchlist_filter(distinct_copies(month), watchlist)
 
 
-def price_table(path: str) -> KeyedTable:
+def read_price_table(spark: SparkSession, path: str) -> DataFrame:
     """A lake that holds each bar once, with the load it came from."""
-    return KeyedTable(path, LOADED_BARS, "ticker")
+    return _price_table(path).read(spark).drop("quarter")
 
 
 def adopt_lake(stored: DataFrame, path: str) -> None:
     """Start a price table from the rows of an append-only lake. Any load supersedes them."""
     adopted = fullest_bars(stored).withColumn("load_id", F.lit(None).cast("bigint"))
-    price_table(path).merge(adopted, _keep_stored)
+    _price_table(path).merge(_with_quarter(adopted), _keep_newest, _newer_than_stored)
 
 
 def upsert_loads(landed: DataFrame, path: str) -> None:
     """Merge loads into a price table. Each bar takes the whole row of its highest `load_id`.
 
-    No bar is deleted, and loads may be merged in any order and more than once.
+    No bar is deleted, and loads may be merged in any order and more than once. Each symbol's folder
+    is divided by quarter, and only quarters that get a newer bar are written again.
     """
-    price_table(path).merge(newest_bars(landed), _keep_newest)
+    _price_table(path).merge(_with_quarter(newest_bars(landed)), _keep_newest, _newer_than_stored)
+
+
+def _price_table(path: str) -> KeyedTable:
+    schema = StructType([*LOADED_BARS, StructField("quarter", StringType())])
+    return KeyedTable(path, schema, ("ticker", "quarter"))
+
+
+def _with_quarter(bars: DataFrame) -> DataFrame:
+    day = F.col("date").try_cast("date")
+    quarter = F.concat(F.year(day).cast("string"), F.lit("Q"), F.quarter(day).cast("string"))
+    return bars.withColumn("quarter", F.coalesce(quarter, F.lit("undated")))
 
 
 def _keep_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return newest_bars(stored.unionByName(changes))
+    return _with_quarter(newest_bars(stored.unionByName(changes)))
 
 
-def _keep_stored(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.unionByName(changes.join(stored, list(BAR_KEY), "left_anti"))
+def _newer_than_stored(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    held = stored.select(*BAR_KEY, F.struct("load_id").alias("held"))
+    # In a struct a null id compares as the lowest.
+    is_newer = F.col("held").isNull() | (F.struct("load_id") > F.col("held"))
+    return changes.join(held, list(BAR_KEY), "left").where(is_newer).drop("held")

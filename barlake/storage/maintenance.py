@@ -1,27 +1,19 @@
 """Repairs that rewrite a lake in place. Each can be stopped at any point and run again."""
 
-from collections import defaultdict
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from barlake.operators.adjust import adjusted_history
-from barlake.operators.conform import conform_value, date_to_string, union_all
+from barlake.operators.conform import date_to_string
 from barlake.operators.joins import keep_keys, spread_join, with_known_size
-from barlake.schemas import BAR_COLUMNS, BARS
+from barlake.schemas import BAR_COLUMNS
 from barlake.storage.files import exists
-from barlake.storage.inventory import lake_files, volume_types
+from barlake.storage.inventory import bars_in, lake_files, volume_types
 from barlake.storage.lake import append_bars, read_lake
-from barlake.storage.partitioned import (
-    SLICE,
-    UnfitFolder,
-    batched_listing,
-    prepare_for_writing,
-    replace_partitions,
-    restore_key,
-)
+from barlake.storage.partitioned import SLICE, UnfitFolder, prepare_for_writing, replace_partitions
+from barlake.storage.scratch import fresh_path, materialize_counting, scratch_scope
 
 FILE_BYTES = 256 * 2**20
 
@@ -47,7 +39,7 @@ def compact_lake(
     if spare_files:
         bloated = with_known_size(sizes.where(F.col("spare") >= spare_files))
         distinct = keep_keys(distinct, bloated, "ticker")
-    rows = spread_join(distinct, large, "ticker", "left")
+    rows = spread_join(distinct, large, "ticker", "left", spread_by=["date"])
     dealt = F.pmod(F.xxhash64(*BAR_COLUMNS), F.coalesce("slices", F.lit(1)))
     return replace_partitions(rows.withColumn(SLICE, dealt).drop("slices"), path)
 
@@ -73,30 +65,21 @@ def unify_volume_type(spark: SparkSession, path: str, target: str | None = None)
     A writer that infers types stores volume as a double, with NaN, as soon as a run has a gap, and
     no single schema can then read the lake. Only symbols with such a file are rewritten. Given a
     new folder as `target`, the whole lake is instead copied there and itself stays as it is.
+
+    Tasks tell the files apart by their footers alone, and no file name reaches the driver's Python.
     """
     if target and exists(spark, target):
         raise UnfitFolder(f"{target} exists already")
     if not exists(spark, path):
         return 0
     prepare_for_writing(spark, path)
-    files = volume_types(spark, path)
-    if not target:
-        mixed = F.max("floating").over(Window.partitionBy("ticker"))
-        files = files.withColumn("mixed", mixed).where("mixed")
-    # Only file names are collected, which Spark's reader needs on this machine in any case.
-    names = defaultdict(list)
-    for floating, name in files.select("floating", "path").collect():
-        names[floating].append(name)
-    if not names:
-        return 0
-    bars = union_all(_read_files(spark, path, own, floating) for floating, own in names.items())
-    return append_bars(bars, target) if target else replace_partitions(bars, path)
-
-
-def _read_files(spark: SparkSession, lake: str, files: list[str], floating: bool) -> DataFrame:
-    volume = StructField("volume", DoubleType() if floating else LongType())
-    schema = StructType([volume if field.name == "volume" else field for field in BARS])
-    with batched_listing(spark):
-        rows = spark.read.schema(schema).option("basePath", lake).parquet(*files)
-    whole = conform_value("volume", F.col("volume"), volume.dataType)
-    return restore_key(rows, "ticker").withColumn("volume", whole).select(*BAR_COLUMNS)
+    with scratch_scope():
+        files, floating = materialize_counting(
+            volume_types(spark, path), fresh_path(spark, "files"), F.col("floating")
+        )
+        if target:
+            return append_bars(bars_in(files), target)
+        if not floating:
+            return 0
+        mixed = keep_keys(files, files.where("floating"), "ticker")
+        return replace_partitions(bars_in(mixed), path)

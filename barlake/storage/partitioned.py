@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # Rows to be replaced may carry this column. Each of a partition's slices then becomes one file.
 SLICE = "file_slice"
 
+# A partition column, or several from the outermost folder inward.
+Levels = str | tuple[str, ...]
+
 _STAGED = "_staged"
 _ROWS = "rows"
 _READY = "ready"
@@ -34,12 +37,16 @@ class UnfitFolder(ValueError):
     """Using this folder as asked would hide rows or double them."""
 
 
-def clustered(rows: DataFrame, by: str) -> DataFrame:
+def levels(by: Levels) -> list[str]:
+    return [by] if isinstance(by, str) else list(by)
+
+
+def clustered(rows: DataFrame, by: Levels) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files.
 
     Unlike a plain repartition, a rebalance splits a partition that is too large for one task.
     """
-    return rows.hint("rebalance", by)
+    return rows.hint("rebalance", *levels(by))
 
 
 def parallel_writes(spark: SparkSession) -> AbstractContextManager:
@@ -57,7 +64,7 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
 
 
 def partitioned_append(
-    rows: DataFrame, path: str, by: str = "ticker", *, few_partitions: bool = False
+    rows: DataFrame, path: str, by: Levels = "ticker", *, few_partitions: bool = False
 ) -> int:
     """Add rows as new files, leaving stored files alone, and return how many were added.
 
@@ -69,7 +76,7 @@ def partitioned_append(
     return append_rows(rows, path, by, few_partitions=few_partitions)
 
 
-def append_rows(rows: DataFrame, path: str, by: str, *, few_partitions: bool = False) -> int:
+def append_rows(rows: DataFrame, path: str, by: Levels, *, few_partitions: bool = False) -> int:
     """`partitioned_append` without its look for a first row, for callers that have seen one."""
     spark = rows.sparkSession
     prepare_for_writing(spark, path, by)
@@ -81,7 +88,7 @@ def append_rows(rows: DataFrame, path: str, by: str, *, few_partitions: bool = F
 
 
 def read_partitioned(
-    spark: SparkSession, path: str, schema: StructType, by: str = "ticker"
+    spark: SparkSession, path: str, schema: StructType, by: Levels = "ticker"
 ) -> DataFrame:
     """All rows of a folder, in the schema's types and column order; none if it does not exist.
 
@@ -90,10 +97,11 @@ def read_partitioned(
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     with batched_listing(spark):
-        rows = restore_key(spark.read.schema(schema).parquet(path), by)
+        rows = restore_key(spark.read.schema(schema).parquet(path), levels(by)[0])
     for stage in _unapplied(spark, path):
         staged = spark.read.schema(schema).parquet(child(stage, _ROWS))
-        rows = rows.join(staged.select(by).distinct(), by, "left_anti").unionByName(staged)
+        replaced = staged.select(*levels(by)).distinct()
+        rows = rows.join(replaced, levels(by), "left_anti").select(*schema.names).union(staged)
     return rows.select(*schema.names)
 
 
@@ -104,7 +112,7 @@ def restore_key(rows: DataFrame, by: str) -> DataFrame:
     return rows.withColumn(by, F.coalesce(by, F.lit("")))
 
 
-def replace_partitions(rows: DataFrame, path: str, by: str = "ticker") -> int:
+def replace_partitions(rows: DataFrame, path: str, by: Levels = "ticker") -> int:
     """Replace the partitions that occur in `rows`, leave the others, and return the row count.
 
     `rows` may be computed from the folder itself, after `prepare_for_writing` was called on it.
@@ -112,7 +120,7 @@ def replace_partitions(rows: DataFrame, path: str, by: str = "ticker") -> int:
     spark = rows.sparkSession
     if _unapplied(spark, path):
         raise RuntimeError(f"{path} has an unfinished replacement; prepare it before reading it")
-    refuse_foreign_names(spark, path, by)
+    refuse_foreign_names(spark, path, levels(by)[0])
     stage = OwnFolder(spark, path, _STAGED)
     try:
         staged, count = materialize_counting(rows, child(stage.path, _ROWS))
@@ -127,7 +135,7 @@ def replace_partitions(rows: DataFrame, path: str, by: str = "ticker") -> int:
     return count
 
 
-def prepare_for_writing(spark: SparkSession, path: str, by: str = "ticker") -> None:
+def prepare_for_writing(spark: SparkSession, path: str, by: Levels = "ticker") -> None:
     """Finish a replacement that an earlier run left half done."""
     refuse_stream_folder(spark, path)
     for stage in _unapplied(spark, path):
@@ -158,10 +166,10 @@ def _unapplied(spark: SparkSession, path: str) -> list[str]:
     ]
 
 
-def _apply(staged: DataFrame, stage: str, path: str, by: str) -> None:
+def _apply(staged: DataFrame, stage: str, path: str, by: Levels) -> None:
     spark = staged.sparkSession
     if SLICE in staged.columns:
-        staged = staged.repartition(by, SLICE).drop(SLICE)
+        staged = staged.repartition(*levels(by), SLICE).drop(SLICE)
     else:
         staged = clustered(staged, by)
     with parallel_writes(spark):
@@ -170,7 +178,8 @@ def _apply(staged: DataFrame, stage: str, path: str, by: str) -> None:
     touch(spark, child(stage, _APPLIED))
 
 
-def _writer(rows: DataFrame, by: str) -> DataFrameWriter:
+def _writer(rows: DataFrame, by: Levels) -> DataFrameWriter:
     # Under the default attempt number, a commit also publishes what a killed job left uncommitted.
     attempt = 1 + secrets.randbelow(2**30)
-    return rows.write.partitionBy(by).option("mapreduce.job.application.attempt.id", attempt)
+    writer = rows.write.partitionBy(*levels(by))
+    return writer.option("mapreduce.job.application.attempt.id", attempt)

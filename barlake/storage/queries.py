@@ -34,7 +34,7 @@ def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "prices")
     lake.adopt_lake(read_table(spark, data_dir, "stored_prices"), path)
     lake.upsert_loads(read_table(spark, data_dir, "landed_bars"), path)
-    return lake.price_table(path).read(spark)
+    return lake.read_price_table(spark, path)
 
 
 def reload_split_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def reply(reply_id: int, ticker: str, closes: Mapping[str, float], **changes) ->
 
 def data_files(folder: str) -> dict[str, bytes]:
     """The content of the Parquet files in a folder's partitions, by relative path."""
-    files = Path(folder).glob("[!_.]*=*/*.parquet")
+    files = Path(folder).glob("[!_.]*=*/**/*.parquet")
     return {str(file.relative_to(folder)): file.read_bytes() for file in files}
 
 

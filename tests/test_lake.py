@@ -16,8 +16,8 @@ from barlake.session import overridden
 from barlake.storage.lake import (
     adopt_lake,
     append_bars,
-    price_table,
     read_lake,
+    read_price_table,
     upsert_loads,
     watchlist_month,
 )
@@ -200,7 +200,7 @@ MERGED = [
 
 
 def merged(spark, lake):
-    return price_table(lake).read(spark).select("ticker", "date", "close", "load_id")
+    return read_price_table(spark, lake).select("ticker", "date", "close", "load_id")
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 1), (1, 2, 0)])
@@ -214,9 +214,23 @@ def test_loads_merge_in_any_order_and_leave_other_symbols_alone(spark, lake, ord
     assert files_of(lake, "KEPT") == untouched
 
 
+def test_a_merge_rewrites_only_the_quarters_that_get_a_newer_bar(spark, lake):
+    stored = [bar(ticker, day) for ticker in "AB" for day in ("2023-11-01", "2024-05-02")]
+    adopt_lake(table(spark, BARS, stored), lake)
+    before = data_files(lake)
+    load = [bar("A", "2024-05-02", 1.0, load_id=2), bar("B", "2023-11-01", 2.0, load_id=2)]
+    upsert_loads(table(spark, LOADED_BARS, load), lake)
+    after = data_files(lake)
+    untouched = {str(Path(name).parent) for name in before.keys() & after.keys()}
+    assert untouched == {"ticker=A/quarter=2023Q4", "ticker=B/quarter=2024Q2"}
+
+    upsert_loads(table(spark, LOADED_BARS, [*load[:1], {**load[1], "load_id": 1}]), lake)
+    assert data_files(lake) == after
+
+
 def test_a_merge_opens_no_other_symbols_files(spark, lake):
     adopt_lake(table(spark, BARS, STORED), lake)
-    for file in Path(lake, "ticker=KEPT").glob("*.parquet"):
+    for file in Path(lake, "ticker=KEPT").rglob("*.parquet"):
         # Deliberately corrupted, so that opening it would fail the merge.
         file.write_bytes(b"not a Parquet file")
     upsert_loads(table(spark, LOADED_BARS, itertools.chain(*LOADS)), lake)
