@@ -78,3 +78,5 @@ CORPORATE_ACTIONS = _schema(
 )
 SYMBOL_CHANGES = _schema(change_id=_LONG, old_ticker=_TEXT, new_ticker=_TEXT, changed_on=_DAY)
 STAFF = _schema(name=_TEXT, team=_TEXT, salary=_LONG)
+
+SCREENED_REPLIES = StructType([*REPLIES, REPLY_FAULTS["reason"], REPLY_FAULTS["field"]])

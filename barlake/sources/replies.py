@@ -54,9 +54,14 @@ def good_replies(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNull()).drop("reason", "field")
 
 
+def bad_replies(screened: DataFrame) -> DataFrame:
+    """The replies that failed, whole and with their reasons."""
+    return screened.where(F.col("reason").isNotNull())
+
+
 def reply_faults(screened: DataFrame) -> DataFrame:
     """What identifies each reply that failed, and why it did."""
-    return screened.where(F.col("reason").isNotNull()).select(*REPLY_FAULTS.names)
+    return bad_replies(screened).select(*REPLY_FAULTS.names)
 
 
 def unpack_replies(
@@ -94,7 +99,7 @@ def mark_recovered(screened: DataFrame) -> DataFrame:
     """The bad replies, with whether a later request for that symbol and day `recovered`."""
     last_good = last_requests(screened.where(F.col("reason").isNull()), "ticker", "as_of")
     bad = spread_join(
-        screened.where(F.col("reason").isNotNull()),
+        bad_replies(screened),
         last_good.withColumnRenamed("reply_id", "last_good"),
         ["ticker", "as_of"],
         "left",

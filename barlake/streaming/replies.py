@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from barlake.operators.adjust import adjust_prices
 from barlake.operators.conform import date_to_string
-from barlake.schemas import BAR_COLUMNS, BAR_KEY, FIELDS, REPLIES, REPLY_BARS, REPLY_FAULTS
-from barlake.sources.replies import good_replies, reply_faults, screen_replies, unpack_replies
+from barlake.schemas import BAR_COLUMNS, BAR_KEY, FIELDS, REPLIES, REPLY_BARS, SCREENED_REPLIES
+from barlake.sources.replies import bad_replies, good_replies, screen_replies, unpack_replies
 from barlake.storage.files import child
 from barlake.storage.partitioned import read_partitioned
 from barlake.streaming.landing import Pace, landed_files, run_to_end, start_appending
@@ -20,14 +20,14 @@ def stream_reply_ingest(
     checkpoint: str,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Append the adjusted bars of good replies to a lake, and list bad ones in a quarantine.
+    """Append the adjusted bars of good replies to a lake, and keep bad ones, whole, in a quarantine.
 
     Each output has its own stream and checkpoint, so each gets every row exactly once, wherever a
     stop falls. Returns the current bars.
     """
     screened = screen_replies(landed_files(spark, landing, REPLIES, pace))
     adjusted = adjust_prices(unpack_replies(good_replies(screened)))
-    bars, faults = date_to_string(adjusted).select(*REPLY_BARS.names), reply_faults(screened)
+    bars, faults = date_to_string(adjusted).select(*REPLY_BARS.names), bad_replies(screened)
     run_to_end(
         start_appending(bars, target, child(checkpoint, "bars"), pace, by="ticker"),
         start_appending(faults, quarantine, child(checkpoint, "faults"), pace, by="reason"),
@@ -43,5 +43,5 @@ def current_bars(spark: SparkSession, target: str) -> DataFrame:
 
 
 def quarantined_replies(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The bad replies so far, each with its reason."""
-    return read_partitioned(spark, quarantine, REPLY_FAULTS, by="reason")
+    """The bad replies so far, as they arrived and each with its reason."""
+    return read_partitioned(spark, quarantine, SCREENED_REPLIES, by="reason")

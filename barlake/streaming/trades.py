@@ -1,8 +1,8 @@
 """Tables that follow the live trade feed, where trades may come days late and more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from barlake.functions.days import interval_start, iso_day
 from barlake.operators.joins import spread_join
@@ -11,6 +11,7 @@ from barlake.schemas import INTRADAY_BARS, LAST_TRADES, TICKS, TRADES
 from barlake.storage.files import child, exists
 from barlake.storage.keyed import KeyedTable, replacing
 from barlake.storage.partitioned import partitioned_append
+from barlake.storage.scratch import cached
 from barlake.streaming.landing import Pace, landed_files, run_to_end, start_merging
 
 # The last trades are stored in this many partitions, so that a batch need not rewrite them all.
@@ -28,19 +29,22 @@ def stream_intraday_bars(
     """Keep a table of intraday bars exact under late and repeated trades, and return it.
 
     No watermark can promise that, and stream state that remembers every trade would grow for ever.
-    Trades are instead logged in Parquet, by day, in the checkpoint folder. Each batch rebuilds only
-    the bars it touches, from that log. A batch that is run again logs copies, which count once.
+    Trades are instead logged in Parquet, in the checkpoint folder. The log and the table are divided
+    by the hour in which a bar starts, and a batch opens only the hours that it touches. A batch
+    that is run again logs copies, which count once.
     """
     trade_log, table = child(checkpoint, "trades"), _bar_table(target)
 
     def merge(arrived: DataFrame) -> None:
         nothing_logged = not exists(arrived.sparkSession, trade_log)
-        dated = arrived.withColumn("day", iso_day(F.col("traded_at")))
-        if not partitioned_append(dated, trade_log, by="day", few_partitions=True):
-            return
-        trades = arrived if nothing_logged else _trades_of_touched_bars(dated, trade_log, minutes)
-        bars = intraday_bars(trades, minutes).withColumn("day", F.col("bar_start").cast("date"))
-        table.merge(bars, replacing("ticker", "bar_start"))
+        start = interval_start(F.col("traded_at"), minutes)
+        with cached(arrived.withColumn("hour", _hour_of(start))) as timed:
+            if not partitioned_append(timed, trade_log, by="hour"):
+                return
+            trades = timed if nothing_logged else _trades_of_touched_bars(timed, trade_log, minutes)
+            bars = intraday_bars(trades.drop("hour"), minutes)
+            bars = bars.withColumn("hour", _hour_of(F.col("bar_start")))
+            table.merge(bars, replacing("ticker", "bar_start"))
 
     feed = priced_trades(landed_files(spark, landing, TICKS, pace))
     run_to_end(start_merging(feed, merge, child(checkpoint, "stream"), pace))
@@ -49,7 +53,7 @@ def stream_intraday_bars(
 
 def read_intraday_bars(spark: SparkSession, target: str) -> DataFrame:
     """The table that `stream_intraday_bars` keeps."""
-    return _bar_table(target).read(spark).drop("day")
+    return _bar_table(target).read(spark).drop("hour")
 
 
 def stream_last_trade(
@@ -86,17 +90,23 @@ def read_last_trades(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _trades_of_touched_bars(arrived: DataFrame, trade_log: str, minutes: int) -> DataFrame:
-    """All logged trades of the bars that a batch touches. Other days are not even listed."""
+    """All logged trades of the bars that a batch touches. Other hours are not even listed."""
     start = interval_start(F.col("traded_at"), minutes).alias("bar_start")
     touched = arrived.select("ticker", start).distinct()
-    days = arrived.select("day").distinct().collect()
-    folders = [child(trade_log, f"day={row.day}") for row in days]
-    logged = arrived.sparkSession.read.schema(TRADES).parquet(*folders)
-    return spread_join(logged.select("*", start), touched, ["ticker", "bar_start"], "left_semi")
+    hours = arrived.select("hour").distinct().collect()
+    folders = [child(trade_log, f"hour={row.hour}") for row in hours]
+    logged = arrived.sparkSession.read.schema(TRADES).parquet(*folders).select("*", start)
+    key = ["ticker", "bar_start"]
+    return spread_join(logged, touched, key, "left_semi", spread_by=["trade_id"])
+
+
+def _hour_of(time: Column) -> Column:
+    return F.format_string("%s_%02d", iso_day(time), F.hour(time))
 
 
 def _bar_table(path: str) -> KeyedTable:
-    return KeyedTable(path, StructType([*INTRADAY_BARS, StructField("day", DateType())]), "day")
+    schema = StructType([*INTRADAY_BARS, StructField("hour", StringType())])
+    return KeyedTable(path, schema, "hour")
 
 
 def _last_trade_table(path: str) -> KeyedTable:

@@ -4,15 +4,17 @@ import os
 import random
 import threading
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from barlake.operators.versions import newest_bars
-from barlake.schemas import LANDED_BARS
-from barlake.sources.replies import reply_faults, screen_replies
+from barlake.schemas import LANDED_BARS, REPLIES, TICKS
+from barlake.sources.replies import screen_replies
 from barlake.sources.tables import read_table
 from barlake.streaming import queries, refresh, replies, trades
 from barlake.streaming.landing import Pace
@@ -88,7 +90,10 @@ def test_replies_reach_the_lake_or_the_quarantine_once(spark, awkward_dir, folde
 
     assert_rows(bars, sql_rows(queries.stream_reply_ingest, awkward_dir))
     screened = screen_replies(read_table(spark, awkward_dir, "provider_replies"))
-    assert_rows(replies.quarantined_replies(spark, folder("quarantine")), reply_faults(screened))
+    quarantined = replies.quarantined_replies(spark, folder("quarantine"))
+    assert quarantined.columns == [*REPLIES.names, "reason", "field"]
+    whole = F.to_json(F.struct("*"))
+    assert_rows(quarantined.select(whole), screened.where("reason IS NOT NULL").select(whole))
     positions = sum(len(row.dates) for row in screened.where("reason IS NULL").collect())
     assert spark.read.parquet(target).count() == positions
 
@@ -124,6 +129,21 @@ def test_a_merge_reads_only_the_months_that_it_changes(spark, folders):
     assert len(merged.inputFiles()) == 2
 
 
+def test_a_batch_of_trades_opens_only_the_hours_that_it_touches(spark, folders):
+    landing, target, checkpoint = folders
+    for times in ([(9, 31), (14, 2)], [(14, 1)]):
+        made = [datetime(2024, 5, 2, *time) for time in times]
+        rows = [dict(trade_id=t.minute, ticker="A", traded_at=t, price=t.minute) for t in made]
+        table(spark, TICKS, rows).write.mode("append").parquet(landing)
+        trades.stream_intraday_bars(spark, *folders)
+        for folder in (target, f"{checkpoint}/trades"):
+            (file,) = Path(folder, "hour=2024-05-02_09").glob("*.parquet")
+            # Deliberately corrupted, so that opening it would fail the next batch.
+            file.write_bytes(b"not a Parquet file")
+    afternoon = spark.read.parquet(f"{target}/hour=2024-05-02_14")
+    assert_rows(afternoon.select("open", "close", "trades"), [(1.0, 2.0, 2)])
+
+
 def test_a_stream_can_keep_running(spark, awkward_dir, folders):
     landing, target, _ = folders
     deliveries = Deliveries(awkward_dir, "landed_bars", landing, files=2)
