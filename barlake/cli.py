@@ -22,6 +22,7 @@ from barlake.plans.backfill import backfill_failed_runs
 from barlake.plans.reporting import LoadError, LoadReport, reporting_failure
 from barlake.registry import ready_made_queries
 from barlake.session import Connections, open_session
+from barlake.sources.provider import LiveProvider
 from barlake.sources.tables import read_checked
 from barlake.storage import catalog, lake, maintenance
 from barlake.storage.files import exists
@@ -47,6 +48,7 @@ _OPTIONS = {
     "end": {"type": date.fromisoformat, "help": "the last day, as YYYY-MM-DD"},
     "every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "files-per-batch": {"type": int, "help": "take in at most this many files at a time"},
+    "group-size": {"type": int, "help": "ask for lists of at most this many symbols"},
     "history": {"help": "a Parquet download of the full, unadjusted history"},
     "lake": {"help": "folder of the price lake"},
     "landed": {"help": "Parquet bars that carry their load_id"},
@@ -90,16 +92,19 @@ def _ingest_replies(spark: SparkSession, args: Arguments) -> None:
     _keep_rejects(price_ingest.ingest_replies(_watchlist(spark, args), recorded, args.target), args)
 
 
-@_job("ingest-provider watchlist|symbols provider as-of target quarantine? adjusted? changes?")
+@_job(
+    "ingest-provider watchlist|symbols provider as-of? target quarantine? adjusted? changes? "
+    "group-size?"
+)
 def _ingest_provider(spark: SparkSession, args: Arguments) -> None:
-    """Download the trailing month, one request per symbol, and append it to the lake."""
-    download = pkgutil.resolve_name(args.provider)
-    watchlist = watchlist_table(spark, _watchlist(spark, args))
+    """Download the month up to today or --as-of, by symbol or in groups, and append it."""
+    provider = LiveProvider(pkgutil.resolve_name(args.provider), group_size=args.group_size)
+    watchlist, as_of = watchlist_table(spark, _watchlist(spark, args)), args.as_of or date.today()
     if args.changes:
         changes = read_checked(spark, args.changes, schemas.SYMBOL_CHANGES)
-        watchlist = with_current_tickers(watchlist, changes, args.as_of)
+        watchlist = with_current_tickers(watchlist, changes, as_of)
     report = price_ingest.ingest_from_provider(
-        spark, watchlist, download, args.as_of, args.target, adjusted=args.adjusted
+        spark, watchlist, provider, as_of, args.target, adjusted=args.adjusted
     )
     _keep_rejects(report, args)
 

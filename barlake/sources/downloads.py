@@ -1,27 +1,76 @@
 """The part of a live fetch that runs in the tasks: call the download function, keep its answer."""
 
+import threading
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, wait
+from contextlib import suppress
+from dataclasses import dataclass
 from datetime import date
 
 import pandas as pd
 import pyarrow as pa
 
-# Takes a symbol, a first and a last day. Gives a frame with a column per label, or per symbol and
-# label, and the days as its index or as a column `Date`.
-Download = Callable[[str, date, date], pd.DataFrame]
+# Takes a symbol, or a list of them, and a first and a last day. Gives a frame with a column per
+# label, or per symbol and label, and the days as its index or as a column `Date`.
+Download = Callable[[str | list[str], date, date], pd.DataFrame]
 
 
-def answer_all(
-    download: Download, start: date, end: date, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One answer per symbol. Whatever goes wrong with a symbol becomes its error."""
-    for batch in batches:
-        for symbol in batch.column("ticker").to_pylist():
+@dataclass(frozen=True)
+class Requests:
+    """Asks for days from `start` to `end`, and gives answers in the Arrow schema `layout`."""
+
+    download: Download
+    start: date
+    end: date
+    layout: pa.Schema
+    group_size: int | None
+    seconds: float
+
+    def answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One answer per symbol. Whatever goes wrong with a symbol becomes its error."""
+        size = self.group_size or 1
+        for batch in batches:
+            symbols = batch.column("ticker").to_pylist()
+            for first in range(0, len(symbols), size):
+                group = symbols[first : first + size]
+                answered = self._answer_together(group) if len(group) > 1 else {}
+                yield from (answered.get(symbol) or self._answer_alone(symbol) for symbol in group)
+
+    def _answer_together(self, group: list[str]) -> dict[str, pa.RecordBatch]:
+        """The answers of one joint request. What failed shows when the rest are asked alone."""
+        answered = {}
+        with suppress(Exception):
+            joint = self._call(group)
+            for symbol in group if joint.columns.nlevels > 1 else ():
+                with suppress(Exception):
+                    answered[symbol] = self._row(symbol, _as_answer(_own_columns(joint, symbol)))
+        return answered
+
+    def _answer_alone(self, symbol: str) -> pa.RecordBatch:
+        try:
+            frame = self._call([symbol] if self.group_size else symbol)
+            return self._row(symbol, _as_answer(_own_columns(frame, symbol)))
+        except Exception as failure:
+            error = f"{type(failure).__name__}: {failure}".encode(errors="backslashreplace")
+            return self._row(symbol, {"error": error.decode()})
+
+    def _call(self, asked: str | list[str]) -> pd.DataFrame:
+        """Python cannot stop a call that hangs, so it runs in a thread that can be left behind."""
+        outcome: Future = Future()
+
+        def call() -> None:
             try:
-                answer = _as_answer(_own_columns(download(symbol, start, end), symbol))
+                outcome.set_result(self.download(asked, self.start, self.end))
             except Exception as failure:
-                answer = {"error": f"{type(failure).__name__}: {failure}"}
-            yield pa.RecordBatch.from_pylist([{"ticker": symbol, **answer}], layout)
+                outcome.set_exception(failure)
+
+        threading.Thread(target=call, daemon=True).start()
+        if not wait([outcome], self.seconds).done:
+            raise TimeoutError(f"no answer within {self.seconds:g} s")
+        return outcome.result()
+
+    def _row(self, symbol: str, answer: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"ticker": symbol, **answer}], self.layout)
 
 
 def _own_columns(frame: pd.DataFrame, symbol: str) -> pd.DataFrame:

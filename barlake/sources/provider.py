@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from typing import Protocol
 
 from pyspark.cloudpickle import register_pickle_by_value
@@ -36,7 +35,10 @@ class Provider(Protocol):
 
 @dataclass(frozen=True)
 class LiveProvider:
-    """Calls a download function once per symbol, from the executors.
+    """Calls a download function from the executors, once per symbol or per group of symbols.
+
+    With a `group_size` the function gets lists of at most that many symbols. If a joint request
+    fails, or lacks a symbol, those symbols are asked for one by one. A call may take `seconds`.
 
     At most `connections` calls run at a time; the default is one per core. An exception becomes
     that symbol's error. Answers are stored at once, so later steps never ask again, but a task
@@ -45,10 +47,14 @@ class LiveProvider:
 
     download: Download
     connections: int | None = None
+    group_size: int | None = None
+    seconds: float = 300
 
     def answer(self, symbols: DataFrame, start: date, end: date) -> DataFrame:
         spark = symbols.sparkSession
-        ask = partial(downloads.answer_all, self.download, start, end, to_arrow_schema(ANSWERS))
+        ask = downloads.Requests(
+            self.download, start, end, to_arrow_schema(ANSWERS), self.group_size, self.seconds
+        ).answer_all
         shares = symbols.repartition(self.connections or task_slots(spark), "ticker")
         return materialize(shares.mapInArrow(ask, ANSWERS), fresh_path(spark, "answers"))
 

@@ -1,4 +1,5 @@
 import math
+import time
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -119,3 +120,42 @@ def test_bad_replies_are_quarantined_whole_and_good_ones_handed_on(spark, folder
         stored.select("reply_id", "reason", "recovered"),
         [(1, "provider_error", True), (3, "bad_dates", False)],
     )
+
+
+def test_undecodable_errors_and_hanging_calls_stop_no_other_symbol(spark):
+    def download(symbol, start, end):
+        if symbol == "GARBLED":
+            # A deliberately broken error text, made up for the test.
+            raise OSError("bad byte \udcff")
+        time.sleep(60 * (symbol == "HANGING"))
+        return pd.DataFrame(dict.fromkeys(ADJUSTABLE, 1.0), pd.to_datetime([START]))
+
+    provider = LiveProvider(download, connections=1, seconds=2)
+    fetched = fetch_bars(watchlist(spark, "GARBLED", "HANGING", "FINE"), provider, START, END)
+    assert_rows(
+        fetched.select("ticker", "error"),
+        [
+            ("FINE", None),
+            ("GARBLED", "provider_error: OSError: bad byte \\udcff"),
+            ("HANGING", "provider_error: TimeoutError: no answer within 2 s"),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("last", "calls"), [("F", 2), ("DOWN", 5)])
+def test_symbols_are_asked_for_in_groups_and_alone_if_that_fails(spark, folder, last, calls):
+    call_log = folder("calls")
+
+    def download(symbols, start, end):
+        with open(call_log, "a") as log:
+            log.write(f"{symbols}\n")
+        if "DOWN" in symbols:
+            raise OSError("refused")
+        frame = pd.DataFrame(dict.fromkeys(ADJUSTABLE, 1.0), pd.to_datetime([START]))
+        return pd.concat(dict.fromkeys(symbols, frame), axis="columns")
+
+    provider = LiveProvider(download, connections=1, group_size=3)
+    fetched = fetch_bars(watchlist(spark, *"ABCDE", last), provider, START, END)
+    expected = [(symbol, None if symbol == "DOWN" else 1.0) for symbol in (*"ABCDE", last)]
+    assert_rows(fetched.select("ticker", "close"), expected)
+    assert len(Path(call_log).read_text().splitlines()) == calls
