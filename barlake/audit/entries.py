@@ -11,14 +11,20 @@ _FULL_WIDTH_OFFSET = 0xFEE0
 _ASCII = "".join(map(chr, range(ord("!"), ord("~") + 1)))
 _FULL_WIDTH = "".join(chr(ord(character) + _FULL_WIDTH_OFFSET) for character in _ASCII)
 
+# Plain and full-width commas, and white space of any script at either end of a text.
+_COMMA = "[,\uff0c]"
+_OUTER_BLANKS = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+
 
 def watchlist_corrections(watchlists: DataFrame, history: DataFrame) -> DataFrame:
     """Per entry that is no known ticker, how many `lists` have it and what it probably means.
 
-    An entry is cut at commas, since users paste whole lists, and gives a row per distinct `part`.
-    Its `suggestion` is the known ticker that equals the part without blanks around it, or else the
-    only one that differs from it just in case and letter width. It is null if there is none or more
-    than one. Parts are matched by an equal key, never compared with every ticker.
+    An entry is cut at commas of either width, since users paste whole lists, and gives a row per
+    distinct `part`.
+
+    Its `suggestion` is the known ticker that equals the part without white space around it, or else
+    the only one that differs from it just in case and letter width. It is null if there is none or
+    more than one. Parts are matched by an equal key, never compared with every ticker.
     """
     known = history.select("ticker").distinct()
     entries = (
@@ -28,8 +34,8 @@ def watchlist_corrections(watchlists: DataFrame, history: DataFrame) -> DataFram
         .join(known, "ticker", "left_anti")
         .withColumnRenamed("ticker", "entry")
     )
-    pieces = F.array_distinct(F.transform(F.split("entry", ","), lambda piece: F.trim(piece)))
-    parts = entries.select("entry", "lists", F.explode(pieces).alias("part"))
+    pieces = F.transform(F.split("entry", _COMMA), lambda p: F.regexp_replace(p, _OUTER_BLANKS, ""))
+    parts = entries.select("entry", "lists", F.explode(F.array_distinct(pieces)).alias("part"))
 
     exact = known.select(F.col("ticker").alias("part"), F.col("ticker").alias("exact"))
     similar = known.groupBy(_loosely(F.col("ticker")).alias("key")).agg(
@@ -43,4 +49,4 @@ def watchlist_corrections(watchlists: DataFrame, history: DataFrame) -> DataFram
 
 
 def _loosely(text: Column) -> Column:
-    return ascii_lower(F.translate(text, _FULL_WIDTH, _ASCII))
+    return ascii_lower(F.translate(text, f"{_FULL_WIDTH}\u3000", f"{_ASCII} "))

@@ -3,8 +3,8 @@ WITH alphabet AS (
            string_agg(lower(chr(code::INT)), '' ORDER BY code) AS narrow
     FROM range(33, 127) codes(code)
 ), keys AS (
-    SELECT wide || 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS given,
-           narrow || 'abcdefghijklmnopqrstuvwxyz' AS loose
+    SELECT wide || chr(12288) || 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS given,
+           narrow || ' abcdefghijklmnopqrstuvwxyz' AS loose
     FROM alphabet
 ), known AS (
     SELECT DISTINCT ticker, translate(ticker, given, loose) AS key FROM bar_history, keys
@@ -14,8 +14,9 @@ WITH alphabet AS (
     WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM known)
     GROUP BY ticker
 ), parts AS (
-    SELECT DISTINCT entry, lists, trim(piece, ' ') AS part
-    FROM (SELECT *, unnest(string_split(entry, ',')) AS piece FROM entries)
+    SELECT DISTINCT entry, lists,
+        regexp_replace(piece, '^[\pZ\x09-\x0D\x85]+|[\pZ\x09-\x0D\x85]+$', '', 'g') AS part
+    FROM (SELECT *, unnest(string_split_regex(entry, '[,，]')) AS piece FROM entries)
 )
 SELECT entry, lists, part,
        coalesce(
