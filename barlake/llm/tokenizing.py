@@ -3,6 +3,8 @@
 import itertools
 import os
 import re
+import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,8 @@ from barlake.llm.words import bounds_of, chunks
 # Shows whether a tokenizer gives the same ids when a text is taken apart into pieces.
 _PROBE = " It's  a\ttest, isn't it?\n\nNew York\r\n12 345\v-\f\u0301 Café... Σ (THE end)!! Stop. "
 
-# A word of Latin letters, and the ASCII punctuation after it.
-_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
+# The letters of a plain word, which may have ASCII punctuation after it.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 # A word that texts hardly hold. Between other words it shows where the ids of each end.
 _DIVIDER = "\x01"
@@ -58,23 +60,34 @@ class BatchTokenizer:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        parts = pc.extract_regex(words.dictionary, _PLAIN_WORD)
-        stems = pc.coalesce(pc.ascii_lower(pc.struct_field(parts, "stem")), words.dictionary)
-        marks = pc.struct_field(parts, "marks").fill_null("")
+        stems = pc.ascii_rtrim(words.dictionary, string.punctuation)
+        is_plain = pc.match_substring_regex(stems, f"^[{_LETTERS}]+$")
+        stems = pc.if_else(is_plain, pc.ascii_lower(stems), words.dictionary)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words.dictionary, _LETTERS), "")
         pieces = pa.concat_arrays([stems, marks]).dictionary_encode()
 
-        starts = range(0, len(pieces.dictionary), _WORDS_PER_CALL)
-        groups = (pieces.dictionary[start : start + _WORDS_PER_CALL] for start in starts)
-        ids, counts = map(np.concatenate, zip(*map(self._encode_words, groups)))
         stem_then_marks = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
-        by_piece = pa.LargeListArray.from_arrays(bounds_of(counts), ids).take(stem_then_marks)
+        by_piece = self._spell(pieces.dictionary).take(stem_then_marks)
         by_word = pa.LargeListArray.from_arrays(by_piece.offsets[::2], by_piece.values)
         spelled = by_word.take(words.indices)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[split.offsets.to_numpy()]
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _spell(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. Those of only a to z need no normalizing and go to the model."""
+        is_ready = pc.match_substring_regex(pieces, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        ready, others = pieces.filter(is_ready).to_pylist(), pieces.filter(~is_ready)
+        tokenize = self._tokenizer.model.tokenize
+        parts = [
+            _flat([[token.id for token in tokenize(piece)] for piece in group])
+            for group in _groups(ready)
+        ]
+        parts += map(self._encode_words, _groups(others.to_pylist()))
+        ids, counts = map(np.concatenate, zip(*parts))
+        places = np.where(is_ready, np.cumsum(is_ready), len(ready) + np.cumsum(~is_ready)) - 1
+        return pa.LargeListArray.from_arrays(bounds_of(counts), ids).take(places)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One call for many words costs far less than a call for each."""
-        words = words.to_pylist()
         ids, _ = _flat(self._encode([f" {_DIVIDER} ".join([*words, ""])]))
         ends = np.flatnonzero(ids == self._divider[0])
         if len(ends) != len(words):
@@ -82,5 +95,9 @@ class BatchTokenizer:
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
+def _groups(words: list[str]) -> Iterator[list[str]]:
+    return (words[n : n + _WORDS_PER_CALL] for n in range(0, len(words), _WORDS_PER_CALL))
+
+
 def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(itertools.chain(*rows), np.uint32), np.fromiter(map(len, rows), np.int64)
