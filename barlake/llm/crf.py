@@ -29,7 +29,7 @@ def crf_gradients(
 
 
 def local_gradients(scores: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """The gradients of the cross entropy of each tag on its own, as if there were no transitions."""
+    """The gradients of the cross entropy of each tag alone, as if there were no transitions."""
     chances = _normalized(np.exp(scores - scores.max(axis=1, keepdims=True)))
     return chances - (tags[:, None] == np.arange(scores.shape[1])[:, None])
 
@@ -46,7 +46,7 @@ def undecided(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 
 def best_paths(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Viterbi over consecutive stretches of (place, tags), each of which lies between two tags 0."""
+    """Viterbi over consecutive stretches of (place, tags), which each lie between two tags 0."""
     lengths = np.diff(starts, append=len(scores))
     longest_first = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[longest_first], lengths[longest_first]

@@ -139,7 +139,7 @@ def _best_window(window: int) -> Column:
     equal = F.zip_with("around", "expected", lambda a, b: ((a == b) & (a != _NO_WORD)).cast("int"))
     starts = F.sequence(F.lit(1), F.size("around") - window + 1)
     return F.array_max(
-        F.transform(starts, lambda start: F.aggregate(F.slice(equal, start, window), F.lit(0), _plus))
+        F.transform(starts, lambda at: F.aggregate(F.slice(equal, at, window), F.lit(0), _plus))
     )
 
 

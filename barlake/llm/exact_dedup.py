@@ -35,7 +35,7 @@ def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_BYTES) -> Dat
     )
     key = F.xxhash64("digest")
     repeated = filter_of_repeated(digested.select(key), docs.count(), max_filter_bytes)
-    probe = per_batch(lambda keys: pa.array(may_hold(repeated.value, keys.to_numpy())), "boolean", key)
+    probe = per_batch(lambda k: pa.array(may_hold(repeated.value, k.to_numpy())), "boolean", key)
     probed = digested.withColumn("suspect", probe)
 
     alone = unboxed(

@@ -25,7 +25,7 @@ _INLINE = (
 )
 _ENDED_BY_SIBLING = "dd dt li option td th tr"
 
-_UNSHOWN_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in _UNSHOWN.split()}
+_UNSHOWN_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _UNSHOWN.split()}
 _VOID_NAMES, _INLINE_NAMES = frozenset(_VOID.split()), frozenset(_INLINE.split())
 _SIBLING_NAMES = frozenset(_ENDED_BY_SIBLING.split())
 

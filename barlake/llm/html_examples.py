@@ -14,10 +14,13 @@ _ARTICLE_TAGS = ("article", "main")
 _ARTICLE_WORDS = ("article", "body", "content", "entry", "main", "post", "story", "text")
 _CLUTTER_TAGS = ("aside", "button", "dialog", "footer", "form", "label", "menu", "nav", "select")
 _CLUTTER_WORDS = {
-    "links": "breadcrumb breadcrumbs menu nav navbar navigation pagination related share social tags",
-    "prose": "comment comments discussion replies reply responses sidebar side widget complementary",
-    "note": "ad ads advert advertisement alert banner consent contentinfo cookie cookies foot footer "
-    "hidden login masthead modal newsletter notice popup promo search sponsor sponsored subscribe",
+    "links": "breadcrumb breadcrumbs menu nav navbar navigation pagination related share social "
+    "tags",
+    "prose": "comment comments discussion replies reply responses sidebar side widget "
+    "complementary",
+    "note": "ad ads advert advertisement alert banner consent contentinfo cookie cookies foot "
+    "footer hidden login masthead modal newsletter notice popup promo search sponsor sponsored "
+    "subscribe",
 }
 _PLAIN_WORDS = ("container", "wrapper", "page", "row", "col", "inner", "box", "layout", "site")
 
@@ -65,9 +68,11 @@ class _Layout:
         headed = self._named and bool(parts) and draw.random() < 0.15
         parts = [self._tag("header", parts[0])] if headed else parts
         for number in range(draw.choice([1, 2, 4, 8, 16, 30])):
-            kind = draw.choice(["p"] * 12 + ["h2", "h3", "blockquote", "pre", "div", "ul", "ol", "tr"])
+            others = ["h2", "h3", "blockquote", "pre", "div", "ul", "ol", "tr"]
+            kind = draw.choice(["p"] * 12 + others)
             if number and kind in ("ul", "ol", "tr"):
-                items = (self._own("td" if kind == "tr" else "li", self._words(12)) for _ in range(3))
+                item = "td" if kind == "tr" else "li"
+                items = (self._own(item, self._words(12)) for _ in range(3))
                 listed = self._tag(kind, "".join(items))
                 parts.append(self._tag("table", listed) if kind == "tr" else listed)
             elif number and kind in ("h2", "h3"):
@@ -87,12 +92,14 @@ class _Layout:
         elif kind == "prose":
             entries = (self._tag("p", html.escape(draw.choice(self._texts))) for _ in range(4))
             boxes = [self._tag(draw.choice(["div", "article", "li"]), entry) for entry in entries]
-            tag, inner = "aside", self._tag("h3", self._words(3)) + "".join(boxes[draw.randrange(4) :])
+            heading = self._tag("h3", self._words(3))
+            tag, inner = "aside", heading + "".join(boxes[draw.randrange(4) :])
         else:
             text = html.escape(draw.choice([self._words(20), draw.choice(self._texts)]))
             tag = draw.choice(["footer", *_CLUTTER_TAGS])
             inner = draw.choice([text, self._tag("p", text)])
-        return self._box(tag, _CLUTTER_WORDS[kind].split(), self._wrapped(inner), draw.random() < 0.25)
+        names = _CLUTTER_WORDS[kind].split()
+        return self._box(tag, names, self._wrapped(inner), draw.random() < 0.25)
 
     def _links(self) -> str:
         links = [f"<a>{html.escape(self._words(3))}</a>" for _ in range(self._draw.randint(1, 7))]
@@ -112,7 +119,8 @@ class _Layout:
             return self._tag("div", inner, self._noise())
         if draw.random() < 0.5 if by_tag is None else by_tag:
             return self._tag(tag, inner, self._noise())
-        return self._tag(draw.choice(["div", "section"]), inner, f"{draw.choice(names)} {self._noise()}")
+        neutral = draw.choice(["div", "section"])
+        return self._tag(neutral, inner, f"{draw.choice(names)} {self._noise()}")
 
     def _wrapped(self, inner: str) -> str:
         return self._tag("div", inner, self._noise()) if self._draw.random() < 0.3 else inner

@@ -51,7 +51,8 @@ class BlockLabeller:
         for group in _similar_lengths(pages):
             features = _features([pages[number] for number in group])
             logits = _forward(self.parameters, features)[0]
-            for number, labels in zip(group, np.split(logits > 0, bounds_of(features.counts)[1:-1])):
+            by_page = np.split(logits > 0, bounds_of(features.counts)[1:-1])
+            for number, labels in zip(group, by_page):
                 found[number] = labels
         return found
 
@@ -62,9 +63,9 @@ def train_labeller(
     """Fit the network to pages whose blocks are labelled. Without any, it keeps every block."""
     random = np.random.default_rng(seed)
     pages = [(_ends(blocks), _ends(labels)) for blocks, labels in pages if blocks]
-    groups = (pages[start : start + _TRAINING_BATCH] for start in range(0, len(pages), _TRAINING_BATCH))
+    groups = (pages[n : n + _TRAINING_BATCH] for n in range(0, len(pages), _TRAINING_BATCH))
     batches = [
-        (_features([blocks for blocks, _ in group]), np.concatenate([labels for _, labels in group]))
+        (_features([blocks for blocks, _ in group]), np.concatenate([kept for _, kept in group]))
         for group in groups
     ]
     parameters = {
@@ -113,14 +114,19 @@ def _features(pages: Sequence[list[Block]]) -> _Features:
     )
     paths: dict[frozenset[str], int] = {}
     path_of = [paths.setdefault(block.path, len(paths)) for block in blocks]
-    marks = [(n, zlib.crc32(m.encode()) % _MARK_SLOTS) for path, n in paths.items() for m in sorted(path)]
+    marks = [
+        (number, zlib.crc32(mark.encode()) % _MARK_SLOTS)
+        for path, number in paths.items()
+        for mark in sorted(path)
+    ]
     mark_paths, mark_slots = np.array(marks, np.int64).reshape(-1, 2).T
     counts = np.array([len(page) for page in pages])
     return _Features(counts, dense.astype(np.float32), np.array(path_of), mark_paths, mark_slots)
 
 
 def _summed_rows(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, count) for column in rows.T]).astype(np.float32)
+    columns = [np.bincount(groups, column, count) for column in rows.T]
+    return np.column_stack(columns).astype(np.float32)
 
 
 def _forward(parameters: Parameters, features: _Features, trace: list | None = None):

@@ -60,7 +60,7 @@ class HuffmanCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For each bit pattern of the longest length: its first id times 32, plus that id's bits."""
+        """For each bit pattern of the longest length: its first id times 32, plus its bits."""
         entries = self._ranked << 5 | self._lengths[self._ranked]
         return np.repeat(entries, self._patterns).astype(np.uint32)
 

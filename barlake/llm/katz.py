@@ -207,11 +207,14 @@ def _count_frequencies(counts: DataFrame, order: int) -> list[list[int]]:
                 found = np.bincount(cells, minlength=order * size)
                 yield pa.record_batch({"cell": np.arange(len(found)), "n": found})
 
-    totals = dict(counts.mapInArrow(tally, "cell bigint, n bigint").groupBy("cell").sum("n").collect())
+    tallies = counts.mapInArrow(tally, "cell bigint, n bigint")
+    totals = dict(tallies.groupBy("cell").sum("n").collect())
     return [[totals.get(n * size + count, 0) for count in range(size)] for n in range(order)]
 
 
-def _count_grams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(
+    order: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for block in blocks_in(batches):
         keys = np.sort(np.concatenate([block.grams(length) for length in range(1, order + 1)]))
         starts = run_starts(keys)

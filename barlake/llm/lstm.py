@@ -16,7 +16,7 @@ def random_matrix(random: np.random.Generator, *shape: int) -> np.ndarray:
 
 
 def lstm_weights(random: np.random.Generator, inputs: int, hidden: int) -> np.ndarray:
-    """Per direction, rows for the input, forget, output and update gates; the last column is bias."""
+    """Per direction, rows for the input, forget, output and update gates. Biases come last."""
     weights = random_matrix(random, 2, 4 * hidden, inputs + hidden + 1)
     weights[:, :, -1] = 0
     weights[:, hidden : 2 * hidden, -1] = 1
@@ -24,7 +24,10 @@ def lstm_weights(random: np.random.Generator, inputs: int, hidden: int) -> np.nd
 
 
 def lstm_forward(
-    weights: np.ndarray, inputs: np.ndarray, present: np.ndarray | None = None, trace: list | None = None
+    weights: np.ndarray,
+    inputs: np.ndarray,
+    present: np.ndarray | None = None,
+    trace: list | None = None,
 ) -> np.ndarray:
     """The states of both directions at each step, as (time, 2 * hidden, batch).
 
@@ -54,11 +57,14 @@ def lstm_forward(
         squashed = np.tanh(cell)
         if trace is not None:
             trace.append((seen.copy(), gates, before, squashed, keep))
-        states[step, :hidden], states[mirrored, hidden:] = np.multiply(emit, squashed, out=seen[:, size:-1])
+        state = np.multiply(emit, squashed, out=seen[:, size:-1])
+        states[step, :hidden], states[mirrored, hidden:] = state
     return states
 
 
-def lstm_backward(weights: np.ndarray, trace: list, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def lstm_backward(
+    weights: np.ndarray, trace: list, slopes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """From the loss's gradient in the states, its gradients in the weights and in the inputs."""
     steps, hidden = len(trace), weights.shape[1] // 4
     size = weights.shape[2] - hidden - 1
@@ -79,7 +85,8 @@ def lstm_backward(weights: np.ndarray, trace: list, slopes: np.ndarray) -> tuple
         in_gates[:, 3 * hidden :] *= 1 - update * update
         in_weights += in_gates @ seen.swapaxes(1, 2)
         in_seen = weights.swapaxes(1, 2) @ in_gates
-        in_inputs[step], in_state, in_cell = in_seen[:, :size], in_seen[:, size:-1], in_cell * forget
+        in_inputs[step], in_state = in_seen[:, :size], in_seen[:, size:-1]
+        in_cell = in_cell * forget
     return in_weights, in_inputs[:, 0] + in_inputs[::-1, 1]
 
 
@@ -92,7 +99,8 @@ def train(
     for step in range(1, steps + 1):
         slopes = gradients(parameters)
         norm = np.sqrt(sum(np.square(slope).sum() for slope in slopes.values()))
-        pace = rate * min(1, 2 * (1 - step / (steps + 1))) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        falling = min(1, 2 * (1 - step / (steps + 1)))
+        pace = rate * falling * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, slope in slopes.items():
             slope = slope / max(norm, 1)
             mean[name] += 0.1 * (slope - mean[name])

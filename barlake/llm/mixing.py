@@ -93,7 +93,7 @@ def fit_mixture(cells: DataFrame, targets: Targets, keep: float = 0.5) -> Mixtur
     """
     if not 0 < keep <= 1 or not targets or any(w < 0 for t in targets.values() for w in t.values()):
         raise ValueError("keep must lie in (0, 1], and targets must be given and not negative")
-    values = {name: [*(v for v in shares if v is not None), None] for name, shares in targets.items()}
+    values = {n: [*(v for v in shares if v is not None), None] for n, shares in targets.items()}
     numbers = [_looked_up(n, dict(zip(v, range(len(v))))).alias(n) for n, v in values.items()]
     pooled = cells.groupBy(*numbers).agg(F.sum("n_tokens").alias("n_tokens"))
     pooled = pooled.toArrow().sort_by([(name, "ascending") for name in values])
@@ -129,7 +129,9 @@ def mark_sample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return unboxed(marked, probability=chance, kept=F.col("draw") < chance)
 
 
-def tempered_sample(docs: DataFrame, power: float = 0.5, keep: float = 0.5, seed: int = 0) -> DataFrame:
+def tempered_sample(
+    docs: DataFrame, power: float = 0.5, keep: float = 0.5, seed: int = 0
+) -> DataFrame:
     """The rows that a tempered mixture of sources, languages and stand-in topics draws."""
     inputs = {name: F.col(name) for name in ("doc_id", "text", "source", "lang")}
     profiled = with_tokens_and_topic(boxed(docs, **inputs))

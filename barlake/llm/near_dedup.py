@@ -70,7 +70,7 @@ def near_duplicates(
             "digest", F.coalesce("component", "doc_id").alias("component")
         )
         placed = spread_join(
-            sketches.select("doc_id", "size", "digest"), roots, "digest", "left", spread_by=["doc_id"]
+            sketches.drop("signature", "parity"), roots, "digest", "left", spread_by=["doc_id"]
         )
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
         marked = placed.select(
@@ -95,7 +95,9 @@ def _classes(sketches: DataFrame) -> DataFrame:
     return linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
 
 
-def _components(texts: DataFrame, classes: DataFrame, minhash: MinHash, cell_size: int) -> DataFrame:
+def _components(
+    texts: DataFrame, classes: DataFrame, minhash: MinHash, cell_size: int
+) -> DataFrame:
     """The `component` of each class that is linked with a smaller one."""
     members, count = stored_with_total(_bucket_members(classes, minhash), "buckets")
     sets = stored(_shingle_sets(texts, members, count // minhash.bands, minhash), "sets")
@@ -122,10 +124,10 @@ def _components(texts: DataFrame, classes: DataFrame, minhash: MinHash, cell_siz
 def _bucket_members(classes: DataFrame, minhash: MinHash) -> DataFrame:
     """A row per band and class that shares the band's bucket, with that bucket's `first` id."""
     size = minhash.rows * SIGNATURE_TYPE.itemsize
-    band = F.col("band")
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * size + 1, size))
     banded = classes.select(
         "doc_id", "signature", F.explode(F.lit(list(range(minhash.bands)))).alias("band")
-    ).select("doc_id", F.xxhash64(band, F.substring("signature", band * size + 1, size)).alias("bucket"))
+    ).select("doc_id", bucket.alias("bucket"))
     buckets = banded.groupBy("bucket").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("population")
     )
@@ -133,7 +135,9 @@ def _bucket_members(classes: DataFrame, minhash: MinHash) -> DataFrame:
     return spread_join(banded, shared, "bucket", spread_by=["doc_id"])
 
 
-def _shingle_sets(texts: DataFrame, members: DataFrame, expected: int, minhash: MinHash) -> DataFrame:
+def _shingle_sets(
+    texts: DataFrame, members: DataFrame, expected: int, minhash: MinHash
+) -> DataFrame:
     """The full sets of the bucket members. A Bloom filter finds their texts without a shuffle."""
     wanted = filter_of_all(members.select(F.xxhash64("doc_id")).distinct(), 4 * expected)
     keyed = texts.withColumn("key", F.xxhash64("doc_id"))
@@ -155,7 +159,9 @@ def _pairs_with_first(members: DataFrame, sketches: DataFrame, minhash: MinHash)
     return sketched.mapInArrow(partial(_verify_sketches, minhash), _PAIRS)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> tuple[DataFrame, tuple[int, int]]:
+def _confirmed(
+    pairs: DataFrame, sets: DataFrame, minhash: MinHash
+) -> tuple[DataFrame, tuple[int, int]]:
     """The pairs whose full sets reach the threshold, and how many were tried and confirmed."""
     pairs, tried = stored_with_total(pairs.distinct(), "proposed")
     if not tried:
@@ -176,7 +182,8 @@ def _open_cells(members: DataFrame, components: DataFrame, cell_size: int) -> Da
     and the others the first `loose` of all `cells`.
     """
     labelled = members.join(components, "doc_id", "left")
-    labelled = stored(labelled.withColumn("component", F.coalesce("component", "doc_id")), "members")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    labelled = stored(labelled, "members")
     sizes = labelled.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(
         F.max_by("component", "count").alias("largest"),
@@ -229,12 +236,12 @@ def _wanted_sets(
         batch = batch.filter(may_hold(wanted.value, batch["key"].to_numpy()))
         for part in chunks(batch["text"]):
             sets = list(minhash.sets(batch["text"][part]))
-            bounds = bounds_of(list(map(len, sets)))
+            bounds, hashes = bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][part],
                     "digest": list(map(set_digest, sets)),
-                    "members": pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64)),
+                    "members": pa.ListArray.from_arrays(bounds, hashes),
                 }
             )
 
@@ -243,7 +250,9 @@ def _signatures(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), SIGNATURE_TYPE).reshape(len(column), -1)
 
 
-def _verify_sketches(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify_sketches(
+    minhash: MinHash, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         one, other = batch["of_one"].field, batch["of_other"].field
         agreement = (_signatures(one("signature")) == _signatures(other("signature"))).sum(axis=1)

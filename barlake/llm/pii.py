@@ -25,7 +25,7 @@ TRAINING_STEPS = 600
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _SPAN_TYPE = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
+    pa.struct([("kind", "string"), ("start", "int32"), ("end", "int32"), ("by_pattern", "bool")])
 )
 
 
@@ -63,7 +63,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Every row with each span of its `text` replaced by its kind, as in [EMAIL]. Null stays null."""
+    """Every row with each span of `text` replaced by its kind, as in [EMAIL]. Null stays null."""
     redacted = boxed(docs, text=per_batch(partial(_redacted, tagger), "string", whole_text()))
     return unboxed(redacted, text=F.when(F.col("row.text").isNotNull(), F.col("text")))
 
@@ -77,7 +77,7 @@ def _usable(spans: list, size: int) -> list[Span]:
 def _planted(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts = [text for batch in batches for text in batch["text"].to_pylist()]
     examples = list(map(labelled_passage, itertools.cycle(texts), range(count)))
-    spans = [[(KINDS[kind], start, end, None) for start, kind, end in found] for _, found in examples]
+    spans = [[(KINDS[s.kind], s.start, s.end, None) for s in found] for _, found in examples]
     passages = pa.array([passage for passage, _ in examples], pa.string())
     yield pa.record_batch({"text": passages, "spans": pa.array(spans, _SPAN_TYPE)})
 

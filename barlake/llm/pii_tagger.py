@@ -87,7 +87,9 @@ class Tagger:
         return np.concatenate(places), np.concatenate(scores)
 
 
-def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]], steps: int, seed: int = 0) -> Tagger:
+def train_tagger(
+    examples: Sequence[tuple[str, Sequence[Span]]], steps: int, seed: int = 0
+) -> Tagger:
     """Fit the network and the transitions together, on random windows of the labelled texts."""
     random = np.random.default_rng(seed)
     padding = " " * _TRAINING_WINDOW
@@ -129,7 +131,8 @@ def tagger_gradients(parameters: Parameters, symbols: np.ndarray, tags: np.ndarr
     scores = _tag_scores(parameters, states)
     in_scores, in_transitions = crf_gradients(scores, transitions, tags)
     in_scores += local_gradients(scores, tags)
-    in_lstm, in_inputs = lstm_backward(parameters["lstm"], trace, parameters["output"].T @ in_scores)
+    in_states = parameters["output"].T @ in_scores
+    in_lstm, in_inputs = lstm_backward(parameters["lstm"], trace, in_states)
     columns = (np.bincount(symbols.ravel(), row.ravel(), 128) for row in in_inputs.swapaxes(0, 1))
     return {
         "embedding": np.column_stack(list(columns)),

@@ -56,9 +56,11 @@ def fit_quality_model(
     under its majority label; ties, nulls and other values teach nothing. One imagined row per class
     keeps the model defined on few labels, and without any every score is 0.5.
     """
-    votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("vote"))
-    decided = votes.where(F.col("vote") != 0.5).select("doc_id", (F.col("vote") > 0.5).alias("good"))
-    described = docs.select("doc_id", per_batch(_described, "array<double>", whole_text()).alias("point"))
+    usable = labels.where(F.col("quality").isin(0, 1))
+    votes = usable.groupBy("doc_id").agg(F.avg("quality").alias("vote"))
+    decided = votes.where("vote != 0.5").select("doc_id", (F.col("vote") > 0.5).alias("good"))
+    point = per_batch(_described, "array<double>", whole_text())
+    described = docs.select("doc_id", point.alias("point"))
     with scratch_scope():
         points = stored(described, "statistics")
         labelled = spread_join(points, decided, "doc_id", spread_by=["point"])
@@ -81,7 +83,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     return unboxed(scored, score=F.col("score"), predicted=predicted)
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score at least the threshold. Nothing is shuffled."""
     return docs.where(quality_score(model) >= threshold)
 

@@ -55,7 +55,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("bigint")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
 
     return found.select(
         "doc_id",

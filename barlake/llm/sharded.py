@@ -59,7 +59,10 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def sum_by_key(
-    rows: DataFrame, shards: int, width: int, finish: Callable[[np.ndarray], np.ndarray] | None = None
+    rows: DataFrame,
+    shards: int,
+    width: int,
+    finish: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """Add up dealt rows into one row per shard. `finish` turns the sums into the stored values."""
 
@@ -86,7 +89,8 @@ def look_up(requests: DataFrame, table: DataFrame, width: int, copies: int) -> D
         for wanted in _keys(asked):
             places = np.searchsorted(keys[:-1], wanted)
             found.append(pack(values[:, np.where(keys[places] == wanted, places, -1)]))
-        return asked.select(["block", "shard"]).append_column("values", pa.array(found, pa.binary()))
+        replies = asked.select(["block", "shard"])
+        return replies.append_column("values", pa.array(found, pa.binary()))
 
     asked = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
     copied = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))

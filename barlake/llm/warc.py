@@ -14,7 +14,9 @@ from barlake.storage.files import absolute
 from barlake.storage.scratch import scratch_scope
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # Spark's digits for base 32, and those of RFC 4648.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -87,9 +89,10 @@ def _records(placed: DataFrame, captured: datetime) -> DataFrame:
         return F.concat(F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))
 
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
+    anonymous = F.format_string("<urn:uuid:%s>", F.uuid())
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
-        "WARC-Record-ID": F.coalesce(record_id("page_id"), F.format_string("<urn:uuid:%s>", F.uuid())),
+        "WARC-Record-ID": F.coalesce(record_id("page_id"), anonymous),
         "WARC-Date": F.lit(captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")),
         "WARC-Target-URI": F.col("url").cast("string"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.col("sha1"))),

@@ -26,7 +26,7 @@ class WarcError(ValueError):
 
 
 def header_block(first_line: str, fields: Mapping[str, object]) -> bytes:
-    """A line, the fields that have a value, and an empty line. No value can break out of its line."""
+    """A line, the fields that have a value, and an empty line. No value can leave its line."""
     lines = (f"{n}: {str(v).translate(_LINE_BREAKS)}" for n, v in fields.items() if v is not None)
     return "\r\n".join([first_line, *lines, "", ""]).encode()
 
@@ -39,7 +39,7 @@ def compressed_record(fields: Mapping[str, object], block: bytes, level: int) ->
 
 
 class Record:
-    """A record whose `headers` are parsed, under lower-case names, and whose block is still unread."""
+    """A record whose `headers` are parsed, under lower-case names, and whose block is unread."""
 
     def __init__(self, stream: BinaryIO):
         self._stream = stream
@@ -73,7 +73,9 @@ def records(file: BinaryIO) -> Iterator[Record]:
     """The records of a seekable file. What the caller leaves unread of each is passed over."""
     start = 0
     while head := file.read(_MEMBER_HEAD):
-        if len(head) < _MEMBER_HEAD or head[:4] + head[10:16] != _MEMBER_START[:4] + _MEMBER_START[10:]:
+        # The bytes between hold a time and a system, which differ by writer.
+        states_size = head[:4] + head[10:16] == _MEMBER_START[:4] + _MEMBER_START[10:]
+        if len(head) < _MEMBER_HEAD or not states_size:
             file.seek(start)
             yield from _consecutive(gzip.GzipFile(fileobj=file) if head[:2] == _GZIP else file)
             return

@@ -35,7 +35,7 @@ HEADER_COLUMNS = {
     "content_type": "Content-Type",
 }
 SCHEMA = (
-    f"file string, {', '.join(f'{name} string' for name in HEADER_COLUMNS)}, content_length bigint, "
+    f"file string, {' string, '.join(HEADER_COLUMNS)} string, content_length bigint, "
     "headers map<string, string>, http_status int, http_headers map<string, string>, payload binary"
 )
 
@@ -130,8 +130,9 @@ class WarcReader(ds.DataSourceReader):
         with io.BufferedReader(system.open_input_file(path), 1 << 20) as file:
             try:
                 for record in records(file):
-                    row = {c: record.headers.get(field.lower()) for c, field in HEADER_COLUMNS.items()}
-                    row |= {"file": path, "content_length": record.unread, "headers": record.headers}
+                    headers = record.headers
+                    row = {name: headers.get(f.lower()) for name, f in HEADER_COLUMNS.items()}
+                    row |= {"file": path, "content_length": record.unread, "headers": headers}
                     if all(_holds(condition, row) for condition in self._filters):
                         yield row | self._block_columns(record)
             except (WarcError, EOFError, OSError, zlib.error) as damage:

@@ -32,7 +32,10 @@ def labeller(spark):
     [
         ("<p>a <b>bo</b>ld\n\t move<br>on<p>next", ["a bold move on", "next"]),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style>a<!-- <p>b -->c", ["ac"]),
-        ("<P title='a>b'>1 < 2 &amp;lt; &#233;&#x41;&nbsp;&copy;</P></div>z", ["1 < 2 &lt; éA ©", "z"]),
+        (
+            "<P title='a>b'>1 < 2 &amp;lt; &#233;&#x41;&nbsp;&copy;</P></div>z",
+            ["1 < 2 &lt; éA ©", "z"],
+        ),
         (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", ["�A"]),
         ("<div>" * 50_000 + "deep" + "<a href='" * 50_000, ["deep"]),
         ("<p>cut<script>never closed", ["cut"]),
@@ -53,7 +56,8 @@ def test_articles_of_unseen_pages(spark, labeller):
         <aside><p>{lines[4]}</p></aside><form><label>Your name</label></form><footer>Bye</footer>"""
     unnamed = f"<div>{MENU}</div><div>{''.join(f'<p>{line}</p>' for line in lines[1:])}</div>{MENU}"
     long = [text_of(n, 12) for n in range(3000)]
-    cases = [(named, lines[:4]), (unnamed, lines[1:]), (plain_page(long), long), (None, []), ("", [])]
+    cases = [(named, lines[:4]), (unnamed, lines[1:]), (plain_page(long), long)]
+    cases += [(None, []), ("", [])]
     cases += [(f"<nav>{MENU}</nav>", []), cases[0]]
 
     found = extract_main_text(pages_of(spark, [page for page, _ in cases]), labeller).collect()

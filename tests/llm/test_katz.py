@@ -45,7 +45,8 @@ class PlainKatz:
 
     def scores(self, text: str | None) -> tuple:
         events, known = self.events(text), self.words
-        add_one = sum(math.log10((known[w] + 1) / (known.total() + len(known) + 1)) for _, w in events)
+        slots = known.total() + len(known) + 1
+        add_one = sum(math.log10((known[word] + 1) / slots) for _, word in events)
         score = sum(math.log10(self.distribution(h)[w if known[w] else UNKNOWN]) for h, w in events)
         return len(events), sum(known[word] > 0 for _, word in events), add_one, score
 

@@ -23,7 +23,7 @@ def corpus(spark):
     return spark.range(30_000).selectExpr(
         "id AS doc_id",
         "CASE WHEN id % 10 < 7 THEN 'web' WHEN id % 10 < 9 THEN 'books' END AS source",
-        "CASE WHEN id % 97 = 0 THEN 'xx' WHEN id % 7 < 2 + id % 10 / 3 THEN 'de' ELSE 'en' END lang",
+        "IF(id % 97 = 0, 'xx', IF(id % 7 < 2 + id % 10 / 3, 'de', 'en')) AS lang",
         "id % 3 AS topic",
         "50 + id % 101 AS n_tokens",
         "'mine' AS draw",
@@ -58,6 +58,7 @@ def test_a_value_with_too_few_tokens_is_kept_whole(corpus):
 
 def test_tokens_and_topics_of_odd_texts(spark):
     rows = [(1, "the apple a pearl apple"), (2, "APPLE"), *odd_rows()]
-    found = with_tokens_and_topic(documents(spark, rows).withColumn("n_tokens", F.lit("x"))).collect()
+    docs = documents(spark, rows).withColumn("n_tokens", F.lit("x"))
+    found = with_tokens_and_topic(docs).collect()
     assert [row.n_tokens for row in found] == [len(words_of(text)) for _, text in rows]
     assert found[0].topic == found[1].topic is not None and found[2].topic is None

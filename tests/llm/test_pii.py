@@ -45,7 +45,8 @@ def test_the_linear_search_equals_the_plain_patterns(text):
 
 
 def test_check_digits_and_hostile_texts():
-    assert pattern_spans("4111-1111-1111-1111, 4111-1111-1111-1112") == [(0, KINDS.index("card"), 19)]
+    cards = "4111-1111-1111-1111, 4111-1111-1111-1112"
+    assert pattern_spans(cards) == [(0, KINDS.index("card"), 19)]
     for text in ("a" * 300_000 + "@", "1" * 300_000 + ".1.1.1", "@" * 300_000, "+1" * 100_000):
         assert pattern_spans(text) == []
 

@@ -59,7 +59,8 @@ def test_no_rows_give_no_rows(spark, tmp_path, query):
 def test_quality_on_held_out_labels(spark, sample_dir):
     scores = queries.quality_scores(spark, sample_dir).toPandas()
     assert (scores.held_out == [zlib.crc32(str(n).encode()) % 5 == 0 for n in scores.doc_id]).all()
-    labelled = scores[scores.held_out].merge(pq.read_table(f"{sample_dir}/labels.parquet").to_pandas())
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
+    labelled = scores[scores.held_out].merge(labels)
     assert (labelled.predicted == labelled.quality).mean() >= 0.97
 
 

@@ -68,7 +68,8 @@ def test_a_store_gives_back_every_document_in_order(spark, folder):
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
-    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for _, text in rows]
+    texts = [text or "" for _, text in rows]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [2] for text in texts]
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == expected
     assert [row.n_tokens for row in found] == list(map(len, expected))

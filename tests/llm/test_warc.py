@@ -50,13 +50,17 @@ def test_pages_come_back_with_each_payload_stored_once(spark, folder, no_broadca
 
 
 def test_archives_of_other_writers_and_pushed_filters(spark, tmp_path):
-    records = [plain_record("request", "http://a/", b"one"), plain_record("resource", "x:b", b"two")]
+    records = [
+        plain_record("request", "http://a/", b"one"),
+        plain_record("resource", "x:b", b"two"),
+    ]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
     (tmp_path / "unfinished.warc.gz.open").write_bytes(b"half a file")
 
-    archives = read_warc(spark, str(tmp_path), ["record_type", "target_uri", "refers_to", "payload"])
+    columns = ["record_type", "target_uri", "refers_to", "payload"]
+    archives = read_warc(spark, str(tmp_path), columns)
     wanted = archives.where("record_type IN ('resource', 'x') AND target_uri NOT LIKE 'http%'")
     assert_rows(wanted, [("resource", "x:b", None, b"two")] * 3)
     assert archives.where("refers_to != 'x'").count() == 0
@@ -64,7 +68,9 @@ def test_archives_of_other_writers_and_pushed_filters(spark, tmp_path):
 
 
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
-    damaged = bytearray(compressed_record({"WARC-Type": "resource"}, text_of(2, 200_000).encode(), 1))
+    # Deliberately corrupted, so that inflating this payload fails the read.
+    payload = text_of(2, 200_000).encode()
+    damaged = bytearray(compressed_record({"WARC-Type": "resource"}, payload, 1))
     damaged[-2000:] = bytes(2000)
     sound = compressed_record({"WARC-Type": "metadata"}, b"fine", 1)
     (tmp_path / "a.warc.gz").write_bytes(damaged + sound)
