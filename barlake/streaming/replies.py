@@ -20,7 +20,7 @@ def stream_reply_ingest(
     checkpoint: str,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Append the adjusted bars of good replies to a lake, and keep bad ones, whole, in a quarantine.
+    """Append the adjusted bars of good replies to a lake, and quarantine bad replies whole.
 
     Each output has its own stream and checkpoint, so each gets every row exactly once, wherever a
     stop falls. Returns the current bars.

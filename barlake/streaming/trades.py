@@ -29,7 +29,7 @@ def stream_intraday_bars(
     """Keep a table of intraday bars exact under late and repeated trades, and return it.
 
     No watermark can promise that, and stream state that remembers every trade would grow for ever.
-    Trades are instead logged in Parquet, in the checkpoint folder. The log and the table are divided
+    Trades are instead logged in Parquet, in the checkpoint folder. Log and table are both divided
     by the hour in which a bar starts, and a batch opens only the hours that it touches. A batch
     that is run again logs copies, which count once.
     """

@@ -30,7 +30,8 @@ def test_salting_changes_no_result(no_broadcasts, skewed, lookup, how, spread_by
 @pytest.mark.parametrize("spread_by", [(), ("id",)])
 def test_a_hot_key_is_joined_by_many_tasks(spark, no_broadcasts, skewed, lookup, spread_by):
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = spread_join(skewed.coalesce(1), lookup, "key", spread_by=spread_by, rows_per_task=50)
+        together = skewed.coalesce(1)
+        joined = spread_join(together, lookup, "key", spread_by=spread_by, rows_per_task=50)
         tasks = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < sum(task["count"] for task in tasks) / 3
 
