@@ -22,6 +22,8 @@ PACKED_ROWS = {
 # Once a step is stored nothing reads its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_DRAWS = 1 << 52
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column under its own name, with null as empty and broken UTF-8 replaced."""
@@ -89,5 +91,11 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def uniform_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """At most `size` rows, the same ones however the table is partitioned."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(size)
+    """At most `size` rows with distinct keys, the same ones however the table is partitioned.
+
+    Only about twice as many pass the scan, so no task sees more rows as the table grows.
+    """
+    draw = F.pmod(F.xxhash64(*keys), F.lit(_DRAWS))
+    distinct = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    likely = rows.where(draw < _DRAWS * (2 * size + 20) / max(distinct, 1))
+    return likely.dropDuplicates(list(keys)).orderBy(draw, *keys).limit(size)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.frames import boxed, per_batch, unboxed, uniform_sample, whole_text
+from barlake.llm.frames import boxed, per_batch, stored, unboxed, uniform_sample, whole_text
 from barlake.llm.html_blocks import Block, page_blocks
 from barlake.llm.html_examples import marked_article, random_page
 from barlake.llm.html_labeller import BlockLabeller, train_labeller
@@ -35,7 +35,8 @@ def self_labelled_pages(
     filled with the sample's text.
     """
     sample = uniform_sample(pages.select(whole_text("html")), sampled, "html")
-    return sample.coalesce(1).mapInArrow(partial(_examples, layouts), "html string, text string")
+    made = sample.coalesce(1).mapInArrow(partial(_examples, layouts), "html string, text string")
+    return stored(made, "labelled-pages")
 
 
 def fit_labeller(

@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.frames import boxed, ids_and_texts, per_batch, unboxed, uniform_sample, whole_text
+from barlake.llm.frames import (
+    boxed,
+    ids_and_texts,
+    per_batch,
+    stored,
+    unboxed,
+    uniform_sample,
+    whole_text,
+)
 from barlake.llm.pii_examples import labelled_passage
 from barlake.llm.pii_patterns import KINDS, Span, pattern_spans
 from barlake.llm.pii_tagger import Tagger, train_tagger
@@ -35,7 +43,8 @@ def planted_examples(docs: DataFrame, count: int = MAX_EXAMPLES) -> DataFrame:
     Each is a passage of one of at most `count` sampled documents, with invented data put in.
     """
     sample = uniform_sample(ids_and_texts(docs), count, "doc_id", "text")
-    return sample.coalesce(1).mapInArrow(partial(_planted, count), f"text string, spans {_SPANS}")
+    made = sample.coalesce(1).mapInArrow(partial(_planted, count), f"text string, spans {_SPANS}")
+    return stored(made, "planted-examples")
 
 
 def fit_tagger(
