@@ -64,12 +64,13 @@ class Tagger:
         stretch = places - np.arange(len(places))
         tags = best_paths(scores, run_starts(stretch), _transitions(self.parameters))
         kinds, goes_on = (tags.astype(np.int64) - 1) // 2, tags % 2 == 0
+        # Transitions are learned, not enforced, so a span may also begin with its inner tag.
         begins = ~(goes_on & (kinds == np.roll(kinds, 1)))
         begins[run_starts(stretch)] = True
         firsts = np.flatnonzero(begins)
         found: list[list[Span]] = [[] for _ in texts]
         for first, size in zip(firsts.tolist(), np.diff(firsts, append=len(tags)).tolist()):
-            if tags[first] and not goes_on[first] and size >= SHORTEST_SPAN:
+            if tags[first] and size >= SHORTEST_SPAN:
                 start = int(places[first] - starts[text_of[first]])
                 found[text_of[first]].append(Span(start, int(kinds[first]), start + size))
         return found
