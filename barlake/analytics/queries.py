@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import defaults
-from barlake.analytics import correlation, payroll, returns, series, watchlists
+from barlake.analytics import (
+    backtest,
+    correlation,
+    payroll,
+    returns,
+    series,
+    value_at_risk,
+    watchlists,
+)
 from barlake.sources.tables import read_table
 
 
@@ -27,6 +35,11 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.moving_averages(read_table(spark, data_dir, "bar_history"))
 
 
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What nine moving-average crossover rules would have earned on every symbol, after costs."""
+    return backtest.trend_backtest(read_table(spark, data_dir, "bar_history"))
+
+
 def filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every symbol on every trading day of its life."""
     return series.filled_closes(read_table(spark, data_dir, "bar_history"))
@@ -47,6 +60,11 @@ def watchlist_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist_returns(*_lists_and_history(spark, data_dir))
 
 
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every watchlist may lose in ten trading days, from 10,000 scenarios each."""
+    return value_at_risk.watchlist_value_at_risk(*_lists_and_history(spark, data_dir))
+
+
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two symbols that share a watchlist."""
     return correlation.watchlist_correlations(*_lists_and_history(spark, data_dir))
