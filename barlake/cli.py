@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
 from barlake.audit.bars import validate_bars
@@ -19,16 +19,17 @@ from barlake.operators.conform import SchemaError
 from barlake.operators.filters import Watchlist, watchlist_table
 from barlake.plans import price_ingest, warehouse_load
 from barlake.plans.backfill import backfill_failed_runs
+from barlake.plans.grouped_run import GROUP_SIZE, grouped_price_run
 from barlake.plans.reporting import LoadError, LoadReport, reporting_failure
 from barlake.registry import ready_made_queries
 from barlake.session import Connections, open_session
 from barlake.sources.provider import LiveProvider
 from barlake.sources.tables import read_checked
-from barlake.storage import catalog, lake, maintenance
+from barlake.storage import catalog, lake, maintenance, refiling
 from barlake.storage.files import exists
 from barlake.storage.partitioned import UnfitFolder
 from barlake.storage.scratch import scratch_scope, set_single_machine_root
-from barlake.streaming import refresh, replies, trades
+from barlake.streaming import alerts, refresh, replies, trades
 from barlake.streaming.landing import Pace
 
 log = logging.getLogger(__name__)
@@ -109,6 +110,14 @@ def _ingest_provider(spark: SparkSession, args: Arguments) -> None:
     _keep_rejects(report, args)
 
 
+@_job("ingest-groups watchlist|symbols provider as-of? target group-size? output?")
+def _ingest_groups(spark: SparkSession, args: Arguments) -> None:
+    """Download the month up to today or --as-of in groups, append it, and report each symbol."""
+    download, size = pkgutil.resolve_name(args.provider), args.group_size or GROUP_SIZE
+    watchlist = _watchlist(spark, args)
+    _present(grouped_price_run(spark, watchlist, download, args.target, args.as_of, size), args)
+
+
 @_job("ingest-wide symbols source target quarantine?")
 def _ingest_wide(spark: SparkSession, args: Arguments) -> None:
     """Append a joint download, with one column per symbol, to the lake."""
@@ -210,6 +219,13 @@ def _reload_splits(spark: SparkSession, args: Arguments) -> None:
     log.info("reloaded %d rows", rows)
 
 
+@_job("refile lake changes")
+def _refile(spark: SparkSession, args: Arguments) -> None:
+    """Move the bars of retired tickers to the ticker that their symbol has today."""
+    changes = read_checked(spark, args.changes, schemas.SYMBOL_CHANGES)
+    log.info("wrote %d rows", refiling.refile_renamed_symbols(spark, args.lake, changes))
+
+
 @_job("daily-refresh landing target checkpoint every? files-per-batch?")
 def _daily_refresh(spark: SparkSession, args: Arguments) -> None:
     """Append each landed load to the lake exactly once."""
@@ -241,14 +257,25 @@ def _stream_last_trade(spark: SparkSession, args: Arguments) -> None:
     trades.stream_last_trade(spark, args.landing, args.target, args.checkpoint, _pace(args))
 
 
+@_job("stream-alerts landing watchlist history actions target checkpoint every? files-per-batch?")
+def _stream_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Alert each watchlist when a symbol first moves over five percent from its previous close."""
+    alerts.stream_price_alerts(
+        spark,
+        args.landing,
+        read_checked(spark, args.watchlist, schemas.WATCHLISTS),
+        read_checked(spark, args.history, schemas.HISTORY),
+        read_checked(spark, args.actions, schemas.CORPORATE_ACTIONS),
+        args.target,
+        args.checkpoint,
+        _pace(args),
+    )
+
+
 @_job("query name data output?")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _present(ready_made_queries()[args.name](spark, args.data), args)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -328,6 +355,13 @@ def _pace(args: Arguments) -> Pace:
     return Pace(args.files_per_batch, args.every)
 
 
+def _present(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _keep_rejects(report: LoadReport, args: Arguments) -> None:
     if args.quarantine:
         report.rejects.write.mode("append").parquet(args.quarantine)

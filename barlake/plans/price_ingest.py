@@ -44,7 +44,7 @@ log = logging.getLogger(__name__)
 SHOWN_ROWS = 5
 
 # A request for this many days covers the longest calendar month.
-_MONTH = timedelta(days=31)
+LONGEST_MONTH = timedelta(days=31)
 
 # The headings, in lower case, under which a download may hold the adjusted close.
 _ADJUSTED_CLOSE = ("adj close", "adj_close")
@@ -65,7 +65,7 @@ def ingest_replies(watchlist: Watchlist, replies: DataFrame, target: str) -> Loa
     """Load the provider's recorded replies: per symbol and run, the last one that was asked for."""
     with reporting_failure("read the replies"):
         requests = watchlist_filter(last_requests(replies, "ticker", "as_of"), watchlist)
-    return _ingest_answers(latest_replies(replies, requests), target)
+    return ingest_answers(latest_replies(replies, requests), target)
 
 
 def ingest_from_provider(
@@ -84,8 +84,8 @@ def ingest_from_provider(
     """
     symbols = watchlist_table(spark, watchlist)
     with reporting_failure("fetch from the provider"):
-        answers = request_answers(symbols, provider, as_of - _MONTH, as_of)
-    return _ingest_answers(answers.withColumn("as_of", F.lit(as_of)), target, adjusted)
+        answers = request_answers(symbols, provider, as_of - LONGEST_MONTH, as_of)
+    return ingest_answers(answers.withColumn("as_of", F.lit(as_of)), target, adjusted)
 
 
 def ingest_wide(watchlist: Sequence[str], wide: DataFrame, target: str) -> LoadReport:
@@ -113,6 +113,19 @@ def ingest_trades(watchlist: Watchlist, as_of: date, ticks: DataFrame, target: s
         return load_bars(bars, target)
 
 
+def ingest_answers(answers: DataFrame, target: str, adjusted: bool = False) -> LoadReport:
+    """Load the month up to each answer's `as_of`, and turn away the answers that are unfit."""
+    labels = BAR_LABELS if adjusted else ADJUSTABLE
+    needed = answers.select("ticker", "as_of", "error", "dates", "quotes")
+    with cached(screen_replies(needed, labels)) as screened:
+        rejects = screened.where(F.col("reason").isNotNull()).drop("dates", "quotes")
+        with reporting_failure("read the replies"):
+            log_rejects(rejects)
+        month = trailing_period(unpack_replies(good_replies(screened), labels), F.col("as_of"))
+        bars = date_to_string(month if adjusted else adjust_prices(month)).select(*BAR_COLUMNS)
+        return load_bars(bars, target, rejects=rejects)
+
+
 def load_bars(
     bars: DataFrame, target: str, *, rejects: DataFrame | None = None, few_symbols: bool = False
 ) -> LoadReport:
@@ -133,15 +146,3 @@ def _adjusted(bars: DataFrame) -> DataFrame:
         if heading in bars.columns:
             return adjust_prices(select_columns(bars, [*BAR_COLUMNS, heading]), heading)
     return select_columns(bars, BAR_COLUMNS)
-
-
-def _ingest_answers(answers: DataFrame, target: str, adjusted: bool = False) -> LoadReport:
-    labels = BAR_LABELS if adjusted else ADJUSTABLE
-    needed = answers.select("ticker", "as_of", "error", "dates", "quotes")
-    with cached(screen_replies(needed, labels)) as screened:
-        rejects = screened.where(F.col("reason").isNotNull()).drop("dates", "quotes")
-        with reporting_failure("read the replies"):
-            log_rejects(rejects)
-        month = trailing_period(unpack_replies(good_replies(screened), labels), F.col("as_of"))
-        bars = date_to_string(month if adjusted else adjust_prices(month)).select(*BAR_COLUMNS)
-        return load_bars(bars, target, rejects=rejects)

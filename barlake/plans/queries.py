@@ -6,10 +6,11 @@ Each works in a new folder or database under the session's shared scratch folder
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import defaults
-from barlake.plans import backfill
+from barlake.plans import backfill, grouped_run
 from barlake.plans.price_ingest import ingest_bars, ingest_replies, ingest_trades, ingest_wide
 from barlake.plans.warehouse_load import DATABASE, load_warehouse
 from barlake.schemas import BAR_COLUMNS
+from barlake.sources.provider import RecordedProvider
 from barlake.sources.tables import read_table
 from barlake.storage.catalog import scratch_database
 from barlake.storage.lake import read_lake
@@ -47,6 +48,14 @@ def price_ingest_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, target)
 
 
+def grouped_price_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watched symbol's outcome when May is asked for six symbols at a time."""
+    target = fresh_path(spark, "lake")
+    watchlists = read_table(spark, data_dir, "watchlists")
+    provider = RecordedProvider(read_table(spark, data_dir, "provider_replies"))
+    return grouped_run.grouped_price_run(spark, watchlists, provider, target, defaults.AS_OF)
+
+
 def backfill_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that the runs which landed nothing should have brought."""
     target = fresh_path(spark, "backfill")

@@ -43,6 +43,7 @@ _ANSWER = {
 
 # What the jobs store.
 BARS = _schema(**_BAR)
+REFILED_BARS = _schema(**_BAR, original_ticker=_TEXT)
 LOADED_BARS = _schema(**_BAR, load_id=_LONG)
 MERGED_BARS = _schema(**_BAR, load_id=_LONG, first_load_id=_LONG, last_load_id=_LONG)
 REPLY_BARS = _schema(**_BAR, reply_id=_LONG, position=IntegerType())
@@ -58,6 +59,16 @@ LAST_TRADES = _schema(
     day_high=_DOUBLE,
     day_low=_DOUBLE,
 )
+PRICE_ALERTS = _schema(
+    list_id=_LONG,
+    ticker=_TEXT,
+    date=_DAY,
+    direction=_TEXT,
+    trade_id=_LONG,
+    traded_at=_CLOCK,
+    price=_DOUBLE,
+    previous_close=_DOUBLE,
+)
 
 # What the jobs read.
 ANSWERS = _schema(ticker=_TEXT, **_ANSWER)

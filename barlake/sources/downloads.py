@@ -36,6 +36,24 @@ class Requests:
                 answered = self._answer_together(group) if len(group) > 1 else {}
                 yield from (answered.get(symbol) or self._answer_alone(symbol) for symbol in group)
 
+    def answer_requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One call per list of `symbols`. If it fails, each of them gets its error."""
+        for batch in batches:
+            for group in batch.column("symbols").to_pylist():
+                try:
+                    frames = _by_symbol(self._call(group), group)
+                except Exception as failure:
+                    yield from (self._failure(symbol, failure) for symbol in group)
+                else:
+                    yield from (self._readable(symbol, frame) for symbol, frame in frames.items())
+
+    def _readable(self, symbol: str, frame: pd.DataFrame) -> pa.RecordBatch:
+        """A frame that cannot be read becomes an answer without dates, which no job loads."""
+        try:
+            return self._row(symbol, _as_answer(frame))
+        except Exception:
+            return self._row(symbol, {})
+
     def _answer_together(self, group: list[str]) -> dict[str, pa.RecordBatch]:
         """The answers of one joint request. What failed shows when the rest are asked alone."""
         answered = {}
@@ -51,8 +69,11 @@ class Requests:
             frame = self._call([symbol] if self.group_size else symbol)
             return self._row(symbol, _as_answer(_own_columns(frame, symbol)))
         except Exception as failure:
-            error = f"{type(failure).__name__}: {failure}".encode(errors="backslashreplace")
-            return self._row(symbol, {"error": error.decode()})
+            return self._failure(symbol, failure)
+
+    def _failure(self, symbol: str, failure: Exception) -> pa.RecordBatch:
+        error = f"{type(failure).__name__}: {failure}".encode(errors="backslashreplace")
+        return self._row(symbol, {"error": error.decode()})
 
     def _call(self, asked: str | list[str]) -> pd.DataFrame:
         """Python cannot stop a call that hangs, so it runs in a thread that can be left behind."""
@@ -73,6 +94,19 @@ class Requests:
         return pa.RecordBatch.from_pylist([{"ticker": symbol, **answer}], self.layout)
 
 
+def _by_symbol(joint: pd.DataFrame, group: list[str]) -> dict[str, pd.DataFrame]:
+    """The columns of each symbol that a joint answer holds."""
+    headings = joint.columns
+    if headings.empty:
+        return {}
+    if headings.nlevels == 1:
+        if len(group) > 1:
+            raise ValueError("the answer does not say which symbol it is for")
+        return {group[0]: joint}
+    named = {*headings.unique(0), *headings.unique(1)}
+    return {symbol: _own_columns(joint, symbol) for symbol in group if symbol in named}
+
+
 def _own_columns(frame: pd.DataFrame, symbol: str) -> pd.DataFrame:
     """Clients for joint downloads head each column by symbol and label, in either order."""
     if frame.columns.nlevels == 1:

@@ -1,11 +1,12 @@
 """Fetch daily bars for many symbols from a market data provider."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
 from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -33,6 +34,14 @@ class Provider(Protocol):
         """Exactly one row for each of the distinct `symbols`, in the layout `ANSWERS`."""
 
 
+class GroupProvider(Protocol):
+    def answer_requests(self, requests: DataFrame, start: date, end: date) -> DataFrame:
+        """Make one request per row, for its list of `symbols`, and store the `ANSWERS`.
+
+        Every symbol of a request that fails has an error. Otherwise an unknown symbol has no row.
+        """
+
+
 @dataclass(frozen=True)
 class LiveProvider:
     """Calls a download function from the executors, once per symbol or per group of symbols.
@@ -51,11 +60,18 @@ class LiveProvider:
     seconds: float = 300
 
     def answer(self, symbols: DataFrame, start: date, end: date) -> DataFrame:
-        spark = symbols.sparkSession
-        ask = downloads.Requests(
-            self.download, start, end, to_arrow_schema(ANSWERS), self.group_size, self.seconds
-        ).answer_all
-        shares = symbols.repartition(self.connections or task_slots(spark), "ticker")
+        return self._ask(symbols, self._requests(start, end).answer_all)
+
+    def answer_requests(self, requests: DataFrame, start: date, end: date) -> DataFrame:
+        return self._ask(requests, self._requests(start, end).answer_requests)
+
+    def _requests(self, start: date, end: date) -> downloads.Requests:
+        layout = to_arrow_schema(ANSWERS)
+        return downloads.Requests(self.download, start, end, layout, self.group_size, self.seconds)
+
+    def _ask(self, rows: DataFrame, ask: Callable) -> DataFrame:
+        spark = rows.sparkSession
+        shares = rows.repartition(self.connections or task_slots(spark), *rows.columns)
         return materialize(shares.mapInArrow(ask, ANSWERS), fresh_path(spark, "answers"))
 
 
@@ -71,6 +87,20 @@ class RecordedProvider:
         unknown = symbols.join(requests, "ticker", "left_anti")
         return union_all([known, unknown.withColumn("error", F.lit("no reply"))])
 
+    def answer_requests(self, requests: DataFrame, start: date, end: date) -> DataFrame:
+        """A request fails as a whole if the reply for any of its symbols is an error."""
+        asked = requests.select(F.explode("symbols").alias("ticker"), "symbols")
+        latest = asked.join(last_requests(self.replies, "ticker"), "ticker", "left")
+        recorded = latest_replies(self.replies, latest).select(*ANSWERS.names)
+        error = F.max("error").over(Window.partitionBy("symbols"))
+        answers = latest.join(recorded, "ticker", "left").withColumn("error", error)
+        succeeded = F.col("error").isNull()
+        given = answers.where(~succeeded | F.col("reply_id").isNotNull()).withColumns(
+            {name: F.when(succeeded, F.col(name)) for name in ("dates", "quotes")}
+        )
+        path = fresh_path(requests.sparkSession, "answers")
+        return materialize(given.select(*ANSWERS.names), path)
+
 
 def request_answers(
     watchlist: DataFrame, provider: Provider | Download, start: date, end: date

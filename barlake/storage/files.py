@@ -4,6 +4,7 @@ They go through Hadoop's file system, so they work wherever Spark can read and w
 """
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,20 @@ def foreign_partitions(spark: SparkSession, folder: str, by: str) -> list[str]:
     return [path for path, key in keys.items() if escape(unescape(key)) != key]
 
 
+def set_aside(spark: SparkSession, folder: str, by: str, keys: Iterable[str]) -> str:
+    """Move partitions into a new hidden folder, which readers skip, and return its path."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    kept = child(folder, f"_retired-{uuid.uuid4().hex}")
+    system, source = _locate(spark, folder)
+    _, target = _locate(spark, kept)
+    for key in keys:
+        name = f"/{names.getPartitionPathString(by, key)}"
+        old, new = source.suffix(name), target.suffix(name)
+        if system.exists(old) and not (system.mkdirs(target) and system.rename(old, new)):
+            raise OSError(f"could not move {folder}{name} to {kept}")
+    return kept
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _locate(spark, path)

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.session import overridden, task_slots
-from barlake.storage.files import OwnFolder, child, children_like, exists, foreign_partitions, touch
+from barlake.storage.files import (
+    OwnFolder,
+    child,
+    children_like,
+    exists,
+    foreign_partitions,
+    set_aside,
+    touch,
+)
 from barlake.storage.scratch import materialize_counting
 
 log = logging.getLogger(__name__)
@@ -28,6 +36,7 @@ Levels = str | tuple[str, ...]
 
 _STAGED = "_staged"
 _ROWS = "rows"
+_EMPTIED = "emptied"
 _READY = "ready"
 _APPLIED = "applied"
 _STREAM_LOG = "_spark_metadata"
@@ -101,6 +110,8 @@ def read_partitioned(
     for stage in _unapplied(spark, path):
         staged = spark.read.schema(schema).parquet(child(stage, _ROWS))
         replaced = staged.select(*levels(by)).distinct()
+        if exists(spark, child(stage, _EMPTIED)):
+            replaced = replaced.union(spark.read.parquet(child(stage, _EMPTIED)))
         rows = rows.join(replaced, levels(by), "left_anti").select(*schema.names).union(staged)
     return rows.select(*schema.names)
 
@@ -112,10 +123,16 @@ def restore_key(rows: DataFrame, by: str) -> DataFrame:
     return rows.withColumn(by, F.coalesce(by, F.lit("")))
 
 
-def replace_partitions(rows: DataFrame, path: str, by: Levels = "ticker") -> int:
+def replace_partitions(
+    rows: DataFrame, path: str, by: Levels = "ticker", *, vacating: DataFrame | None = None
+) -> int:
     """Replace the partitions that occur in `rows`, leave the others, and return the row count.
 
     `rows` may be computed from the folder itself, after `prepare_for_writing` was called on it.
+
+    `vacating` holds keys of a folder with one level, whose rows may all have moved to other keys.
+    Those that do not occur in `rows` go in the same step. Their folders are not deleted, but kept
+    in a hidden `_retired-*` folder, for the owner to remove.
     """
     spark = rows.sparkSession
     if _unapplied(spark, path):
@@ -124,6 +141,9 @@ def replace_partitions(rows: DataFrame, path: str, by: Levels = "ticker") -> int
     stage = OwnFolder(spark, path, _STAGED)
     try:
         staged, count = materialize_counting(rows, child(stage.path, _ROWS))
+        if vacating is not None:
+            emptied = vacating.select(by).distinct().join(staged.select(by).distinct(), by, "anti")
+            emptied.write.parquet(child(stage.path, _EMPTIED))
     except Exception:
         stage.remove()
         raise
@@ -175,6 +195,10 @@ def _apply(staged: DataFrame, stage: str, path: str, by: Levels) -> None:
     with parallel_writes(spark):
         writer = _writer(staged, by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(path)
+    if exists(spark, child(stage, _EMPTIED)):
+        keys = (key for (key,) in spark.read.parquet(child(stage, _EMPTIED)).toLocalIterator())
+        if exists(spark, kept := set_aside(spark, path, levels(by)[0], keys)):
+            log.info("set emptied partitions aside; %s is no longer needed", kept)
     touch(spark, child(stage, _APPLIED))
 
 

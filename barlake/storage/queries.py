@@ -9,7 +9,7 @@ from barlake import defaults
 from barlake.audit.copies import symbol_holdings
 from barlake.schemas import BAR_COLUMNS
 from barlake.sources.tables import read_table
-from barlake.storage import catalog, lake, maintenance
+from barlake.storage import catalog, lake, maintenance, refiling
 from barlake.storage.partitioned import restore_key
 from barlake.storage.scratch import fresh_path
 
@@ -47,6 +47,13 @@ def reload_split_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read_lake(spark, path)
 
 
+def refile_renamed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lake after the bars of retired tickers were moved to their symbols' current ones."""
+    path = _stored_lake(spark, data_dir)
+    refiling.refile_renamed_symbols(spark, path, read_table(spark, data_dir, "symbol_changes"))
+    return refiling.read_refiled_lake(spark, path)
+
+
 def publish_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each symbol's partition holds once the stored prices are a catalog table."""
     database, location = catalog.scratch_database(spark, "market")

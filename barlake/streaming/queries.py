@@ -5,9 +5,9 @@ Each works in new folders under the session's shared scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.sources.tables import table_as_landing
+from barlake.sources.tables import read_table, table_as_landing
 from barlake.storage.scratch import fresh_path
-from barlake.streaming import refresh, replies, trades
+from barlake.streaming import alerts, refresh, replies, trades
 
 
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,5 +35,17 @@ def stream_last_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.stream_last_trade(spark, landing, *_folders(spark, "last-trades", "checkpoint"))
 
 
+def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every watchlist, each day's first trades over five percent from the previous close."""
+    return alerts.stream_price_alerts(
+        spark,
+        table_as_landing(data_dir, "ticks"),
+        read_table(spark, data_dir, "watchlists"),
+        read_table(spark, data_dir, "bar_history"),
+        read_table(spark, data_dir, "corporate_actions"),
+        *_folders(spark, "alerts", "checkpoint"),
+    )
+
+
 def _folders(spark: SparkSession, *labels: str) -> list[str]:
     return [fresh_path(spark, label) for label in labels]

@@ -40,13 +40,15 @@ def test_a_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name
         list(pool.map(compare, (sample_dir, awkward_dir, empty_dir)))
 
 
-def test_only_estimates_and_learned_models_lack_sql():
+def test_only_estimates_models_and_free_groupings_lack_sql():
     assert set(ESTIMATES) == {
         "approx_lake_redundancy",
         "approx_trade_quantiles",
+        "grouped_price_run",
         "hit_ratio_estimate",
         "suspect_bar_scores",
         "volume_forecast",
+        "watchlist_value_at_risk",
     }
 
 
