@@ -27,7 +27,9 @@ def killed(point: str) -> Iterator[None]:
         before = set(Path(path).glob(f"{by}=*/*.parquet"))
         apply(staged, stage, path, by)
         for partition in {file.parent for file in before if not file.exists()}:
-            shutil.rmtree(partition)
+            # A partition that was emptied has been set aside already.
+            if partition.exists():
+                shutil.rmtree(partition)
         (Path(stage) / "applied").unlink()
         stop()
 
