@@ -7,8 +7,8 @@ from barlake.analytics.series import filled_closes
 from barlake.audit.bars import missing_bar_ranges
 from barlake.audit.loads import load_changes, rescaled_symbols
 from barlake.audit.revisions import bar_revisions, bars_as_known
-from barlake.corporate.actions import dividend_factors
-from barlake.schemas import CORPORATE_ACTIONS, LANDED_BARS
+from barlake.corporate.actions import adjustment_mismatches, dividend_factors, repair_stale_splits
+from barlake.schemas import CORPORATE_ACTIONS, HISTORY, LANDED_BARS
 from tests.builders import FIRST_DAY, bar, history, table
 from tests.compare import assert_rows
 
@@ -106,3 +106,45 @@ def test_a_dividend_takes_its_last_notice_and_the_last_usable_close_before_it(sp
         [(1, None, None, None), (3, day(1), 10.0, 0.8), (4, day(3), 20.0, None)]
         + [(5, day(4), 25.0, 0.8)],
     )
+
+
+def test_a_stale_bar_is_divided_by_the_splits_between_its_run_and_the_latest(spark):
+    # The split of the 10th is corrected, that of the 12th withdrawn, that of the 25th yet to come.
+    notices = [(1, 10, 3.0), (2, 10, 2.0), (3, 12, 4.0), (4, 12, 0.0), (5, 15, 5.0), (6, 25, 7.0)]
+    actions = [
+        {"action_id": n, "ticker": "A", "ex_date": date(2024, 5, on), "kind": "split", "ratio": by}
+        for n, on, by in notices
+    ]
+    runs = [(1, date(2024, 5, 3)), (2, date(2024, 5, 10)), (3, date(2024, 5, 20))]
+    repaired = repair_stale_splits(
+        landed(spark, {1: {1: 100.0, 2: 110.0}, 2: {2: 55.0}, 3: {3: 12.0}}),
+        spark.createDataFrame(runs, "load_id bigint, as_of date"),
+        table(spark, CORPORATE_ACTIONS, actions * 2),
+    )
+    assert_rows(
+        repaired.select("load_id", "open", "close", "volume", "factor"),
+        [(1, 10.0, 10.0, 100, 10.0), (2, 11.0, 11.0, 100, 5.0), (3, 12.0, 12.0, 100, 1.0)],
+    )
+
+
+def test_each_step_of_the_adjustment_is_held_against_the_actions_since_the_last_bar(spark):
+    # Only the split of day 1 is applied as announced. That of day 4 falls on a day without a bar.
+    adjusted = {0: 0.5, 1: 1.0, 2: 1.0, 3: 2.0, 5: 10.0}
+    bars = [bar("A", day(number), 10.0, adj_close=price) for number, price in adjusted.items()]
+    actions = [
+        {"action_id": 1, "ticker": "A", "ex_date": day(1), "kind": "split", "ratio": 2.0},
+        {"action_id": 2, "ticker": "A", "ex_date": day(2), "kind": "dividend", "amount": 2.0},
+        {"action_id": 3, "ticker": "A", "ex_date": day(4), "kind": "split", "ratio": 4.0},
+    ]
+    found = adjustment_mismatches(
+        table(spark, HISTORY, bars * 2), table(spark, CORPORATE_ACTIONS, actions * 2)
+    )
+    steps = "round(provider_step, 9)", "round(expected_step, 9)"
+    assert_rows(
+        found.selectExpr("previous_date", "date", *steps, "finding"),
+        [
+            (day(1), day(2), 1.0, 1.25, "not_applied"),
+            (day(2), day(3), 2.0, 1.0, "unannounced"),
+            (day(3), day(5), 5.0, 4.0, "wrong_size"),
+        ],
+    )
