@@ -2,29 +2,36 @@
 
 Iterative proportional fitting gives each value of each dimension a factor. A document's chance to
 stay is the product of its factors, cut off at 1 since nothing is repeated. Tokens are counted over
-all documents; the driver sees one number per combination of the values that targets name.
+all documents. Targets and factors are tables, so a dimension may have any number of values.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.frames import boxed, per_batch, stored, unboxed, whole_text
+from barlake.llm.frames import boxed, per_batch, stored, unboxed, whole_text, write_table
 from barlake.llm.words import run_starts, words_by_text
-from barlake.storage.scratch import scratch_scope
+from barlake.operators.joins import spread_join
+from barlake.storage.scratch import Steps, fresh_path, materialize_observing, scratch_scope
 
 DIMENSIONS = ("source", "lang", "topic")
 TOPICS = 8
-MAX_VALUES = 200
 
-# Shares by dimension and value. The value None stands for all that are not named, and for null.
-Targets = Mapping[str, Mapping[str | None, float]]
+# Up to this many cells and targets are raked in memory, and more on Spark, with the same result.
+IN_MEMORY_ROWS = 200_000
+
+# Shares by dimension and value, each as a mapping or as a table of `value` and `share`. The value
+# None stands for all that are not named, and for null.
+Targets = Mapping[str, Mapping[str | None, float] | DataFrame]
+
+# The key of the value None. Null itself would match nothing in a join.
+_REST = ""
+_NAMED = "="
 
 _KEYWORD_BYTES = 5
 _MAX_SWEEPS = 1000
@@ -36,17 +43,32 @@ _LOG_FACTOR_LIMIT = 50.0
 class Mixture:
     """Fitted factors, and the shares of tokens that a sample by them is expected to have.
 
+    `tables` has a row for each value of each dimension, and lasts until the caller's
+    `scratch_scope` ends. The properties collect one number per value, for inspection.
     `attained` differs from `targets` where the corpus has too few tokens of a value.
     """
 
-    log_factors: dict[str, dict[str | None, float]]
-    targets: dict[str, dict[str | None, float]]
-    attained: dict[str, dict[str | None, float]]
+    tables: dict[str, DataFrame]
+
+    @property
+    def log_factors(self) -> dict[str, dict[str | None, float]]:
+        return self._collected("log_factor", np.asarray)
+
+    @property
+    def targets(self) -> dict[str, dict[str | None, float]]:
+        return self._collected("share", _shares)
 
-    def probability(self) -> Column:
-        """A document's chance to stay, from the columns that are named like the dimensions."""
-        terms = [_looked_up(name, factors) for name, factors in self.log_factors.items()]
-        return F.least(F.exp(reduce(add, terms)), F.lit(1.0))
+    @property
+    def attained(self) -> dict[str, dict[str | None, float]]:
+        return self._collected("sampled", _shares)
+
+    def _collected(self, column: str, scaled: Callable) -> dict[str, dict[str | None, float]]:
+        found = {}
+        for name, table in self.tables.items():
+            rows = table.select("value", column).toArrow()
+            numbers = scaled(rows[column].to_numpy()).tolist()
+            found[name] = dict(zip(rows["value"].to_pylist(), numbers))
+        return found
 
 
 def with_tokens_and_topic(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
@@ -69,62 +91,50 @@ def token_cells(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> Data
     return stored(cells.where(F.col("n_tokens") > 0), "token-cells")
 
 
-def tempered_targets(cells: DataFrame, power: float = 0.5, max_values: int = MAX_VALUES) -> Targets:
+def tempered_targets(cells: DataFrame, power: float = 0.5) -> dict[str, DataFrame]:
     """Targets in proportion to a power of each value's tokens, which lifts the small ones.
 
-    The `max_values` largest of a dimension are named. The rest count together as one value.
+    Every value of every dimension has a target of its own, and so has null.
     """
-    total = cells.agg(F.sum("n_tokens")).first()[0] or 0
-    targets = {}
-    for name in cells.drop("n_tokens").columns:
-        sizes = cells.dropna(subset=name).groupBy(name).agg(F.sum("n_tokens").alias("n_tokens"))
-        named = dict(sizes.orderBy(F.desc("n_tokens"), name).take(max_values))
-        named[None] = total - sum(named.values())
-        targets[name] = {value: size**power if size else 0.0 for value, size in named.items()}
-    return targets
+    share = F.pow(F.sum("n_tokens"), F.lit(power)).alias("share")
+    names = cells.drop("n_tokens").columns
+    return {name: cells.groupBy(F.col(name).alias("value")).agg(share) for name in names}
 
 
-def fit_mixture(cells: DataFrame, targets: Targets, keep: float = 0.5) -> Mixture:
+def fit_mixture(
+    cells: DataFrame, targets: Targets, keep: float = 0.5, in_memory_rows: int = IN_MEMORY_ROWS
+) -> Mixture:
     """Rake `token_cells` to the targets, for a sample with the share `keep` of all tokens.
 
     Shares need not add up to 1. Values that a dimension's targets neither name nor cover by None
     are left out of the sample. A value with too few tokens is kept whole, and the others of its
     dimension make up the budget in proportion to their targets.
     """
-    if not 0 < keep <= 1 or not targets or any(w < 0 for t in targets.values() for w in t.values()):
-        raise ValueError("keep must lie in (0, 1], and targets must be given and not negative")
-    values = {n: [*(v for v in shares if v is not None), None] for n, shares in targets.items()}
-    numbers = [_looked_up(n, dict(zip(v, range(len(v))))).alias(n) for n, v in values.items()]
-    pooled = cells.groupBy(*numbers).agg(F.sum("n_tokens").alias("n_tokens"))
-    pooled = pooled.toArrow().sort_by([(name, "ascending") for name in values])
-    tokens = pooled["n_tokens"].to_numpy().astype(float)
-    members = [pooled[name].to_numpy() for name in values]
-    shares = [np.array([targets[n].get(value, 0.0) for value in v]) for n, v in values.items()]
-
-    log_factors, sampled = _rake(tokens, members, shares, keep * tokens.sum())
-    attained = [np.bincount(m, sampled, len(s)) for m, s in zip(members, shares)]
-
-    def by_value(arrays) -> dict[str, dict[str | None, float]]:
-        return {n: dict(zip(v, a.tolist())) for (n, v), a in zip(values.items(), arrays)}
-
-    return Mixture(*map(by_value, (log_factors, map(_shares, shares), map(_shares, attained))))
+    paths = [fresh_path(cells.sparkSession, "factors") for _ in targets]
+    with scratch_scope():
+        return _fit(cells, targets, keep, in_memory_rows, paths)
 
 
 def fit_tempered_mixture(docs: DataFrame, power: float = 0.5, keep: float = 0.5) -> Mixture:
     """Rake documents that have `n_tokens` and all three dimensions to `tempered_targets`."""
+    paths = [fresh_path(docs.sparkSession, "factors") for _ in DIMENSIONS]
     with scratch_scope():
         cells = token_cells(docs)
-        return fit_mixture(cells, tempered_targets(cells, power), keep)
+        return _fit(cells, tempered_targets(cells, power), keep, IN_MEMORY_ROWS, paths)
 
 
 def mark_sample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Every row with its `probability`, and whether it is `kept`. Nothing is shuffled.
+    """Every row with its `probability`, and whether it is `kept`.
 
     The draw is a hash of `doc_id` and the seed, so it is the same in every run and partitioning,
-    and rows that repeat an id, or have none, share it.
+    and rows that repeat an id, or have none, share it. Rows are shuffled only for a dimension
+    whose factors are too many to broadcast.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
-    marked = boxed(docs, probability=mixture.probability(), draw=draw)
+    tables = list(mixture.tables.values())
+    unnamed = [table.where(F.col("key") == _REST).first().log_factor for table in tables]
+    rows = boxed(docs, draw=draw, **_keys(list(mixture.tables)))
+    marked = _with_probability(rows, tables, unnamed)
     chance = F.col("probability")
     return unboxed(marked, probability=chance, kept=F.col("draw") < chance)
 
@@ -139,10 +149,132 @@ def tempered_sample(
     return unboxed(marked.where("kept"))
 
 
-def _looked_up(name: str, by_value: Mapping[str | None, float]) -> Column:
-    named = [F.lit(part) for item in by_value.items() if item[0] is not None for part in item]
-    found = F.try_element_at(F.create_map(*named), F.col(name).cast("string")) if named else None
-    return F.coalesce(F.lit(found), F.lit(by_value[None]))
+def _key(name: str) -> Column:
+    return F.coalesce(F.concat(F.lit(_NAMED), F.col(name).cast("string")), F.lit(_REST))
+
+
+def _keys(names: Sequence[str]) -> dict[str, Column]:
+    return {f"key_{number}": _key(name) for number, name in enumerate(names)}
+
+
+def _with_probability(rows: DataFrame, tables: list[DataFrame], unnamed: list[float]) -> DataFrame:
+    """Join rows that have `_keys` to their log factors; `unnamed` has those of all other keys."""
+    rows = rows.withColumn("exponent", F.lit(0.0))
+    for number, (table, default) in enumerate(zip(tables, unnamed)):
+        key = f"key_{number}"
+        rows = spread_join(rows, table.select(F.col("key").alias(key), "log_factor"), key, "left")
+        exponent = F.col("exponent") + F.coalesce("log_factor", F.lit(default))
+        rows = rows.withColumn("exponent", exponent).drop("log_factor")
+    return rows.withColumn("probability", F.least(F.exp("exponent"), F.lit(1.0)))
+
+
+def _fit(
+    cells: DataFrame, targets: Targets, keep: float, in_memory_rows: int, paths: list[str]
+) -> Mixture:
+    if not 0 < keep <= 1 or not targets:
+        raise ValueError("keep must lie in (0, 1], and targets must be given")
+    spark, keys = cells.sparkSession, _keys(list(targets))
+    tables, sizes = zip(*(_share_table(spark, shares) for shares in targets.values()))
+
+    pooled = cells.select(*(column.alias(key) for key, column in keys.items()), "n_tokens")
+    for key, table in zip(keys, tables):
+        named = table.select(F.col("key").alias(key), F.col("key").alias("named"))
+        pooled = spread_join(pooled, named, key, "left")
+        pooled = pooled.withColumn(key, F.coalesce("named", F.lit(_REST))).drop("named")
+    pooled, seen = materialize_observing(
+        pooled.groupBy(*keys).agg(F.sum("n_tokens").alias("n_tokens")),
+        fresh_path(spark, "pooled-cells"),
+        {"rows": F.count("*"), "tokens": F.sum("n_tokens")},
+    )
+
+    rake = _rake_in_memory if seen["rows"] + sum(sizes) <= in_memory_rows else _rake_on_spark
+    fitted = rake(pooled, list(tables), keep * (seen["tokens"] or 0))
+    return Mixture(dict(zip(targets, map(write_table, fitted, paths))))
+
+
+def _share_table(
+    spark: SparkSession, shares: Mapping[str | None, float] | DataFrame
+) -> tuple[DataFrame, int]:
+    """One dimension's `key`, `value` and `share`, always with a row for None, and their number."""
+    if not isinstance(shares, DataFrame):
+        values = pa.array([None if v is None else str(v) for v in shares], pa.string())
+        amounts = pa.array(map(float, shares.values()), pa.float64())
+        shares = spark.createDataFrame(pa.table({"value": values, "share": amounts}))
+    given = shares.select(F.col("value").cast("string"), F.col("share").cast("double"))
+    rest = spark.range(1, numPartitions=1).select(F.lit(None).cast("string"), F.lit(0.0))
+    summed = given.union(rest).groupBy("value").agg(F.sum("share").alias("share"))
+    table, seen = materialize_observing(
+        summed.withColumn("key", _key("value")).fillna(0.0, "share"),
+        fresh_path(spark, "shares"),
+        {"rows": F.count("*"), "least": F.min("share")},
+    )
+    if seen["least"] < 0:
+        raise ValueError("targets must not be negative")
+    return table, seen["rows"]
+
+
+def _rake_in_memory(cells: DataFrame, tables: list[DataFrame], budget: float) -> list[DataFrame]:
+    """Each share table with its values' `log_factor`, and the tokens `sampled` from them."""
+    keys = cells.drop("n_tokens").columns
+    pooled = cells.toArrow().sort_by([(key, "ascending") for key in keys])
+    values = [table.toArrow().sort_by("key") for table in tables]
+    members = [pc.index_in(pooled[k], v["key"]).to_numpy() for k, v in zip(keys, values)]
+    shares = [table["share"].to_numpy() for table in values]
+    log_factors, sampled = _rake(
+        pooled["n_tokens"].to_numpy().astype(float), members, shares, budget
+    )
+    fitted = []
+    for table, member, factors in zip(values, members, log_factors):
+        sums = pa.array(np.bincount(member, sampled, len(factors)), pa.float64())
+        table = table.append_column("log_factor", pa.array(factors)).append_column("sampled", sums)
+        fitted.append(cells.sparkSession.createDataFrame(table).coalesce(1))
+    return fitted
+
+
+def _rake_on_spark(cells: DataFrame, tables: list[DataFrame], budget: float) -> list[DataFrame]:
+    """Like `_rake_in_memory`, with joins and a sum by value for each dimension of each sweep."""
+    start = F.when(F.col("share") > 0, 0.0).otherwise(-np.inf)
+    tables = [table.withColumn("log_factor", start) for table in tables]
+
+    def with_sampled(number: int) -> DataFrame:
+        drawn = _with_probability(cells, tables, [-np.inf] * len(tables))
+        tokens = F.sum(F.col("n_tokens") * F.col("probability")).alias("sampled")
+        sums = drawn.groupBy(F.col(f"key_{number}").alias("key")).agg(tokens)
+        return tables[number].join(sums, "key", "left").fillna(0.0, "sampled")
+
+    for number in range(len(tables)):
+        supplies = stored(with_sampled(number).withColumnRenamed("sampled", "supply"), "supplies")
+        tables[number] = supplies.withColumn("quota", _quota(supplies, budget)).drop("supply")
+
+    live, limit = F.col("quota") > 0, F.lit(_LOG_FACTOR_LIMIT)
+    step = F.when(live, F.log(F.col("quota") / F.col("sampled"))).otherwise(0.0)
+    clipped = F.greatest(-limit, F.least(limit, F.col("log_factor") + step))
+    updated = F.when(live, clipped).otherwise(F.col("log_factor"))
+    states = [Steps(cells.sparkSession, "sweep") for _ in tables]
+    for _ in range(_MAX_SWEEPS):
+        moving = 0
+        for number, state in enumerate(states):
+            stepped = with_sampled(number).withColumn("log_factor", updated)
+            table, count = state.store(stepped, F.abs(step) >= _TOLERANCE)
+            tables[number] = table.drop("sampled")
+            moving += count
+        if not moving:
+            break
+    return [with_sampled(number).drop("quota") for number in range(len(tables))]
+
+
+def _quota(values: DataFrame, budget: float) -> Column:
+    """Like `_quotas`, for a table of `share` and `supply`."""
+    share, supply = F.col("share"), F.col("supply")
+    level, known = 0.0, None
+    while True:
+        short = (supply == 0) | (share * level > supply)
+        count, taken, weight = values.agg(
+            F.count_if(short), F.sum(F.when(short, supply)), F.sum(F.when(~short, share))
+        ).first()
+        if count == known or not weight:
+            return F.when(short, supply).otherwise(share * level)
+        level, known = max(level, (budget - (taken or 0)) / weight), count
 
 
 def _shares(amounts: np.ndarray) -> np.ndarray:

@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.llm.mixing import (
+    IN_MEMORY_ROWS,
     fit_mixture,
+    fit_tempered_mixture,
     mark_sample,
     tempered_targets,
     token_cells,
@@ -46,14 +48,46 @@ def test_a_sample_meets_all_marginals_at_once(corpus):
     assert set(again.doc_id) == set(marked.doc_id[marked.kept])
 
 
-def test_a_value_with_too_few_tokens_is_kept_whole(corpus):
+@pytest.mark.parametrize("in_memory_rows", [IN_MEMORY_ROWS, 0])
+def test_a_value_with_too_few_tokens_is_kept_whole(corpus, in_memory_rows):
     cells = token_cells(corpus, ["source"])
-    mixture = fit_mixture(cells, {"source": {"web": 1, "books": 9, "absent": 5}}, keep=0.5)
+    targets = {"source": {"web": 1, "books": 9, "absent": 5}}
+    mixture = fit_mixture(cells, targets, keep=0.5, in_memory_rows=in_memory_rows)
     expected = {"web": 0.6, "books": 0.4, "absent": 0, None: 0}
     assert mixture.attained["source"] == pytest.approx(expected, abs=0.002)
 
-    tempered = tempered_targets(cells, power=0.5, max_values=1)["source"]
-    assert tempered["web"] / tempered[None] == pytest.approx((7 / 3) ** 0.5, rel=0.01)
+    tempered = dict(tempered_targets(cells, power=0.5)["source"].collect())
+    assert tempered["web"] / tempered["books"] == pytest.approx((7 / 2) ** 0.5, rel=0.01)
+    assert tempered["web"] / tempered[None] == pytest.approx(7**0.5, rel=0.01)
+
+
+def test_each_of_a_thousand_sources_meets_its_own_target(spark, no_broadcasts):
+    docs = spark.range(1000).selectExpr(
+        "id AS doc_id",
+        "CASE id WHEN 0 THEN NULL WHEN 1 THEN '' ELSE concat('site', id) END AS source",
+        "'en' AS lang",
+        "0 AS topic",
+        "IF(id < 500, 100, 400) AS n_tokens",
+    )
+    marked = mark_sample(docs, fit_tempered_mixture(docs)).orderBy("doc_id").toPandas()
+    # Half of 250,000 tokens, split as 10 to 20, is 83.3 of a small source and 166.7 of a large one.
+    assert list(marked.probability) == pytest.approx([5 / 6] * 500 + [5 / 12] * 500)
+
+
+def test_raking_on_spark_equals_raking_in_memory(spark):
+    docs = spark.range(3000).selectExpr(
+        "nullif(id % 301, 0) AS source",
+        "CASE WHEN id % 89 = 0 THEN 'xx' WHEN id % 3 = 0 THEN 'de' ELSE 'en' END AS lang",
+        "100 + id % 301 AS n_tokens",
+    )
+    cells = token_cells(docs, ["source", "lang"])
+    targets = {**tempered_targets(cells), "lang": {"en": 3, "de": 2, "absent": 1}}
+    in_memory = fit_mixture(cells, targets, keep=0.2)
+    on_spark = fit_mixture(cells, targets, keep=0.2, in_memory_rows=0)
+    assert len(on_spark.attained["source"]) == 301
+    for name in targets:
+        assert on_spark.log_factors[name] == pytest.approx(in_memory.log_factors[name], abs=1e-7)
+        assert on_spark.attained[name] == pytest.approx(in_memory.attained[name])
 
 
 def test_tokens_and_topics_of_odd_texts(spark):
