@@ -2,11 +2,12 @@
 
 A spaced seed hashes the words under the ones of a mask and ignores those under its zeros. The
 seeds of documents and benchmark items are joined, and each hit is verified on the words around it.
+An item shorter than every mask has one seed, the hash of all its words.
 Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -65,6 +66,11 @@ class SpacedSeeds:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"the masks miss substitutions at {replaced}")
 
+    @property
+    def shortest(self) -> int:
+        """The fewest words that a mask fits into."""
+        return min(map(len, self.masks))
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
@@ -73,9 +79,9 @@ def find_overlaps(
 
     `matched_words` counts the equal words in the best window, and `first_word` is where in the
     document the first verified seed lies. An item too short to fill a window must occur whole and
-    unchanged; one shorter than the shortest mask, or null, matches nothing. A passage that several
-    items share is reported under the smallest of their ids. Rows that repeat an id count as one
-    document, and so do those with a null id.
+    unchanged, even if it is a single word; one without words, or null, matches nothing. A passage
+    that several items share is reported under the smallest of their ids. Rows that repeat an id
+    count as one document, and so do those with a null id.
     """
     result = fresh_path(docs.sparkSession, "overlaps")
     with scratch_scope():
@@ -83,7 +89,9 @@ def find_overlaps(
         # The filter spares the join nearly all seeds of the corpus. Its size is bounded, so with a
         # very large benchmark more of them are shuffled.
         wanted = filter_of_all(known.select("seed"), count)
-        found = ids_and_texts(docs).mapInArrow(partial(_seeds, seeds, wanted), _SEEDS)
+        short = known.where(F.col("n_words") < seeds.shortest).select("n_words").distinct()
+        lengths = [row.n_words for row in short.collect()]
+        found = ids_and_texts(docs).mapInArrow(partial(_seeds, seeds, lengths, wanted), _SEEDS)
         found = stored(found.withColumnRenamed("id", "doc_id").drop("n_words"), "seeds")
         hits = spread_join(found, known, "seed", spread_by=["doc_id", "position"])
         verified = hits.withColumn("matched", _best_window(seeds.window)).where(
@@ -128,7 +136,8 @@ def drop_contaminated(
 
 
 def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    found = ids_and_texts(benchmark, "item_id").mapInArrow(partial(_seeds, seeds, None), _SEEDS)
+    seeded = partial(_seeds, seeds, range(1, seeds.shortest), None, whole_texts=True)
+    found = ids_and_texts(benchmark, "item_id").mapInArrow(seeded, _SEEDS)
     return found.groupBy("seed", F.col("around").alias("expected")).agg(
         F.min("id").alias("item_id"), F.min("n_words").alias("n_words")
     )
@@ -148,9 +157,17 @@ def _plus(total: Column, value: Column) -> Column:
 
 
 def _seeds(
-    seeds: SpacedSeeds, wanted: Broadcast | None, batches: Iterator[pa.RecordBatch]
+    seeds: SpacedSeeds,
+    lengths: Sequence[int],
+    wanted: Broadcast | None,
+    batches: Iterator[pa.RecordBatch],
+    whole_texts: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """Every seed of every text, or those that a filter may hold, with the words around it."""
+    """Every seed of every text, or those that a filter may hold, with the words around it.
+
+    Runs of words of these `lengths` are seeds too; with `whole_texts`, only if they fill a text.
+    """
+    masks = dict(enumerate(seeds.masks)) | {len(seeds.masks) + n: "1" * n for n in lengths}
     for batch in batches:
         for part in chunks(batch["text"]):
             plain = pc.replace_substring_regex(batch["text"][part], _OTHER_PUNCTUATION, " ")
@@ -158,12 +175,15 @@ def _seeds(
             # A gap of one window lies before and after each text.
             stream = np.insert(words.hashes, np.repeat(words.bounds, seeds.window), _NO_WORD)
             starts = words.bounds[:-1] + seeds.window * np.arange(1, len(words.bounds))
-            for number, mask in enumerate(seeds.masks):
+            for number, mask in masks.items():
                 places, hashes = _masked_hashes(stream, mask, number)
                 if wanted is not None:
                     possible = may_hold(wanted.value, hashes)
                     places, hashes = places[possible], hashes[possible]
                 text = np.searchsorted(starts, places, "right") - 1
+                if whole_texts and len(mask) < seeds.shortest:
+                    whole = words.counts[text] == len(mask)
+                    places, hashes, text = places[whole], hashes[whole], text[whole]
                 around = stream[places[:, None] + np.arange(len(mask) - seeds.window, seeds.window)]
                 bounds = np.arange(len(places) + 1) * around.shape[1]
                 yield pa.record_batch(

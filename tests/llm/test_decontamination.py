@@ -1,4 +1,5 @@
 import itertools
+import re
 
 import pytest
 
@@ -29,12 +30,31 @@ def test_overlaps_are_found_wherever_two_words_were_replaced(spark, no_broadcast
     }
     rows = list(enumerate([*texts, *special])) + odd_rows()
     expected += [*special.values(), *[(False, 0, None, 0)] * len(odd_rows())]
+    # Long texts hold the three common words of item 9 by chance.
+    for n, (_, text) in enumerate(rows):
+        if re.search(r"\bthe\W+of\W+a\b", text or ""):
+            marked, n_items, *best = expected[n]
+            expected[n] = (True, n_items + 1, *(best if marked else (9, 3)))
 
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     found = mark_contaminated(documents(spark, rows), benchmark)
     assert_rows(found, [(doc_id, *marks) for (doc_id, _), marks in zip(rows, expected)])
 
 
+def test_an_item_shorter_than_every_mask_is_found_whole(spark):
+    items = [(n, " ".join(f"w{n}x{k}" for k in range(n))) for n in range(1, 8)]
+    rows, expected = [], []
+    for n, item in items:
+        changed = item.replace(f"x{n // 2}", "other")
+        texts = [item, f"{text_of(n, 30)} ({item.upper()}) {text_of(0, 30)}", changed, item[4:]]
+        rows += enumerate(texts, 10 * n)
+        expected += [(True, 1, n, n)] * 2 + [(False, 0, None, 0)] * 2
+
+    benchmark = spark.createDataFrame([*items, (8, " ?! ")], "item_id bigint, text string")
+    found = mark_contaminated(documents(spark, rows), benchmark)
+    assert_rows(found, [(doc_id, *marks) for (doc_id, _), marks in zip(rows, expected)])
+
+
 @pytest.mark.parametrize("masks", [("111111",), ("0111",), ()])
 def test_masks_that_could_miss_an_overlap_are_refused(masks):
     with pytest.raises(ValueError, match="mask"):
