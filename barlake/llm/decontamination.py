@@ -80,25 +80,15 @@ def find_overlaps(
     `matched_words` counts the equal words in the best window, and `first_word` is where in the
     document the first verified seed lies. An item too short to fill a window must occur whole and
     unchanged, even if it is a single word; one without words, or null, matches nothing. A passage
-    that several items share is reported under the smallest of their ids. Rows that repeat an id
-    count as one document, and so do those with a null id.
+    that several items share is reported for each of them. Rows that repeat an id count as one
+    document, and so do those with a null id.
     """
     result = fresh_path(docs.sparkSession, "overlaps")
     with scratch_scope():
-        known, count = stored_with_total(_benchmark_seeds(benchmark, seeds), "benchmark-seeds")
-        # The filter spares the join nearly all seeds of the corpus. Its size is bounded, so with a
-        # very large benchmark more of them are shuffled.
-        wanted = filter_of_all(known.select("seed"), count)
-        short = known.where(F.col("n_words") < seeds.shortest).select("n_words").distinct()
-        lengths = [row.n_words for row in short.collect()]
-        found = ids_and_texts(docs).mapInArrow(partial(_seeds, seeds, lengths, wanted), _SEEDS)
-        found = stored(found.withColumnRenamed("id", "doc_id").drop("n_words"), "seeds")
-        hits = spread_join(found, known, "seed", spread_by=["doc_id", "position"])
-        verified = hits.withColumn("matched", _best_window(seeds.window)).where(
-            F.col("matched") >= F.least("n_words", F.lit(seeds.window - seeds.substitutions))
-        )
-        overlaps = verified.groupBy("doc_id", "item_id").agg(
-            F.max("matched").alias("matched_words"), F.min("position").alias("first_word")
+        matches, members = _search(docs, benchmark, seeds)
+        pairs = _with_items(stored(matches.drop("item_id"), "matches"), members)
+        overlaps = pairs.groupBy("doc_id", "item_id").agg(
+            F.max("matched_words").alias("matched_words"), F.min("first_word").alias("first_word")
         )
         return write_table(overlaps, result)
 
@@ -112,13 +102,24 @@ def mark_contaminated(
     id cannot be named, and is marked as clean.
     """
     rank = F.struct(-F.col("matched_words"), F.isnull("item_id"), "item_id")
-    by_document = find_overlaps(docs, benchmark, seeds).groupBy("doc_id").agg(
-        F.count("*").alias("n_items"),
-        F.min_by("item_id", rank).alias("item_id"),
-        F.max("matched_words").alias("matched_words"),
-    )
+    result = fresh_path(docs.sparkSession, "marks")
+    with scratch_scope():
+        matches, members = _search(docs, benchmark, seeds)
+        best = matches.groupBy("doc_id").agg(
+            F.sort_array(F.collect_set("item_set")).alias("item_sets"),
+            F.min_by("item_id", rank).alias("item_id"),
+            F.max("matched_words").alias("matched_words"),
+        )
+        best = stored(best.withColumn("combination", F.xxhash64("item_sets")), "best-matches")
+        # Items are counted once for all documents that match the same sets, so a passage that many
+        # documents and many items share does not make a row for each pair of them.
+        sets = best.select("combination", F.explode("item_sets").alias("item_set")).distinct()
+        items = _with_items(sets, members).select("combination", "item_id").distinct()
+        counts = stored(items.groupBy("combination").agg(F.count("*").alias("n_items")), "counts")
+        counted = spread_join(best.drop("item_sets"), counts, "combination")
+        marks = write_table(counted.drop("combination"), result)
     rows = docs.select("doc_id", F.spark_partition_id().alias("origin"))
-    marked = spread_join(rows, stored(by_document, "marks"), "doc_id", "left", spread_by=["origin"])
+    marked = spread_join(rows, marks, "doc_id", "left", spread_by=["origin"])
     return marked.select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -132,15 +133,61 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows that `mark_contaminated` marks as clean, with their own columns."""
-    return without_documents(docs, find_overlaps(docs, benchmark, seeds))
+    result = fresh_path(docs.sparkSession, "contaminated")
+    with scratch_scope():
+        matches, _ = _search(docs, benchmark, seeds)
+        unwanted = write_table(matches.select("doc_id"), result)
+    return without_documents(docs, unwanted)
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
+) -> tuple[DataFrame, DataFrame]:
+    """The matches of each `doc_id` with each `item_set`, and each set's `item_id`s.
+
+    Items that have a seed with the same words around it form a set, which is named by a hash of
+    their ids, so a hit is verified once for all of them. A match has the set's smallest `item_id`.
+    """
+    context = ["seed", "expected"]
+    held = stored(_benchmark_seeds(benchmark, seeds), "item-seeds")
+    known = held.groupBy(*context).agg(
+        F.bit_xor(F.xxhash64("item_id")).alias("item_set"),
+        F.min("item_id").alias("item_id"),
+        F.min("n_words").alias("n_words"),
+    )
+    known, count = stored_with_total(known, "benchmark-seeds")
+    # The filter spares the join nearly all seeds of the corpus. Its size is bounded, so with a
+    # very large benchmark more of them are shuffled.
+    wanted = filter_of_all(known.select("seed"), count)
+    short = known.where(F.col("n_words") < seeds.shortest).select("n_words").distinct()
+    lengths = [row.n_words for row in short.collect()]
+    found = ids_and_texts(docs).mapInArrow(partial(_seeds, seeds, lengths, wanted), _SEEDS)
+    found = stored(found.withColumnRenamed("id", "doc_id").drop("n_words"), "seeds")
+    hits = spread_join(found, known, "seed", spread_by=["doc_id", "position"])
+    verified = hits.withColumn("matched", _best_window(seeds.window)).where(
+        F.col("matched") >= F.least("n_words", F.lit(seeds.window - seeds.substitutions))
+    )
+    matches = verified.groupBy("doc_id", "item_set").agg(
+        F.min("item_id").alias("item_id"),
+        F.max("matched").alias("matched_words"),
+        F.min("position").alias("first_word"),
+    )
+    # Any one context of a set has all of its items.
+    one_each = known.groupBy("item_set").agg(F.min(F.xxhash64(*context)).alias("context"))
+    owners = held.select(F.xxhash64(*context).alias("context"), "item_id")
+    return matches, spread_join(owners, one_each, "context").drop("context")
+
+
+def _with_items(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Each row once for every `item_id` of its `item_set`."""
+    return spread_join(rows, stored(members, "item-sets"), "item_set")
 
 
 def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     seeded = partial(_seeds, seeds, range(1, seeds.shortest), None, whole_texts=True)
     found = ids_and_texts(benchmark, "item_id").mapInArrow(seeded, _SEEDS)
-    return found.groupBy("seed", F.col("around").alias("expected")).agg(
-        F.min("id").alias("item_id"), F.min("n_words").alias("n_words")
-    )
+    keys = ("seed", F.col("around").alias("expected"), F.col("id").alias("item_id"))
+    return found.groupBy(*keys).agg(F.min("n_words").alias("n_words"))
 
 
 def _best_window(window: int) -> Column:

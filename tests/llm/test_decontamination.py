@@ -3,7 +3,12 @@ import re
 
 import pytest
 
-from barlake.llm.decontamination import SpacedSeeds, mark_contaminated
+from barlake.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    find_overlaps,
+    mark_contaminated,
+)
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, text_of
 
@@ -18,11 +23,11 @@ def test_overlaps_are_found_wherever_two_words_were_replaced(spark, no_broadcast
         for places in itertools.combinations(range(13), count):
             passage = ["other" if n in places else word for n, word in enumerate(ITEM[9:22])]
             texts.append(f"{text_of(1, 20)} {' '.join(passage)} {text_of(2, 20)}")
-            expected.append((True, 1, 5, 11) if count == 2 else (False, 0, None, 0))
+            expected.append((True, 2, 5, 11) if count == 2 else (False, 0, None, 0))
     special = {
-        f"{text_of(3, 50_000)} “{'”,\n'.join(ITEM).upper()}…": (True, 1, 5, 13),
+        f"{text_of(3, 50_000)} “{'”,\n'.join(ITEM).upper()}…": (True, 2, 5, 13),
         f"So: {SHORT}?": (True, 1, 7, 7),
-        f"{SHORT} {' '.join(ITEM[:12])}": (True, 2, 5, 12),
+        f"{SHORT} {' '.join(ITEM[:12])}": (True, 3, 5, 12),
         SHORT.replace("land", "world"): (False, 0, None, 0),
         # A passage does not go on from one document into the next.
         " ".join(ITEM[:8]): (False, 0, None, 0),
@@ -55,6 +60,21 @@ def test_an_item_shorter_than_every_mask_is_found_whole(spark):
     assert_rows(found, [(doc_id, *marks) for (doc_id, _), marks in zip(rows, expected)])
 
 
+def test_every_item_that_shares_a_passage_is_counted_once(spark):
+    whole = " ".join(ITEM)
+    items = [(1, whole), (1, whole), (2, f"{text_of(1, 20)} {whole}"), (None, whole)]
+    items += [(3, f"{' '.join(ITEM[:20])} {text_of(2, 20)}"), (4, "Say cheese"), (5, "say, cheese")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = [(10, whole), (11, " ".join(ITEM[20:33])), (12, "now say cheese"), (13, "clean")]
+    docs = documents(spark, rows)
+
+    marks = [(10, True, 4, 1, 13), (11, True, 3, 1, 13), (12, True, 2, 4, 2)]
+    assert_rows(mark_contaminated(docs, benchmark), [*marks, (13, False, 0, None, 0)])
+    pairs = [(10, n, 13, 0) for n in (1, 2, 3, None)] + [(11, n, 13, 0) for n in (1, 2, None)]
+    assert_rows(find_overlaps(docs, benchmark), [*pairs, (12, 4, 2, 1), (12, 5, 2, 1)])
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [13]
+
+
 @pytest.mark.parametrize("masks", [("111111",), ("0111",), ()])
 def test_masks_that_could_miss_an_overlap_are_refused(masks):
     with pytest.raises(ValueError, match="mask"):
