@@ -7,19 +7,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.joins import keep_keys
+from barlake.operators.profiles import even_profile
 from barlake.schemas import SYMBOLS
 
 # Symbols as a short list, or as a table of any size with a `ticker` column.
 Watchlist = Sequence[str] | DataFrame
 
 
-def watchlist_filter(rows: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """Keep the rows of watched symbols, matched exactly. A symbol without rows is no error."""
+def watchlist_filter(
+    rows: DataFrame, watchlist: Watchlist, profile: DataFrame | None = None
+) -> DataFrame:
+    """Keep the rows of watched symbols, matched exactly. A symbol without rows is no error.
+
+    Where the list is too large to broadcast, the busiest symbols are spread over many tasks. A
+    `profile` of the tickers, such as a stored one of earlier rows, spares the look for them.
+    """
     if isinstance(watchlist, DataFrame):
-        return keep_keys(rows, watchlist, "ticker")
+        return keep_keys(rows, watchlist, "ticker", profile)
     return rows.where(F.col("ticker").isin(symbol_list(watchlist)))
 
 
+def watched_days(days: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """`watchlist_filter` for rows of which no symbol has more than one per calendar day."""
+    return watchlist_filter(days, watchlist, even_profile(days, "ticker"))
+
+
 def watchlist_table(spark: SparkSession, watchlist: Watchlist) -> DataFrame:
     """A watchlist of either kind as a table."""
     if isinstance(watchlist, DataFrame):

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.names import quoted
+from barlake.operators.profiles import (
+    KEY_ROWS,
+    ROWS_PER_TASK,
+    Keys,
+    hottest_keys,
+    key_names,
+    key_profile,
+)
 from barlake.session import shuffle_partitions
 from barlake.storage.scratch import fresh_path, materialize
 
-ROWS_PER_TASK = 100_000
-
 # This many of the most common keys are split. Any other has less than one in this many rows.
 HOT_KEYS = 10_000
 
@@ -21,6 +27,9 @@ _SALT = "_salt"
 _SALTS = "_salts"
 _BYTES_PER_KEY = 32
 
+# The steps of a logical plan that work row by row inside the JVM, without a shuffle.
+_ROW_BY_ROW = {"Project", "Filter", "Generate", "Union"}
+
 
 def broadcast_limit(rows: DataFrame) -> int:
     """The most bytes that the session allows to be broadcast; negative if it allows none."""
@@ -43,11 +52,12 @@ def with_known_size(table: DataFrame) -> DataFrame:
 def spread_join(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    on: Keys,
     how: str = "inner",
     *,
     spread_by: Sequence[str] = (),
     rows_per_task: int = ROWS_PER_TASK,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, where some keys may be very common, with a lookup table.
 
@@ -55,47 +65,75 @@ def spread_join(
     Otherwise each key with more than `rows_per_task` rows is salted: its rows are dealt out by a
     hash of `spread_by`, by default their other plain columns, and only that key's table rows are
     copied. Rows that hold nothing but the key are dealt out by the partition they come from.
+
+    Which keys those are is taken from a `profile`, as `key_profile` makes it, and `rows` are then
+    read once. Without one, their key columns are sketched first. Rows whose keys come out of a
+    shuffle or of Python are stored for that, so that this work is not done twice.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if is_small(table):
+    keys = key_names(on)
+    hot = None
+    if not is_small(table):
+        if profile is None:
+            if not _is_plain_read(rows.select(*keys)):
+                rows = materialize(rows, fresh_path(rows.sparkSession, "joining"))
+            profile = key_profile(rows, keys, rows_per_task)
+        hot = hottest_keys(profile, keys, rows_per_task, HOT_KEYS)
+    if hot is None:
         joined = rows.join(table, keys, how)
     else:
-        hot = F.broadcast(_hot_keys(rows, keys, rows_per_task))
-        salts = F.coalesce(_SALTS, F.lit(1))
-        plain = [quoted(name) for name, kind in rows.dtypes if name not in keys and "<" not in kind]
-        dealt = F.xxhash64(*(spread_by or plain or [F.spark_partition_id()]))
-        salted = rows.join(hot, keys, "left").withColumn(_SALT, F.pmod(dealt, salts))
-        copied = table.join(hot, keys, "left").withColumn(
-            _SALT, F.explode(F.sequence(F.lit(0), salts - 1))
-        )
-        joined = salted.drop(_SALTS).join(copied.drop(_SALTS), [*keys, _SALT], how).drop(_SALT)
+        most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        salts = F.least(F.ceil(F.col(KEY_ROWS) / rows_per_task), F.lit(most))
+        joined = _salted_join(rows, table, hot.select(*keys, salts.alias(_SALTS)), how, spread_by)
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
-def keep_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def keep_keys(
+    rows: DataFrame, wanted: DataFrame, key: str, profile: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key occurs in `wanted`, however often it does.
 
     A large table often names few keys. They are therefore measured, and broadcast if they fit,
     which spares `rows` the shuffle. If `wanted` comes from files, Spark also skips the partition
-    folders of other keys.
+    folders of other keys. Keys that do not fit are joined by `spread_join`, under the `profile`.
 
     Call it after aggregating by the key rather than before. Spark moves a broadcast filter down to
     the scan by itself, and any other then shuffles only the aggregated rows.
     """
     # Unlike a test for null, a comparison makes Spark consider dynamic partition pruning.
     keys = wanted.select(key).where(F.col(key).cast("string") >= "").distinct()
-    if not is_small(keys) and _measured_bytes(keys, key) <= broadcast_limit(keys):
+    if not is_small(keys) and _fits_when_measured(keys, key):
         return rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
-    return spread_join(rows, keys, key, "left_semi")
-
+    return spread_join(rows, keys, key, "left_semi", profile=profile)
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias(_SALTS))
-    hottest = counts.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS), *keys).limit(HOT_KEYS)
-    most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return hottest.withColumn(_SALTS, F.least(_SALTS, F.lit(most)))
 
-
-def _measured_bytes(keys: DataFrame, key: str) -> int:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, hot: DataFrame, how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    keys, hot = hot.drop(_SALTS).columns, F.broadcast(hot)
+    salts = F.coalesce(_SALTS, F.lit(1))
+    plain = [quoted(name) for name, kind in rows.dtypes if name not in keys and "<" not in kind]
+    dealt = F.xxhash64(*(spread_by or plain or [F.spark_partition_id()]))
+    salted = rows.join(hot, keys, "left").withColumn(_SALT, F.pmod(dealt, salts))
+    copied = table.join(hot, keys, "left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted.drop(_SALTS).join(copied.drop(_SALTS), [*keys, _SALT], how).drop(_SALT)
+
+
+def _is_plain_read(rows: DataFrame) -> bool:
+    """Whether rows come straight from files or a cache, so that a second look at them is cheap."""
+    steps = [rows._jdf.queryExecution().optimizedPlan()]
+    while steps:
+        step = steps.pop()
+        children = step.children()
+        inputs = [children.apply(place) for place in range(children.size())]
+        if inputs and step.nodeName() not in _ROW_BY_ROW:
+            return False
+        steps += inputs
+    return True
+
+
+def _fits_when_measured(keys: DataFrame, key: str) -> bool:
+    limit = broadcast_limit(keys)
     size = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY)
-    return keys.agg(size).first()[0] or 0
+    return limit >= 0 and (keys.agg(size).first()[0] or 0) <= limit

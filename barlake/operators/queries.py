@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import defaults
-from barlake.operators import adjust, conform, filters, reshape, summary, trades
+from barlake.operators import adjust, conform, filters, profiles, reshape, summary, trades
 from barlake.schemas import BAR_COLUMNS, BAR_KEY
 from barlake.sources.tables import read_table
+from barlake.storage.scratch import fresh_path, materialize
 
 SAMPLING_RATE = 0.05
 SEED = 0
+BUSY_TRADES = 1_000
 
 
 def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,18 @@ def watchlist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.watchlist_filter(stored, read_table(spark, data_dir, "watchlists"))
 
 
+def busy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sketch of the symbols with a thousand trades or more, by which joins on them are spread."""
+    return profiles.key_profile(read_table(spark, data_dir, "ticks"), "ticker", BUSY_TRADES * 10)
+
+
+def watched_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of the symbols that somebody watches, chosen under a stored profile."""
+    profile = materialize(busy_symbols(spark, data_dir), fresh_path(spark, "profile"))
+    ticks, watchlists = (read_table(spark, data_dir, name) for name in ("ticks", "watchlists"))
+    return filters.watchlist_filter(ticks, watchlists, profile)
+
+
 def trailing_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the history that a run at the end of May would ask for."""
     return filters.trailing_period(read_table(spark, data_dir, "bar_history"), defaults.AS_OF)

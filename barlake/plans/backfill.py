@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlake.functions.days import days_from
 from barlake.operators.adjust import adjusted_history
 from barlake.operators.conform import date_to_string
-from barlake.operators.filters import Watchlist, watchlist_filter
+from barlake.operators.filters import Watchlist, watched_days
 from barlake.operators.joins import spread_join
 from barlake.schemas import BAR_KEY, LOADED_BARS
 from barlake.storage.files import exists
@@ -42,7 +42,7 @@ def backfill_failed_runs(
             log.info("no run failed; %s is untouched", target)
             return 0
         needed = adjusted_history(history.where(F.col("date").between(start, end)))
-        watched = watchlist_filter(needed, watchlist)
+        watched = watched_days(needed, watchlist)
         bars = spread_join(watched, run_days, "date", spread_by=["ticker"])
         rows = date_to_string(bars).select(*LOADED_BARS.names)
         if exists(spark, target):

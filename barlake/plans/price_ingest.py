@@ -19,7 +19,13 @@ from barlake.operators.conform import (
     select_columns,
     tag_symbol,
 )
-from barlake.operators.filters import Watchlist, trailing_period, watchlist_filter, watchlist_table
+from barlake.operators.filters import (
+    Watchlist,
+    trailing_period,
+    watched_days,
+    watchlist_filter,
+    watchlist_table,
+)
 from barlake.operators.reshape import isolate_bad_columns, wide_to_long
 from barlake.operators.trades import daily_bars
 from barlake.plans.reporting import LoadReport, as_text, log_rejects, reporting_failure
@@ -50,21 +56,28 @@ LONGEST_MONTH = timedelta(days=31)
 _ADJUSTED_CLOSE = ("adj close", "adj_close")
 
 
-def ingest_bars(watchlist: Watchlist, as_of: date, bars: DataFrame, target: str) -> LoadReport:
+def ingest_bars(
+    watchlist: Watchlist,
+    as_of: date,
+    bars: DataFrame,
+    target: str,
+    profile: DataFrame | None = None,
+) -> LoadReport:
     """Load the month up to `as_of` from a table with a row per symbol and day. Repeats stay.
 
     Prices are scaled by the adjusted close. Without such a column they count as adjusted already.
+    A `profile` of the source's tickers serves as in `watchlist_filter`.
     """
     month = trailing_period(_adjusted(lowercase_columns(bars)), as_of)
     with reporting_failure("read the watchlist"):
-        watched = watchlist_filter(month, watchlist)
+        watched = watchlist_filter(month, watchlist, profile)
     return load_bars(conform_bars(watched), target)
 
 
 def ingest_replies(watchlist: Watchlist, replies: DataFrame, target: str) -> LoadReport:
     """Load the provider's recorded replies: per symbol and run, the last one that was asked for."""
     with reporting_failure("read the replies"):
-        requests = watchlist_filter(last_requests(replies, "ticker", "as_of"), watchlist)
+        requests = watched_days(last_requests(replies, "ticker", "as_of"), watchlist)
     return ingest_answers(latest_replies(replies, requests), target)
 
 
@@ -108,7 +121,7 @@ def ingest_trades(watchlist: Watchlist, as_of: date, ticks: DataFrame, target: s
     """Load the daily bars that the watched symbols' trades make in the month up to `as_of`."""
     month = daily_bars(trailing_period(ticks, as_of, column="traded_at"))
     with reporting_failure("read the watchlist"):
-        watched = watchlist_filter(month, watchlist)
+        watched = watched_days(month, watchlist)
     with cached(date_to_string(watched).select(*BAR_COLUMNS)) as bars:
         return load_bars(bars, target)
 

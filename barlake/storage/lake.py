@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barlake.operators.filters import Watchlist, trailing_period, watchlist_filter
+from barlake.operators.profiles import key_profile
 from barlake.operators.versions import distinct_copies, fullest_bars, newest_bars
 from barlake.schemas import BAR_KEY, BARS, LOADED_BARS
 from barlake.storage.keyed import KeyedTable
@@ -34,7 +35,7 @@ def watchlist_month(spark: SparkSession, path: str, watchlist: Watchlist, as_of:
     Folders of other symbols are not opened, and the days are filtered in the file scan.
     """
     month = trailing_period(read_lake(spark, path), as_of)
-    return watchlist_filter(distinct_copies(month), watchlist)
+    return watchlist_filter(distinct_copies(month), watchlist, key_profile(month, "ticker"))
 
 
 def read_price_table(spark: SparkSession, path: str) -> DataFrame:

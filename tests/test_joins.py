@@ -1,11 +1,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.operators.filters import watched_days, watchlist_filter
 from barlake.operators.joins import keep_keys, spread_join
+from barlake.operators.profiles import key_profile
+from barlake.operators.trades import daily_bars
 from barlake.session import overridden
+from barlake.sources.tables import read_table
 from tests.builders import plan_of
 from tests.compare import assert_rows
 
+PROFILE = "key bigint, key_rows bigint"
+
 
 @pytest.fixture
 def skewed(spark):
@@ -44,7 +50,62 @@ def test_a_small_table_is_broadcast_without_salt(skewed, lookup):
 def test_keys_are_broadcast_only_if_their_measured_size_allows(spark, skewed):
     few = spark.range(100_000).select((F.col("id") % 3).alias("key"))
     many = spark.range(100_000).select(F.col("id").alias("key"))
+    profile = spark.createDataFrame([(0, 10**6)], PROFILE)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        assert "_salt" not in plan_of(keep_keys(skewed, few, "key"))
-        assert "_salt" in plan_of(keep_keys(skewed, many, "key"))
-        assert_rows(keep_keys(skewed, many, "key"), skewed.where("key IS NOT NULL"))
+        assert "_salt" not in plan_of(keep_keys(skewed, few, "key", profile))
+        assert "_salt" in plan_of(keep_keys(skewed, many, "key", profile))
+        assert "Broadcast" not in plan_of(keep_keys(skewed, many, "key"))
+        assert_rows(keep_keys(skewed, many, "key", profile), skewed.where("key IS NOT NULL"))
+
+
+def test_a_sketch_finds_the_hot_keys_and_no_rare_one(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 10 != 1, F.col("id"))
+    profile = dict(key_profile(spark.range(3_000_000).select(key.alias("key")), "key").collect())
+    assert profile == pytest.approx({-1: 1_000_000, None: 200_000}, rel=0.25)
+
+
+@pytest.mark.parametrize("estimates", [[], [(5, 10**15), (None, 900)], [(0, 60), (0, 60)]])
+def test_a_stale_or_stacked_profile_changes_no_result(
+    spark, no_broadcasts, skewed, lookup, estimates
+):
+    profile = spark.createDataFrame(estimates, PROFILE)
+    found = spread_join(skewed, lookup, "key", "left", rows_per_task=100, profile=profile)
+    assert_rows(found, skewed.join(lookup, "key", "left").select(*found.columns))
+    assert ("_salt" in plan_of(found)) == bool(estimates)
+
+
+def test_rows_are_scanned_once_under_a_stored_profile(spark, no_broadcasts, awkward_dir, folder):
+    ticks, watchlists = (read_table(spark, awkward_dir, name) for name in ("ticks", "watchlists"))
+    sketched = key_profile(ticks, "ticker", rows_per_task=10)
+    sketched.withColumn("key_rows", F.col("key_rows") * 10**5).write.parquet(folder("profile"))
+    profile = spark.read.parquet(folder("profile"))
+
+    # Any look at these rows fails, so none may be taken before the result is asked for.
+    unreadable = ticks.withColumn("ticker", F.raise_error("looked at").cast("string"))
+    watchlist_filter(unreadable, watchlists, profile)
+
+    watched = watchlist_filter(ticks, watchlists, profile)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(watched)
+    assert "_salt" in plan and plan.count("ticks.parquet") == 1
+    assert_rows(watched, ticks.join(watchlists, "ticker", "semi").select(*ticks.columns))
+
+
+def test_computed_rows_are_computed_once_without_a_profile(spark, no_broadcasts, skewed, lookup):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    joined = spread_join(skewed.mapInArrow(count, skewed.schema), lookup, "key", rows_per_task=100)
+    assert "_salt" in plan_of(joined)
+    assert computed.value == skewed.count()
+
+
+def test_trades_are_scanned_once_for_a_watchlist_of_any_size(spark, no_broadcasts, awkward_dir):
+    ticks, watchlists = (read_table(spark, awkward_dir, name) for name in ("ticks", "watchlists"))
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(watched_days(daily_bars(ticks), watchlists))
+    assert plan.count("ticks.parquet") == 1 and "_salt" not in plan
