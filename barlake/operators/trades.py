@@ -1,5 +1,7 @@
 """Build bars from single trades."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from barlake.schemas import BAR_COLUMNS, TRADES
 
 ROUND_LOT = 100
 
+# Each microsecond gets 10 ** 20 places, which is room for every bigint.
+_PLACES_PER_SECOND = Decimal(10**26)
+
 
 def is_odd_lot() -> Column:
     """True for a trade of less than a round lot."""
@@ -25,6 +30,17 @@ def priced_trades(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_finite("price")).select(*TRADES.names)
 
 
+def place_in_day() -> Column:
+    """One exact number that orders a day's trades by `traded_at` and then `trade_id`, null first.
+
+    Unlike a struct of the two it has a fixed width. An aggregation can therefore keep it in a hash
+    table and update it in place, where it would otherwise have to sort all trades.
+    """
+    midnight = F.col("traded_at").cast("date").cast("timestamp_ntz")
+    seconds = F.coalesce((F.col("traded_at") - midnight).cast("decimal(11, 6)"), F.lit(Decimal(-1)))
+    return seconds * F.lit(_PLACES_PER_SECOND) + F.coalesce("trade_id", F.lit(-(2**63)))
+
+
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """One bar per ticker and calendar day, with the number of trades behind it."""
     bars = _bars(ticks, F.col("traded_at").cast("date").alias("date"))
@@ -40,16 +56,16 @@ def _bars(ticks: DataFrame, period: Column) -> DataFrame:
     """Trades that were delivered again count once, and ties in time go by trade id.
 
     Copies are dropped by whole row, which spreads the busiest symbol over all tasks. Each task
-    then sends on only one partial bar per symbol and period.
+    then sends on only one partial bar per symbol and period, and no step sorts.
     """
-    sequence = F.struct("traded_at", "trade_id")
     return (
         priced_trades(ticks)
         .distinct()
+        .withColumn("place", place_in_day())
         .groupBy("ticker", period)
         .agg(
-            F.max_by("price", sequence).alias("close"),
-            F.min_by("price", sequence).alias("open"),
+            F.max_by("price", "place").alias("close"),
+            F.min_by("price", "place").alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
             F.sum("shares").alias("volume"),

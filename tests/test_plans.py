@@ -53,6 +53,12 @@ def test_scans_read_only_what_is_needed(plan, name, read):
     assert read in plan(name)
 
 
+@pytest.mark.parametrize("name", ["daily_bars", "reconcile_ticks_with_bars"])
+def test_trades_are_aggregated_in_hash_tables(plan, name):
+    found = plan(name)
+    assert "SortAggregate" not in found and "ObjectHashAggregate" not in found
+
+
 def test_top_movers_are_cut_down_before_their_shuffle(plan):
     assert "10, Partial" in plan("top_movers")
 
