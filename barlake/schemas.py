@@ -22,6 +22,9 @@ FIELDS = (*PRICES, "volume")
 BAR_KEY = ("ticker", "date")
 BAR_COLUMNS = ("date", "ticker", *FIELDS)
 
+# The further column of files that hold bars which were first stored under another ticker.
+ORIGINAL_TICKER = "original_ticker"
+
 _TEXT = StringType()
 _DOUBLE = DoubleType()
 _LONG = LongType()

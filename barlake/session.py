@@ -4,8 +4,15 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import SparkSession
 
+from barlake.storage import stores
+from barlake.storage.files import hadoop_settings
+
+# Tasks carry that module's code with them, so executors need not have this package installed.
+register_pickle_by_value(stores)
+
 
 @dataclass(frozen=True)
 class Connections:
@@ -38,6 +45,12 @@ def open_session(name: str, connections: Connections = Connections()) -> SparkSe
     return SparkSession.builder.appName(name).config(map=connections.settings()).getOrCreate()
 
 
+def object_stores(spark: SparkSession) -> stores.ObjectStores:
+    """The session's S3A addresses, in a form in which tasks can reach those stores from Python."""
+    found = hadoop_settings(spark).getValByRegex(stores.SETTING_NAMES)
+    return stores.ObjectStores(dict(found))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change SQL settings for the length of a block, then put back what was there."""

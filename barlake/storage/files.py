@@ -3,15 +3,31 @@
 They go through Hadoop's file system, so they work wherever Spark can read and write.
 """
 
+import re
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Stands between the paths of a list that is passed as one text. No path can hold it.
+_SEPARATOR = "\0\0"
+
+# The key in the name of Spark's partition for null and empty text.
+_NO_KEY = "__HIVE_DEFAULT_PARTITION__"
+
+_WILDCARDS = re.compile(r"[\\*?\[\]{},]")
+
+
+def hadoop_settings(spark: SparkSession):
+    """Hadoop's configuration as this session's readers and writers see it."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(hadoop_settings(spark)), location
 
 
 def child(folder: str, *names: str) -> str:
@@ -30,13 +46,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths directly inside a folder whose names match a glob pattern."""
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder. They leave the JVM in one call, however many they are."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    matches = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(child(folder, match.getPath().getName()) for match in matches)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listed = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString(_SEPARATOR)
+    return sorted(path.rpartition("/")[2] for path in listed.split(_SEPARATOR) if path)
 
 
 def foreign_partitions(spark: SparkSession, folder: str, by: str) -> list[str]:
@@ -44,27 +61,53 @@ def foreign_partitions(spark: SparkSession, folder: str, by: str) -> list[str]:
 
     PyArrow, for one, writes a blank in a key as %20, where Spark keeps the blank.
     """
-    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    unusual = children_like(spark, folder, f"{by}=*[!0-9A-Za-z._-]*")
-    keys = {path: path.removeprefix(child(folder, f"{by}=")) for path in unusual}
-    escape, unescape = names.escapePathName, names.unescapePathName
-    return [path for path, key in keys.items() if escape(unescape(key)) != key]
+    escapes = _escapes(spark)
+    parts = (name.partition("=") for name in child_names(spark, folder))
+    keys = [key for column, _, key in parts if column == by]
+    foreign = [key for key in keys if unquote(key, "latin-1").translate(escapes) != key]
+    return [child(folder, f"{by}={key}") for key in foreign]
 
 
 def set_aside(spark: SparkSession, folder: str, by: str, keys: Iterable[str]) -> str:
-    """Move partitions into a new hidden folder, which readers skip, and return its path."""
-    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    """Move partitions into a new hidden folder, which readers skip, and return its path.
+
+    Keys without a folder are passed over. All the others go to Hadoop as one command.
+    """
+    escapes = _escapes(spark)
+    wanted = {f"{by}={key.translate(escapes) if key else _NO_KEY}" for key in keys}
+    names = [name for name in child_names(spark, folder) if name in wanted]
     kept = child(folder, f"_retired-{uuid.uuid4().hex}")
-    system, source = _locate(spark, folder)
-    _, target = _locate(spark, kept)
-    for key in keys:
-        name = f"/{names.getPartitionPathString(by, key)}"
-        old, new = source.suffix(name), target.suffix(name)
-        if system.exists(old) and not (system.mkdirs(target) and system.rename(old, new)):
-            raise OSError(f"could not move {folder}{name} to {kept}")
+    if names:
+        system, target = _locate(spark, kept)
+        paths = _SEPARATOR.join([*(child(folder, name) for name in names), kept])
+        command = _SEPARATOR.join(["-mv", "--", _WILDCARDS.sub(r"\\\g<0>", paths)])
+        arguments = spark._jvm.java.util.regex.Pattern.compile(_SEPARATOR).split(command)
+        shell = spark._jvm.org.apache.hadoop.fs.FsShell(hadoop_settings(spark))
+        if not system.mkdirs(target) or shell.run(arguments):
+            raise OSError(f"could not move all emptied partitions of {folder} to {kept}")
     return kept
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def _escapes(spark: SparkSession) -> dict[int, str]:
+    """How Spark writes the characters that it does not put into a folder's name as they are."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    written = names.escapePathName("".join(map(chr, range(128))))
+    return {int(code[1:], 16): code for code in re.findall("%..", written)}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _locate(spark, path)
@@ -76,7 +119,8 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self._path = child(parent, f"{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}_{uuid.uuid4().hex}"
+        self._path = child(parent, self.name)
 
     @property
     def path(self) -> str:
@@ -88,3 +132,17 @@ class OwnFolder:
         if first:
             system.delete(location.suffix(f"/{first}"), False)
         system.delete(location, True)
+
+
+class NestedFolder(OwnFolder):
+    """An own folder that takes its parent along, if that was made for it and holds nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
+        self._own_parent = None if exists(spark, parent) else parent
+
+    def remove(self, first: str | None = None) -> None:
+        super().remove(first)
+        if self._own_parent and not child_names(self._spark, self._own_parent):
+            system, location = _locate(self._spark, self._own_parent)
+            system.delete(location, False)

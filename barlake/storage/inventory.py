@@ -1,6 +1,7 @@
 """The files of a lake as a table, so that tasks can inspect them instead of one machine."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, SparkSession
@@ -9,40 +10,61 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barlake.operators.conform import conform_value
-from barlake.schemas import BAR_COLUMNS, BARS
-from barlake.session import shuffle_partitions
+from barlake.schemas import REFILED_BARS
+from barlake.session import object_stores, shuffle_partitions
 from barlake.storage import parquet_files
+from barlake.storage.files import exists
 from barlake.storage.partitioned import batched_listing, restore_key
 
 # Tasks carry that module's code with them, so executors need not have this package installed.
 register_pickle_by_value(parquet_files)
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary, ticker string"
-_EITHER_VOLUME = StructType([*BARS, StructField("floating_volume", DoubleType())])
+_EITHER_VOLUME = StructType([*REFILED_BARS, StructField("floating_volume", DoubleType())])
+
+
+class LakeState(NamedTuple):
+    """Whether a lake's folder `exists`, and its data files: their totals and a `digest` of all."""
+
+    exists: bool
+    symbols: int
+    files: int
+    size: int
+    digest: int
 
 
 def lake_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file, with `ticker`, `path` and `length`. No file is opened."""
-    with batched_listing(spark):
-        files = spark.read.format("binaryFile").schema(_LISTING).load(path)
+    if exists(spark, path):
+        with batched_listing(spark):
+            files = spark.read.format("binaryFile").schema(_LISTING).load(path)
+    else:
+        files = spark.createDataFrame([], _LISTING)
     return restore_key(files, "ticker").select("ticker", "path", "length")
 
 
+def lake_state(spark: SparkSession, path: str) -> LakeState:
+    """What a lake's listing shows right now, by which to tell whether a job has touched it."""
+    totals = lake_files(spark, path).agg(
+        F.countDistinct("ticker"),
+        F.count("*"),
+        F.sum("length"),
+        F.bit_xor(F.xxhash64("path", "length")),
+    )
+    return LakeState(exists(spark, path), *(total or 0 for total in totals.first()))
+
+
 def volume_types(spark: SparkSession, path: str) -> DataFrame:
-    """Per file, with `ticker` and `path`, whether it stores volume as a `floating` point number."""
+    """Per file, with `ticker` and `path`: is its volume `floating`, and was it `refiled`?"""
     files = lake_files(spark, path).drop("length")
-    classify = partial(parquet_files.classify, _store_endpoint(spark))
-    return files.mapInArrow(classify, "ticker string, path string, floating boolean")
+    classify = partial(parquet_files.classify, object_stores(spark))
+    return files.mapInArrow(classify, f"{files.schema.toDDL()}, floating boolean, refiled boolean")
 
 
 def bars_in(files: DataFrame) -> DataFrame:
     """The bars in files that `volume_types` lists, each read by its own schema in a task."""
     spark = files.sparkSession
-    read = partial(parquet_files.read_rows, to_arrow_schema(_EITHER_VOLUME), _store_endpoint(spark))
+    read = partial(parquet_files.read_rows, to_arrow_schema(_EITHER_VOLUME), object_stores(spark))
     rows = files.repartition(shuffle_partitions(spark), "path").mapInArrow(read, _EITHER_VOLUME)
     whole = conform_value("volume", F.col("floating_volume"), DoubleType())
-    return rows.withColumn("volume", F.coalesce("volume", whole)).select(*BAR_COLUMNS)
-
-
-def _store_endpoint(spark: SparkSession) -> str | None:
-    return spark.conf.get("spark.hadoop.fs.s3a.endpoint", None)
+    return rows.withColumn("volume", F.coalesce("volume", whole)).select(*REFILED_BARS.names)

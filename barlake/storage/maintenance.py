@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from barlake.operators.adjust import adjusted_history
 from barlake.operators.conform import date_to_string
-from barlake.operators.joins import keep_keys, spread_join, with_known_size
-from barlake.schemas import BAR_COLUMNS
+from barlake.operators.filters import watched_days
+from barlake.operators.joins import keep_keys
+from barlake.schemas import ORIGINAL_TICKER
+from barlake.storage.compaction import FILE_BYTES, merge_small_files
 from barlake.storage.files import exists
-from barlake.storage.inventory import bars_in, lake_files, volume_types
-from barlake.storage.lake import append_bars, read_lake
-from barlake.storage.partitioned import SLICE, UnfitFolder, prepare_for_writing, replace_partitions
-from barlake.storage.scratch import fresh_path, materialize_counting, scratch_scope
-
-FILE_BYTES = 256 * 2**20
+from barlake.storage.inventory import bars_in, volume_types
+from barlake.storage.lake import read_lake
+from barlake.storage.partitioned import (
+    UnfitFolder,
+    is_refreshed,
+    partitioned_append,
+    prepare_for_writing,
+    replace_partitions,
+)
+from barlake.storage.refiling import read_refiled_lake
+from barlake.storage.refreshed import RefreshedLake, Upkeep
+from barlake.storage.scratch import fresh_path, materialize_observing, scratch_scope
 
 
 def compact_lake(
@@ -23,25 +31,22 @@ def compact_lake(
 ) -> int:
     """Drop identical copies and merge each symbol's small files. Returns the rows written.
 
-    Copies that differ all stay, since nothing tells which is newer. A large symbol is written by
-    several tasks, one per `file_bytes` it had, but never into more files than before. With
-    `spare_files`, only symbols that have that many more files than they need are read at all.
+    Copies that differ all stay, since nothing tells which is newer, and refiled bars keep their
+    original ticker. A large symbol is written by several tasks, one per `file_bytes` it had, but
+    never into more files than before. With `spare_files`, only symbols that have that many more
+    files than they need are read at all.
+
+    In a lake that `daily_refresh` fills, every row stays. Its stream must not be running.
     """
     if not exists(spark, path):
         return 0
+    if is_refreshed(spark, path):
+        upkeep = Upkeep(spare_files=spare_files, file_bytes=file_bytes)
+        return RefreshedLake(path, upkeep).merge_files(spark)
     prepare_for_writing(spark, path)
-    wanted = F.least(F.count("*"), F.ceil(F.sum("length") / file_bytes))
-    sizes = lake_files(spark, path).groupBy("ticker").agg(
-        wanted.alias("slices"), (F.count("*") - wanted).alias("spare")
-    )
-    large = with_known_size(sizes.where(F.col("slices") > 1).drop("spare"))
-    distinct = read_lake(spark, path).distinct()
-    if spare_files:
-        bloated = with_known_size(sizes.where(F.col("spare") >= spare_files))
-        distinct = keep_keys(distinct, bloated, "ticker")
-    rows = spread_join(distinct, large, "ticker", "left", spread_by=["date"])
-    dealt = F.pmod(F.xxhash64(*BAR_COLUMNS), F.coalesce("slices", F.lit(1)))
-    return replace_partitions(rows.withColumn(SLICE, dealt).drop("slices"), path)
+    moved_from = F.nullif(F.col(ORIGINAL_TICKER), F.col("ticker"))
+    distinct = read_refiled_lake(spark, path).withColumn(ORIGINAL_TICKER, moved_from).distinct()
+    return merge_small_files(distinct, path, file_bytes, spare_files, optional=[ORIGINAL_TICKER])
 
 
 def reload_split_symbols(
@@ -54,8 +59,8 @@ def reload_split_symbols(
     """
     prepare_for_writing(spark, path)
     splits = actions.where((F.col("kind") == "split") & F.col("ex_date").between(start, end))
-    stale = keep_keys(read_lake(spark, path).select("ticker").distinct(), splits, "ticker")
-    fresh = keep_keys(adjusted_history(history), stale, "ticker")
+    stale = watched_days(read_lake(spark, path).select("ticker").distinct(), splits)
+    fresh = watched_days(adjusted_history(history), stale)
     return replace_partitions(date_to_string(fresh), path)
 
 
@@ -74,12 +79,13 @@ def unify_volume_type(spark: SparkSession, path: str, target: str | None = None)
         return 0
     prepare_for_writing(spark, path)
     with scratch_scope():
-        files, floating = materialize_counting(
-            volume_types(spark, path), fresh_path(spark, "files"), F.col("floating")
-        )
+        kinds = {kind: F.count_if(kind) for kind in ("floating", "refiled")}
+        listing = fresh_path(spark, "files")
+        files, counted = materialize_observing(volume_types(spark, path), listing, kinds)
         if target:
-            return append_bars(bars_in(files), target)
-        if not floating:
+            unused = [] if counted["refiled"] else [ORIGINAL_TICKER]
+            return partitioned_append(bars_in(files).drop(*unused), target)
+        if not counted["floating"]:
             return 0
         mixed = keep_keys(files, files.where("floating"), "ticker")
-        return replace_partitions(bars_in(mixed), path)
+        return replace_partitions(bars_in(mixed), path, optional=[ORIGINAL_TICKER])

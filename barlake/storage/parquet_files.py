@@ -4,29 +4,32 @@ They open files through PyArrow, which reads just the ranges that it needs.
 """
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 
+from barlake.schemas import ORIGINAL_TICKER
+from barlake.storage.stores import ObjectStores
 
-def classify(endpoint: str | None, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each `path` whether its file stores volume as a `floating` point number."""
+
+def classify(stores: ObjectStores, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each `path` whether its file has a `floating` volume, and whether it was `refiled`."""
     for batch in files:
-        floating = []
+        floating, refiled = [], []
         for path in batch["path"].to_pylist():
-            with _open(path, endpoint) as file:
+            with _open(path, stores) as file:
                 floating.append(_has_floating_volume(file.schema_arrow))
-        yield batch.append_column("floating", pa.array(floating, pa.bool_()))
+                refiled.append(ORIGINAL_TICKER in file.schema_arrow.names)
+        batch = batch.append_column("floating", pa.array(floating, pa.bool_()))
+        yield batch.append_column("refiled", pa.array(refiled, pa.bool_()))
 
 
 def read_rows(
-    layout: pa.Schema, endpoint: str | None, files: Iterator[pa.RecordBatch]
+    layout: pa.Schema, stores: ObjectStores, files: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The rows of each file, with its `ticker`. A floating volume comes as `floating_volume`."""
     for listed in (row for batch in files for row in batch.to_pylist()):
-        with _open(listed["path"], endpoint) as file:
+        with _open(listed["path"], stores) as file:
             for rows in file.iter_batches(use_threads=False):
                 found = dict(zip(map(str.lower, rows.schema.names), rows.columns))
                 found["ticker"] = pa.repeat(listed["ticker"], len(rows))
@@ -40,11 +43,6 @@ def _has_floating_volume(schema: pa.Schema) -> bool:
     return any(f.name.lower() == "volume" and pa.types.is_floating(f.type) for f in schema)
 
 
-def _open(path: str, endpoint: str | None) -> pq.ParquetFile:
-    """Open a path as Hadoop spells it. `endpoint` is that of an S3-compatible store, if any."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "s3a":
-        system, name = fs.S3FileSystem(endpoint_override=endpoint), rest.lstrip("/")
-    else:
-        system, name = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+def _open(path: str, stores: ObjectStores) -> pq.ParquetFile:
+    system, name = stores.locate(path)
     return pq.ParquetFile(name, filesystem=system)

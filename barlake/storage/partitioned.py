@@ -1,13 +1,15 @@
 """Parquet folders with one `key=value` subfolder per partition: append, read and replace.
 
 Plain Parquet has no transactions, and Spark's dynamic overwrite drops a partition before it moves
-the new files in. A replacement therefore first stores its rows in a hidden folder beside the
-partitions and marks them ready. Until they are applied, readers take them from there, and the next
-writer applies them before it does anything else. A folder must have one writer at a time.
+the new files in. A replacement therefore first stores its rows under `_staged`, beside the
+partitions, and marks them ready. Until they are applied, readers take them from there, and the next
+writer applies them before it does anything else. Only that one folder is listed to find them, so an
+append costs the same however many partitions there are. A folder must have one writer at a time.
 """
 
 import logging
 import secrets
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -16,15 +18,15 @@ from pyspark.sql.types import StructType
 
 from barlake.session import overridden, task_slots
 from barlake.storage.files import (
-    OwnFolder,
+    NestedFolder,
     child,
-    children_like,
+    child_names,
     exists,
     foreign_partitions,
     set_aside,
     touch,
 )
-from barlake.storage.scratch import materialize_counting
+from barlake.storage.scratch import materialize_observing
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,9 @@ SLICE = "file_slice"
 # A partition column, or several from the outermost folder inward.
 Levels = str | tuple[str, ...]
 
+# Where a refreshed lake keeps what follows from its rows, which other writers would leave stale.
+REFRESH_STATE = "_refresh"
+
 _STAGED = "_staged"
 _ROWS = "rows"
 _EMPTIED = "emptied"
@@ -87,11 +92,15 @@ def partitioned_append(
 
 def append_rows(rows: DataFrame, path: str, by: Levels, *, few_partitions: bool = False) -> int:
     """`partitioned_append` without its look for a first row, for callers that have seen one."""
-    spark = rows.sparkSession
-    prepare_for_writing(spark, path, by)
+    prepare_for_writing(rows.sparkSession, path, by)
+    return add_files(rows, path, by, few_partitions=few_partitions)
+
+
+def add_files(rows: DataFrame, path: str, by: Levels, *, few_partitions: bool = False) -> int:
+    """The write of an append alone, for a caller that has prepared the folder."""
     written = Observation()
     rows = rows if few_partitions else clustered(rows, by)
-    with parallel_writes(spark):
+    with parallel_writes(rows.sparkSession):
         _writer(rows.observe(written, F.count("*").alias("rows")), by).mode("append").parquet(path)
     return written.get["rows"]
 
@@ -124,11 +133,17 @@ def restore_key(rows: DataFrame, by: str) -> DataFrame:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, by: Levels = "ticker", *, vacating: DataFrame | None = None
+    rows: DataFrame,
+    path: str,
+    by: Levels = "ticker",
+    *,
+    vacating: DataFrame | None = None,
+    optional: Sequence[str] = (),
 ) -> int:
     """Replace the partitions that occur in `rows`, leave the others, and return the row count.
 
     `rows` may be computed from the folder itself, after `prepare_for_writing` was called on it.
+    `optional` columns are written only if some row has a value in them.
 
     `vacating` holds keys of a folder with one level, whose rows may all have moved to other keys.
     Those that do not occur in `rows` go in the same step. Their folders are not deleted, but kept
@@ -138,26 +153,39 @@ def replace_partitions(
     if _unapplied(spark, path):
         raise RuntimeError(f"{path} has an unfinished replacement; prepare it before reading it")
     refuse_foreign_names(spark, path, levels(by)[0])
-    stage = OwnFolder(spark, path, _STAGED)
+    stage = NestedFolder(spark, child(path, _STAGED), "stage")
     try:
-        staged, count = materialize_counting(rows, child(stage.path, _ROWS))
+        counts = {_ROWS: F.count("*"), **{name: F.count(name) for name in optional}}
+        staged, counted = materialize_observing(rows, child(stage.path, _ROWS), counts)
         if vacating is not None:
             emptied = vacating.select(by).distinct().join(staged.select(by).distinct(), by, "anti")
             emptied.write.parquet(child(stage.path, _EMPTIED))
     except Exception:
         stage.remove()
         raise
-    if count:
+    if count := counted[_ROWS]:
         touch(spark, child(stage.path, _READY))
-        _apply(staged, stage.path, path, by)
+        _apply(staged.drop(*(name for name in optional if not counted[name])), stage.path, path, by)
     # A half-removed stage must never look ready, or the next writer would apply what is left of it.
     stage.remove(first=_READY)
     return count
 
 
 def prepare_for_writing(spark: SparkSession, path: str, by: Levels = "ticker") -> None:
-    """Finish a replacement that an earlier run left half done."""
+    """Make sure that a batch job may write to a folder, and that nothing in it is half done."""
     refuse_stream_folder(spark, path)
+    if is_refreshed(spark, path):
+        raise UnfitFolder(f"{path} belongs to a stream, whose newest bars would miss the change")
+    finish_replacements(spark, path, by)
+
+
+def is_refreshed(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is kept by `storage.refreshed`."""
+    return exists(spark, child(path, REFRESH_STATE))
+
+
+def finish_replacements(spark: SparkSession, path: str, by: Levels = "ticker") -> None:
+    """Finish a replacement that an earlier run left half done."""
     for stage in _unapplied(spark, path):
         _apply(spark.read.parquet(child(stage, _ROWS)), stage, path, by)
         log.warning("finished an interrupted replacement; %s is no longer needed", stage)
@@ -179,9 +207,10 @@ def refuse_foreign_names(spark: SparkSession, path: str, by: str = "ticker") ->
 
 
 def _unapplied(spark: SparkSession, path: str) -> list[str]:
+    stages = (child(path, _STAGED, name) for name in child_names(spark, child(path, _STAGED)))
     return [
         stage
-        for stage in children_like(spark, path, f"{_STAGED}-*")
+        for stage in stages
         if exists(spark, child(stage, _READY)) and not exists(spark, child(stage, _APPLIED))
     ]
 

@@ -22,10 +22,8 @@ def refile_renamed_symbols(spark: SparkSession, path: str, changes: DataFrame) -
     A bar follows the first change that gave up its ticker after its day, and then that change's
     chain. Its place depends only on its original ticker, so a second run moves nothing, even where
     a ticker was used again. Copies stay. Folders that neither lose nor gain a row are not written,
-    and those that lose all are set aside, as `replace_partitions` describes.
-
-    Jobs that rewrite a lake in its plain layout, such as compaction, forget original tickers.
-    After one of them, give this job only the changes that it has not applied yet.
+    and those that lose all are set aside, as `replace_partitions` describes. Compaction and the
+    repair of volume types keep the original tickers.
     """
     prepare_for_writing(spark, path)
     with scratch_scope():

@@ -1,5 +1,6 @@
 """Read a landing folder as a stream, and run the streams that store it."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from barlake.storage.files import child, read_note
 from barlake.storage.partitioned import clustered, parallel_writes
+from barlake.storage.refreshed import Batch
+from barlake.storage.scratch import scratch_scope
 
 # By default Spark passes over a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
@@ -48,8 +52,19 @@ def start_merging(
     rows: DataFrame, merge: Callable[[DataFrame], None], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
     """Hand each batch of changes to `merge`, which gets a batch again if it was interrupted."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge(batch))
-    return _start(writer, checkpoint, pace)
+    return start_batches(rows, lambda batch, _: merge(batch), checkpoint, pace)
+
+
+def start_batches(
+    rows: DataFrame, store: Callable[[DataFrame, Batch], None], checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Hand each batch to `store` with its name, and release its scratch folders afterwards."""
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store(batch, Batch(_stream_id(batch.sparkSession, checkpoint), number))
+
+    return _start(rows.writeStream.outputMode("update").foreachBatch(run), checkpoint, pace)
 
 
 def run_to_end(*streams: StreamingQuery) -> None:
@@ -63,6 +78,11 @@ def run_to_end(*streams: StreamingQuery) -> None:
             stream.stop()
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps across restarts, and that no other checkpoint has."""
+    return json.loads(read_note(spark, child(checkpoint, "metadata")))["id"]
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -4,28 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from barlake.operators.versions import newest_bars, newest_known_bars
+from barlake.operators.versions import newest_known_bars
 from barlake.schemas import LANDED_BARS, MERGED_BARS
 from barlake.storage.keyed import KeyedTable
-from barlake.storage.partitioned import read_partitioned
-from barlake.streaming.landing import Pace, landed_files, run_to_end, start_appending, start_merging
+from barlake.storage.refreshed import RefreshedLake, Upkeep
+from barlake.streaming.landing import Pace, landed_files, run_to_end, start_batches, start_merging
 
 
 def daily_refresh(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    pace: Pace = Pace(),
+    upkeep: Upkeep = Upkeep(),
 ) -> DataFrame:
     """Append every landed row to a lake once, and return the newest bar per symbol and day.
 
-    Loads may land in any order. The stream keeps no state, since the choice is made on reading.
+    Loads may land in any order. The stream looks after the lake as `upkeep` says, so that neither
+    its files nor the cost of a read grow with the number of loads; see `storage.refreshed`.
     """
     loads = landed_files(spark, landing, LANDED_BARS, pace)
-    run_to_end(start_appending(loads, target, checkpoint, pace, by="ticker"))
-    return newest_bars(read_refreshed(spark, target))
+    run_to_end(start_batches(loads, RefreshedLake(target, upkeep).add, checkpoint, pace))
+    return read_newest(spark, target)
+
+
+def read_newest(spark: SparkSession, target: str) -> DataFrame:
+    """Per symbol and day, the whole row of the highest `load_id` that `daily_refresh` stored."""
+    return RefreshedLake(target).newest(spark)
 
 
 def read_refreshed(spark: SparkSession, target: str) -> DataFrame:
     """Every row that `daily_refresh` has appended to a lake."""
-    return read_partitioned(spark, target, LANDED_BARS)
+    return RefreshedLake(target).rows(spark)
 
 
 def stream_price_upsert(

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
-from barlake.storage import partitioned
+from barlake.storage import files, partitioned
 
 STOPS = ("after staging", "while moving files", "before cleaning up", "while cleaning up")
 
@@ -39,7 +39,7 @@ def killed(point: str) -> Iterator[None]:
 
     def remove_some_and_stop(folder, first=None):
         """Everything but the ready marker goes, unless that was asked to go first."""
-        if not Path(folder.path).name.startswith("_staged"):
+        if Path(folder.path).parent.name != "_staged":
             return
         shutil.rmtree(Path(folder.path, "rows"))
         for marker in {"applied", first} - {None}:
@@ -50,7 +50,15 @@ def killed(point: str) -> Iterator[None]:
         "after staging": (partitioned, "touch", stop),
         "while moving files": (partitioned, "_apply", drop_partitions_and_stop),
         "before cleaning up": (partitioned, "_apply", apply_and_stop),
-        "while cleaning up": (partitioned.OwnFolder, "remove", remove_some_and_stop),
+        "while cleaning up": (files.OwnFolder, "remove", remove_some_and_stop),
     }[point]
     with patch.object(owner, name, stand_in):
         yield
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """As if the stream had been stopped after writing a batch but before noting that it had."""
+    for commits in Path(checkpoint).rglob("commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+        for file in commits.glob(f"*{last.name}*"):
+            file.unlink()

@@ -5,14 +5,19 @@ import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 from pyspark.sql import functions as F
 
+from barlake.plans.price_ingest import load_bars
 from barlake.schemas import BARS, CORPORATE_ACTIONS, LOADED_BARS, PRICES, SYMBOLS
 from barlake.session import overridden
+from barlake.storage import files, partitioned
+from barlake.storage.inventory import lake_state
 from barlake.storage.lake import (
     adopt_lake,
     append_bars,
@@ -98,6 +103,44 @@ def test_a_hot_symbol_is_written_by_several_tasks(spark, lake):
     assert files_per_partition(lake)["ticker=HOT"] > 2
 
 
+def test_appends_and_reads_list_only_the_folder_of_stages(spark, lake):
+    append_bars(bars_of(spark, "A"), lake)
+    with patch.object(partitioned, "child_names", wraps=files.child_names) as listing:
+        with patch.object(files, "child_names", listing):
+            append_bars(bars_of(spark, "B"), lake)
+            read_lake(spark, lake)
+    assert {call.args[1] for call in listing.call_args_list} == {f"{lake}/_staged"}
+
+
+def test_calls_into_the_jvm_do_not_grow_with_the_symbols(spark, folder):
+    gateway = spark.sparkContext._gateway._gateway_client
+
+    def calls_for(count):
+        lake, keys = folder(f"[odd] {{lake,{count}}}"), [f"^A/{n} }},é" for n in range(count)]
+        for key in [*keys, "STAYS"]:
+            Path(lake, "ticker=" + key.replace("^", "%5E").replace("/", "%2F")).mkdir(parents=True)
+        with patch.object(gateway, "send_command", wraps=gateway.send_command) as sent:
+            assert files.foreign_partitions(spark, lake, "ticker") == []
+            kept = files.set_aside(spark, lake, "ticker", [*keys, "ABSENT"])
+        assert sorted(os.listdir(lake)) == [Path(kept).name, "ticker=STAYS"]
+        assert len(os.listdir(kept)) == count
+        return sum(call.args[0].startswith(CALL_COMMAND_NAME) for call in sent.call_args_list)
+
+    assert 0 < calls_for(200) == calls_for(2)
+
+
+def test_the_state_of_a_lake_shows_that_empty_loads_touch_nothing(spark, lake):
+    assert load_bars(bars_of(spark), lake).rows == 0
+    assert lake_state(spark, lake) == (False, 0, 0, 0, 0)
+    load_bars(bars_of(spark, "A", ""), lake)
+    loaded = lake_state(spark, lake)
+    assert loaded[:4] == (True, 2, 2, sum(map(len, data_files(lake).values())))
+    load_bars(bars_of(spark), lake)
+    assert lake_state(spark, lake) == loaded
+    compact_lake(spark, lake)
+    assert lake_state(spark, lake).digest != loaded.digest
+
+
 def test_a_stream_folder_takes_no_batch_writes(spark, lake):
     os.makedirs(os.path.join(lake, "_spark_metadata"))
     with pytest.raises(ValueError, match="belongs to a stream"):

@@ -20,7 +20,7 @@ from barlake.streaming import queries, refresh, replies, trades
 from barlake.streaming.landing import Pace
 from tests.builders import bar, table
 from tests.compare import assert_rows, sql_rows
-from tests.crashes import killed
+from tests.crashes import forget_last_commit, killed
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -50,14 +50,6 @@ class Deliveries:
             hidden.rename(self.landing / f"{len(self.waiting)}.parquet")
 
 
-def forget_last_commit(checkpoint: str) -> None:
-    """As if the stream had been stopped after writing a batch but before noting that it had."""
-    for commits in Path(checkpoint).rglob("commits"):
-        last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
-        for file in commits.glob(f"*{last.name}*"):
-            file.unlink()
-
-
 @pytest.fixture
 def folders(folder):
     return folder("landing"), folder("target"), folder("checkpoint")
