@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.plans.reporting import as_text, reporting_failure
 from barlake.sources.literal import rows_to_table
-from barlake.storage.catalog import create_database, table_overwrite, table_scan, use_database
+from barlake.storage.catalog import (
+    Check,
+    create_database,
+    table_overwrite,
+    table_scan,
+    use_database,
+)
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +32,13 @@ def load_warehouse(
     database: str = DATABASE,
     table: str = TABLE,
     location: str | None = None,
+    check: Check | None = None,
 ) -> DataFrame:
     """Replace a table by `rows`, creating its database if need be, and return it as read by name.
 
-    `rows` is a table, or tuples whose types are inferred and whose names are `columns`. Nothing is
-    validated or filtered. The session's current database is the same afterwards.
+    `rows` is a table, or tuples whose types are inferred and whose names are `columns`. No row is
+    validated or filtered. If the write fails, or `check` refuses the stored rows as a whole, the
+    table stays as it was. The session's current database is the same afterwards.
     """
     if not isinstance(rows, DataFrame):
         if columns is None:
@@ -39,7 +47,7 @@ def load_warehouse(
     with reporting_failure(f"publish {database}.{table}"):
         create_database(spark, database, location)
         with use_database(spark, database):
-            table_overwrite(rows, table)
+            table_overwrite(rows, table, check=check)
             stored = table_scan(spark, table)
         log.info("%s.%s begins with:\n%s", database, table, as_text(stored.take(SHOWN_ROWS)))
     return stored

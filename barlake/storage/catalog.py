@@ -1,15 +1,16 @@
 """Databases and Parquet tables in the session's catalog."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.functions.names import quoted
 from barlake.operators.conform import lowercase_columns
 from barlake.schemas import BARS
-from barlake.storage.files import absolute, exists
+from barlake.storage.files import OwnFolder, absolute, child, exists
 from barlake.storage.partitioned import (
     UnfitFolder,
     batched_listing,
@@ -22,6 +23,16 @@ from barlake.storage.scratch import fresh_path
 
 PRICE_TABLE = "daily_prices"
 
+# Looks at a table's new rows as they were stored, and at any old ones. It raises to refuse them.
+Check = Callable[[DataFrame, DataFrame | None], None]
+
+_SUCCESSOR = "__next"
+_APPROVED = "barlake.approved"
+
+
+class RefusedVersion(ValueError):
+    """A table's new rows failed a check, and it keeps its old ones."""
+
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database under the warehouse root, or at `location`. One that exists is kept."""
@@ -53,26 +64,66 @@ def qualified(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
 
 
-def table_overwrite(rows: DataFrame, table: str, partition_by: str | None = None) -> None:
+def table_overwrite(
+    rows: DataFrame, table: str, partition_by: str | None = None, check: Check | None = None
+) -> None:
     """Create a managed Parquet table, or replace both its rows and its schema.
 
-    Spark refuses if `rows` are read from that very table.
+    The rows are first written as a successor table in the same database. Only when that is whole,
+    and `check` has not raised, does it take the table's name. Until then readers get the old rows,
+    a failure leaves them as they were, and `rows` may be computed from the table itself.
+
+    A catalog cannot swap two tables in one step, so the name is free for a moment. After a stop at
+    that moment `table_scan` reads the successor, and the next overwrite completes the switch.
     """
-    if partition_by is None:
-        rows.write.format("parquet").mode("overwrite").saveAsTable(table)
-        return
-    with parallel_writes(rows.sparkSession):
-        writer = clustered(rows, partition_by).write.partitionBy(partition_by)
-        writer.format("parquet").mode("overwrite").saveAsTable(table)
+    spark = rows.sparkSession
+    database, name = _resolved(spark, table)
+    target = qualified(database, name)
+    for successor in _approved_successors(spark, database, name):
+        _switch(spark, successor, target)
+    home = spark.catalog.getDatabase(quoted(database)).locationUri
+    replaces = spark.catalog.tableExists(target)
+    _refuse_taken_place(spark, target if replaces else None, child(home, name))
+
+    folder = OwnFolder(spark, home, f"{name}{_SUCCESSOR}")
+    successor = qualified(database, folder.name)
+    try:
+        _create_table(rows, successor, partition_by)
+        if check:
+            check(spark.table(successor), spark.table(target) if replaces else None)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {successor}")
+        folder.remove()
+        raise
+    spark.sql(f"ALTER TABLE {successor} SET TBLPROPERTIES ('{_APPROVED}' = 'true')")
+    _switch(spark, successor, target)
+
+
+def keeps_at_least(share: float) -> Check:
+    """A check that refuses a version with under `share` of the rows that the table has now."""
+
+    def check(new: DataFrame, old: DataFrame | None) -> None:
+        if old is not None and (found := new.count()) < share * (before := old.count()):
+            raise RefusedVersion(f"the new version has only {found} rows, the table {before}")
+
+    return check
 
 
 def table_scan(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of a catalog table."""
-    return spark.table(table)
+    """All rows of a catalog table, even if its last overwrite was stopped while switching."""
+    try:
+        return spark.table(table)
+    except AnalysisException:
+        waiting = _approved_successors(spark, *_resolved(spark, table))
+        return spark.table(waiting[0] if waiting else table)
 
 
 def publish_prices(
-    bars: DataFrame, database: str, table: str = PRICE_TABLE, location: str | None = None
+    bars: DataFrame,
+    database: str,
+    table: str = PRICE_TABLE,
+    location: str | None = None,
+    check: Check | None = None,
 ) -> DataFrame:
     """Publish bars to SQL readers as a table partitioned by ticker, and return that table.
 
@@ -81,7 +132,7 @@ def publish_prices(
     spark = bars.sparkSession
     create_database(spark, database, location)
     with batched_listing(spark):
-        table_overwrite(lowercase_columns(bars), qualified(database, table), partition_by="ticker")
+        table_overwrite(lowercase_columns(bars), qualified(database, table), "ticker", check)
     return table_scan(spark, qualified(database, table))
 
 
@@ -114,3 +165,55 @@ def register_lake(
         with batched_listing(spark):
             spark.catalog.recoverPartitions(name)
     return table_scan(spark, name)
+
+
+def _resolved(spark: SparkSession, table: str) -> tuple[str, str]:
+    """The database and the plain name that a table's name, qualified or not, stands for now."""
+    parsed = spark._jsparkSession.sessionState().sqlParser().parseTableIdentifier(table)
+    given = parsed.database()
+    database = given.get() if given.isDefined() else spark.catalog.currentDatabase().strip("`")
+    return database, parsed.table().lower()
+
+
+def _refuse_taken_place(spark: SparkSession, table: str | None, place: str) -> None:
+    """The successor's files will move to `place`, which only a managed table's end sets free."""
+    kind = spark.catalog.getTable(table).tableType if table else None
+    if kind == "VIEW":
+        raise UnfitFolder(f"{table} is a view")
+    if kind != "MANAGED" and exists(spark, place):
+        raise UnfitFolder(f"{place} exists, but the catalog knows no managed table there")
+
+
+def _create_table(rows: DataFrame, table: str, partition_by: str | None) -> None:
+    if partition_by is None:
+        rows.write.format("parquet").saveAsTable(table)
+        return
+    with parallel_writes(rows.sparkSession):
+        writer = clustered(rows, partition_by).write.partitionBy(partition_by)
+        writer.format("parquet").saveAsTable(table)
+
+
+def _approved_successors(spark: SparkSession, database: str, name: str) -> list[str]:
+    """Successors that are whole and checked. Any other is still being written, or was abandoned."""
+    listed = spark.sql(f"SHOW TABLES IN {quoted(database)} LIKE '*{_SUCCESSOR}_*'").collect()
+    own = [row.tableName for row in listed if row.tableName.rpartition(_SUCCESSOR)[0] == name]
+    return [
+        table
+        for table in (qualified(database, successor) for successor in own)
+        if spark.sql(f"SHOW TBLPROPERTIES {table} ('{_APPROVED}')").first().value == "true"
+    ]
+
+
+def _switch(spark: SparkSession, successor: str, table: str) -> None:
+    """Drop the table as Spark's own overwrite does, but only now that its new rows are safe."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
+    # In a rename, the catalog that lives in memory loses the partitions whose paths need escaping.
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if in_memory and _is_partitioned(spark, table):
+        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+
+
+def _is_partitioned(spark: SparkSession, table: str) -> bool:
+    described = spark.sql(f"DESCRIBE TABLE {table}").collect()
+    return any(row.col_name == "# Partition Information" for row in described)

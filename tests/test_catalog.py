@@ -3,15 +3,19 @@ import os
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from barlake.plans.warehouse_load import load_warehouse
 from barlake.schemas import BARS
 from barlake.session import Connections, overridden
 from barlake.storage.catalog import (
+    RefusedVersion,
     create_database,
+    keeps_at_least,
     publish_prices,
     qualified,
     register_lake,
@@ -19,12 +23,13 @@ from barlake.storage.catalog import (
     table_scan,
     use_database,
 )
+from barlake.storage.files import child_names, exists
 from barlake.storage.lake import append_bars, read_lake
 from barlake.storage.partitioned import UnfitFolder
-from barlake.storage.files import exists
 from barlake.storage.scratch import fresh_path, materialize, scratch_scope, shared_root
 from tests.builders import bar, data_files, table
 from tests.compare import assert_rows
+from tests.crashes import Killed
 
 # Made-up people.
 STAFF = [("Ada", "Data", 4200), ("Ada", "Data", 4200), ("Bo", None, 2**40)]
@@ -72,11 +77,77 @@ def test_the_current_database_comes_back_after_an_error(spark, database):
     assert spark.catalog.currentDatabase() == "default"
 
 
-def test_a_table_cannot_be_replaced_from_itself(spark, database):
+def contents(spark, database):
+    """The names of a database's tables, and those of the folders in its location."""
+    home = spark.catalog.getDatabase(database).locationUri
+    tables = spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect()
+    return [row.tableName for row in tables], child_names(spark, home)
+
+
+def test_a_table_can_be_replaced_from_itself(spark, database):
     stored = load_warehouse(spark, spark.range(5), database=database)
-    with pytest.raises(AnalysisException):
-        table_overwrite(stored.where("id > 1"), f"{database}.employees")
-    assert stored.count() == 5
+    table_overwrite(stored.where("id > 1"), f"{database}.Employees")
+    assert_rows(spark.table(f"{database}.employees"), [(2,), (3,), (4,)])
+    assert contents(spark, database) == (["employees"], ["employees"])
+
+
+@pytest.mark.parametrize("partition_by", [None, "digit"])
+def test_after_a_failed_write_the_old_rows_are_still_there(spark, database, partition_by):
+    earlier_reader = load_warehouse(spark, spark.range(5), database=database)
+    value = F.when(F.col("id") < 90, 1).otherwise(F.raise_error("made up for the test"))
+    failing = spark.range(100).select((F.col("id") % 10).alias("digit"), value.alias("value"))
+    with pytest.raises(Exception, match="made up for the test"):
+        table_overwrite(failing, f"{database}.employees", partition_by)
+    for reader in (earlier_reader, spark.table(f"{database}.employees")):
+        assert_rows(reader, spark.range(5))
+    assert contents(spark, database) == (["employees"], ["employees"])
+
+
+def test_readers_get_the_old_rows_until_the_new_ones_are_checked(spark, database):
+    load_warehouse(spark, spark.range(5), database=database, check=keeps_at_least(1))
+    seen = []
+
+    def check(new, old):
+        seen.extend(rows.count() for rows in (new, old, spark.table(f"{database}.employees")))
+
+    assert load_warehouse(spark, spark.range(10), database=database, check=check).count() == 10
+    assert seen == [10, 5, 5]
+    with pytest.raises(RefusedVersion, match="only 8 rows"):
+        load_warehouse(spark, spark.range(8), database=database, check=keeps_at_least(0.9))
+    assert spark.table(f"{database}.employees").count() == 10
+    assert contents(spark, database) == (["employees"], ["employees"])
+
+
+@pytest.mark.parametrize(
+    ("before", "seen", "recovered"),
+    [("SET TBLPROPERTIES", 5, 5), ("DROP TABLE", 5, 7), ("RENAME TO", 7, 7)],
+)
+def test_a_stop_while_switching_leaves_one_whole_version(spark, database, before, seen, recovered):
+    load_warehouse(spark, spark.range(5), database=database)
+    name, run = f"{database}.employees", spark.sql
+
+    def run_until_stop(statement, **options):
+        if before in statement:
+            raise Killed(before)
+        return run(statement, **options)
+
+    with patch.object(spark, "sql", run_until_stop), pytest.raises(Killed):
+        table_overwrite(spark.range(7), name)
+    assert_rows(table_scan(spark, name), spark.range(seen))
+    with pytest.raises(RefusedVersion):
+        table_overwrite(spark.range(1), name, check=keeps_at_least(1))
+    assert_rows(spark.table(name), spark.range(recovered))
+    table_overwrite(spark.range(9), name)
+    assert_rows(spark.table(name), spark.range(9))
+
+
+def test_files_that_the_catalog_does_not_know_are_never_replaced(spark, database, folder):
+    create_database(spark, database, folder("home"))
+    spark.range(3).write.parquet(folder("home/numbers"))
+    with pytest.raises(UnfitFolder, match="knows no managed table"):
+        table_overwrite(spark.range(1), f"{database}.numbers")
+    assert spark.read.parquet(folder("home/numbers")).count() == 3
+    assert contents(spark, database) == ([], ["numbers"])
 
 
 def test_publishing_again_replaces_all_partitions(spark, database):
