@@ -1,23 +1,29 @@
 """The part of a live fetch that runs in the tasks: call the download function, keep its answer."""
 
-import threading
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, wait
-from contextlib import suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
 
+from barlake.sources.connection import Connection
+from barlake.sources.pacing import Backoff, Pacer, TokenBucket, described
+
 # Takes a symbol, or a list of them, and a first and a last day. Gives a frame with a column per
 # label, or per symbol and label, and the days as its index or as a column `Date`.
 Download = Callable[[str | list[str], date, date], pd.DataFrame]
+Ask = Callable[[str | list[str]], pd.DataFrame]
 
 
 @dataclass(frozen=True)
 class Requests:
-    """Asks for days from `start` to `end`, and gives answers in the Arrow schema `layout`."""
+    """Asks for days from `start` to `end`, and gives answers in the Arrow schema `layout`.
+
+    A task makes one call at a time, and with a `rate` at most that many a second.
+    """
 
     download: Download
     start: date
@@ -25,28 +31,39 @@ class Requests:
     layout: pa.Schema
     group_size: int | None
     seconds: float
+    rate: float | None
+    burst: int
+    backoff: Backoff
 
     def answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One answer per symbol. Whatever goes wrong with a symbol becomes its error."""
         size = self.group_size or 1
-        for batch in batches:
-            symbols = batch.column("ticker").to_pylist()
-            for first in range(0, len(symbols), size):
-                group = symbols[first : first + size]
-                answered = self._answer_together(group) if len(group) > 1 else {}
-                yield from (answered.get(symbol) or self._answer_alone(symbol) for symbol in group)
+        with self._connected() as ask:
+            for batch in batches:
+                symbols = batch.column("ticker").to_pylist()
+                for first in range(0, len(symbols), size):
+                    group = symbols[first : first + size]
+                    answered = self._answer_together(ask, group) if len(group) > 1 else {}
+                    for symbol in group:
+                        yield answered.get(symbol) or self._answer_alone(ask, symbol)
 
     def answer_requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One call per list of `symbols`. If it fails, each of them gets its error."""
-        for batch in batches:
-            for group in batch.column("symbols").to_pylist():
+        """One request per list of `symbols`. If it fails, each of them gets its error."""
+        with self._connected() as ask:
+            for group in (group for batch in batches for group in batch["symbols"].to_pylist()):
                 try:
-                    frames = _by_symbol(self._call(group), group)
+                    frames = _by_symbol(ask(group), group)
                 except Exception as failure:
                     yield from (self._failure(symbol, failure) for symbol in group)
                 else:
                     yield from (self._readable(symbol, frame) for symbol, frame in frames.items())
 
+    @contextmanager
+    def _connected(self) -> Iterator[Ask]:
+        pacer = Pacer(TokenBucket(self.rate, self.burst) if self.rate else None, self.backoff)
+        with closing(Connection(self.download, self.seconds)) as connection:
+            yield lambda asked: pacer.request(partial(connection.call, asked, self.start, self.end))
+
     def _readable(self, symbol: str, frame: pd.DataFrame) -> pa.RecordBatch:
         """A frame that cannot be read becomes an answer without dates, which no job loads."""
         try:
@@ -54,41 +71,25 @@ class Requests:
         except Exception:
             return self._row(symbol, {})
 
-    def _answer_together(self, group: list[str]) -> dict[str, pa.RecordBatch]:
+    def _answer_together(self, ask: Ask, group: list[str]) -> dict[str, pa.RecordBatch]:
         """The answers of one joint request. What failed shows when the rest are asked alone."""
         answered = {}
         with suppress(Exception):
-            joint = self._call(group)
+            joint = ask(group)
             for symbol in group if joint.columns.nlevels > 1 else ():
                 with suppress(Exception):
                     answered[symbol] = self._row(symbol, _as_answer(_own_columns(joint, symbol)))
         return answered
 
-    def _answer_alone(self, symbol: str) -> pa.RecordBatch:
+    def _answer_alone(self, ask: Ask, symbol: str) -> pa.RecordBatch:
         try:
-            frame = self._call([symbol] if self.group_size else symbol)
+            frame = ask([symbol] if self.group_size else symbol)
             return self._row(symbol, _as_answer(_own_columns(frame, symbol)))
         except Exception as failure:
             return self._failure(symbol, failure)
 
     def _failure(self, symbol: str, failure: Exception) -> pa.RecordBatch:
-        error = f"{type(failure).__name__}: {failure}".encode(errors="backslashreplace")
-        return self._row(symbol, {"error": error.decode()})
-
-    def _call(self, asked: str | list[str]) -> pd.DataFrame:
-        """Python cannot stop a call that hangs, so it runs in a thread that can be left behind."""
-        outcome: Future = Future()
-
-        def call() -> None:
-            try:
-                outcome.set_result(self.download(asked, self.start, self.end))
-            except Exception as failure:
-                outcome.set_exception(failure)
-
-        threading.Thread(target=call, daemon=True).start()
-        if not wait([outcome], self.seconds).done:
-            raise TimeoutError(f"no answer within {self.seconds:g} s")
-        return outcome.result()
+        return self._row(symbol, {"error": described(failure)})
 
     def _row(self, symbol: str, answer: dict) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{"ticker": symbol, **answer}], self.layout)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Protocol
 
 from pyspark.cloudpickle import register_pickle_by_value
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barlake.operators.conform import union_all
-from barlake.operators.joins import keep_keys
+from barlake.operators.filters import watched_days
 from barlake.schemas import ANSWERS, BAR_COLUMNS
 from barlake.session import task_slots
-from barlake.sources import downloads
+from barlake.sources import connection, downloads, pacing
 from barlake.sources.downloads import Download
+from barlake.sources.pacing import Backoff
 from barlake.sources.replies import (
     BAR_LABELS,
     last_requests,
@@ -25,8 +27,10 @@ from barlake.sources.replies import (
 )
 from barlake.storage.scratch import fresh_path, materialize
 
-# Tasks carry that module's code with them, so executors need not have this package installed.
+# Tasks carry these modules' code with them, so executors need not have this package installed.
+register_pickle_by_value(connection)
 register_pickle_by_value(downloads)
+register_pickle_by_value(pacing)
 
 
 class Provider(Protocol):
@@ -47,32 +51,54 @@ class LiveProvider:
     """Calls a download function from the executors, once per symbol or per group of symbols.
 
     With a `group_size` the function gets lists of at most that many symbols. If a joint request
-    fails, or lacks a symbol, those symbols are asked for one by one. A call may take `seconds`.
+    fails, or lacks a symbol, those symbols are asked for one by one.
 
-    At most `connections` calls run at a time; the default is one per core. An exception becomes
-    that symbol's error. Answers are stored at once, so later steps never ask again, but a task
-    that Spark retries does, so the function must be safe to call twice.
+    At most `connections` calls run at a time; the default is one per core. A call that takes over
+    `seconds` is ended before the next begins. `calls_per_second` limits the whole cluster: each
+    connection gets an equal share, and may make a `burst` of calls after a pause. When the provider
+    is merely busy, as with HTTP 429, its connection waits and asks again as `backoff` says.
+
+    An exception that remains becomes that symbol's error. Answers are stored at once, so later
+    steps never ask again, but a task that Spark retries does, so the function must be safe to call
+    twice. It runs in a forked child of the task's process, and its answer must be picklable.
     """
 
     download: Download
     connections: int | None = None
     group_size: int | None = None
     seconds: float = 300
+    calls_per_second: float | None = None
+    burst: int = 1
+    backoff: Backoff = Backoff()
+
+    def __post_init__(self) -> None:
+        limits = self.connections, self.seconds, self.calls_per_second, self.burst
+        if any(limit is not None and limit <= 0 for limit in limits):
+            raise ValueError("connections, seconds, the rate and its burst must be above zero")
 
     def answer(self, symbols: DataFrame, start: date, end: date) -> DataFrame:
-        return self._ask(symbols, self._requests(start, end).answer_all)
+        return self._ask(symbols, start, end, downloads.Requests.answer_all)
 
     def answer_requests(self, requests: DataFrame, start: date, end: date) -> DataFrame:
-        return self._ask(requests, self._requests(start, end).answer_requests)
+        return self._ask(requests, start, end, downloads.Requests.answer_requests)
 
-    def _requests(self, start: date, end: date) -> downloads.Requests:
-        layout = to_arrow_schema(ANSWERS)
-        return downloads.Requests(self.download, start, end, layout, self.group_size, self.seconds)
-
-    def _ask(self, rows: DataFrame, ask: Callable) -> DataFrame:
+    def _ask(self, rows: DataFrame, start: date, end: date, answer: Callable) -> DataFrame:
         spark = rows.sparkSession
-        shares = rows.repartition(self.connections or task_slots(spark), *rows.columns)
-        return materialize(shares.mapInArrow(ask, ANSWERS), fresh_path(spark, "answers"))
+        tasks = self.connections or task_slots(spark)
+        requests = downloads.Requests(
+            self.download,
+            start,
+            end,
+            to_arrow_schema(ANSWERS),
+            self.group_size,
+            self.seconds,
+            rate=self.calls_per_second and self.calls_per_second / tasks,
+            burst=self.burst,
+            backoff=self.backoff,
+        )
+        shares = rows.repartition(tasks, *rows.columns)
+        answers = shares.mapInArrow(partial(answer, requests), ANSWERS)
+        return materialize(answers, fresh_path(spark, "answers"))
 
 
 @dataclass(frozen=True)
@@ -82,7 +108,7 @@ class RecordedProvider:
     replies: DataFrame
 
     def answer(self, symbols: DataFrame, start: date, end: date) -> DataFrame:
-        requests = keep_keys(last_requests(self.replies, "ticker"), symbols, "ticker")
+        requests = watched_days(last_requests(self.replies, "ticker"), symbols)
         known = latest_replies(self.replies, requests).select(*ANSWERS.names)
         unknown = symbols.join(requests, "ticker", "left_anti")
         return union_all([known, unknown.withColumn("error", F.lit("no reply"))])
