@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import defaults
-from barlake.audit import bars, copies, entries, fields, loads, revisions, trades
-from barlake.schemas import BAR_KEY
+from barlake.audit import bars, copies, entries, fields, loads, revisions, screening, trades
+from barlake.operators.trades import daily_bars
+from barlake.schemas import BAR_KEY, TRADES
 from barlake.sources.tables import read_table
 from barlake.storage.scratch import fresh_path
 
@@ -64,6 +65,19 @@ def missing_bar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.missing_bar_ranges(read_table(spark, data_dir, "bar_history"))
 
 
+def screen_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that screening the feed quarantines, with why; the others are stored as clean."""
+    folders = fresh_path(spark, "clean-trades"), fresh_path(spark, "quarantine")
+    rejected = screening.screen_trades(read_table(spark, data_dir, "ticks"), *folders)
+    return rejected.select(*TRADES.names, "reference_price", "reason")
+
+
+def screened_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars of the trades that pass screening, whose highs and lows no stray price sets."""
+    screened = screening.screened_trades(read_table(spark, data_dir, "ticks"))
+    return daily_bars(screened.where(screened["reason"].isNull()))
+
+
 def late_trade_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of trades that arrive over a minute late, by day and venue."""
     return trades.late_trade_ratio(read_table(spark, data_dir, "ticks"))
