@@ -6,6 +6,7 @@ from barlake import defaults
 from barlake.analytics import (
     backtest,
     correlation,
+    min_variance,
     payroll,
     returns,
     series,
@@ -65,6 +66,11 @@ def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_at_risk.watchlist_value_at_risk(*_lists_and_history(spark, data_dir))
 
 
+def watchlist_min_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights that would have made every watchlist least volatile, against equal ones."""
+    return min_variance.watchlist_min_variance(*_lists_and_history(spark, data_dir))
+
+
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two symbols that share a watchlist."""
     return correlation.watchlist_correlations(*_lists_and_history(spark, data_dir))

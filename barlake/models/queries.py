@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import defaults
-from barlake.models import market, suspects, volume
+from barlake.models import factors, market, suspects, volume
 from barlake.sources.tables import read_table
+from barlake.storage.scratch import fresh_path
 
 
 def market_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,12 @@ def market_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_model(read_table(spark, data_dir, "bar_history"), defaults.INDEX_FUND)
 
 
+def market_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's loadings on the market's five main factors, whose daily values are stored."""
+    history = read_table(spark, data_dir, "bar_history")
+    return factors.store_risk_factors(history, fresh_path(spark, "factor-values"))
+
+
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected volume of every bar after April, from a model fitted on the bars before."""
     history = read_table(spark, data_dir, "bar_history")

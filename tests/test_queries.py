@@ -44,10 +44,13 @@ def test_only_estimates_models_and_free_groupings_lack_sql():
     assert set(ESTIMATES) == {
         "approx_lake_redundancy",
         "approx_trade_quantiles",
+        "busy_symbols",
         "grouped_price_run",
         "hit_ratio_estimate",
+        "market_risk_factors",
         "suspect_bar_scores",
         "volume_forecast",
+        "watchlist_min_variance",
         "watchlist_value_at_risk",
     }
 
