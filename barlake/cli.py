@@ -14,20 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
 from barlake.audit.bars import validate_bars
+from barlake.audit.screening import screen_trades
 from barlake.corporate.symbols import with_current_tickers
+from barlake.models.factors import store_risk_factors
 from barlake.operators.conform import SchemaError
 from barlake.operators.filters import Watchlist, watchlist_table
+from barlake.operators.profiles import key_profile
 from barlake.plans import price_ingest, warehouse_load
 from barlake.plans.backfill import backfill_failed_runs
 from barlake.plans.grouped_run import GROUP_SIZE, grouped_price_run
 from barlake.plans.reporting import LoadError, LoadReport, reporting_failure
 from barlake.registry import ready_made_queries
 from barlake.session import Connections, open_session
+from barlake.sources.pacing import Backoff
 from barlake.sources.provider import LiveProvider
 from barlake.sources.tables import read_checked
 from barlake.storage import catalog, lake, maintenance, refiling
 from barlake.storage.files import exists
 from barlake.storage.partitioned import UnfitFolder
+from barlake.storage.refreshed import Upkeep
 from barlake.storage.scratch import scratch_scope, set_single_machine_root
 from barlake.streaming import alerts, refresh, replies, trades
 from barlake.streaming.landing import Pace
@@ -41,9 +46,11 @@ _OPTIONS = {
     "actions": {"help": "Parquet notices of splits and dividends"},
     "adjusted": {"action": "store_true", "help": "the provider has adjusted its prices already"},
     "as-of": {"type": date.fromisoformat, "help": "the last day to load, as YYYY-MM-DD"},
+    "calls-per-second": {"type": float, "help": "ask the provider at most this often in all"},
     "changes": {"help": "Parquet notices of ticker changes"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "columns": {"nargs": "+", "help": "the column names for --rows"},
+    "connections": {"type": int, "help": "the most calls at a time; default: one per core"},
     "data": {"help": "folder with one <name>.parquet per input table"},
     "database": {"default": warehouse_load.DATABASE, "help": "default: %(default)s"},
     "end": {"type": date.fromisoformat, "help": "the last day, as YYYY-MM-DD"},
@@ -51,22 +58,26 @@ _OPTIONS = {
     "files-per-batch": {"type": int, "help": "take in at most this many files at a time"},
     "group-size": {"type": int, "help": "ask for lists of at most this many symbols"},
     "history": {"help": "a Parquet download of the full, unadjusted history"},
+    "keep-at-least": {"type": float, "help": "refuse a version with under this share of the rows"},
     "lake": {"help": "folder of the price lake"},
     "landed": {"help": "Parquet bars that carry their load_id"},
     "landing": {"help": "folder in which Parquet files land"},
     "name": {"help": "a query, as the list command shows them"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "profile": {"help": "the source's busiest symbols, as profile-symbols stores them"},
     "provider": {"help": "a download function, as module:function"},
     "quarantine": {"help": "folder for what is turned away"},
     "replies": {"help": "Parquet replies of the provider"},
+    "retries": {"type": int, "default": Backoff.retries, "help": "when the provider is busy"},
     "rows": {"type": json.loads, "help": 'rows as JSON, such as [["Ada", "Data", 4200]]'},
     "runs": {"help": "the Parquet log of the daily job"},
     "source": {"help": "the Parquet file or folder to load"},
-    "spare-files": {"type": int, "default": 0, "help": "only symbols with this many spare files"},
+    "spare-files": {"type": int, "help": "merge only the symbols with this many spare files"},
     "start": {"type": date.fromisoformat, "help": "the first day, as YYYY-MM-DD"},
     "symbol": {"help": "the ticker of the source's bars"},
     "symbols": {"nargs": "+", "help": "the watched symbols"},
     "table": {"help": "the table's name"},
+    "tail-batches": {"type": int, "help": "fold batches into the snapshot this many at a time"},
     "target": {"help": "folder to write to"},
     "trades": {"help": "Parquet trades"},
     "watchlist": {"help": "Parquet rows whose ticker column names the watched symbols"},
@@ -95,27 +106,29 @@ def _ingest_replies(spark: SparkSession, args: Arguments) -> None:
 
 @_job(
     "ingest-provider watchlist|symbols provider as-of? target quarantine? adjusted? changes? "
-    "group-size?"
+    "group-size? connections? calls-per-second? retries?"
 )
 def _ingest_provider(spark: SparkSession, args: Arguments) -> None:
     """Download the month up to today or --as-of, by symbol or in groups, and append it."""
-    provider = LiveProvider(pkgutil.resolve_name(args.provider), group_size=args.group_size)
     watchlist, as_of = watchlist_table(spark, _watchlist(spark, args)), args.as_of or date.today()
     if args.changes:
         changes = read_checked(spark, args.changes, schemas.SYMBOL_CHANGES)
         watchlist = with_current_tickers(watchlist, changes, as_of)
     report = price_ingest.ingest_from_provider(
-        spark, watchlist, provider, as_of, args.target, adjusted=args.adjusted
+        spark, watchlist, _provider(args), as_of, args.target, adjusted=args.adjusted
     )
     _keep_rejects(report, args)
 
 
-@_job("ingest-groups watchlist|symbols provider as-of? target group-size? output?")
+@_job(
+    "ingest-groups watchlist|symbols provider as-of? target output? "
+    "group-size? connections? calls-per-second? retries?"
+)
 def _ingest_groups(spark: SparkSession, args: Arguments) -> None:
     """Download the month up to today or --as-of in groups, append it, and report each symbol."""
-    download, size = pkgutil.resolve_name(args.provider), args.group_size or GROUP_SIZE
+    provider, size = _provider(args), args.group_size or GROUP_SIZE
     watchlist = _watchlist(spark, args)
-    _present(grouped_price_run(spark, watchlist, download, args.target, args.as_of, size), args)
+    _present(grouped_price_run(spark, watchlist, provider, args.target, args.as_of, size), args)
 
 
 @_job("ingest-wide symbols source target quarantine?")
@@ -131,11 +144,18 @@ def _ingest_symbol(spark: SparkSession, args: Arguments) -> None:
     price_ingest.ingest_single_symbol(args.symbol, spark.read.parquet(args.source), args.target)
 
 
-@_job("ingest-bars watchlist|symbols as-of source target")
+@_job("ingest-bars watchlist|symbols as-of source target profile?")
 def _ingest_bars(spark: SparkSession, args: Arguments) -> None:
     """Append the trailing month of a table with a row per symbol and day to the lake."""
     bars = spark.read.parquet(args.source)
-    price_ingest.ingest_bars(_watchlist(spark, args), args.as_of, bars, args.target)
+    profile = spark.read.parquet(args.profile) if args.profile else None
+    price_ingest.ingest_bars(_watchlist(spark, args), args.as_of, bars, args.target, profile)
+
+
+@_job("profile-symbols source output?")
+def _profile_symbols(spark: SparkSession, args: Arguments) -> None:
+    """Sketch which symbols have most of a table's rows, for later joins with large watchlists."""
+    _present(key_profile(read_checked(spark, args.source, schemas.SYMBOLS), "ticker"), args)
 
 
 @_job("ingest-trades watchlist|symbols as-of trades target")
@@ -172,21 +192,37 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     log.info("quarantined %d bars", validate_bars(history, args.target, args.quarantine).count())
 
 
-@_job("warehouse-load source|rows columns? database? table?")
+@_job("screen-trades trades target quarantine")
+def _screen_trades(spark: SparkSession, args: Arguments) -> None:
+    """Split a trade feed into clean trades and those that are unusable or far from their like."""
+    ticks = read_checked(spark, args.trades, schemas.TICKS)
+    log.info("quarantined %d trades", screen_trades(ticks, args.target, args.quarantine).count())
+
+
+@_job("risk-factors history target output?")
+def _risk_factors(spark: SparkSession, args: Arguments) -> None:
+    """Store the daily values of the market's main factors, and report each symbol's loadings."""
+    history = read_checked(spark, args.history, schemas.HISTORY)
+    _present(store_risk_factors(history, args.target), args)
+
+
+@_job("warehouse-load source|rows columns? database? table? keep-at-least?")
 def _warehouse_load(spark: SparkSession, args: Arguments) -> None:
     """Publish rows as a managed table and read it back."""
     _warn_without_metastore(spark)
     rows = spark.read.parquet(args.source) if args.source else args.rows
     table = args.table or warehouse_load.TABLE
-    warehouse_load.load_warehouse(spark, rows, args.columns, database=args.database, table=table)
+    warehouse_load.load_warehouse(
+        spark, rows, args.columns, database=args.database, table=table, check=_check(args)
+    )
 
 
-@_job("publish lake database? table?")
+@_job("publish lake database? table? keep-at-least?")
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the lake to SQL readers as a managed table, partitioned by ticker."""
     _warn_without_metastore(spark)
-    table = args.table or catalog.PRICE_TABLE
-    catalog.publish_prices(lake.read_lake(spark, args.lake), args.database, table)
+    bars, table = lake.read_lake(spark, args.lake), args.table or catalog.PRICE_TABLE
+    catalog.publish_prices(bars, args.database, table, check=_check(args))
 
 
 @_job("register lake database? table?")
@@ -199,7 +235,7 @@ def _register(spark: SparkSession, args: Arguments) -> None:
 @_job("compact lake spare-files?")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Drop identical copies from the lake and merge its small files."""
-    rows = maintenance.compact_lake(spark, args.lake, spare_files=args.spare_files)
+    rows = maintenance.compact_lake(spark, args.lake, spare_files=args.spare_files or 0)
     log.info("wrote %d rows", rows)
 
 
@@ -226,10 +262,18 @@ def _refile(spark: SparkSession, args: Arguments) -> None:
     log.info("wrote %d rows", refiling.refile_renamed_symbols(spark, args.lake, changes))
 
 
-@_job("daily-refresh landing target checkpoint every? files-per-batch?")
+@_job("daily-refresh landing target checkpoint every? files-per-batch? tail-batches? spare-files?")
 def _daily_refresh(spark: SparkSession, args: Arguments) -> None:
-    """Append each landed load to the lake exactly once."""
-    refresh.daily_refresh(spark, args.landing, args.target, args.checkpoint, _pace(args))
+    """Append each landed load to the lake exactly once, and keep its newest bars at hand."""
+    given = {"tail_batches": args.tail_batches, "spare_files": args.spare_files}
+    upkeep = Upkeep(**{name: value for name, value in given.items() if value is not None})
+    refresh.daily_refresh(spark, args.landing, args.target, args.checkpoint, _pace(args), upkeep)
+
+
+@_job("newest-bars lake output?")
+def _newest_bars(spark: SparkSession, args: Arguments) -> None:
+    """Read the newest bar per symbol and day from a lake that daily-refresh fills."""
+    _present(refresh.read_newest(spark, args.lake), args)
 
 
 @_job("stream-upsert landing target checkpoint every? files-per-batch?")
@@ -293,7 +337,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         with reporting_failure(f"run {args.command}"), _working_space():
             _require_lake(spark, getattr(args, "lake", None))
             args.run(spark, args)
-    except (LoadError, SchemaError, UnfitFolder) as failure:
+    except (LoadError, SchemaError, UnfitFolder, catalog.RefusedVersion) as failure:
         log.error("%s", failure.__cause__ or failure)
         return 1
     return 0
@@ -351,6 +395,20 @@ def _watchlist(spark: SparkSession, args: Arguments) -> Watchlist:
     return args.symbols or read_checked(spark, args.watchlist, schemas.SYMBOLS)
 
 
+def _provider(args: Arguments) -> LiveProvider:
+    return LiveProvider(
+        pkgutil.resolve_name(args.provider),
+        args.connections,
+        args.group_size,
+        calls_per_second=args.calls_per_second,
+        backoff=Backoff(retries=args.retries),
+    )
+
+
+def _check(args: Arguments) -> catalog.Check | None:
+    return catalog.keeps_at_least(args.keep_at_least) if args.keep_at_least else None
+
+
 def _pace(args: Arguments) -> Pace:
     return Pace(args.files_per_batch, args.every)
 

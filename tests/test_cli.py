@@ -9,6 +9,7 @@ import pytest
 
 import barlake
 from barlake.cli import main
+from barlake.operators.versions import newest_bars
 from barlake.schemas import SYMBOL_CHANGES
 from barlake.sources.replies import ADJUSTABLE
 from barlake.storage.lake import read_lake
@@ -36,17 +37,23 @@ def run(spark, awkward_dir, tmp_path):
     [
         "ingest-replies --watchlist @watchlists --replies @provider_replies --quarantine %rejects",
         f"ingest-provider --symbols A B --provider {__name__}:made_up_download --as-of 2024-05-31",
+        f"ingest-groups --symbols A B --provider {__name__}:made_up_download --as-of 2024-05-31 "
+        "--group-size 2 --connections 1 --calls-per-second 50 --retries 1",
         "ingest-wide --symbols ZUQA YBRO --source @wide_frames --quarantine %rejects",
         "ingest-symbol --symbol A --source @bar_history",
         "ingest-bars --watchlist @watchlists --as-of 2024-05-31 --source @bar_history",
         "ingest-trades --symbols ZUQA --as-of 2024-05-31 --trades @ticks",
         "backfill --symbols ZUQA --runs @load_runs --landed @landed_bars --history @bar_history",
         "validate --history @bar_history --quarantine %quarantine",
+        "screen-trades --trades @ticks --quarantine %quarantine",
+        "risk-factors --history @bar_history --output %loadings",
         "daily-refresh --landing @landed_* --checkpoint %checkpoint",
         "stream-upsert --landing @landed_* --checkpoint %checkpoint --files-per-batch 1",
         "stream-replies --landing @provider_* --checkpoint %checkpoint --quarantine %bad",
         "stream-bars --landing @tick* --checkpoint %checkpoint",
         "stream-last-trade --landing @tick* --checkpoint %checkpoint",
+        "stream-alerts --landing @tick* --checkpoint %checkpoint --watchlist @watchlists "
+        "--history @bar_history --actions @corporate_actions",
     ],
     ids=lambda line: line.split()[0],
 )
@@ -60,8 +67,12 @@ def test_a_lake_is_loaded_maintained_and_published(spark, run, folder):
     for line in (
         "ingest-wide --symbols ZUQA QEVU --source @wide_frames --target %lake",
         "ingest-wide --symbols ZUQA --source @wide_frames --target %lake",
+        "profile-symbols --source @bar_history --output %profile",
+        "ingest-bars --watchlist @watchlists --as-of 2024-05-31 --source @bar_history "
+        "--profile %profile --target %lake",
         "unify-volume --lake %lake",
         f"reload-splits --lake %lake --actions @corporate_actions --history @bar_history {may}",
+        "refile --lake %lake --changes @symbol_changes",
         "compact --lake %lake --spare-files 1",
         "compact --lake %lake",
         "upsert --lake %lake --landed @landed_bars --target %prices",
@@ -88,6 +99,20 @@ def test_literal_rows_reach_the_warehouse(spark, run, caplog):
     assert "without a metastore" in caplog.text
 
 
+def test_a_version_that_has_shrunk_fails_the_job_and_is_not_published(spark, run):
+    line = "warehouse-load --columns number --database guarded --keep-at-least 0.9 --rows"
+    assert [run(f"{line} {rows}") for rows in ("[[1],[2]]", "[[3]]")] == [0, 1]
+    assert_rows(spark.table("guarded.employees"), [(1,), (2,)])
+
+
+def test_the_newest_bars_of_a_refreshed_lake_are_read(spark, run, awkward_dir, folder):
+    refresh = "daily-refresh --landing @landed_* --checkpoint %checkpoint --tail-batches 2"
+    assert run(f"{refresh} --spare-files 4 --target %lake") == 0
+    assert run("newest-bars --lake %lake --output %newest") == 0
+    landed = spark.read.parquet(f"{awkward_dir}/landed_bars.parquet")
+    assert_rows(spark.read.parquet(folder("newest")), newest_bars(landed))
+
+
 def test_a_query_is_shown_or_written(spark, run, awkward_dir, folder, capsys):
     assert run(f"query --name hit_ratio --data {awkward_dir}") == 0
     assert "samples" in capsys.readouterr().out
