@@ -11,6 +11,7 @@ from barlake.llm.exact_dedup import mark_exact_copies
 from barlake.llm.minhash import MinHash
 from barlake.llm.near_dedup import near_duplicates
 from barlake.llm.pii_patterns import KINDS
+from barlake.llm.simhash import SimHash, simhash_duplicates
 from barlake.sources.tables import read_table
 from barlake.storage.scratch import fresh_path
 
@@ -35,6 +36,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(_documents(spark, sf_dir), MinHash(threshold=0.85))
 
 
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group at four differing bits."""
+    return simhash_duplicates(_documents(spark, sf_dir), SimHash(width=4, distance=4))
+
+
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and of which item."""
     return mark_contaminated(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))

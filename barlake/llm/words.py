@@ -59,6 +59,12 @@ def bounds_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def places_in_runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of consecutive runs of these lengths, its run and its place in that run."""
+    runs = np.repeat(np.arange(len(counts)), counts)
+    return runs, np.arange(len(runs)) - bounds_of(counts)[runs]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order. For hashes this is faster than `np.unique`."""
     ordered = np.sort(values)
@@ -74,7 +80,12 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 
 def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch, between values, into even parts of about `size` bytes at most."""
-    ends = np.cumsum(pc.binary_length(values).to_numpy() + 1)
+    return even_parts(pc.binary_length(values).to_numpy() + 1, size)
+
+
+def even_parts(weights: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut a sequence of positive weights into even parts that weigh about `size` at most."""
+    ends = np.cumsum(weights)
     if len(ends):
         parts = -(-int(ends[-1]) // size)
         cuts = np.searchsorted(ends, np.arange(1, parts) * ends[-1] // parts, "right")
