@@ -1,5 +1,6 @@
 """Write web pages to WARC archives, with each payload stored once, and read archives."""
 
+import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from barlake.llm.frames import stored, whole_text
 from barlake.llm.warc_source import SCHEMA, WarcDataSource
 from barlake.operators.joins import spread_join
+from barlake.session import object_stores
 from barlake.storage.files import absolute
 from barlake.storage.scratch import scratch_scope
 
@@ -48,23 +50,37 @@ def write_warc(
         originals = stored(originals.where(F.col("copies") > 1).drop("copies"), "originals")
         placed = spread_join(rows, originals, "sha1", "left", spread_by=["page_id", "url"])
         writer = _records(placed, captured or datetime.now(UTC)).write.format("warc")
-        writer.mode("append").save(absolute(spark, path))
+        writer.option("stores", _store_settings(spark)).mode("append").save(absolute(spark, path))
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str | None = None,
+) -> DataFrame:
     """The records of one archive, or of all under a folder, with the named columns or all.
 
-    Without the column `payload` no payload is inflated. Spark remembers the filters that it has
-    pushed into one load, so call this again for each side of a union or join of the same archives.
+    `where` is a condition on those columns. What it says about headers is pushed into the reader,
+    which inflates no payload of a record that fails it, and none at all without the column
+    `payload`. Spark decides on that when it plans a query, so `where` switches the setting
+    `spark.sql.python.filterPushdown.enabled` on for the session.
+
+    The result can be filtered, joined and stacked with itself freely. Such later filters are
+    applied after the read, since Spark would let all uses of one load share the last one pushed.
     """
     schema = StructType.fromDDL(SCHEMA)
     wanted = list(columns or schema.names)
-    reader = _with_data_source(spark).read.format("warc")
-    reader = reader.schema(StructType([f for f in schema if f.name in ("file", *wanted)]))
+    reader = _with_data_source(spark).read.format("warc").option("stores", _store_settings(spark))
+    reader = reader.schema(StructType([field for field in schema if field.name in wanted]))
     size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    loaded = reader.option("partitionBytes", size).load(absolute(spark, path))
-    # This always holds. It makes every query push its own filters, in place of the last one's.
-    return loaded.where(F.col("file").isNotNull()).select(*wanted)
+    reader = reader.options(partitionBytes=size, pushFilters=where is not None)
+    loaded = reader.load(absolute(spark, path))
+    if where is not None:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+        # The second condition always holds. It is not deterministic, so no filter moves past it.
+        loaded = loaded.where(where).where(F.spark_partition_id() >= 0)
+    return loaded.select(*wanted)
 
 
 def base32(hexadecimal: Column) -> Column:
@@ -79,11 +95,14 @@ def page_id_of(record_id: Column) -> Column:
 
 
 def _with_data_source(spark: SparkSession) -> SparkSession:
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     return spark
 
 
+def _store_settings(spark: SparkSession) -> str:
+    return json.dumps(object_stores(spark).settings)
+
+
 def _records(placed: DataFrame, captured: datetime) -> DataFrame:
     def record_id(page_id: str) -> Column:
         return F.concat(F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))

@@ -17,7 +17,7 @@ _GZIP = b"\x1f\x8b"
 # A gzip header with the flag for extra fields, and one field of the member's two sizes.
 _MEMBER_START = _GZIP + b"\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _MEMBER_HEAD = len(_MEMBER_START) + 8
-_LONGEST_LINE = 1 << 20
+_LONGEST_VERSION_LINE = 1 << 10
 _LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 
 
@@ -43,7 +43,7 @@ class Record:
 
     def __init__(self, stream: BinaryIO):
         self._stream = stream
-        self.headers = _fields(lambda: stream.readline(_LONGEST_LINE))
+        self.headers = _fields(stream.readline)
         if not self.headers.get("content-length", "").isdecimal():
             raise WarcError("a record has no valid Content-Length")
         self.unread = int(self.headers["content-length"])
@@ -64,7 +64,7 @@ class Record:
         return rest
 
     def _line(self) -> bytes:
-        line = self._stream.readline(min(self.unread, _LONGEST_LINE))
+        line = self._stream.readline(self.unread)
         self.unread -= len(line)
         return line
 
@@ -103,8 +103,8 @@ def _consecutive(stream: BinaryIO) -> Iterator[Record]:
 
 
 def _next_record(stream: BinaryIO) -> Record | None:
-    while line := stream.readline(_LONGEST_LINE):
-        if line.startswith(b"WARC/"):
+    while line := stream.readline(_LONGEST_VERSION_LINE):
+        if line.startswith(b"WARC/") and line.endswith(b"\n"):
             return Record(stream)
         if line.strip():
             raise WarcError(f"expected a record, found {line[:40]!r}")

@@ -1,16 +1,16 @@
 """The data source `warc`, which reads and writes web archives.
 
-Reading plans one partition per group of files. Filters on the record type and the other header
-columns are pushed down and decided before a block is touched, and a payload is inflated only if
-its record passes and the schema has the column `payload`.
+Reading plans one partition per group of files. With the option `pushFilters`, filters on the record
+type and the other header columns are decided before a block is touched. A payload is inflated only
+if its record passes and the schema has the column `payload`.
 
 Files are opened through PyArrow, so a path must be local to all executors or name a store that
-PyArrow knows, such as s3://, gs:// or hdfs://.
+PyArrow knows, such as s3a://, gs:// or hdfs://.
 """
 
 import io
+import json
 import operator
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barlake.llm.warc_format import Record, WarcError, compressed_record, records
+from barlake.storage.stores import ObjectStores
 
 # The columns that each hold one header field.
 HEADER_COLUMNS = {
@@ -57,6 +58,8 @@ _COMPARISONS = {
 class WarcDataSource(ds.DataSource):
     """Options: `path`, and `partitionBytes` for reading or `fileBytes` and `level` for writing.
 
+    `stores` may hold, as JSON, the S3A settings that say where an object store is.
+
     A reader may be given any subset of the schema. A damaged archive fails the read and is named.
     A writer takes rows of `headers`, a map of WARC fields, and `block`, and only ever adds files.
     """
@@ -70,13 +73,18 @@ class WarcDataSource(ds.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         size = int(self.options.get("partitionBytes", _FILE_BYTES))
-        return WarcReader(self.options["path"], to_arrow_schema(schema), size)
+        kind = FilteringWarcReader if self.options.get("pushFilters") == "true" else WarcReader
+        return kind(self._stores(), self.options["path"], to_arrow_schema(schema), size)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("archives are never overwritten; write in the mode append")
         size = int(self.options.get("fileBytes", _FILE_BYTES))
-        return WarcWriter(self.options["path"], size, int(self.options.get("level", 3)))
+        level = int(self.options.get("level", 3))
+        return WarcWriter(self._stores(), self.options["path"], size, level)
+
+    def _stores(self) -> ObjectStores:
+        return ObjectStores(json.loads(self.options.get("stores", "{}")))
 
 
 @dataclass
@@ -90,17 +98,14 @@ class _Written(ds.WriterCommitMessage):
 
 
 class WarcReader(ds.DataSourceReader):
-    def __init__(self, path: str, layout: pa.Schema, partition_bytes: int):
-        self._path, self._layout, self._partition_bytes = path, layout, partition_bytes
+    def __init__(self, stores: ObjectStores, path: str, layout: pa.Schema, partition_bytes: int):
+        self._stores, self._path = stores, path
+        self._layout, self._partition_bytes = layout, partition_bytes
         self._filters: list[ds.Filter] = []
 
-    def pushFilters(self, filters: list[ds.Filter]) -> list[ds.Filter]:
-        self._filters = list(filter(_is_on_headers, filters))
-        return [condition for condition in filters if not _is_on_headers(condition)]
-
     def partitions(self) -> list[_Files]:
         """Whole files, the largest first, packed into groups of at most `partitionBytes`."""
-        system, root = _locate(self._path)
+        system, root = self._stores.locate(self._path)
         found = [system.get_file_info(root)]
         if not found[0].is_file:
             listed = system.get_file_info(fs.FileSelector(root, recursive=True))
@@ -114,7 +119,7 @@ class WarcReader(ds.DataSourceReader):
         return groups
 
     def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
-        system, _ = _locate(self._path)
+        system, _ = self._stores.locate(self._path)
         rows, size = [], 0
         for path in partition.paths:
             for row in self._rows(system, path):
@@ -147,14 +152,22 @@ class WarcReader(ds.DataSourceReader):
         return columns
 
 
+class FilteringWarcReader(WarcReader):
+    """Spark accepts this reader only where filter pushdown for Python sources is switched on."""
+
+    def pushFilters(self, filters: list[ds.Filter]) -> list[ds.Filter]:
+        self._filters = list(filter(_is_on_headers, filters))
+        return [condition for condition in filters if not _is_on_headers(condition)]
+
+
 class WarcWriter(ds.DataSourceArrowWriter):
     """Tasks write under names that readers ignore, and only committed attempts are renamed."""
 
-    def __init__(self, path: str, file_bytes: int, level: int):
-        self._path, self._file_bytes, self._level = path, file_bytes, level
+    def __init__(self, stores: ObjectStores, path: str, file_bytes: int, level: int):
+        self._stores, self._path, self._file_bytes, self._level = stores, path, file_bytes, level
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        system, root = _locate(self._path)
+        system, root = self._stores.locate(self._path)
         members = (
             compressed_record(dict(headers.as_py()), block.as_py() or b"", self._level)
             for batch in iterator
@@ -171,19 +184,12 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return _Written(names)
 
     def commit(self, messages: list[_Written]) -> None:
-        system, root = _locate(self._path)
+        system, root = self._stores.locate(self._path)
         system.create_dir(root)
         for name in (name for message in messages for name in message.names):
             system.move(f"{name}.open", name)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop writes local paths as file:/..., unescaped, and calls the S3 scheme s3a."""
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-
-
 def _is_on_headers(condition: ds.Filter) -> bool:
     if isinstance(condition, ds.Not):
         return _is_on_headers(condition.child)

@@ -1,13 +1,20 @@
 import base64
 import gzip
 import hashlib
+import json
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyarrow import fs
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from barlake.llm.warc import page_id_of, read_warc, write_warc
 from barlake.llm.warc_format import compressed_record
+from barlake.llm.warc_source import WarcDataSource
+from barlake.session import overridden
 from tests.compare import assert_rows
 from tests.llm.corpus import text_of
 
@@ -61,9 +68,10 @@ def test_archives_of_other_writers_and_pushed_filters(spark, tmp_path):
 
     columns = ["record_type", "target_uri", "refers_to", "payload"]
     archives = read_warc(spark, str(tmp_path), columns)
-    wanted = archives.where("record_type IN ('resource', 'x') AND target_uri NOT LIKE 'http%'")
-    assert_rows(wanted, [("resource", "x:b", None, b"two")] * 3)
-    assert archives.where("refers_to != 'x'").count() == 0
+    wanted = "record_type IN ('resource', 'x') AND target_uri NOT LIKE 'http%'"
+    for filtered in (archives.where, partial(read_warc, spark, str(tmp_path), columns)):
+        assert_rows(filtered(wanted), [("resource", "x:b", None, b"two")] * 3)
+        assert filtered("refers_to != 'x'").count() == 0
     assert archives.count() == 6
 
 
@@ -76,7 +84,45 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(damaged + sound)
 
     assert_rows(read_warc(spark, str(tmp_path), ["record_type"]), [("resource",), ("metadata",)])
-    metadata = read_warc(spark, str(tmp_path)).where("record_type = 'metadata'")
+    metadata = read_warc(spark, str(tmp_path), where="record_type = 'metadata'")
     assert_rows(metadata.select("payload"), [(b"fine",)])
     with pytest.raises(Exception, match=r"a\.warc\.gz"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("where", [None, "target_uri != 'left out'"])
+def test_one_read_serves_both_sides_of_a_union_or_join(spark, folder, where):
+    pages = [(1, "a", "same"), (2, "b", "same"), (3, "c", "other")]
+    write_warc(spark.createDataFrame(pages, "page_id int, url string, html string"), folder("a"))
+    archives = read_warc(spark, folder("a"), where=where)
+    responses, revisits = (archives.where(f"record_type = '{t}'") for t in ("response", "revisit"))
+    assert_rows(responses.union(revisits).select("target_uri"), ["a", "b", "c"])
+    originals = responses.select(F.col("record_id").alias("refers_to"), "payload")
+    resolved = revisits.drop("payload").join(originals, "refers_to")
+    assert_rows(resolved.select("target_uri", "payload"), [("b", b"same")])
+
+
+def test_a_very_long_header_comes_back_whole(spark, tmp_path):
+    url = "http://a/" + "x:" * 2**20
+    (tmp_path / "a.warc.gz").write_bytes(compressed_record({"WARC-Target-URI": url}, b"", 1))
+    (record,) = read_warc(spark, str(tmp_path), ["headers"]).collect()
+    assert record.headers == {"warc-target-uri": url, "content-length": "0"}
+
+
+def test_the_sessions_store_endpoint_reaches_reader_and_writer(spark, tmp_path):
+    # A made-up address, which nothing connects to.
+    with overridden(spark, {"fs.s3a.endpoint": "http://s3.example:9000"}):
+        with patch.object(DataFrameReader, "option", autospec=True) as option:
+            option.side_effect = lambda reader, *_: reader
+            schema = read_warc(spark, str(tmp_path)).schema
+    stores = dict(call.args[1:] for call in option.call_args_list)["stores"]
+    assert json.loads(stores)["fs.s3a.endpoint"] == "http://s3.example:9000"
+
+    source = WarcDataSource({"path": "s3a://crawl/may", "stores": stores})
+    local = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    with patch.object(fs, "S3FileSystem", return_value=local) as client:
+        source.writer(schema, overwrite=False).commit([])
+        source.reader(schema).partitions()
+    assert (tmp_path / "crawl" / "may").is_dir()
+    endpoints = [call.kwargs["endpoint_override"] for call in client.mock_calls]
+    assert endpoints == ["s3.example:9000"] * 2
