@@ -16,6 +16,7 @@ from barlake.llm.words import run_starts
 from barlake.session import shuffle_partitions
 
 MAX_BYTES = 64 << 20
+BITS_PER_HASH = 16
 
 _BITS_SET = 5
 _WORDS_PER_TASK = 1_000_000
@@ -27,9 +28,11 @@ def filter_of_all(hashes: DataFrame, count: int, max_bytes: int = MAX_BYTES) ->
     return _build(hashes, count, "once", _filter_words(128 * count, max_bytes))
 
 
-def filter_of_repeated(hashes: DataFrame, count: int, max_bytes: int = MAX_BYTES) -> Broadcast:
+def filter_of_repeated(
+    hashes: DataFrame, count: int, max_bytes: int = MAX_BYTES, bits: int = BITS_PER_HASH
+) -> Broadcast:
     """A filter of the values that occur more than once: it holds the bits that were set twice."""
-    return _build(hashes, count, "twice", _filter_words(16 * count, max_bytes))
+    return _build(hashes, count, "twice", _filter_words(bits * count, max_bytes))
 
 
 def may_hold(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -1,43 +1,80 @@
 """Find texts that are equal but for white space, shuffling only the rows that may be copies.
 
-The first pass builds a Bloom filter of the digests that occur more than once. In the second, a row
-whose digest is not in the filter is certain to be alone and passes straight through. The others
-are grouped by their full SHA-256, so a false positive costs time and changes no result.
+Each text is hashed once. A first pass over the digests builds a Bloom filter of those that occur
+more than once. In the second, a row whose digest is not in the filter is certain to be alone and
+passes straight through. The others are grouped by their full SHA-256, so a false positive costs
+time and changes no result.
 """
 
 import hashlib
+import math
+from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.bloom import MAX_BYTES, filter_of_repeated, may_hold
+from barlake.functions.names import named
+from barlake.llm.bloom import BITS_PER_HASH, MAX_BYTES, filter_of_repeated, may_hold
 from barlake.llm.frames import boxed, per_batch, stored, unboxed, whole_text
 from barlake.llm.words import WHITE_SPACE, as_bytes
 from barlake.operators.joins import spread_join
+from barlake.storage.scratch import fresh_path, scratch_scope
 
 
-def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_BYTES) -> DataFrame:
+def mark_exact_copies(
+    docs: DataFrame,
+    max_filter_bytes: int = MAX_BYTES,
+    bits_per_row: int = BITS_PER_HASH,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Every row, with `keep_id`, `group_size`, `kept` and the `text_sha256` of its bare text.
 
     Of equal texts the longest in code points stays, then the one with the smallest `doc_id`; a null
     id comes last. Exactly one row of a group is kept, also if rows are repeated. Null, empty and
-    blank texts form one group.
+    blank texts form one group. Name the `columns` to pass on if the text need not be among them.
 
-    The filter takes two bytes per row, up to `max_filter_bytes`. Beyond that more rows are
-    shuffled, and in the end all of them.
+    Filters take `bits_per_row` at any size. Where that is more than `max_filter_bytes`, digests are
+    divided into ranges that have a filter each, and only one filter exists at a time.
     """
-    digested = boxed(
-        docs,
-        doc_id=F.col("doc_id"),
-        length=F.length(whole_text()),
-        digest=per_batch(_digests, "string", whole_text()),
-    )
-    key = F.xxhash64("digest")
-    repeated = filter_of_repeated(digested.select(key), docs.count(), max_filter_bytes)
-    probe = per_batch(lambda k: pa.array(may_hold(repeated.value, k.to_numpy())), "boolean", key)
-    probed = digested.withColumn("suspect", probe)
+    spark, count = docs.sparkSession, docs.count()
+    ranges = max(math.ceil(count * bits_per_row / (8 * max_filter_bytes)), 1)
+    passed_on = list(map(named, columns)) if columns else ["*"]
+    digested = docs.select(
+        F.struct(*passed_on).alias("row"),
+        "doc_id",
+        F.length(whole_text()).alias("length"),
+        per_batch(_digests, "string", whole_text()).alias("digest"),
+    ).withColumns({"key": F.xxhash64("digest"), "range": F.pmod(F.hash("digest"), F.lit(ranges))})
+
+    result = fresh_path(spark, "exact-copies")
+    with scratch_scope():
+        path = fresh_path(spark, "digests")
+        digested.write.partitionBy("range").parquet(path, compression="zstd")
+        digested = spark.read.schema(digested.schema).parquet(path)
+        for number in range(ranges):
+            rows = digested.where(F.col("range") == number)
+            size = count // ranges, max_filter_bytes, bits_per_row
+            repeated = filter_of_repeated(rows.select("key"), *size)
+            with scratch_scope():
+                marked = _marked(rows, repeated)
+                marked.write.parquet(result, mode="append", compression="zstd")
+            repeated.destroy()
+    return spark.read.schema(marked.schema).parquet(result)
+
+
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """The rows that `mark_exact_copies` keeps, with their own columns."""
+    marked = mark_exact_copies(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    return unboxed(marked.where("kept"))
 
+
+def _marked(rows: DataFrame, repeated: Broadcast) -> DataFrame:
+    def probe(keys: pa.Array) -> pa.Array:
+        return pa.array(may_hold(repeated.value, keys.to_numpy()))
+
+    probed = rows.withColumn("suspect", per_batch(probe, "boolean", F.col("key")))
     alone = unboxed(
         probed.where(~F.col("suspect")),
         keep_id=F.col("doc_id"),
@@ -48,12 +85,6 @@ def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_BYTES) -> Dat
     return alone.union(_decide_groups(probed.where("suspect")))
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows that `mark_exact_copies` keeps, with their own columns."""
-    marked = mark_exact_copies(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    return unboxed(marked.where("kept"))
-
-
 def _decide_groups(suspects: DataFrame) -> DataFrame:
     # Stored row numbers tell repeated rows apart, and do not change when a task is run again.
     suspects = stored(suspects.withColumn("number", F.monotonically_increasing_id()), "suspects")

@@ -48,7 +48,7 @@ def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the one that stays of those whose text is equal but for white space."""
-    return mark_exact_copies(_documents(spark, sf_dir)).drop("text")
+    return mark_exact_copies(_documents(spark, sf_dir), columns=["doc_id"])
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,12 +117,12 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = fresh_path(spark, "archives")
     warc.write_warc(read_table(spark, sf_dir, "pages"), path)
     columns = ("record_type", "record_id", "refers_to", "payload_digest", "http_headers", "payload")
-    records = warc.read_warc(spark, path, columns)
+    records = warc.read_warc(spark, path, columns, "record_type IN ('response', 'revisit')")
     # A response is measured on its payload. A revisit has only what its headers say.
     revisit = F.col("record_type") == "revisit"
     size = F.when(revisit, F.col("http_headers")["content-length"]).otherwise(F.length("payload"))
     stated = F.substring_index("payload_digest", ":", -1)
-    return records.where(F.col("record_type").isin("response", "revisit")).select(
+    return records.select(
         warc.page_id_of(F.col("record_id")).alias("page_id"),
         size.cast("bigint").alias("payload_bytes"),
         F.when(revisit, stated).otherwise(warc.base32(F.sha1("payload"))).alias("payload_digest"),

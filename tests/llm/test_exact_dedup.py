@@ -1,9 +1,11 @@
 import hashlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.llm import exact_dedup
 from barlake.llm.bloom import MAX_BYTES, filter_of_repeated, may_hold
 from barlake.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from tests.compare import assert_rows
@@ -14,12 +16,12 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("filter_bytes", [MAX_BYTES, 8])
-def test_the_longest_copy_stays_however_full_the_filter_is(spark, no_broadcasts, filter_bytes):
+@pytest.mark.parametrize("bytes_and_bits", [(MAX_BYTES, 16), (16, 1)])
+def test_the_longest_copy_stays_however_full_the_filter_is(spark, no_broadcasts, bytes_and_bits):
     long = "é" * 300_000
     rows = [(1, "ab"), (3, "a\tb"), (2, "a b"), (None, "a\nb"), (4, "a b"), (5, None), (6, "")]
     rows += [(7, " \x0b"), (8, long), (8, long), *((n, f"text {n}") for n in range(10, 200))]
-    marked = mark_exact_copies(documents(spark, rows), filter_bytes)
+    marked = mark_exact_copies(documents(spark, rows), *bytes_and_bits)
     assert_rows(
         marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "digest"),
         [
@@ -47,3 +49,26 @@ def test_the_filter_holds_all_repeated_hashes_and_few_others(spark):
     values, counts = np.unique(hashes.toArrow().column(0).to_numpy(), return_counts=True)
     maybe = may_hold(filter_of_repeated(hashes, 22_000).value, values)
     assert maybe[counts > 1].all() and maybe[counts == 1].mean() < 0.02
+
+
+def test_few_unique_rows_are_shuffled_where_one_filter_would_be_full(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "string(id) AS text")
+    read = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    decide, suspects = exact_dedup._decide_groups, []
+
+    def count_suspects(rows):
+        suspects.append(rows.count())
+        return decide(rows)
+
+    with patch.object(exact_dedup, "_decide_groups", count_suspects):
+        marked = mark_exact_copies(docs.mapInArrow(count_reads, docs.schema), 20_000)
+    assert marked.where("kept").count() == 30_000
+    assert len(suspects) == 3 and sum(suspects) < 300
+    # Rows are read once to count them, and once to hash them.
+    assert read.value == 2 * 30_000
