@@ -2,11 +2,12 @@
 
 A spaced seed hashes the words under the ones of a mask and ignores those under its zeros. The
 seeds of documents and benchmark items are joined, and each hit is verified on the words around it.
-An item shorter than every mask has one seed, the hash of all its words.
-Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
+Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing. In
+a script that is written without blanks, each character is a word.
 """
 
 import itertools
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -31,7 +32,10 @@ from barlake.operators.joins import spread_join
 from barlake.storage.scratch import fresh_path, scratch_scope
 
 _BY_PUNCTUATION = word_table(bytes(code for code in range(128) if not chr(code).isalnum()))
-_OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
+
+# A letter of a script without blanks, which is set off, or a mark beyond ASCII, which is dropped.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+_OTHER_BREAKS = rf"[^\x00-\x7F\pL\pN\pM]|({_UNSPACED})"
 
 # Stands for the places before a text's first word and after its last.
 _NO_WORD = 0
@@ -48,28 +52,40 @@ def _offsets(mask: str) -> list[int]:
 class SpacedSeeds:
     """An overlap is a `window` of aligned words of which at most `substitutions` differ.
 
-    The masks must be lossless: wherever the substitutions lie, some mask fits into the window
-    with none of them under a one. Other masks are refused, so no overlap is ever missed.
+    A shorter item is compared whole, and may differ in the same share of its words, rounded down:
+    by default in one from seven words on. It is seeded by the `short_masks`. An overlap with under
+    `evidence` equal words is reported, but is too likely to be chance to count as contamination.
+
+    The masks must be lossless: wherever the substitutions lie, some mask fits into the compared
+    words with none of them under a one. Other masks are refused, so no overlap is ever missed.
     """
 
     masks: tuple[str, ...] = ("1101111", "110010111")
     window: int = 13
     substitutions: int = 2
+    short_masks: tuple[str, ...] = ("11011",)
+    evidence: int = 7
 
     def __post_init__(self):
-        placements = [
-            {shift + offset for offset in _offsets(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in itertools.combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"the masks miss substitutions at {replaced}")
-
-    @property
-    def shortest(self) -> int:
-        """The fewest words that a mask fits into."""
-        return min(map(len, self.masks))
+        for length in range(1, self.window + 1):
+            placements = [
+                {shift + offset for offset in _offsets(mask)}
+                for mask in self.masks_for(length)
+                for shift in range(length - len(mask) + 1)
+            ]
+            for replaced in itertools.combinations(range(length), self.tolerance(length)):
+                if not any(placement.isdisjoint(replaced) for placement in placements):
+                    raise ValueError(f"the masks miss changes at {replaced} of {length} words")
+
+    def tolerance(self, length: int) -> int:
+        """How many of so many compared words may differ."""
+        return length * self.substitutions // self.window
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks that seed an item of which so many words are compared."""
+        if length == self.window:
+            return self.masks
+        return self.short_masks if self.tolerance(length) else ("1" * length,)
 
 
 def find_overlaps(
@@ -78,10 +94,9 @@ def find_overlaps(
     """A row for each `doc_id` and `item_id` that overlap, with `matched_words` and `first_word`.
 
     `matched_words` counts the equal words in the best window, and `first_word` is where in the
-    document the first verified seed lies. An item too short to fill a window must occur whole and
-    unchanged, even if it is a single word; one without words, or null, matches nothing. A passage
-    that several items share is reported for each of them. Rows that repeat an id count as one
-    document, and so do those with a null id.
+    document the first verified seed lies. Even an item of a single word is found; one without
+    words, or null, matches nothing. A passage that several items share is reported for each of
+    them. Rows that repeat an id count as one document, and so do those with a null id.
     """
     result = fresh_path(docs.sparkSession, "overlaps")
     with scratch_scope():
@@ -98,8 +113,9 @@ def mark_contaminated(
 ) -> DataFrame:
     """For each row: `doc_id`, `contaminated`, and of its overlaps `n_items` and `matched_words`.
 
-    `item_id` names the item that matches best, or the smallest among equals. A row with a null
-    id cannot be named, and is marked as clean.
+    `item_id` names the item that matches best, or the smallest among equals. A row whose overlaps
+    are all under the seeds' `evidence` is clean, and marked `inconclusive`. Rows that repeat an id
+    are marked alike, and so are all with a null id.
     """
     rank = F.struct(-F.col("matched_words"), F.isnull("item_id"), "item_id")
     result = fresh_path(docs.sparkSession, "marks")
@@ -118,14 +134,19 @@ def mark_contaminated(
         counts = stored(items.groupBy("combination").agg(F.count("*").alias("n_items")), "counts")
         counted = spread_join(best.drop("item_sets"), counts, "combination")
         marks = write_table(counted.drop("combination"), result)
-    rows = docs.select("doc_id", F.spark_partition_id().alias("origin"))
-    marked = spread_join(rows, marks, "doc_id", "left", spread_by=["origin"])
+    # In a struct, a null id equals a null id.
+    name = F.struct(F.col("doc_id").cast("bigint").alias("id")).alias("name")
+    rows = docs.select("doc_id", name, F.spark_partition_id().alias("origin"))
+    marks = marks.select(name, "n_items", "item_id", "matched_words")
+    marked = spread_join(rows, marks, "name", "left", spread_by=["origin"])
+    matched = F.coalesce("matched_words", F.lit(0))
     return marked.select(
         "doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
+        (matched >= max(seeds.evidence, 1)).alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "item_id",
-        F.coalesce("matched_words", F.lit(0)).alias("matched_words"),
+        matched.alias("matched_words"),
+        matched.between(1, seeds.evidence - 1).alias("inconclusive"),
     )
 
 
@@ -136,7 +157,10 @@ def drop_contaminated(
     result = fresh_path(docs.sparkSession, "contaminated")
     with scratch_scope():
         matches, _ = _search(docs, benchmark, seeds)
-        unwanted = write_table(matches.select("doc_id"), result)
+        conclusive = matches.where(F.col("matched_words") >= seeds.evidence)
+        unwanted = write_table(conclusive.select("doc_id"), result)
+    if not unwanted.where(F.col("doc_id").isNull()).isEmpty():
+        docs = docs.where(F.col("doc_id").isNotNull())
     return without_documents(docs, unwanted)
 
 
@@ -159,14 +183,13 @@ def _search(
     # The filter spares the join nearly all seeds of the corpus. Its size is bounded, so with a
     # very large benchmark more of them are shuffled.
     wanted = filter_of_all(known.select("seed"), count)
-    short = known.where(F.col("n_words") < seeds.shortest).select("n_words").distinct()
-    lengths = [row.n_words for row in short.collect()]
+    lengths = [row.n_words for row in known.select("n_words").distinct().collect()]
     found = ids_and_texts(docs).mapInArrow(partial(_seeds, seeds, lengths, wanted), _SEEDS)
     found = stored(found.withColumnRenamed("id", "doc_id").drop("n_words"), "seeds")
     hits = spread_join(found, known, "seed", spread_by=["doc_id", "position"])
-    verified = hits.withColumn("matched", _best_window(seeds.window)).where(
-        F.col("matched") >= F.least("n_words", F.lit(seeds.window - seeds.substitutions))
-    )
+    needed = F.lit([length - seeds.tolerance(length) for length in range(seeds.window + 1)])
+    verified = hits.withColumn("matched", _best_window(seeds.window))
+    verified = verified.where(F.col("matched") >= needed[F.col("n_words").cast("int")])
     matches = verified.groupBy("doc_id", "item_set").agg(
         F.min("item_id").alias("item_id"),
         F.max("matched").alias("matched_words"),
@@ -184,7 +207,7 @@ def _with_items(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    seeded = partial(_seeds, seeds, range(1, seeds.shortest), None, whole_texts=True)
+    seeded = partial(_seeds, seeds, range(1, seeds.window + 1), None)
     found = ids_and_texts(benchmark, "item_id").mapInArrow(seeded, _SEEDS)
     keys = ("seed", F.col("around").alias("expected"), F.col("id").alias("item_id"))
     return found.groupBy(*keys).agg(F.min("n_words").alias("n_words"))
@@ -208,29 +231,31 @@ def _seeds(
     lengths: Sequence[int],
     wanted: Broadcast | None,
     batches: Iterator[pa.RecordBatch],
-    whole_texts: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """Every seed of every text, or those that a filter may hold, with the words around it.
+    """Seeds for items of which these `lengths` are compared, with the words around each.
 
-    Runs of words of these `lengths` are seeds too; with `whole_texts`, only if they fill a text.
+    Documents give those that the filter may hold. Without one the texts are the items themselves,
+    and each gives the seeds for its own length, which is its `n_words`.
     """
-    masks = dict(enumerate(seeds.masks)) | {len(seeds.masks) + n: "1" * n for n in lengths}
+    masks = sorted({mask for length in lengths for mask in seeds.masks_for(length)})
     for batch in batches:
         for part in chunks(batch["text"]):
-            plain = pc.replace_substring_regex(batch["text"][part], _OTHER_PUNCTUATION, " ")
+            plain = pc.replace_substring_regex(batch["text"][part], _OTHER_BREAKS, r" \1 ")
             words = hash_words(as_bytes(pc.utf8_lower(plain)), _BY_PUNCTUATION)
             # A gap of one window lies before and after each text.
             stream = np.insert(words.hashes, np.repeat(words.bounds, seeds.window), _NO_WORD)
             starts = words.bounds[:-1] + seeds.window * np.arange(1, len(words.bounds))
-            for number, mask in masks.items():
-                places, hashes = _masked_hashes(stream, mask, number)
+            compared = np.minimum(words.counts, seeds.window)
+            for mask in masks:
+                places, hashes = _masked_hashes(stream, mask)
                 if wanted is not None:
                     possible = may_hold(wanted.value, hashes)
                     places, hashes = places[possible], hashes[possible]
                 text = np.searchsorted(starts, places, "right") - 1
-                if whole_texts and len(mask) < seeds.shortest:
-                    whole = words.counts[text] == len(mask)
-                    places, hashes, text = places[whole], hashes[whole], text[whole]
+                if wanted is None:
+                    served = [length for length in lengths if mask in seeds.masks_for(length)]
+                    own = np.isin(compared[text], served)
+                    places, hashes, text = places[own], hashes[own], text[own]
                 around = stream[places[:, None] + np.arange(len(mask) - seeds.window, seeds.window)]
                 bounds = np.arange(len(places) + 1) * around.shape[1]
                 yield pa.record_batch(
@@ -238,16 +263,16 @@ def _seeds(
                         "id": batch.column(0)[part].take(text),
                         "seed": hashes.view(np.int64),
                         "position": places - starts[text],
-                        "n_words": words.counts[text],
+                        "n_words": compared[text],
                         "around": pa.ListArray.from_arrays(bounds, around.ravel().view(np.int64)),
                     }
                 )
 
 
-def _masked_hashes(stream: np.ndarray, mask: str, number: int) -> tuple[np.ndarray, np.ndarray]:
+def _masked_hashes(stream: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """The places at which a mask lies inside one text, and the seed at each."""
     count = len(stream) - len(mask) + 1
-    hashes = np.full(count, number, np.uint64)
+    hashes = np.full(count, zlib.crc32(mask.encode()), np.uint64)
     for offset in _offsets(mask):
         hashes = chain(hashes, stream[offset : offset + count])
     places = np.flatnonzero((stream[:count] != _NO_WORD) & (stream[-count:] != _NO_WORD))

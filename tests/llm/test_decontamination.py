@@ -1,4 +1,5 @@
 import itertools
+import random
 import re
 
 import pytest
@@ -14,6 +15,11 @@ from tests.llm.corpus import documents, odd_rows, text_of
 
 ITEM = [f"quiz{n}" for n in range(40)]
 SHORT = "which river is longest in the land"
+ANY_OVERLAP = SpacedSeeds(evidence=1)
+
+
+def assert_marks(found, expected):
+    assert_rows(found, [(*marks, False) for marks in expected])
 
 
 def test_overlaps_are_found_wherever_two_words_were_replaced(spark, no_broadcasts):
@@ -28,7 +34,8 @@ def test_overlaps_are_found_wherever_two_words_were_replaced(spark, no_broadcast
         f"{text_of(3, 50_000)} “{'”,\n'.join(ITEM).upper()}…": (True, 2, 5, 13),
         f"So: {SHORT}?": (True, 1, 7, 7),
         f"{SHORT} {' '.join(ITEM[:12])}": (True, 3, 5, 12),
-        SHORT.replace("land", "world"): (False, 0, None, 0),
+        SHORT.replace("land", "world"): (True, 1, 7, 6),
+        SHORT.replace("the land", "this world"): (False, 0, None, 0),
         # A passage does not go on from one document into the next.
         " ".join(ITEM[:8]): (False, 0, None, 0),
         " ".join(ITEM[8:16]): (False, 0, None, 0),
@@ -42,8 +49,8 @@ def test_overlaps_are_found_wherever_two_words_were_replaced(spark, no_broadcast
             expected[n] = (True, n_items + 1, *(best if marked else (9, 3)))
 
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    found = mark_contaminated(documents(spark, rows), benchmark)
-    assert_rows(found, [(doc_id, *marks) for (doc_id, _), marks in zip(rows, expected)])
+    found = mark_contaminated(documents(spark, rows), benchmark, ANY_OVERLAP)
+    assert_marks(found, [(doc_id, *marks) for (doc_id, _), marks in zip(rows, expected)])
 
 
 def test_an_item_shorter_than_every_mask_is_found_whole(spark):
@@ -53,11 +60,12 @@ def test_an_item_shorter_than_every_mask_is_found_whole(spark):
         changed = item.replace(f"x{n // 2}", "other")
         texts = [item, f"{text_of(n, 30)} ({item.upper()}) {text_of(0, 30)}", changed, item[4:]]
         rows += enumerate(texts, 10 * n)
-        expected += [(True, 1, n, n)] * 2 + [(False, 0, None, 0)] * 2
+        one_off = (True, 1, n, n - 1) if n == 7 else (False, 0, None, 0)
+        expected += [(True, 1, n, n)] * 2 + [one_off] * 2
 
     benchmark = spark.createDataFrame([*items, (8, " ?! ")], "item_id bigint, text string")
-    found = mark_contaminated(documents(spark, rows), benchmark)
-    assert_rows(found, [(doc_id, *marks) for (doc_id, _), marks in zip(rows, expected)])
+    found = mark_contaminated(documents(spark, rows), benchmark, ANY_OVERLAP)
+    assert_marks(found, [(doc_id, *marks) for (doc_id, _), marks in zip(rows, expected)])
 
 
 def test_every_item_that_shares_a_passage_is_counted_once(spark):
@@ -69,13 +77,48 @@ def test_every_item_that_shares_a_passage_is_counted_once(spark):
     docs = documents(spark, rows)
 
     marks = [(10, True, 4, 1, 13), (11, True, 3, 1, 13), (12, True, 2, 4, 2)]
-    assert_rows(mark_contaminated(docs, benchmark), [*marks, (13, False, 0, None, 0)])
+    assert_marks(mark_contaminated(docs, benchmark, ANY_OVERLAP), [*marks, (13, False, 0, None, 0)])
     pairs = [(10, n, 13, 0) for n in (1, 2, 3, None)] + [(11, n, 13, 0) for n in (1, 2, None)]
     assert_rows(find_overlaps(docs, benchmark), [*pairs, (12, 4, 2, 1), (12, 5, 2, 1)])
-    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [13]
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark, ANY_OVERLAP).collect()] == [13]
 
 
 @pytest.mark.parametrize("masks", [("111111",), ("0111",), ()])
 def test_masks_that_could_miss_an_overlap_are_refused(masks):
     with pytest.raises(ValueError, match="mask"):
         SpacedSeeds(masks)
+
+
+def test_a_common_word_is_reported_but_removes_no_document(spark):
+    question = "which of these rivers is the longest in the land"
+    # A made-up Chinese question, inside a longer sentence.
+    chinese = "下列哪一条河流是这个国家最长的河流并且流经三个省份"
+    items = [(1, "The"), (2, question), (3, chinese)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = [(1, "the end"), (2, question.replace("is", "was")), (3, f"老师问{chinese}，没人回答")]
+    docs = documents(spark, [*rows, (4, "clean"), (None, question)])
+    marks = mark_contaminated(docs, benchmark).select("doc_id", "contaminated", "inconclusive")
+    assert_rows(marks, [(n, n not in (1, 4), n == 1) for n in (1, 2, 3, 4, None)])
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(1,), (4,)])
+
+
+def test_overlaps_equal_those_of_sliding_every_item_over_every_text(spark):
+    draw = random.Random(0)
+    items = [draw.choices("abc", k=size) for size in [*range(1, 18), 25]]
+    texts = [draw.choices("abc", k=draw.randint(0, 150)) for _ in range(60)]
+
+    def most_equal(text, item):
+        padded = [""] * len(item) + text
+        aligned = (list(map(str.__eq__, item, padded[shift:])) for shift in range(len(padded)))
+        return max(sum(equal[n : n + 13]) for equal in aligned for n in range(len(item)))
+
+    expected = [
+        (doc_id, item_id, equal)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if 13 * (equal := most_equal(text, item)) >= 11 * min(len(item), 13)
+    ]
+    docs, benchmark = (documents(spark, list(enumerate(map(" ".join, t)))) for t in (texts, items))
+    found = find_overlaps(docs, benchmark.withColumnRenamed("doc_id", "item_id"))
+    assert_rows(found.drop("first_word"), expected)
+    assert len({item_id for _, item_id, _ in expected}) >= 15
