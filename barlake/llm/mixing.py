@@ -5,20 +5,24 @@ stay is the product of its factors, cut off at 1 since nothing is repeated. Toke
 all documents. Targets and factors are tables, so a dimension may have any number of values.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.frames import boxed, per_batch, stored, unboxed, whole_text, write_table
+from barlake.llm.frames import boxed, per_batch, stored, unboxed, whole_text
 from barlake.llm.words import run_starts, words_by_text
 from barlake.operators.joins import spread_join
+from barlake.operators.profiles import key_profile
 from barlake.storage.scratch import Steps, fresh_path, materialize_observing, scratch_scope
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = ("source", "lang", "topic")
 TOPICS = 8
 
@@ -38,6 +42,10 @@ _MAX_SWEEPS = 1000
 _TOLERANCE = 1e-9
 _LOG_FACTOR_LIMIT = 50.0
 
+# Raking has stalled if so many sweeps leave over this part of the misplaced tokens misplaced.
+_STALL_SWEEPS, _STALL_SHARE = 5, 0.999
+_NOTABLE_RESIDUAL = 1e-4
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -46,9 +54,13 @@ class Mixture:
     `tables` has a row for each value of each dimension, and lasts until the caller's
     `scratch_scope` ends. The properties collect one number per value, for inspection.
     `attained` differs from `targets` where the corpus has too few tokens of a value.
+
+    Dimensions can also conflict, as when each source has one language. `residuals` then gives, per
+    dimension, the share of the sample that lies with the wrong values. The last dimension wins.
     """
 
     tables: dict[str, DataFrame]
+    residuals: dict[str, float]
 
     @property
     def log_factors(self) -> dict[str, dict[str | None, float]]:
@@ -74,8 +86,8 @@ class Mixture:
 def with_tokens_and_topic(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Every row with `n_tokens`, its words between white space, and a stand-in for a `topic`.
 
-    The topic is the hash bucket of the text's most frequent longer word, and null without one.
-    Callers that have real topics or token counts bring their own columns instead.
+    The topic is the hash bucket of the text's most frequent longer word, on a tie of the one with
+    the least hash, and null without one. Callers with real topics or token counts bring their own.
     """
     profile = per_batch(
         lambda texts: _profiles(texts, topics), "struct<n_tokens: bigint, topic: int>", whole_text()
@@ -108,7 +120,8 @@ def fit_mixture(
 
     Shares need not add up to 1. Values that a dimension's targets neither name nor cover by None
     are left out of the sample. A value with too few tokens is kept whole, and the others of its
-    dimension make up the budget in proportion to their targets.
+    dimension make up the budget in proportion to their targets. Targets that cannot be met together
+    end the fit as soon as it stalls, with a warning and the mixture's `residuals`.
     """
     paths = [fresh_path(cells.sparkSession, "factors") for _ in targets]
     with scratch_scope():
@@ -142,9 +155,15 @@ def mark_sample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 def tempered_sample(
     docs: DataFrame, power: float = 0.5, keep: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """The rows that a tempered mixture of sources, languages and stand-in topics draws."""
+    """The rows that a tempered mixture of sources, languages and topics draws.
+
+    Without a column `topic`, a stand-in is derived. Null is a value like any other. A text without
+    words weighs nothing and is drawn like the others of its kind, or not at all if there are none.
+    """
     inputs = {name: F.col(name) for name in ("doc_id", "text", "source", "lang")}
     profiled = with_tokens_and_topic(boxed(docs, **inputs))
+    if "topic" in map(str.lower, docs.columns):
+        profiled = profiled.withColumn("topic", F.col("row.topic"))
     marked = mark_sample(profiled, fit_tempered_mixture(profiled, power, keep), seed)
     return unboxed(marked.where("kept"))
 
@@ -159,10 +178,11 @@ def _keys(names: Sequence[str]) -> dict[str, Column]:
 
 def _with_probability(rows: DataFrame, tables: list[DataFrame], unnamed: list[float]) -> DataFrame:
     """Join rows that have `_keys` to their log factors; `unnamed` has those of all other keys."""
-    rows = rows.withColumn("exponent", F.lit(0.0))
+    given, rows = rows, rows.withColumn("exponent", F.lit(0.0))
     for number, (table, default) in enumerate(zip(tables, unnamed)):
         key = f"key_{number}"
-        rows = spread_join(rows, table.select(F.col("key").alias(key), "log_factor"), key, "left")
+        factors = table.select(F.col("key").alias(key), "log_factor")
+        rows = spread_join(rows, factors, key, "left", profile=key_profile(given, key))
         exponent = F.col("exponent") + F.coalesce("log_factor", F.lit(default))
         rows = rows.withColumn("exponent", exponent).drop("log_factor")
     return rows.withColumn("probability", F.least(F.exp("exponent"), F.lit(1.0)))
@@ -189,7 +209,24 @@ def _fit(
 
     rake = _rake_in_memory if seen["rows"] + sum(sizes) <= in_memory_rows else _rake_on_spark
     fitted = rake(pooled, list(tables), keep * (seen["tokens"] or 0))
-    return Mixture(dict(zip(targets, map(write_table, fitted, paths))))
+    factors, residuals = {}, {}
+    for name, table, path in zip(targets, fitted, paths):
+        sums = {"misplaced": _misplaced(), "budget": F.sum("quota")}
+        factors[name], total = materialize_observing(table, path, sums)
+        residuals[name] = total["misplaced"] / (2 * total["budget"] or 1)
+    if max(residuals.values()) > _NOTABLE_RESIDUAL:
+        log.warning("the targets cannot be met together; shares off target: %s", residuals)
+    return Mixture(factors, residuals)
+
+
+def _misplaced() -> Column:
+    return F.sum(F.abs(F.col("sampled") - F.col("quota")))
+
+
+def _has_stalled(misplaced: list[float]) -> bool:
+    """Whether the tokens that each sweep so far found misplaced have stopped getting fewer."""
+    earlier = misplaced[:-_STALL_SWEEPS]
+    return bool(earlier) and misplaced[-1] > _STALL_SHARE * earlier[-1]
 
 
 def _share_table(
@@ -214,19 +251,20 @@ def _share_table(
 
 
 def _rake_in_memory(cells: DataFrame, tables: list[DataFrame], budget: float) -> list[DataFrame]:
-    """Each share table with its values' `log_factor`, and the tokens `sampled` from them."""
+    """Each share table with its values' `log_factor`, `quota` and the tokens `sampled`."""
     keys = cells.drop("n_tokens").columns
     pooled = cells.toArrow().sort_by([(key, "ascending") for key in keys])
     values = [table.toArrow().sort_by("key") for table in tables]
     members = [pc.index_in(pooled[k], v["key"]).to_numpy() for k, v in zip(keys, values)]
     shares = [table["share"].to_numpy() for table in values]
-    log_factors, sampled = _rake(
+    log_factors, quotas, sampled = _rake(
         pooled["n_tokens"].to_numpy().astype(float), members, shares, budget
     )
     fitted = []
-    for table, member, factors in zip(values, members, log_factors):
+    for table, member, factors, quota in zip(values, members, log_factors, quotas):
         sums = pa.array(np.bincount(member, sampled, len(factors)), pa.float64())
         table = table.append_column("log_factor", pa.array(factors)).append_column("sampled", sums)
+        table = table.append_column("quota", pa.array(quota, pa.float64()))
         fitted.append(cells.sparkSession.createDataFrame(table).coalesce(1))
     return fitted
 
@@ -251,16 +289,21 @@ def _rake_on_spark(cells: DataFrame, tables: list[DataFrame], budget: float) ->
     clipped = F.greatest(-limit, F.least(limit, F.col("log_factor") + step))
     updated = F.when(live, clipped).otherwise(F.col("log_factor"))
     states = [Steps(cells.sparkSession, "sweep") for _ in tables]
-    for _ in range(_MAX_SWEEPS):
+    misplaced: list[float] = []
+    while len(misplaced) < _MAX_SWEEPS and not _has_stalled(misplaced):
         moving = 0
+        misplaced.append(0.0)
         for number, state in enumerate(states):
+            seen = Observation()
             stepped = with_sampled(number).withColumn("log_factor", updated)
+            stepped = stepped.observe(seen, _misplaced().alias("tokens"))
             table, count = state.store(stepped, F.abs(step) >= _TOLERANCE)
             tables[number] = table.drop("sampled")
             moving += count
+            misplaced[-1] += seen.get["tokens"]
         if not moving:
             break
-    return [with_sampled(number).drop("quota") for number in range(len(tables))]
+    return [with_sampled(number) for number in range(len(tables))]
 
 
 def _quota(values: DataFrame, budget: float) -> Column:
@@ -283,8 +326,8 @@ def _shares(amounts: np.ndarray) -> np.ndarray:
 
 def _rake(
     tokens: np.ndarray, members: list[np.ndarray], shares: list[np.ndarray], budget: float
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """The log factors of each dimension's values, and the tokens expected from each cell."""
+) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """The log factors and quotas of each dimension's values, and each cell's expected tokens."""
     log_factors = [np.where(share > 0, 0.0, -np.inf) for share in shares]
 
     def sampled() -> np.ndarray:
@@ -293,16 +336,19 @@ def _rake(
 
     supplies = [np.bincount(m, sampled(), len(s)) for m, s in zip(members, shares)]
     quotas = [_quotas(share, supply, budget) for share, supply in zip(shares, supplies)]
-    for _ in range(_MAX_SWEEPS):
+    misplaced: list[float] = []
+    while len(misplaced) < _MAX_SWEEPS and not _has_stalled(misplaced):
         worst = 0.0
+        misplaced.append(0.0)
         for factors, member, quota in zip(log_factors, members, quotas):
-            live = quota > 0
-            step = np.log(quota[live] / np.bincount(member, sampled(), len(quota))[live])
+            live, drawn = quota > 0, np.bincount(member, sampled(), len(quota))
+            misplaced[-1] += np.abs(drawn - quota).sum()
+            step = np.log(quota[live] / drawn[live])
             factors[live] = np.clip(factors[live] + step, -_LOG_FACTOR_LIMIT, _LOG_FACTOR_LIMIT)
             worst = max(worst, np.abs(step).max(initial=0))
         if worst < _TOLERANCE:
             break
-    return log_factors, sampled()
+    return log_factors, quotas, sampled()
 
 
 def _quotas(shares: np.ndarray, supplies: np.ndarray, budget: float) -> np.ndarray:

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,6 +7,7 @@ from barlake.llm.mixing import (
     fit_mixture,
     fit_tempered_mixture,
     mark_sample,
+    tempered_sample,
     tempered_targets,
     token_cells,
     with_tokens_and_topic,
@@ -96,3 +98,38 @@ def test_tokens_and_topics_of_odd_texts(spark):
     found = with_tokens_and_topic(docs).collect()
     assert [row.n_tokens for row in found] == [len(words_of(text)) for _, text in rows]
     assert found[0].topic == found[1].topic is not None and found[2].topic is None
+
+
+def test_chances_equal_those_of_scaling_a_plain_table(spark):
+    tokens = np.random.default_rng(0).integers(500, 1000, (4, 3))
+    by_source, by_lang = np.array([0.1, 0.2, 0.3, 0.4]), np.array([0.5, 0.3, 0.2])
+    table, budget = tokens.astype(float), 0.1 * tokens.sum()
+    for _ in range(200):
+        table *= (budget * by_source / table.sum(axis=1))[:, None]
+        table *= budget * by_lang / table.sum(axis=0)
+
+    rows = [(0, *cell, int(count)) for cell, count in np.ndenumerate(tokens)]
+    docs = spark.createDataFrame(rows, "doc_id int, source int, lang int, n_tokens int")
+    targets = {"source": dict(enumerate(by_source)), "lang": dict(enumerate(by_lang))}
+    mixture = fit_mixture(token_cells(docs, list(targets)), targets, keep=0.1)
+    assert max(mixture.residuals.values()) < 1e-8
+    for row in mark_sample(docs, mixture).collect():
+        assert row.probability * row.n_tokens == pytest.approx(table[row.source, row.lang])
+
+
+@pytest.mark.parametrize("in_memory_rows", [IN_MEMORY_ROWS, 0])
+def test_targets_that_conflict_are_reported(spark, caplog, in_memory_rows):
+    docs = spark.range(100).selectExpr("id source", "IF(id < 90, 'en', 'de') lang", "50 n_tokens")
+    cells = token_cells(docs, ["lang", "source"])
+    mixture = fit_mixture(cells, tempered_targets(cells), 0.25, in_memory_rows)
+    # German should have a quarter of the sample, but its ten sources should have a tenth.
+    assert mixture.residuals == pytest.approx({"lang": 0.15, "source": 0}, abs=1e-9)
+    assert "cannot be met together" in caplog.text
+
+
+def test_the_callers_own_topics_are_balanced(spark):
+    docs = spark.range(2000).selectExpr(
+        "id doc_id", "'same words' text", "'web' source", "NULL lang", "id % 10 = 0 AS Topic"
+    )
+    drawn = dict(tempered_sample(docs, power=0, keep=0.2).groupBy("Topic").count().collect())
+    assert drawn == pytest.approx({True: 200, False: 200}, rel=0.2)
