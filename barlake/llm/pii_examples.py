@@ -33,6 +33,7 @@ _PERSONAL = {
         "###-###-####",
         "###.###.####",
         "0# ## ## ## ##",
+        "0## #### ####",
     ),
 }
 _HARMLESS = (
@@ -40,7 +41,14 @@ _HARMLESS = (
     "####",
     "######",
     "########",
+    "1#########",
+    "1############",
     "#.#",
+    "#.#########",
+    "#.##############",
+    "97#-#-##-######-#",
+    "97#-#-###-#####-#",
+    "20##, 20##, 20##",
     "v#.N.#",
     "20##-0#-##",
     "##.0#.20##",

@@ -24,7 +24,6 @@ from barlake.llm.words import bounds_of, run_starts
 
 CORE = 208
 MARGIN = 24
-SHORTEST_SPAN = 7
 
 # Tag 0 is outside. Kind k begins with tag 2k + 1 and goes on with 2k + 2.
 _TAGS = 1 + 2 * len(KINDS)
@@ -70,7 +69,7 @@ class Tagger:
         firsts = np.flatnonzero(begins)
         found: list[list[Span]] = [[] for _ in texts]
         for first, size in zip(firsts.tolist(), np.diff(firsts, append=len(tags)).tolist()):
-            if tags[first] and size >= SHORTEST_SPAN:
+            if tags[first]:
                 start = int(places[first] - starts[text_of[first]])
                 found[text_of[first]].append(Span(start, int(kinds[first]), start + size))
         return found

@@ -1,15 +1,17 @@
 """All addresses and numbers in this file are made up for the tests."""
 
+import hashlib
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barlake.llm import queries
 from barlake.llm.pii import find_personal_data, fit_tagger, planted_examples, redact_personal_data
 from barlake.llm.pii_examples import labelled_passage
-from barlake.llm.pii_patterns import KINDS, luhn_sum, pattern_spans
-from barlake.llm.pii_tagger import CORE
+from barlake.llm.pii_patterns import KINDS, Span, pattern_spans
+from barlake.llm.pii_tagger import CORE, train_tagger
 from tests.llm.corpus import documents, odd_rows, text_of
 
 
@@ -17,10 +19,24 @@ def digits(found: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", found)]
 
 
+def passes_luhn(number: list[int]) -> bool:
+    weighted = (str(digit * (1 + place % 2)) for place, digit in enumerate(reversed(number)))
+    return sum(digits("".join(weighted))) % 10 == 0
+
+
+def plain_spans(text: str) -> list[tuple[int, int, int]]:
+    return sorted(
+        (found.start(), kind, found.end())
+        for kind, (pattern, passes) in enumerate(PLAIN_RULES)
+        for found in re.finditer(pattern, text)
+        if passes(found[0])
+    )
+
+
 PLAIN_RULES = (
     (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found: True),
     (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-    (r"[0-9]([ -]?[0-9])+", lambda f: 14 <= len(digits(f)) <= 19 and not luhn_sum(digits(f)) % 10),
+    (r"[0-9]([ -]?[0-9])+", lambda f: 14 <= len(digits(f)) <= 19 and passes_luhn(digits(f))),
     (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
 )
 PIECES = [*"@.+- (a_0é", "a@b.c", "1.2.", "255", "256", "4111 1111 1111 1111", "+1 555", "0100"]
@@ -35,13 +51,7 @@ def tagger(spark):
 @settings(deadline=None, max_examples=1500)
 @given(st.lists(st.sampled_from(PIECES), min_size=3, max_size=25).map("".join))
 def test_the_linear_search_equals_the_plain_patterns(text):
-    expected = [
-        (found.start(), kind, found.end())
-        for kind, (pattern, passes) in enumerate(PLAIN_RULES)
-        for found in re.finditer(pattern, text)
-        if passes(found[0])
-    ]
-    assert pattern_spans(text) == sorted(expected)
+    assert pattern_spans(text) == plain_spans(text)
 
 
 def test_check_digits_and_hostile_texts():
@@ -80,3 +90,26 @@ def test_spans_and_redaction(spark, tagger):
         "😀 write to [EMAIL] or call [PHONE] from [IP] today",
         *(text for _, text in odd_rows()),
     ]
+
+
+def test_numbers_that_only_look_personal_are_left_alone(tagger):
+    harmless = ["at 1717171717171 ms", "ISBN 978-3-16-148410-0 is", "pi is 3.14159265358979 or so"]
+    phone = Span(5, KINDS.index("phone"), 18)
+    assert tagger.spans([*harmless, "call 020 7946 0958 now"]) == [[], [], [], [phone]]
+
+
+def test_a_short_span_can_be_learned():
+    examples = [(f"ask for #{n:04} {text_of(n, 9)}", [Span(8, 3, 13)]) for n in range(100)]
+    assert train_tagger(examples, steps=120).spans(["ask for #7777 today"]) == [[Span(8, 3, 13)]]
+
+
+def test_the_query_counts_and_digests_the_plain_patterns_spans(spark, sample_dir):
+    texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet")["doc_id", "text"].collect())
+    found = queries.personal_data(spark, sample_dir).collect()
+    assert len(found) == len(texts) and any(row.spans for row in found)
+    for row in found:
+        spans = plain_spans(texts[row.doc_id] or "")
+        named = [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans]
+        assert row.base_sha256 == hashlib.sha256(",".join(named).encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == "".join(named).count(kind) for kind in KINDS)
+        assert set(named) <= set(row.spans.split(","))
