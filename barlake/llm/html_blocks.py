@@ -3,6 +3,8 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -29,19 +31,40 @@ _UNSHOWN_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag i
 _VOID_NAMES, _INLINE_NAMES = frozenset(_VOID.split()), frozenset(_INLINE.split())
 _SIBLING_NAMES = frozenset(_ENDED_BY_SIBLING.split())
 
-# Deeper elements add nothing new to a path that has this many marks already.
-_MAX_MARKS = 256
+# What can part a block from the one before, from the weakest to the strongest.
+_JOINTS = ("", " ", "\n")
 
 
 class Block(NamedTuple):
-    """`path` holds the names of the enclosing tags, and the words of their classes after a dot."""
+    """A line of text, or the part of one that an inline element with marks of its own sets off."""
 
     text: str
-    path: frozenset[str]
+    joint: str
     linked_share: float
 
 
-def page_blocks(page: str) -> list[Block]:
+@dataclass(slots=True)
+class Element:
+    """Encloses the blocks from `first` up to `stop`. `marks` are its class words, after a dot."""
+
+    name: str
+    marks: list[str]
+    first: int
+    stop: int = 0
+
+    @property
+    def is_inline(self) -> bool:
+        return self.name in _INLINE_NAMES
+
+
+class Page(NamedTuple):
+    """A block's tag path is made of the `elements` that hold it. The outermost comes first."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
+
+def parse_page(page: str) -> Page:
     """The blocks of visible text in page order, with references decoded and white space folded."""
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(page, position):
@@ -56,22 +79,35 @@ def page_blocks(page: str) -> list[Block]:
         elif name:
             reader.tag(name, attributes, bool(closing))
     reader.text(page[position:])
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
+
+
+def joined(blocks: Iterable[Block], kept: Iterable[bool]) -> str:
+    """The text of the kept blocks. Where others are left out, the strongest joint stays."""
+    pieces, joint = [], ""
+    for block, is_kept in zip(blocks, kept):
+        joint = max(joint, block.joint, key=_JOINTS.index)
+        if is_kept:
+            pieces += joint, block.text
+            joint = ""
+    return "".join(pieces[1:])
 
 
 class _Reader:
     def __init__(self):
-        self.blocks: list[Block] = []
-        self._open = [("", frozenset[str]())]
+        self._page = Page([], [])
+        # Each open element, with the name of the innermost one so far that is not inline.
+        self._open = [(Element("", [], 0), "")]
         self._depths = Counter[str]()
         self._pieces: list[str] = []
-        self._linked = 0
+        self._line: list[tuple[str, str]] = []
+        self._joint, self._size, self._linked = "\n", 0, 0
         self._in_link = False
 
     def text(self, raw: str) -> None:
         if raw:
             self._pieces.append(_decoded(raw) if "&" in raw else raw)
+            self._size += len(raw)
             self._linked += len(raw) * self._in_link
 
     def tag(self, name: str, attributes: str, closing: bool) -> None:
@@ -80,35 +116,59 @@ class _Reader:
         elif name == "br":
             self._pieces.append(" ")
         elif name not in _INLINE_NAMES:
-            self.end_block()
-            if closing:
-                self._close(name)
-            elif name not in _VOID_NAMES:
-                self._enter(name, attributes)
-
-    def end_block(self) -> None:
-        if self._pieces:
-            raw = "".join(self._pieces)
-            if text := " ".join(raw.split()):
-                self.blocks.append(Block(text, self._open[-1][1], min(1, self._linked / len(raw))))
-            self._pieces, self._linked = [], 0
-
-    def _enter(self, name: str, attributes: str) -> None:
-        innermost = self._open[-1][0]
-        if innermost in ("p", "head") or innermost == name and name in _SIBLING_NAMES:
-            self._close(innermost)
-        path = self._open[-1][1]
-        # Classes of the whole page, such as has-sidebar, say nothing about any one block.
-        if name not in ("html", "body") and len(path) < _MAX_MARKS:
-            path = path | {name, *_marks(attributes)[:_MAX_MARKS]}
-        self._open.append((name, path))
+            self._end_line()
+        if closing:
+            self._close(name)
+        elif name not in _VOID_NAMES:
+            self._enter(name, _marks(attributes))
+
+    def finish(self) -> Page:
+        self._end_line()
+        blocks, elements = self._page
+        for element, _ in self._open:
+            element.stop = len(blocks)
+        return Page(blocks, [element for element in elements if element.first < element.stop])
+
+    def _enter(self, name: str, marks: list[str]) -> None:
+        around = self._open[-1][1]
+        if name not in _INLINE_NAMES:
+            if around in ("p", "head") or around == name and name in _SIBLING_NAMES:
+                self._close(around)
+            around = name
+        elif marks:
+            self._end_block()
+        elif not self._depths[name]:
+            # A plain inline element is followed only so that its end closes no marked one.
+            return
+        element = Element(name, marks, len(self._page.blocks) + len(self._line))
+        # Classes of the whole page say nothing about any one block.
+        if name not in ("html", "body") and (marks or around == name):
+            self._page.elements.append(element)
+        self._open.append((element, around))
         self._depths[name] += 1
 
     def _close(self, name: str) -> None:
         """Close an element with all that it has left open. A stray end tag does nothing."""
         depth = self._depths[name]
         while depth and self._depths[name] == depth:
-            self._depths[self._open.pop()[0]] -= 1
+            element, _ = self._open.pop()
+            if element.marks:
+                self._end_block()
+            element.stop = len(self._page.blocks) + len(self._line)
+            self._depths[element.name] -= 1
+
+    def _end_block(self) -> None:
+        raw, self._pieces = "".join(self._pieces), []
+        self._joint = self._joint or " " * raw[:1].isspace()
+        if text := " ".join(raw.split()):
+            self._line.append((text, self._joint))
+            self._joint = " " * raw[-1].isspace()
+
+    def _end_line(self) -> None:
+        if self._size:
+            self._end_block()
+            self._page.blocks.extend(Block(*part, self._linked / self._size) for part in self._line)
+            self._line, self._joint, self._size, self._linked = [], "\n", 0, 0
 
 
 def _marks(attributes: str) -> list[str]:

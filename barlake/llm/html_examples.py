@@ -1,16 +1,16 @@
 """Labelled pages for the block labeller, made from pages that nobody has labelled.
 
-A page that marks its article labels itself. Its text is also set into random layouts, with and
-without telling names, so that the network learns to read pages whose markup says less.
+A page that marks its article labels itself. Its text is also set into random layouts, with telling,
+unknown and misleading names, so that the network learns to read pages that say less.
 """
 
 import html
 import random
 
-from barlake.llm.html_blocks import Block
+from barlake.llm.html_blocks import Element, Page, joined
+from barlake.llm.html_outline import ARTICLE_TAGS, frames, headline
 
 # Tags, and words in class names, that commonly mark the article and what surrounds it.
-_ARTICLE_TAGS = ("article", "main")
 _ARTICLE_WORDS = ("article", "body", "content", "entry", "main", "post", "story", "text")
 _CLUTTER_TAGS = ("aside", "button", "dialog", "footer", "form", "label", "menu", "nav", "select")
 _CLUTTER_WORDS = {
@@ -22,6 +22,8 @@ _CLUTTER_WORDS = {
     "footer hidden login masthead modal newsletter notice popup promo search sponsor sponsored "
     "subscribe",
 }
+_INLINE_CLUTTER_WORDS = ("ad", "ads", "advert", "advertisement", "hidden", "promo", "sponsored")
+_HEAD_WORDS = ("header", "head", "top")
 _PLAIN_WORDS = ("container", "wrapper", "page", "row", "col", "inner", "box", "layout", "site")
 
 _CLUTTER = frozenset(
@@ -29,10 +31,27 @@ _CLUTTER = frozenset(
 )
 
 
-def marked_article(blocks: list[Block]) -> list[str] | None:
-    """The blocks that a page's own markup calls its article, or None if it marks none."""
-    inside = [block for block in blocks if not block.path.isdisjoint(_ARTICLE_TAGS)]
-    return [block.text for block in inside if block.path.isdisjoint(_CLUTTER)] if inside else None
+def marked_article(page: Page) -> str | None:
+    """The text that a page's own markup calls its article, or None if it marks none for certain.
+
+    Only clutter inside the article counts. Names around it, or on it, describe the layout.
+    """
+    anchor = headline(page)
+    around = frames(page, anchor) if anchor else []
+    marked = [element for element in around if element.name in ARTICLE_TAGS]
+    if not marked or anchor.name != "h1" and any(map(_is_clutter, around)):
+        return None
+    article, framing, cleared = marked[-1], set(map(id, around)), 0
+    kept = [article.first <= block < article.stop for block in range(len(page.blocks))]
+    for element in page.elements:
+        if element.first >= cleared and id(element) not in framing and _is_clutter(element):
+            kept[element.first : element.stop] = [False] * (element.stop - element.first)
+            cleared = element.stop
+    return joined(page.blocks, kept)
+
+
+def _is_clutter(element: Element) -> bool:
+    return element.name in _CLUTTER or not _CLUTTER.isdisjoint(element.marks)
 
 
 def random_page(texts: list[str], seed: int) -> tuple[str, list[str]]:
@@ -47,26 +66,31 @@ class _Layout:
         self.article_blocks: list[str] = []
         # Where no name tells the parts apart, only their links, lengths and order can.
         self._named = draw.random() < 0.85
+        self._has_headline = False
 
     def page(self) -> str:
         draw = self._draw
-        above = [self._clutter() for _ in range(draw.randrange(4))]
+        middle = self._article() if draw.random() < 0.95 or not self._named else ""
+        # Beside an article that is marked, clutter needs no name that anybody knows.
+        unknown = 0.4 if self._named and middle else 0
+        above = [self._clutter(draw.random() < unknown) for _ in range(draw.randrange(4))]
         if self._named and draw.random() < 0.5:
             title = self._tag(draw.choice(["h1", "div", "p"]), self._words(5))
-            above.insert(0, self._box("header", ["header", "head", "top"], title + self._links()))
-        middle = self._article() if draw.random() < 0.95 or not self._named else ""
-        below = [self._clutter() for _ in range(draw.randrange(5))]
+            above.insert(0, self._box("header", _HEAD_WORDS, title + self._links()))
+        below = [self._clutter(draw.random() < unknown) for _ in range(draw.randrange(4))]
         if self._named and draw.random() < 0.3:
-            middle = self._box("main", ["main", "content"], middle + "".join(below[:1]))
-            below = below[1:]
-        return self._wrapped("".join([*above, self._wrapped(middle), *below]))
+            middle = self._box("main", ["main", "content"], middle + self._clutter())
+        framed = self._framed if self._has_headline else self._wrapped
+        return framed("".join([*above, framed(middle + "".join(below[:1])), *below[1:]]))
 
     def _article(self) -> str:
         draw = self._draw
-        title = draw.choice(["h1", "h1", "h1", "h1", "h2", None])
-        parts = [self._own(title, self._words(12))] if title else []
-        headed = self._named and bool(parts) and draw.random() < 0.15
-        parts = [self._tag("header", parts[0])] if headed else parts
+        title = draw.choice(["h1"] * 6 + ["h2", None])
+        head = self._own(title, self._words(12)) if title else ""
+        if title and draw.random() < 0.2:
+            lead = self._own("p", draw.choice(self._texts)) if draw.random() < 0.6 else ""
+            head = self._box("header", _HEAD_WORDS, head + lead)
+        parts = []
         for number in range(draw.choice([1, 2, 4, 8, 16, 30])):
             others = ["h2", "h3", "blockquote", "pre", "div", "ul", "ol", "tr"]
             kind = draw.choice(["p"] * 12 + others)
@@ -81,46 +105,73 @@ class _Layout:
                 parts.append(self._own(kind if number else "p", draw.choice(self._texts)))
             if self._named and draw.random() < 0.08:
                 parts.append(self._clutter())
-        body = self._wrapped("".join(parts))
-        return self._box("article", _ARTICLE_WORDS, body, draw.random() < 0.5 or headed)
-
-    def _clutter(self) -> str:
+        by_tag = draw.random() < 0.5
+        self._has_headline = title == "h1" or self._named and by_tag
+        body = self._wrapped(head + self._wrapped("".join(parts)))
+        if not self._named and draw.random() < 0.3:
+            return body
+        state = self._misleading() if self._has_headline and draw.random() < 0.2 else ""
+        return self._box("article", _ARTICLE_WORDS, body, by_tag, state)
+
+    def _clutter(self, unknown: bool = False) -> str:
         draw = self._draw
         kind = draw.choice(list(_CLUTTER_WORDS) if self._named else ["links"])
         if kind == "links":
             tag, inner = "nav", self._links()
         elif kind == "prose":
             entries = (self._tag("p", html.escape(draw.choice(self._texts))) for _ in range(4))
-            boxes = [self._tag(draw.choice(["div", "article", "li"]), entry) for entry in entries]
-            heading = self._tag("h3", self._words(3))
+            box = draw.choice(["div", "li", "div" if unknown else "article"])
+            name = draw.choice(_ARTICLE_WORDS) if draw.random() < 0.2 and not unknown else ""
+            boxes = [draw.choice([entry, self._tag(box, entry, name)]) for entry in entries]
+            heading = self._tag(draw.choice(["h2", "h3"]), self._words(3)) * draw.randrange(2)
             tag, inner = "aside", heading + "".join(boxes[draw.randrange(4) :])
         else:
             text = html.escape(draw.choice([self._words(20), draw.choice(self._texts)]))
             tag = draw.choice(["footer", *_CLUTTER_TAGS])
             inner = draw.choice([text, self._tag("p", text)])
+        if unknown:
+            return self._tag(draw.choice(["div", "section"]), inner, self._noise())
         names = _CLUTTER_WORDS[kind].split()
         return self._box(tag, names, self._wrapped(inner), draw.random() < 0.25)
 
     def _links(self) -> str:
-        links = [f"<a>{html.escape(self._words(3))}</a>" for _ in range(self._draw.randint(1, 7))]
+        count, name = self._draw.randint(1, self._draw.choice([7] * 30 + [50])), self._noise()
+        links = [self._tag("a", html.escape(self._words(3)), name) for _ in range(count)]
         listed = self._tag("ul", "".join(self._tag("li", link) for link in links))
         return self._draw.choice([listed, listed, " | ".join(links)])
 
     def _own(self, tag: str, text: str) -> str:
         self.article_blocks.append(text)
-        head, blank, rest = html.escape(text).partition(" ")
-        linked = len(rest) > 40 and self._draw.random() < 0.2
-        return self._tag(tag, f"<a>{head}</a>{blank}{rest}" if linked else head + blank + rest)
+        draw, words = self._draw, html.escape(text).split(" ")
+        place, inline = draw.randrange(len(words)), draw.choice(["a", "ins", "span", "span", "em"])
+        if len(text) > 40 and draw.random() < 0.25:
+            words[place] = self._tag(inline, words[place], self._noise())
+        elif self._named and tag == "p" and draw.random() < 0.12:
+            advert = html.escape(self._words(6))
+            words.insert(place + 1, self._tag(inline, advert, draw.choice(_INLINE_CLUTTER_WORDS)))
+        return self._tag(tag, " ".join(words))
+
+    def _framed(self, inner: str) -> str:
+        """Wrap the article and its neighbours, at times in what would elsewhere be clutter."""
+        chance = self._draw.random()
+        if chance < 0.05:
+            return self._tag("form", inner, self._noise())
+        return self._tag("div", inner, self._misleading()) if chance < 0.2 else self._wrapped(inner)
+
+    def _misleading(self) -> str:
+        draw = self._draw
+        clutter = draw.choice(draw.choice(list(_CLUTTER_WORDS.values())).split())
+        return f"{self._noise()} {clutter} {self._noise()}"
 
-    def _box(self, tag: str, names, inner: str, by_tag: bool | None = None) -> str:
+    def _box(self, tag: str, names, inner: str, by_tag: bool | None = None, state: str = "") -> str:
         """Mark a part by its tag or by a class, or not at all on a page without names."""
         draw = self._draw
         if not self._named:
             return self._tag("div", inner, self._noise())
         if draw.random() < 0.5 if by_tag is None else by_tag:
-            return self._tag(tag, inner, self._noise())
+            return self._tag(tag, inner, state or self._noise())
         neutral = draw.choice(["div", "section"])
-        return self._tag(neutral, inner, f"{draw.choice(names)} {self._noise()}")
+        return self._tag(neutral, inner, f"{draw.choice(names)} {state or self._noise()}")
 
     def _wrapped(self, inner: str) -> str:
         return self._tag("div", inner, self._noise()) if self._draw.random() < 0.3 else inner

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.frames import boxed, per_batch, stored, unboxed, uniform_sample, whole_text
-from barlake.llm.html_blocks import Block, page_blocks
+from barlake.llm.html_blocks import Block, joined, parse_page
 from barlake.llm.html_examples import marked_article, random_page
 from barlake.llm.html_labeller import BlockLabeller, train_labeller
 from barlake.llm.words import chunks
 
 SAMPLED_PAGES = 500
-RANDOM_LAYOUTS = 2500
+RANDOM_LAYOUTS = 4500
 MAX_EXAMPLES = SAMPLED_PAGES + RANDOM_LAYOUTS
-TRAINING_STEPS = 400
+TRAINING_STEPS = 600
 
 _FILLER_LENGTH = 600
 
@@ -48,8 +48,9 @@ def fit_labeller(
     """
     pairs = examples.select(whole_text("html"), whole_text("text"))
     sample = uniform_sample(pairs, max_examples, "html", "text").collect()
-    pages = [(page_blocks(page), text) for page, text in sample]
-    return train_labeller([(blocks, _aligned(blocks, text)) for blocks, text in pages], steps)
+    pages = [parse_page(row.html) for row in sample]
+    labels = [_aligned(page.blocks, row.text) for page, row in zip(pages, sample)]
+    return train_labeller(pages, labels, steps)
 
 
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
@@ -63,26 +64,34 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
 
 def _aligned(blocks: list[Block], text: str) -> list[bool]:
-    """Match the lines of the article, in their order, with the page's blocks."""
-    waiting = [" ".join(line.split()) for line in reversed(text.split("\n")) if line.strip()]
-    return [waiting[-1:] == [block.text] and bool(waiting.pop()) for block in blocks]
+    """Match the lines of the article, in their order, with some blocks of the page's lines."""
+    waiting = ["".join(line.split()) for line in reversed(text.split("\n")) if line.strip()]
+    starts = [number for number, block in enumerate(blocks) if block.joint == "\n"]
+    labels = []
+    for first, stop in itertools.pairwise([*starts, len(blocks)]):
+        wanted, matched, kept = "".join(waiting[-1:]), 0, []
+        for letters in (block.text.replace(" ", "") for block in blocks[first:stop]):
+            kept.append(wanted.startswith(letters, matched))
+            matched += len(letters) * kept[-1]
+        labels += kept if 0 < matched == len(wanted) and waiting.pop() else [False] * len(kept)
+    return labels
 
 
 def _examples(layouts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = [page for batch in batches for page in batch["html"].to_pylist()]
-    blocks = list(map(page_blocks, pages))
-    examples = [pair for pair in zip(pages, map(marked_article, blocks)) if pair[1] is not None]
-    prose = (block.text for block in itertools.chain(*blocks) if block.linked_share < 0.5)
+    sources = [source for batch in batches for source in batch["html"].to_pylist()]
+    pages = list(map(parse_page, sources))
+    examples = [pair for pair in zip(sources, map(marked_article, pages)) if pair[1] is not None]
+    prose = (block.text for page in pages for block in page.blocks if block.linked_share < 0.5)
     if fillers := [text[:_FILLER_LENGTH].rstrip() for text in prose]:
-        examples += (random_page(fillers, seed) for seed in range(layouts))
-    columns = [page for page, _ in examples], ["\n".join(lines) for _, lines in examples]
+        made = (random_page(fillers, seed) for seed in range(layouts))
+        examples += ((source, "\n".join(lines)) for source, lines in made)
+    columns = [source for source, _ in examples], [text for _, text in examples]
     yield pa.record_batch([pa.array(column, pa.string()) for column in columns], ["html", "text"])
 
 
-def _main_texts(labeller: BlockLabeller, pages: pa.Array) -> pa.Array:
+def _main_texts(labeller: BlockLabeller, sources: pa.Array) -> pa.Array:
     texts = []
-    for part in chunks(pages, 4 << 20):
-        blocks = list(map(page_blocks, pages[part].to_pylist()))
-        for page, labels in zip(blocks, labeller.labels(blocks)):
-            texts.append("\n".join(block.text for block in itertools.compress(page, labels)))
+    for part in chunks(sources, 4 << 20):
+        pages = list(map(parse_page, sources[part].to_pylist()))
+        texts += (joined(page.blocks, kept) for page, kept in zip(pages, labeller.labels(pages)))
     return pa.array(texts, pa.string())

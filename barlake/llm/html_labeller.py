@@ -1,17 +1,19 @@
 """Label every block of a page as article or not, with a bidirectional LSTM over all its blocks.
 
-A block is read as the hashed marks of its tag path, a histogram of its hashed words and a few
-measures. Both directions run over the whole page, however many blocks it has.
+A block is read as the marks of its tag path, a histogram of its hashed words and a few
+measures. Paths are running sums, so they may be of any depth. In training as in use, both
+directions run over the whole page, however many blocks it has.
 """
 
-import zlib
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from barlake.llm.html_blocks import Block
+from barlake.llm.html_blocks import Page
+from barlake.llm.html_outline import path_marks
 from barlake.llm.lstm import (
     Parameters,
     lstm_backward,
@@ -22,34 +24,35 @@ from barlake.llm.lstm import (
 )
 from barlake.llm.words import bounds_of, hash_words
 
-_MARK_SLOTS, _WORD_SLOTS, _MEASURES = 1 << 14, 32, 4
+_WORD_SLOTS, _MEASURES = 32, 6
 _INPUTS, _HIDDEN = 24, 16
 _BLOCKS_AT_ONCE = 50_000
-_TRAINING_BATCH = 32
+_BLOCKS_PER_STEP = 1_200
 
-# In training only, a page is cut to its first and last blocks, which bounds the cost of a step.
-_TRAINING_ENDS = 32
+# A mark on fewer training pages is ignored like any unknown one, so such names add no noise.
+_LEAST_PAGES = 3
 
 
 class _Features(NamedTuple):
-    """The blocks of several pages. Block i has the path `path_of[i]`, whose marks are listed."""
+    """The blocks of several pages. Each mark holds for those from its first up to its stop."""
 
     counts: np.ndarray
     dense: np.ndarray
-    path_of: np.ndarray
-    mark_paths: np.ndarray
     mark_slots: np.ndarray
+    mark_firsts: np.ndarray
+    mark_stops: np.ndarray
 
 
 @dataclass(frozen=True)
 class BlockLabeller:
+    slots: Mapping[str, int]
     parameters: Parameters
 
-    def labels(self, pages: Sequence[list[Block]]) -> list[np.ndarray]:
+    def labels(self, pages: Sequence[Page]) -> list[np.ndarray]:
         """For each page, which of its blocks belong to the article."""
         found = [np.zeros(0, bool)] * len(pages)
-        for group in _similar_lengths(pages):
-            features = _features([pages[number] for number in group])
+        for group in _similar_lengths(pages, _BLOCKS_AT_ONCE):
+            features = _features([pages[number] for number in group], self.slots)
             logits = _forward(self.parameters, features)[0]
             by_page = np.split(logits > 0, bounds_of(features.counts)[1:-1])
             for number, labels in zip(group, by_page):
@@ -58,18 +61,19 @@ class BlockLabeller:
 
 
 def train_labeller(
-    pages: Sequence[tuple[list[Block], list[bool]]], steps: int, seed: int = 0
+    pages: Sequence[Page], labels: Sequence[list[bool]], steps: int, seed: int = 0
 ) -> BlockLabeller:
     """Fit the network to pages whose blocks are labelled. Without any, it keeps every block."""
     random = np.random.default_rng(seed)
-    pages = [(_ends(blocks), _ends(labels)) for blocks, labels in pages if blocks]
-    groups = (pages[n : n + _TRAINING_BATCH] for n in range(0, len(pages), _TRAINING_BATCH))
+    seen = Counter(name for page in pages for name in {mark.name for mark in path_marks(page)})
+    known = sorted(name for name, count in seen.items() if count >= _LEAST_PAGES)
+    slots = {name: slot for slot, name in enumerate(known)}
     batches = [
-        (_features([blocks for blocks, _ in group]), np.concatenate([kept for _, kept in group]))
-        for group in groups
+        (_features([pages[n] for n in group], slots), np.concatenate([labels[n] for n in group]))
+        for group in _similar_lengths(pages, _BLOCKS_PER_STEP)
     ]
     parameters = {
-        "marks": np.zeros((_MARK_SLOTS, _INPUTS), np.float32),
+        "marks": np.zeros((len(slots), _INPUTS), np.float32),
         "dense": random_matrix(random, _INPUTS, _WORD_SLOTS + _MEASURES),
         "lstm": lstm_weights(random, _INPUTS, _HIDDEN),
         "output": np.zeros(2 * _HIDDEN, np.float32),
@@ -79,26 +83,31 @@ def train_labeller(
     def gradients(current: Parameters) -> Parameters:
         return _gradients(current, *batches[random.integers(len(batches))])
 
-    return BlockLabeller(train(parameters, gradients, steps if batches else 0, rate=0.02))
+    return BlockLabeller(slots, train(parameters, gradients, steps if batches else 0, rate=0.02))
 
 
-def _ends(items: list) -> list:
-    return items[:_TRAINING_ENDS] + items[_TRAINING_ENDS:][-_TRAINING_ENDS:]
-
-
-def _similar_lengths(pages: Sequence[list[Block]]) -> Iterator[list[int]]:
-    """Groups of pages that need little padding, and together a bounded amount of memory."""
-    waiting = sorted((n for n, page in enumerate(pages) if page), key=lambda n: -len(pages[n]))
+def _similar_lengths(pages: Sequence[Page], blocks: int) -> Iterator[list[int]]:
+    """Groups of pages that need little padding. Only a single page can exceed the `blocks`."""
+    sizes = [len(page.blocks) for page in pages]
+    waiting = sorted((number for number, size in enumerate(sizes) if size), key=lambda n: -sizes[n])
     while waiting:
-        longest = len(pages[waiting[0]])
-        room = waiting[: max(1, _BLOCKS_AT_ONCE // longest)]
-        group = [number for number in room if 3 * len(pages[number]) >= longest]
+        longest = sizes[waiting[0]]
+        room = waiting[: max(1, blocks // longest)]
+        group = [number for number in room if 3 * sizes[number] >= longest]
         waiting = waiting[len(group) :]
         yield group
 
 
-def _features(pages: Sequence[list[Block]]) -> _Features:
-    blocks = [block for page in pages for block in page]
+def _features(pages: Sequence[Page], slots: Mapping[str, int]) -> _Features:
+    blocks = [block for page in pages for block in page.blocks]
+    counts = np.array([len(page.blocks) for page in pages])
+    marks, box_edges = [], np.zeros(len(blocks) + 1)
+    for page, start in zip(pages, bounds_of(counts).tolist()):
+        for name, first, stop in path_marks(page):
+            if name in slots:
+                marks.append((slots[name], start + first, start + stop))
+            if stop - first > 1:
+                box_edges[start + first] = box_edges[start + stop] = 1
     words = hash_words([block.text.encode() for block in blocks])
     slots = (words.hashes % _WORD_SLOTS).view(np.int64)
     slots += np.repeat(np.arange(len(blocks)) * _WORD_SLOTS, words.counts)
@@ -109,31 +118,25 @@ def _features(pages: Sequence[list[Block]]) -> _Features:
             np.tanh(np.log1p(words.counts) / 4),
             [block.linked_share for block in blocks],
             [block.text[-1] in ".!?" for block in blocks],
+            [block.joint == "\n" for block in blocks],
+            box_edges[:-1],
             np.ones(len(blocks)),
         ]
     )
-    paths: dict[frozenset[str], int] = {}
-    path_of = [paths.setdefault(block.path, len(paths)) for block in blocks]
-    marks = [
-        (number, zlib.crc32(mark.encode()) % _MARK_SLOTS)
-        for path, number in paths.items()
-        for mark in sorted(path)
-    ]
-    mark_paths, mark_slots = np.array(marks, np.int64).reshape(-1, 2).T
-    counts = np.array([len(page) for page in pages])
-    return _Features(counts, dense.astype(np.float32), np.array(path_of), mark_paths, mark_slots)
+    return _Features(counts, dense.astype(np.float32), *np.array(marks, np.int64).reshape(-1, 3).T)
 
 
 def _summed_rows(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    columns = [np.bincount(groups, column, count) for column in rows.T]
-    return np.column_stack(columns).astype(np.float32)
+    cells = groups[:, None] * _INPUTS + np.arange(_INPUTS)
+    return np.bincount(cells.ravel(), rows.ravel(), count * _INPUTS).reshape(count, _INPUTS)
 
 
 def _forward(parameters: Parameters, features: _Features, trace: list | None = None):
     """The logit of each block, with its input vector, its states and the layout of the batch."""
-    paths = features.path_of.max() + 1
-    by_path = _summed_rows(parameters["marks"][features.mark_slots], features.mark_paths, paths)
-    vectors = np.tanh(by_path[features.path_of] + features.dense @ parameters["dense"].T)
+    marks, edges = parameters["marks"][features.mark_slots], len(features.dense) + 1
+    entered = _summed_rows(marks, features.mark_firsts, edges)
+    paths = np.cumsum(entered - _summed_rows(marks, features.mark_stops, edges), axis=0)[:-1]
+    vectors = np.tanh(paths.astype(np.float32) + features.dense @ parameters["dense"].T)
     present = np.arange(features.counts.max()) < features.counts[:, None]
     padded = _padded(vectors, present)
     states = lstm_forward(parameters["lstm"], padded, present.T.astype(np.float32), trace)
@@ -154,9 +157,10 @@ def _gradients(parameters: Parameters, features: _Features, labels: np.ndarray)
     in_states = _padded(np.outer(errors, parameters["output"]), present)
     in_lstm, in_padded = lstm_backward(parameters["lstm"], trace, in_states)
     in_vectors = in_padded.transpose(2, 0, 1)[present] * (1 - vectors * vectors)
-    in_paths = _summed_rows(in_vectors, features.path_of, features.path_of.max() + 1)
+    before = np.cumsum(np.vstack([np.zeros(_INPUTS), in_vectors]), axis=0)
+    in_marks = before[features.mark_stops] - before[features.mark_firsts]
     return {
-        "marks": _summed_rows(in_paths[features.mark_paths], features.mark_slots, _MARK_SLOTS),
+        "marks": _summed_rows(in_marks, features.mark_slots, len(parameters["marks"])),
         "dense": in_vectors.T @ features.dense,
         "lstm": in_lstm,
         "output": errors @ states,

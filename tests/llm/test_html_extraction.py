@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.llm.html_blocks import page_blocks
-from barlake.llm.html_examples import random_page
+from barlake.llm.html_blocks import joined, parse_page
+from barlake.llm.html_examples import marked_article, random_page
 from barlake.llm.html_extraction import extract_main_text, fit_labeller, self_labelled_pages
+from barlake.llm.html_labeller import train_labeller
+from tests.llm import hard_pages
 from tests.llm.corpus import text_of
 
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Part {n}</a>' for n in range(5)) + "</ul>"
@@ -43,7 +45,7 @@ def labeller(spark):
     ids=range(6),
 )
 def test_blocks(page, blocks):
-    assert [block.text for block in page_blocks(page)] == blocks
+    assert [block.text for block in parse_page(page).blocks] == blocks
 
 
 def test_articles_of_unseen_pages(spark, labeller):
@@ -68,9 +70,31 @@ def test_articles_of_unseen_pages(spark, labeller):
 def test_held_out_layouts(labeller):
     texts = [text_of(n, 3 + n % 70) for n in range(5000, 5200)]
     pages, articles = zip(*(random_page(texts, seed) for seed in range(10_000, 10_300)))
-    blocks = list(map(page_blocks, pages))
-    found = [
-        [block.text for block, kept in zip(page, labels) if kept]
-        for page, labels in zip(blocks, labeller.labels(blocks))
-    ]
-    assert sum(map(list.__eq__, found, articles)) >= 0.95 * len(pages)
+    assert sum(map(list.__eq__, lines_found(labeller, pages), articles)) >= 0.95 * len(pages)
+
+
+def lines_found(labeller, sources):
+    pages = list(map(parse_page, sources))
+    labelled = zip(pages, labeller.labels(pages))
+    return [joined(page.blocks, labels).splitlines() for page, labels in labelled]
+
+
+@pytest.mark.parametrize("name", hard_pages.PAGES)
+def test_layouts_that_mislead(labeller, name):
+    page = hard_pages.PAGES[name]
+    assert lines_found(labeller, [page]) == [hard_pages.ARTICLE]
+    assert marked_article(parse_page(page)) in (None, "\n".join(hard_pages.ARTICLE))
+
+
+def test_the_middle_of_a_long_page_is_learned_from():
+    around = "<p>left out</p>" * 100
+    page = parse_page(f"{around}<blockquote>kept</blockquote>{around}")
+    labels = [block.text == "kept" for block in page.blocks]
+    assert train_labeller([page] * 3, [labels] * 3, steps=80).labels([page])[0].tolist() == labels
+
+
+def test_a_crawl_in_which_no_page_marks_its_article(spark):
+    crawl = [f"<div>{MENU}</div><p>{text_of(n, 5 + n)}</p>" for n in range(60)]
+    labeller = fit_labeller(self_labelled_pages(pages_of(spark, crawl), layouts=600), steps=150)
+    lines = [text_of(1, 6), text_of(2, 200_000)]
+    assert lines_found(labeller, [plain_page(lines)]) == [lines]
