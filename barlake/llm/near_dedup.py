@@ -41,6 +41,7 @@ from barlake.llm.minhash import (
 from barlake.llm.words import bounds_of, chunks
 from barlake.operators.graphs import connected_components
 from barlake.operators.joins import spread_join
+from barlake.operators.profiles import key_profile
 from barlake.storage.scratch import fresh_path, scratch_scope
 
 CELL_SIZE = 512
@@ -150,7 +151,8 @@ def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
     rows = table.select("doc_id", F.struct("*"))
     # `one` is the smaller id. That end is the first of a bucket, and may be in very many pairs.
     with_other = pairs.join(rows.toDF("other", "of_other"), "other")
-    return spread_join(with_other, rows.toDF("one", "of_one"), "one", spread_by=["other"])
+    of_one, profile = rows.toDF("one", "of_one"), key_profile(pairs, "one")
+    return spread_join(with_other, of_one, "one", spread_by=["other"], profile=profile)
 
 
 def _pairs_with_first(members: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
