@@ -12,7 +12,6 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.llm.decontamination import drop_contaminated
-from barlake.llm.frames import stored
 from barlake.llm.mixing import tempered_sample
 from barlake.llm.near_dedup import drop_near_duplicates
 from barlake.llm.quality import drop_low_quality, fit_quality_model
@@ -20,7 +19,9 @@ from barlake.llm.queries import END_ID, default_tokenizer
 from barlake.llm.token_store import read_token_store, with_checksums, write_token_store
 from barlake.session import open_session
 from barlake.sources.tables import read_table
-from barlake.storage.scratch import fresh_path, scratch_scope
+from barlake.storage.scratch import Steps, fresh_path, scratch_scope
+
+KEPT_SHARE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +39,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, with small sources, languages and topics lifted."""
-    return tempered_sample(docs)
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: float = KEPT_SHARE
+) -> DataFrame:
+    """Draw the share `keep` of the tokens, with small sources, languages and topics lifted."""
+    return tempered_sample(docs, keep=keep)
 
 
 def store_token_ids(
@@ -61,17 +64,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, target: str | None = None, keep: float = KEPT_SHARE
+) -> DataFrame:
     """Run all stages on the folder's `documents`, each on the stored result of the one before.
 
+    `keep` is the share of the clean tokens that the mixture draws. A stage's result is removed once
+    the next one is stored.
+
     The result has a row per stored document: `doc_id`, `start`, `n_tokens` and `ids_crc32`.
     """
     target = target or fresh_path(spark, "token-store")
     *filters, (_, last) = STAGES
     with scratch_scope():
-        docs = read_table(spark, sf_dir, "documents")
-        for name, stage in filters:
-            docs = stored(stage(spark, docs, sf_dir), name)
+        docs, kept = read_table(spark, sf_dir, "documents"), Steps(spark, "documents")
+        for _, stage in filters:
+            options = {"keep": keep} if stage is mix_sources else {}
+            docs, _ = kept.store(stage(spark, docs, sf_dir, **options))
         return last(spark, docs, sf_dir, target)
 
 
@@ -79,6 +88,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("target", help="new folder for the token store")
+    parser.add_argument("--keep", type=float, default=KEPT_SHARE, help="share of tokens to draw")
     arguments = parser.parse_args()
-    written = run(open_session("corpus pipeline"), arguments.data, arguments.target)
+    written = run(open_session("corpus pipeline"), arguments.data, arguments.target, arguments.keep)
     written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
