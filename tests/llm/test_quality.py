@@ -40,3 +40,22 @@ def test_without_labels_every_score_is_a_half(spark):
     docs = documents(spark, odd_rows())
     found = score_quality(docs, fit_quality_model(docs, spark.createDataFrame([], LABELS)))
     assert {(row.score, row.predicted, row.digest) for row in found.collect()} == {(0.5, 1, "mine")}
+
+
+def test_scores_equal_those_of_densities_computed_directly(spark):
+    texts = [text_of(n, 5 + n) for n in range(90)]
+    labels = np.arange(len(texts)) % 3 == 0
+    votes = spark.createDataFrame(list(enumerate(map(int, labels))), LABELS)
+    model = fit_quality_model(documents(spark, list(enumerate(texts))), votes, 0.3, 0.2)
+
+    points = text_statistics(pa.array(texts))
+    spread = np.diag(np.maximum(points.var(axis=0), 1e-3))
+    classes = [np.vstack([points[labels == label], points.mean(axis=0)]) for label in (0, 1)]
+    scatters = [np.cov(rows.T, bias=True) * len(rows) + spread for rows in classes]
+    densities = []
+    for rows, scatter in zip(classes, scatters):
+        blended = 0.7 * scatter / len(rows) + 0.3 * sum(scatters) / (len(texts) + 2)
+        covariance, offsets = 0.8 * blended + 0.2 * spread, points - rows.mean(axis=0)
+        distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+        densities.append(len(rows) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
+    assert np.allclose(model.scores(pa.array(texts)), densities[1] / sum(densities))

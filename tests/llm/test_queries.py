@@ -4,14 +4,17 @@ import zlib
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from barlake.llm import queries
 from barlake.sqlfiles import sql_for
 from tests.compare import assert_rows
+from tests.llm import hard_pages
 from tests.llm.corpus import CLASHING, odd_rows, prose, text_of
 
 TABLES = {
@@ -23,6 +26,7 @@ TABLES = {
 WITH_SQL = (queries.near_duplicate_groups, queries.exact_copies, queries.archived_pages)
 WITHOUT_SQL = (
     queries.stored_token_ids,
+    queries.simhash_groups,
     queries.benchmark_overlaps,
     queries.personal_data,
     queries.raked_mixture,
@@ -96,3 +100,36 @@ def test_each_stage_takes_effect_and_passes_the_columns_on(spark, tmp_path):
     assert left[1] == {*range(200), 500}
     assert left[2] == set(range(200))
     assert left[3] < left[2] and left[4] == left[3]
+
+
+def test_the_pipeline_stores_the_ids_of_the_share_that_it_is_asked_for(spark, tmp_path):
+    texts = {n: text_of(n, 50) for n in range(300)}
+    data = data_folder(tmp_path, documents=[(n, text, "en", "web") for n, text in texts.items()])
+    stored = corpus_pipeline.run(spark, data, keep=0.8).select("doc_id", "ids_crc32").collect()
+    assert 0.7 < len(stored) / len(texts) < 0.9
+    assert dict(stored).items() <= checksums_of_ids(texts).items()
+
+
+def test_all_texts_are_stored_as_their_token_ids(spark, tmp_path):
+    texts = dict(odd_rows()[:-1])
+    stored = queries.stored_token_ids(spark, data_folder(tmp_path, documents=list(texts.items())))
+    assert dict(stored.select("doc_id", "ids_crc32").collect()) == checksums_of_ids(texts)
+
+
+def checksums_of_ids(texts):
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    ids = (tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.values())
+    return dict(zip(texts, (zlib.crc32(np.array([*own, 2], "<u4")) for own in ids)))
+
+
+def test_leaks_mixture_and_articles_of_a_small_folder(spark, tmp_path):
+    docs = [(n, text_of(n, 40), "en", "web" if n % 10 else "books") for n in range(400)]
+    pages = [(n, name, page) for n, (name, page) in enumerate(hard_pages.PAGES.items())]
+    data = data_folder(tmp_path, documents=docs, benchmark=[(1, docs[7][1])], pages=pages[:4])
+    leaks = queries.benchmark_overlaps(spark, data).select("doc_id", "contaminated")
+    assert_rows(leaks, [(n, n == 7) for n in range(400)])
+    chances = queries.raked_mixture(spark, data).groupBy("source").avg("probability")
+    assert dict(chances.collect()) == pytest.approx({"books": 1, "web": 4 / 9}, rel=0.01)
+    article = "\n".join(hard_pages.ARTICLE)
+    expected = [(n, name, article, len(article)) for n, name, _ in pages[:4]]
+    assert_rows(queries.main_texts(spark, data), expected)
