@@ -17,6 +17,7 @@ _PASSING_WORDS = re.compile(
     r"too many requests|rate.?limit|service unavailable|(^|http|error|status)\W*(429|50[234])\b",
     re.IGNORECASE | re.MULTILINE,
 )
+_BROKEN_MIDWAY = (BrokenPipeError, ConnectionAbortedError, ConnectionResetError)
 
 
 class CallFailed(Exception):
@@ -101,8 +102,8 @@ def described(failure: BaseException) -> str:
 def retry_after(failure: BaseException) -> float | None:
     """The least seconds to wait before asking again, or None if the failure will not pass.
 
-    An HTTP status decides, where the error or its `response` has one. Otherwise a broken connection
-    passes, and so does an error that speaks of a rate limit.
+    An HTTP status decides, where the error or its `response` has one. Otherwise a connection that
+    broke midway passes, and so does an error that speaks of a rate limit.
     """
     holders = failure, getattr(failure, "response", None)
     values = (getattr(h, name, None) for h in holders for name in ("status_code", "status", "code"))
@@ -110,7 +111,7 @@ def retry_after(failure: BaseException) -> float | None:
         passes = status in PASSING_STATUSES
     else:
         words = f"{type(failure).__name__}\n{failure}"
-        passes = isinstance(failure, ConnectionError) or _PASSING_WORDS.search(words)
+        passes = isinstance(failure, _BROKEN_MIDWAY) or _PASSING_WORDS.search(words)
     return max(map(_requested_wait, holders)) if passes else None
 
 
