@@ -19,7 +19,9 @@ from barlake.storage.partitioned import batched_listing, restore_key
 # Tasks carry that module's code with them, so executors need not have this package installed.
 register_pickle_by_value(parquet_files)
 
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary, ticker string"
+# The columns of Spark's source binaryFile, which opens no file unless the content is asked for.
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 _EITHER_VOLUME = StructType([*REFILED_BARS, StructField("floating_volume", DoubleType())])
 
 
@@ -35,23 +37,22 @@ class LakeState(NamedTuple):
 
 def lake_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file, with `ticker`, `path` and `length`. No file is opened."""
-    if exists(spark, path):
-        with batched_listing(spark):
-            files = spark.read.format("binaryFile").schema(_LISTING).load(path)
-    else:
-        files = spark.createDataFrame([], _LISTING)
+    with batched_listing(spark):
+        files = spark.read.format("binaryFile").schema(f"{FILE_LISTING}, ticker string").load(path)
     return restore_key(files, "ticker").select("ticker", "path", "length")
 
 
 def lake_state(spark: SparkSession, path: str) -> LakeState:
     """What a lake's listing shows right now, by which to tell whether a job has touched it."""
+    if not exists(spark, path):
+        return LakeState(False, 0, 0, 0, 0)
     totals = lake_files(spark, path).agg(
         F.countDistinct("ticker"),
         F.count("*"),
         F.sum("length"),
         F.bit_xor(F.xxhash64("path", "length")),
     )
-    return LakeState(exists(spark, path), *(total or 0 for total in totals.first()))
+    return LakeState(True, *(total or 0 for total in totals.first()))
 
 
 def volume_types(spark: SparkSession, path: str) -> DataFrame:

@@ -9,11 +9,17 @@ from barlake.operators.joins import spread_join
 from barlake.operators.trades import intraday_bars, priced_trades
 from barlake.schemas import INTRADAY_BARS, LAST_TRADES, TICKS, TRADES
 from barlake.storage.files import child, exists
+from barlake.storage.inventory import FILE_LISTING
 from barlake.storage.keyed import KeyedTable, replacing
-from barlake.storage.partitioned import partitioned_append
+from barlake.storage.partitioned import partitioned_append, replace_partitions
 from barlake.storage.scratch import cached
 from barlake.streaming.landing import Pace, landed_files, run_to_end, start_merging
 
+LOG_FILES = 16
+
+# An hour of the log is taken to need a file for this many bytes, well under what a task writes.
+_LOG_FILE_BYTES = 8 * 2**20
+
 # The last trades are stored in this many partitions, so that a batch need not rewrite them all.
 _SHARDS = 8
 
@@ -25,26 +31,28 @@ def stream_intraday_bars(
     checkpoint: str,
     pace: Pace = Pace(),
     minutes: int = 5,
+    log_files: int = LOG_FILES,
 ) -> DataFrame:
     """Keep a table of intraday bars exact under late and repeated trades, and return it.
 
     No watermark can promise that, and stream state that remembers every trade would grow for ever.
     Trades are instead logged in Parquet, in the checkpoint folder. Log and table are both divided
     by the hour in which a bar starts, and a batch opens only the hours that it touches. A batch
-    that is run again logs copies, which count once.
+    that is run again logs copies, which count once. When an hour is reopened and has more than
+    `log_files` files to spare, they are merged and its copies dropped.
     """
     trade_log, table = child(checkpoint, "trades"), _bar_table(target)
 
     def merge(arrived: DataFrame) -> None:
         nothing_logged = not exists(arrived.sparkSession, trade_log)
         start = interval_start(F.col("traded_at"), minutes)
-        with cached(arrived.withColumn("hour", _hour_of(start))) as timed:
-            if not partitioned_append(timed, trade_log, by="hour"):
-                return
-            trades = timed if nothing_logged else _trades_of_touched_bars(timed, trade_log, minutes)
-            bars = intraday_bars(trades.drop("hour"), minutes)
-            bars = bars.withColumn("hour", _hour_of(F.col("bar_start")))
-            table.merge(bars, replacing("ticker", "bar_start"))
+        trades = arrived.withColumn("hour", _hour_of(start))
+        if not partitioned_append(trades, trade_log, by="hour"):
+            return
+        if not nothing_logged:
+            trades = _of_touched_bars(_reopened(trade_log, trades, log_files), arrived, start)
+        bars = intraday_bars(trades, minutes).withColumn("hour", _hour_of(F.col("bar_start")))
+        table.merge(bars, replacing("ticker", "bar_start"))
 
     feed = priced_trades(landed_files(spark, landing, TICKS, pace))
     run_to_end(start_merging(feed, merge, child(checkpoint, "stream"), pace))
@@ -89,24 +97,40 @@ def read_last_trades(spark: SparkSession, target: str) -> DataFrame:
     return _last_trade_table(target).read(spark).drop("shard")
 
 
-def _trades_of_touched_bars(arrived: DataFrame, trade_log: str, minutes: int) -> DataFrame:
-    """All logged trades of the bars that a batch touches. Other hours are not even listed."""
-    start = interval_start(F.col("traded_at"), minutes).alias("bar_start")
-    touched = arrived.select("ticker", start).distinct()
-    hours = arrived.select("hour").distinct().collect()
-    folders = [child(trade_log, f"hour={row.hour}") for row in hours]
-    logged = arrived.sparkSession.read.schema(TRADES).parquet(*folders).select("*", start)
-    key = ["ticker", "bar_start"]
-    return spread_join(logged, touched, key, "left_semi", spread_by=["trade_id"])
+def _reopened(trade_log: str, arrived: DataFrame, log_files: int) -> DataFrame:
+    """The logged trades of a batch's hours, tidied where need be. Others are not even listed."""
+    spark = arrived.sparkSession
+
+    def read(hours: DataFrame, source: str, schema: StructType) -> DataFrame | None:
+        folders = [child(trade_log, f"hour={row.hour}") for row in hours.collect()]
+        reader = spark.read.format(source).option("basePath", trade_log)
+        return reader.schema(_with_hour(schema)).load(folders) if folders else None
+
+    with cached(arrived.select("hour").distinct()) as touched:
+        spare = (F.count("*") - F.ceil(F.sum("length") / _LOG_FILE_BYTES)).alias("spare")
+        files = read(touched, "binaryFile", StructType.fromDDL(FILE_LISTING))
+        cluttered = files.groupBy("hour").agg(spare).where(F.col("spare") > log_files)
+        if (scattered := read(cluttered, "parquet", TRADES)) is not None:
+            replace_partitions(scattered.distinct(), trade_log, "hour")
+        return read(touched, "parquet", TRADES)
+
+
+def _of_touched_bars(logged: DataFrame, arrived: DataFrame, start: Column) -> DataFrame:
+    touched = arrived.select("ticker", start.alias("bar_start")).distinct()
+    timed = logged.withColumn("bar_start", start)
+    return spread_join(timed, touched, touched.columns, "left_semi", spread_by=["trade_id"])
+
+
+def _with_hour(schema: StructType) -> StructType:
+    return StructType([*schema, StructField("hour", StringType())])
 
 
 def _hour_of(time: Column) -> Column:
-    return F.format_string("%s_%02d", iso_day(time), F.hour(time))
+    return F.concat_ws("_", iso_day(time), F.lpad(F.hour(time).cast("string"), 2, "0"))
 
 
 def _bar_table(path: str) -> KeyedTable:
-    schema = StructType([*INTRADAY_BARS, StructField("hour", StringType())])
-    return KeyedTable(path, schema, "hour")
+    return KeyedTable(path, _with_hour(INTRADAY_BARS), "hour")
 
 
 def _last_trade_table(path: str) -> KeyedTable:

@@ -136,6 +136,18 @@ def test_a_batch_of_trades_opens_only_the_hours_that_it_touches(spark, folders):
     assert_rows(afternoon.select("open", "close", "trades"), [(1.0, 2.0, 2)])
 
 
+def test_an_hour_of_the_trade_log_is_merged_when_it_is_reopened(spark, folders):
+    landing, _, checkpoint = folders
+    for minute in (3, 1, 1, 2):
+        trade = dict(trade_id=minute, ticker="A", traded_at=datetime(2024, 5, 2, 9, minute))
+        rows = table(spark, TICKS, [{**trade, "price": minute}])
+        rows.coalesce(1).write.mode("append").parquet(landing)
+    bars = trades.stream_intraday_bars(spark, *folders, ONE_BY_ONE, log_files=1)
+    assert_rows(bars.select("open", "close", "trades"), [(1.0, 3.0, 3)])
+    logged = spark.read.parquet(f"{checkpoint}/trades")
+    assert len(logged.inputFiles()) == 2 and logged.count() == 3
+
+
 def test_a_stream_can_keep_running(spark, awkward_dir, folders):
     landing, target, _ = folders
     deliveries = Deliveries(awkward_dir, "landed_bars", landing, files=2)
