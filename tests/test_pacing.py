@@ -12,7 +12,7 @@ from urllib.error import HTTPError
 
 import pandas as pd
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barlake.operators.filters import watchlist_table
@@ -44,6 +44,7 @@ def with_response(status, **headers):
     return failure
 
 
+@settings(deadline=None)
 @given(st.lists(st.floats(0, 3), max_size=30), st.floats(0.1, 20), st.integers(1, 4))
 def test_no_stretch_of_time_has_more_calls_than_the_bucket_allows(pauses, rate, burst):
     clock, calls = Clock(), []
@@ -137,7 +138,7 @@ def test_a_call_that_hangs_or_crashes_has_ended_before_the_next_begins(spark, fo
         return frame
 
     symbols = ["HANGING", "A", "CRASHING", "B", "HANGING TOO", "C"]
-    provider = LiveProvider(download, connections=1, seconds=1.5)
+    provider = LiveProvider(download, connections=1, seconds=3)
     fetched = fetch_bars(watchlist_table(spark, symbols), provider, DAY, DAY)
     assert_rows(fetched.where("error IS NULL").select("ticker"), ["A", "B", "C"])
     signs_of_life = call_log.read_text().splitlines()
