@@ -17,15 +17,26 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.frames import PACKED_ROWS, stored, write_table
-from barlake.llm.ngrams import BLOCK_BYTES, MAX_ORDER, Block, blocks_in, order_of, stored_blocks
+from barlake.llm.frames import PACKED_ROWS, write_table
+from barlake.llm.ngrams import (
+    BLOCK_BYTES,
+    MAX_ORDER,
+    Block,
+    Corpus,
+    blocks_in,
+    combined,
+    order_of,
+    stored_blocks,
+)
 from barlake.llm.sharded import (
-    KEYS_PER_SHARD,
+    ADDENDS,
     REQUESTS,
     SHARDS,
+    Route,
+    Sharding,
     answers,
     dealt,
     entries,
@@ -94,7 +105,11 @@ def good_turing_losses(frequencies: list[int]) -> np.ndarray:
 
 
 def fit_katz(
-    docs: DataFrame, path: str, order: int = ORDER, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    path: str,
+    order: int = ORDER,
+    block_bytes: int = BLOCK_BYTES,
+    sharding: Sharding = Sharding(),
 ) -> KatzModel:
     """Count the n-grams of all texts, and store the model in a new folder.
 
@@ -102,27 +117,9 @@ def fit_katz(
     row, so a null or empty text has one. Repeated rows count again. Without rows every token is
     unknown.
     """
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
-    spark = docs.sparkSession
+    _check_order(order)
     with scratch_scope():
-        blocks, tokens = stored_blocks(docs, block_bytes)
-        shards = max(shuffle_partitions(spark), tokens * order // KEYS_PER_SHARD)
-        counted = blocks.mapInArrow(partial(_count_grams, order, shards), SHARDS)
-        counts = write_table(sum_by_key(counted, shards, 1), child(path, "counts"), **PACKED_ROWS)
-        summary = Summary(order, shards, tokens, _count_frequencies(counts, order))
-        model = KatzModel(summary, counts, {})
-        # A context's weight depends on the finished probabilities of the next shorter context.
-        for length in range(2, order + 1):
-            with scratch_scope():
-                work = partial(_context_sums, length)
-                sums = _for_each_block(blocks, tokens, model, length, work, SHARDS)
-                weights = sum_by_key(sums, shards, 3, _totals_and_weights)
-                folder = child(path, "contexts", f"order={length}")
-                model.contexts[length] = write_table(weights, folder, **PACKED_ROWS)
-    text = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary))))
-    text.write.text(child(path, "summary"))
-    return model
+        return _fit(stored_blocks(docs, block_bytes), path, order, sharding)
 
 
 def load_katz(spark: SparkSession, path: str) -> KatzModel:
@@ -133,7 +130,12 @@ def load_katz(spark: SparkSession, path: str) -> KatzModel:
     return KatzModel(summary, read(child(path, "counts")), contexts)
 
 
-def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(
+    docs: DataFrame,
+    model: KatzModel,
+    block_bytes: int = BLOCK_BYTES,
+    sharding: Sharding = Sharding(),
+) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `n_known`, and two log10 probabilities of its text.
 
     `score` is the model's, and `base_score` that of single words with add-one smoothing, to compare
@@ -141,9 +143,59 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
     """
     result = fresh_path(docs.sparkSession, "scores")
     with scratch_scope():
-        blocks, tokens = stored_blocks(docs, block_bytes)
-        scores = _for_each_block(blocks, tokens, model, model.summary.order, _scores, _SCORES)
-        return write_table(scores, result)
+        return _score(stored_blocks(docs, block_bytes), model, sharding, result)
+
+
+def fit_and_score(
+    docs: DataFrame,
+    held_out: Column,
+    path: str,
+    order: int = ORDER,
+    block_bytes: int = BLOCK_BYTES,
+    sharding: Sharding = Sharding(),
+) -> tuple[KatzModel, DataFrame]:
+    """`fit_katz` on the rows that are not `held_out` and `score_texts` on all, tokenizing once.
+
+    A row for which `held_out` is null is learned from.
+    """
+    _check_order(order)
+    result, held_out = fresh_path(docs.sparkSession, "scores"), held_out.eqNullSafe(True)
+    with scratch_scope():
+        training = stored_blocks(docs.where(~held_out), block_bytes)
+        model = _fit(training, path, order, sharding)
+        corpus = combined(training, stored_blocks(docs.where(held_out), block_bytes))
+        return model, _score(corpus, model, sharding, result)
+
+
+def _check_order(order: int) -> None:
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
+
+
+def _fit(corpus: Corpus, path: str, order: int, sharding: Sharding) -> KatzModel:
+    spark, keys = corpus.blocks.sparkSession, corpus.tokens * order
+    route = sharding.route(max(shuffle_partitions(spark), keys // sharding.keys_per_shard), keys)
+    counted = corpus.blocks.mapInArrow(partial(_count_grams, order, route), ADDENDS)
+    counts = write_table(sum_by_key(counted, route, 1), child(path, "counts"), **PACKED_ROWS)
+    summary = Summary(order, route.shards, corpus.tokens, _count_frequencies(counts, order))
+    model = KatzModel(summary, counts, {})
+    # A context's weight depends on the finished probabilities of the next shorter context.
+    for length in range(2, order + 1):
+        with scratch_scope():
+            work = partial(_context_sums, length, route)
+            sums = _for_each_block(corpus.blocks, route, model, length, work, ADDENDS)
+            weights = sum_by_key(sums, route, 3, _totals_and_weights)
+            folder = child(path, "contexts", f"order={length}")
+            model.contexts[length] = write_table(weights, folder, **PACKED_ROWS)
+    text = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary))))
+    text.write.text(child(path, "summary"))
+    return model
+
+
+def _score(corpus: Corpus, model: KatzModel, sharding: Sharding, path: str) -> DataFrame:
+    order = model.summary.order
+    route = sharding.route(model.summary.shards, corpus.tokens * order)
+    return write_table(_for_each_block(corpus.blocks, route, model, order, _scores, _SCORES), path)
 
 
 @dataclass(frozen=True)
@@ -166,7 +218,7 @@ class _Evidence:
 
 def _for_each_block(
     blocks: DataFrame,
-    tokens: int,
+    route: Route,
     model: KatzModel,
     order: int,
     work: Callable[[Block, _Evidence], pa.Table],
@@ -174,13 +226,11 @@ def _for_each_block(
 ) -> DataFrame:
     """Look up each block's n-grams up to an order, and the contexts known so far, for `work`."""
     summary = model.summary
-    copies = 1 + tokens * order // (2 * summary.shards * KEYS_PER_SHARD)
     orders, known = range(1, order + 1), sorted(model.contexts)
 
     def replies_from(table: DataFrame, keys_of: Callable, lengths, width: int) -> DataFrame:
-        requests = blocks.mapInArrow(partial(_requests, keys_of, lengths, summary.shards), REQUESTS)
-        replies = stored(look_up(requests, table, width, copies), "replies", **PACKED_ROWS)
-        return replies.withColumn("width", F.lit(width))
+        requests = blocks.mapInArrow(partial(_requests, keys_of, lengths, route), REQUESTS)
+        return look_up(requests, table, route, width).withColumn("width", F.lit(width))
 
     replies = replies_from(model.counts, Block.grams, orders, 1)
     if known:
@@ -193,7 +243,7 @@ def _for_each_block(
         contexts = _by_token(block, Block.contexts, known, received, 2) if known else {}
         return work(block, _Evidence(summary, {n: c for n, (c,) in counts.items()}, contexts))
 
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(apply, schema)
+    return blocks.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(apply, schema)
 
 
 def _count_frequencies(counts: DataFrame, order: int) -> list[list[int]]:
@@ -213,21 +263,21 @@ def _count_frequencies(counts: DataFrame, order: int) -> list[list[int]]:
 
 
 def _count_grams(
-    order: int, shards: int, batches: Iterator[pa.RecordBatch]
+    order: int, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks_in(batches):
         keys = np.sort(np.concatenate([block.grams(length) for length in range(1, order + 1)]))
         starts = run_starts(keys)
         counts = np.diff(starts, append=len(keys)).astype(float)
-        yield from dealt(keys[starts], shards, counts[None]).to_batches()
+        yield from dealt(keys[starts], route, block.number, counts[None]).to_batches()
 
 
 def _requests(
-    keys_of: Callable, lengths, shards: int, batches: Iterator[pa.RecordBatch]
+    keys_of: Callable, lengths, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks_in(batches):
-        rows = dealt(distinct(np.concatenate([keys_of(block, n) for n in lengths])), shards)
-        yield from rows.append_column("block", [np.full(len(rows), block.number)]).to_batches()
+        keys = distinct(np.concatenate([keys_of(block, n) for n in lengths]))
+        yield from dealt(keys, route, block.number).to_batches()
 
 
 def _by_token(
@@ -240,7 +290,7 @@ def _by_token(
     return {n: values[:, np.searchsorted(asked, keys)[of]] for n, (keys, of) in found.items()}
 
 
-def _context_sums(order: int, block: Block, evidence: _Evidence) -> pa.Table:
+def _context_sums(order: int, route: Route, block: Block, evidence: _Evidence) -> pa.Table:
     """Per context: its total, the counts that discounting frees, and the shorter model's mass.
 
     The last two are sums over distinct n-grams, so each of an n-gram's c occurrences adds 1/c.
@@ -249,7 +299,7 @@ def _context_sums(order: int, block: Block, evidence: _Evidence) -> pa.Table:
     freed = 1 - evidence.summary.discounted(order, counts) / counts
     covered = evidence.probabilities(order - 1) / counts
     keys, sums = summed(block.contexts(order), np.stack([np.ones(len(counts)), freed, covered]))
-    return dealt(keys, evidence.summary.shards, sums)
+    return dealt(keys, route, block.number, sums)
 
 
 def _with_reserve(totals: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,27 @@ _START, _END = np.uint64(1), np.uint64(2)
 _BLOCKS = "n_tokens bigint, doc_ids array<bigint>, sizes binary, words binary, tokens binary"
 
 
-def stored_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """All documents in numbered blocks of about `block_bytes` of text, and their count of tokens.
+class Corpus(NamedTuple):
+    """Numbered blocks of documents, and their count of tokens."""
+
+    blocks: DataFrame
+    tokens: int
+
+
+def combined(first: Corpus, second: Corpus) -> Corpus:
+    """Two results of `stored_blocks` as one. The second's blocks take the negative numbers."""
+    renumbered = second.blocks.withColumn("block", -1 - F.col("block"))
+    return Corpus(first.blocks.union(renumbered), first.tokens + second.tokens)
+
+
+def stored_blocks(docs: DataFrame, block_bytes: int) -> Corpus:
+    """All documents in numbered blocks of about `block_bytes` of text.
 
     Blocks are stored because several steps must see the same ones, even after a lost executor.
     """
     blocks = ids_and_texts(docs).mapInArrow(partial(_blocks, block_bytes), _BLOCKS)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    return stored_with_total(numbered, "token-blocks", F.col("n_tokens"), **PACKED_ROWS)
+    return Corpus(*stored_with_total(numbered, "token-blocks", F.col("n_tokens"), **PACKED_ROWS))
 
 
 def order_of(keys: np.ndarray) -> np.ndarray:

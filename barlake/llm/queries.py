@@ -84,8 +84,8 @@ def raked_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log probability under a Katz model of six sevenths of the corpus."""
     docs, held_out = _documents(spark, sf_dir), _in_fold(2, of=7)
-    model = katz.fit_katz(docs.where(~held_out), fresh_path(spark, "katz"))
-    return katz.score_texts(docs, model).select(
+    model, scores = katz.fit_and_score(docs, held_out, fresh_path(spark, "katz"))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -4,23 +4,80 @@ A corpus has about as many n-grams as words, and a Spark row for each would cost
 key. So one row holds the sorted keys that one task has for one shard, with their values, both
 compressed. Summing and looking up are then a `groupBy` and a `cogroup` on the shard. Tasks send
 each of their keys once, so the most common n-gram weighs no more than any other.
+
+Senders and shards both grow with the corpus, so a row from each to each would grow with its square.
+Beyond a fan-out, keys therefore travel through relays. A sender addresses ranges of shards, and a
+relay merges what some senders have for one range and passes it on to narrower ones. Answers come
+back the same way. The results do not depend on the route.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.words import run_starts
-
-KEYS_PER_SHARD = 2_000_000
+from barlake.llm.frames import PACKED_ROWS, write_table
+from barlake.llm.words import distinct, run_starts
+from barlake.storage.scratch import fresh_path, scratch_scope
 
 SHARDS = "shard bigint, keys binary, values binary"
-REQUESTS = "shard bigint, keys binary, block bigint"
-_REPLIES = "block bigint, shard bigint, values binary"
+
+# On the way to a relay, `shard` numbers a range of shards.
+ADDENDS = f"{SHARDS}, sender bigint"
+REQUESTS = "shard bigint, keys binary, sender bigint"
+_REPLIES = "sender bigint, shard bigint, values binary"
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to `shards` shards over so many more `relays`, for `loads` tasks' worth of keys."""
+
+    shards: int
+    fan_out: int
+    relays: int
+    loads: int
+
+    @property
+    def onward(self) -> "Route":
+        return replace(self, relays=self.relays - 1)
+
+    def ranges_of(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> 32) * np.uint64(self.shards) >> 32).view(np.int64) // self._span
+
+    @property
+    def lanes(self) -> int:
+        """Into how many groups a range's senders are split, so that each group fits one task."""
+        return 1 + self.loads * self._span // self.shards
+
+    def lane(self) -> Column:
+        return F.pmod(F.xxhash64("sender"), F.lit(self.lanes))
+
+    @property
+    def _span(self) -> int:
+        return self.fan_out**self.relays
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """About how many keys a shard holds at most, and how many rows one sender may send."""
+
+    keys_per_shard: int = 2_000_000
+    fan_out: int = 8192
+
+    def __post_init__(self) -> None:
+        if self.keys_per_shard < 1 or self.fan_out < 2:
+            raise ValueError("a shard holds at least one key, and the fan-out is at least 2")
+
+    def route(self, shards: int, keys: int) -> Route:
+        """The route with the fewest relays for so many keys, with steps that fan out evenly."""
+        steps = next(n for n in count(1) if self.fan_out**n >= shards)
+        fan_out = next(n for n in count(1) if n**steps >= shards)
+        return Route(shards, fan_out, steps - 1, keys // (2 * self.keys_per_shard))
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -34,16 +91,18 @@ def unpack(packed: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
 
 
-def dealt(keys: np.ndarray, shards: int, values: np.ndarray | None = None) -> pa.Table:
-    """Sorted keys as one row per shard. `values` has a row per value and a column per key."""
-    shard_of = ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
+def dealt(
+    keys: np.ndarray, route: Route, sender: int, values: np.ndarray | None = None
+) -> pa.Table:
+    """Sorted keys as one row per next stop. `values` has a row per value and a column per key."""
+    shard_of = route.ranges_of(keys)
     starts = run_starts(shard_of)
     parts = list(map(slice, starts, [*starts[1:], len(keys)]))
     gaps = [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
     columns = {"shard": shard_of[starts], "keys": pa.array(gaps, pa.binary())}
     if values is not None:
         columns["values"] = pa.array([pack(values[:, part]) for part in parts], pa.binary())
-    return pa.table(columns)
+    return pa.table({**columns, "sender": np.full(len(starts), sender, np.int64)})
 
 
 def entries(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,49 +119,78 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def sum_by_key(
     rows: DataFrame,
-    shards: int,
+    route: Route,
     width: int,
     finish: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """Add up dealt rows into one row per shard. `finish` turns the sums into the stored values."""
 
+    def relay(received: pa.Table) -> pa.Table:
+        keys, sums = summed(*entries(received, width))
+        return dealt(keys, route.onward, received["lane"][0].as_py(), sums)
+
     def merge(shard: pa.Table) -> pa.Table:
         keys, sums = summed(*entries(shard, width))
-        return dealt(keys, shards, finish(sums) if finish else sums)
+        return dealt(keys, route, 0, finish(sums) if finish else sums).drop_columns("sender")
 
-    return rows.groupBy("shard").applyInArrow(merge, SHARDS)
+    if not route.relays:
+        return rows.groupBy("shard").applyInArrow(merge, SHARDS)
+    by_relay = rows.withColumn("lane", route.lane()).groupBy("shard", "lane")
+    return sum_by_key(by_relay.applyInArrow(relay, ADDENDS), route.onward, width, finish)
 
 
-def look_up(requests: DataFrame, table: DataFrame, width: int, copies: int) -> DataFrame:
-    """Answer each request with the values of its keys, which are 0 for a key that the table lacks.
+def look_up(requests: DataFrame, table: DataFrame, route: Route, width: int) -> DataFrame:
+    """Store for each request the values of its keys, which are 0 for a key that the table lacks.
 
-    The requests to a shard are split over `copies` tasks, which each get a copy of it.
+    Each lane of a shard gets a copy of it. A relay asks once for a key that several senders want.
     """
+    asked = requests.withColumn("lane", route.lane()).groupBy("shard", "lane")
 
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+    def wanted(received: pa.Table) -> np.ndarray:
+        return distinct(np.concatenate(list(_keys(received))))
+
+    def relay(received: pa.Table) -> pa.Table:
+        return dealt(wanted(received), route.onward, received["lane"][0].as_py())
+
+    def from_replies(received: pa.Table, replies: pa.Table) -> pa.Table:
+        return _answered(received, wanted(received), answers(replies, width))
+
+    def from_shard(received: pa.Table, shard: pa.Table) -> pa.Table:
         keys, values = entries(shard, width)
         order = np.argsort(keys, kind="stable")
-        # A last entry of zeros answers for the keys that are missing.
-        keys = np.append(keys[order], np.uint64(0))
-        values = np.column_stack([values[:, order], np.zeros(width)])
-        found = []
-        for wanted in _keys(asked):
-            places = np.searchsorted(keys[:-1], wanted)
-            found.append(pack(values[:, np.where(keys[places] == wanted, places, -1)]))
-        replies = asked.select(["block", "shard"])
-        return replies.append_column("values", pa.array(found, pa.binary()))
-
-    asked = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
-    copied = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    both = asked.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
-    return both.applyInArrow(answer, _REPLIES)
+        return _answered(received, keys[order], values[:, order])
+
+    result = fresh_path(requests.sparkSession, "replies")
+    with scratch_scope():
+        if route.relays:
+            replies = look_up(asked.applyInArrow(relay, REQUESTS), table, route.onward, width)
+            homeward = replies.withColumn("range", F.expr(f"shard DIV {route.fan_out}"))
+            known, answer = homeward.groupBy("range", "sender"), from_replies
+        else:
+            lanes = F.sequence(F.lit(0).cast("bigint"), F.lit(route.lanes - 1))
+            copied = table.withColumn("lane", F.explode(lanes))
+            known, answer = copied.groupBy("shard", "lane"), from_shard
+        answered = asked.cogroup(known).applyInArrow(answer, _REPLIES)
+        return write_table(answered, result, **PACKED_ROWS)
 
 
 def answers(replies: pa.Table, width: int) -> np.ndarray:
-    """The values that the shards sent one block, in the order of its sorted keys."""
+    """The values that came back to one sender, in the order of its sorted keys."""
     return _values(replies.sort_by("shard"), width)
 
 
+def _answered(requests: pa.Table, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    # A last entry of zeros answers for the keys that are missing.
+    keys = np.append(keys, np.uint64(0))
+    values = np.column_stack([values, np.zeros(len(values))])
+    found = []
+    for wanted in _keys(requests):
+        places = np.searchsorted(keys[:-1], wanted)
+        found.append(pack(values[:, np.where(keys[places] == wanted, places, -1)]))
+    replies = requests.select(["sender", "shard"])
+    return replies.append_column("values", pa.array(found, pa.binary()))
+
+
 def _keys(rows: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     return (np.cumsum(unpack(gaps.as_py(), np.uint64)) for gaps in rows["keys"])
 

@@ -3,15 +3,37 @@ import random
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from barlake.llm.katz import fit_katz, good_turing_losses, load_katz, score_texts
+from barlake.llm.katz import fit_and_score, fit_katz, good_turing_losses, load_katz, score_texts
+from barlake.llm.sharded import Sharding, dealt
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, words_of
 
 START, END, UNKNOWN = "< start>", "< end>", "< unknown>"
 
 
+def plain_loss(seen: list[int], count: int) -> float:
+    """What Katz's formula takes from one count, given how many n-grams have each count."""
+    if not 1 <= count <= 5:
+        return 0
+    if not seen[count] or 6 * seen[6] >= seen[1]:
+        return 0.5
+    trusted = 6 * seen[6] / seen[1]
+    kept = ((count + 1) * seen[count + 1] / seen[count] - count * trusted) / (1 - trusted)
+    return count - kept if 0 < kept < count else 0.5
+
+
+def random_texts(seed: int) -> list[str]:
+    draw = random.Random(seed)
+    return [
+        " ".join(f"W{int(draw.paretovariate(0.7))}" for _ in range(draw.randrange(60)))
+        for _ in range(150)
+    ]
+
+
 class PlainKatz:
     """The model by its definition, with weights from sums over the whole vocabulary."""
 
@@ -24,7 +46,8 @@ class PlainKatz:
                     self.followers.setdefault(history[order - 1 - length :], Counter())[word] += 1
         self.words = self.followers[()]
         seen = Counter((len(c), n) for c, counts in self.followers.items() for n in counts.values())
-        self.losses = [good_turing_losses([seen[k, n] for n in range(8)]) for k in range(order)]
+        tallies = [[seen[k, n] for n in range(8)] for k in range(order)]
+        self.losses = [[plain_loss(tally, n) for n in range(7)] for tally in tallies]
         self.distribution = cache(self.distribution)
 
     def events(self, text: str | None) -> list[tuple]:
@@ -51,13 +74,9 @@ class PlainKatz:
         return len(events), sum(known[word] > 0 for _, word in events), add_one, score
 
 
-@pytest.mark.parametrize("order", [1, 3])
+@pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_those_of_the_definition(spark, folder, order):
-    draw = random.Random(order)
-    texts = [
-        " ".join(f"W{int(draw.paretovariate(0.7))}" for _ in range(draw.randrange(60)))
-        for _ in range(150)
-    ]
+    texts = random_texts(order)
     # A word that is always followed by the same one leaves nothing to discount.
     training = [*texts[:120], *["hong kong"] * 9, None, ""]
     rows = list(enumerate([*texts, "hong w1 hong kong"])) + odd_rows()
@@ -69,6 +88,28 @@ def test_scores_equal_those_of_the_definition(spark, folder, order):
     assert all(math.isclose(sum(plain.distribution(c).values()), 1) for c in plain.followers)
 
 
+@pytest.mark.parametrize("fan_out, relays", [(6, 1), (3, 2)])
+def test_relays_change_no_score(spark, folder, fan_out, relays):
+    rows = [*enumerate(random_texts(0)), (None, "w1 w2"), (7, None), (7, None)]
+    plain = PlainKatz([text for doc_id, text in rows if doc_id is None or doc_id % 5], 2)
+    sharding, held_out = Sharding(300, fan_out), F.col("doc_id") % 5 == 0
+    model, found = fit_and_score(documents(spark, rows), held_out, folder("lm"), 2, 900, sharding)
+
+    route = sharding.route(model.summary.shards, 2 * model.summary.tokens)
+    assert route.relays == relays and route.lanes > 1
+    assert_rows(found, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
+@pytest.mark.parametrize("shards", [8, 4_000, 150_000, 15_000_000, 1_000_000_000])
+def test_what_a_task_sends_and_receives_does_not_grow_with_the_corpus(shards):
+    sharding, all_keys = Sharding(), shards * Sharding().keys_per_shard
+    keys = np.unique(np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64))
+    route = sharding.route(shards, all_keys)
+    rows = dealt(keys, route, sender=0)
+    assert len(rows) <= sharding.fan_out
+    assert all_keys / (len(rows) * route.lanes) <= 2 * sharding.keys_per_shard
+
+
 def test_good_turing_discounts():
     frequencies = [0, 1000, 300, 150, 90, 60, 40, 500]
     losses = good_turing_losses(frequencies)
