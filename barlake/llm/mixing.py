@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.frames import boxed, per_batch, stored, unboxed, whole_text
-from barlake.llm.words import run_starts, words_by_text
+from barlake.llm.topics import Terms, Topics, fit_topics
+from barlake.llm.words import as_bytes, chunks, hash_words
 from barlake.operators.joins import spread_join
 from barlake.operators.profiles import key_profile
 from barlake.storage.scratch import Steps, fresh_path, materialize_observing, scratch_scope
@@ -24,7 +25,6 @@ from barlake.storage.scratch import Steps, fresh_path, materialize_observing, sc
 log = logging.getLogger(__name__)
 
 DIMENSIONS = ("source", "lang", "topic")
-TOPICS = 8
 
 # Up to this many cells and targets are raked in memory, and more on Spark, with the same result.
 IN_MEMORY_ROWS = 200_000
@@ -37,7 +37,6 @@ Targets = Mapping[str, Mapping[str | None, float] | DataFrame]
 _REST = ""
 _NAMED = "="
 
-_KEYWORD_BYTES = 5
 _MAX_SWEEPS = 1000
 _TOLERANCE = 1e-9
 _LOG_FACTOR_LIMIT = 50.0
@@ -83,12 +82,13 @@ class Mixture:
         return found
 
 
-def with_tokens_and_topic(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Every row with `n_tokens`, its words between white space, and a stand-in for a `topic`.
+def with_tokens_and_topic(docs: DataFrame, topics: Topics | None = None) -> DataFrame:
+    """Every row with `n_tokens`, its words between white space, and the nearest `topic`.
 
-    The topic is the hash bucket of the text's most frequent longer word, on a tie of the one with
-    the least hash, and null without one. Callers with real topics or token counts bring their own.
+    Unless `topics` are given they are learned from these rows. A text without longer words has a
+    null topic. Callers with labelled topics or token counts bring their own columns instead.
     """
+    topics = topics or fit_topics(docs)
     profile = per_batch(
         lambda texts: _profiles(texts, topics), "struct<n_tokens: bigint, topic: int>", whole_text()
     )
@@ -113,6 +113,23 @@ def tempered_targets(cells: DataFrame, power: float = 0.5) -> dict[str, DataFram
     return {name: cells.groupBy(F.col(name).alias("value")).agg(share) for name in names}
 
 
+def attainable_targets(
+    cells: DataFrame, power: float = 0.5, keep: float = 0.5
+) -> dict[str, DataFrame]:
+    """Targets that lift small values, and that a sample of the share `keep` can meet all at once.
+
+    They are the marginals of one real sample, which takes from each cell in proportion to a power
+    of its tokens but never more than it has. Where the dimensions are independent and no cell runs
+    short, they equal `tempered_targets`; unlike those, they cannot conflict.
+    """
+    names = cells.drop("n_tokens").columns
+    tokens = F.col("n_tokens")
+    weighed = boxed(cells, share=F.pow(tokens, F.lit(power)), supply=tokens)
+    budget = keep * (cells.agg(F.sum(tokens)).first()[0] or 0)
+    share = F.sum(_quota(weighed, budget)).alias("share")
+    return {name: weighed.groupBy(F.col("row")[name].alias("value")).agg(share) for name in names}
+
+
 def fit_mixture(
     cells: DataFrame, targets: Targets, keep: float = 0.5, in_memory_rows: int = IN_MEMORY_ROWS
 ) -> Mixture:
@@ -129,11 +146,11 @@ def fit_mixture(
 
 
 def fit_tempered_mixture(docs: DataFrame, power: float = 0.5, keep: float = 0.5) -> Mixture:
-    """Rake documents that have `n_tokens` and all three dimensions to `tempered_targets`."""
+    """Rake documents that have `n_tokens` and all three dimensions to `attainable_targets`."""
     paths = [fresh_path(docs.sparkSession, "factors") for _ in DIMENSIONS]
     with scratch_scope():
         cells = token_cells(docs)
-        return _fit(cells, tempered_targets(cells, power), keep, IN_MEMORY_ROWS, paths)
+        return _fit(cells, attainable_targets(cells, power, keep), keep, IN_MEMORY_ROWS, paths)
 
 
 def mark_sample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -157,13 +174,15 @@ def tempered_sample(
 ) -> DataFrame:
     """The rows that a tempered mixture of sources, languages and topics draws.
 
-    Without a column `topic`, a stand-in is derived. Null is a value like any other. A text without
+    Without a column `topic`, topics are learned. Null is a value like any other. A text without
     words weighs nothing and is drawn like the others of its kind, or not at all if there are none.
     """
     inputs = {name: F.col(name) for name in ("doc_id", "text", "source", "lang")}
-    profiled = with_tokens_and_topic(boxed(docs, **inputs))
     if "topic" in map(str.lower, docs.columns):
-        profiled = profiled.withColumn("topic", F.col("row.topic"))
+        counted = with_tokens_and_topic(boxed(docs, **inputs), Topics.single())
+        profiled = counted.withColumn("topic", F.col("row.topic"))
+    else:
+        profiled = with_tokens_and_topic(boxed(docs, **inputs))
     marked = mark_sample(profiled, fit_tempered_mixture(profiled, power, keep), seed)
     return unboxed(marked.where("kept"))
 
@@ -361,13 +380,10 @@ def _quotas(shares: np.ndarray, supplies: np.ndarray, budget: float) -> np.ndarr
         short |= rest > supplies
 
 
-def _profiles(texts: pa.Array, topics: int) -> pa.Array:
-    counts, buckets = [], []
-    for _, words, sizes in words_by_text(texts):
-        longer = np.sort(words[sizes >= _KEYWORD_BYTES])
-        starts = run_starts(longer)
-        runs = np.diff(starts, append=len(longer))
-        counts.append(len(words))
-        buckets.append(int(longer[starts[runs.argmax()]]) % topics if len(longer) else None)
-    columns = [pa.array(counts, pa.int64()), pa.array(buckets, pa.int32())]
+def _profiles(texts: pa.Array, topics: Topics) -> pa.Array:
+    counts, nearest = np.zeros((2, len(texts)), np.int64)
+    for part in chunks(texts):
+        words = hash_words(as_bytes(texts[part]))
+        counts[part], nearest[part] = words.counts, topics.nearest(Terms.of(words))
+    columns = [pa.array(counts), pa.array(nearest, pa.int32(), mask=nearest < 0)]
     return pa.StructArray.from_arrays(columns, ["n_tokens", "topic"])

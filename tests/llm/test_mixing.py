@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.mixing import (
     IN_MEMORY_ROWS,
+    attainable_targets,
     fit_mixture,
     fit_tempered_mixture,
     mark_sample,
@@ -133,3 +134,24 @@ def test_the_callers_own_topics_are_balanced(spark):
     )
     drawn = dict(tempered_sample(docs, power=0, keep=0.2).groupBy("Topic").count().collect())
     assert drawn == pytest.approx({True: 200, False: 200}, rel=0.2)
+
+
+def test_default_targets_are_met_where_each_source_has_one_language(spark, caplog):
+    docs = spark.range(100).selectExpr(
+        "id source", "IF(id < 90, 'en', 'de') lang", "id % 4 topic", "IF(id < 90, 400, 25) n_tokens"
+    )
+    mixture = fit_tempered_mixture(docs)
+    # The German sources are kept whole, which is 250 of the 18,125 tokens drawn.
+    assert mixture.attained["lang"]["de"] == pytest.approx(250 / 18_125)
+    assert max(mixture.residuals.values()) < 1e-6 and not caplog.text
+
+
+def test_attainable_targets_of_independent_dimensions_are_the_tempered_ones(spark):
+    docs = spark.range(12).selectExpr(
+        "id % 3 share", "id % 4 supply", "(1 + id % 3) * (5 + id % 4) n_tokens"
+    )
+    cells = token_cells(docs, ["share", "supply"])
+    for name, table in attainable_targets(cells, keep=0.1).items():
+        found, tempered = dict(table.collect()), dict(tempered_targets(cells)[name].collect())
+        scale = sum(found.values()) / sum(tempered.values())
+        assert found == pytest.approx({value: share * scale for value, share in tempered.items()})
