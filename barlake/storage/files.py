@@ -68,14 +68,19 @@ def foreign_partitions(spark: SparkSession, folder: str, by: str) -> list[str]:
     return [child(folder, f"{by}={key}") for key in foreign]
 
 
+def partition_names(spark: SparkSession, folder: str, by: str, keys: Iterable[str]) -> list[str]:
+    """The names of the partition folders that exist for these keys."""
+    escapes = _escapes(spark)
+    wanted = {f"{by}={key.translate(escapes) if key else _NO_KEY}" for key in keys}
+    return [name for name in child_names(spark, folder) if name in wanted]
+
+
 def set_aside(spark: SparkSession, folder: str, by: str, keys: Iterable[str]) -> str:
     """Move partitions into a new hidden folder, which readers skip, and return its path.
 
     Keys without a folder are passed over. All the others go to Hadoop as one command.
     """
-    escapes = _escapes(spark)
-    wanted = {f"{by}={key.translate(escapes) if key else _NO_KEY}" for key in keys}
-    names = [name for name in child_names(spark, folder) if name in wanted]
+    names = partition_names(spark, folder, by, keys)
     kept = child(folder, f"_retired-{uuid.uuid4().hex}")
     if names:
         system, target = _locate(spark, kept)

@@ -3,16 +3,18 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.operators.joins import keep_keys, spread_join
+from barlake.operators.joins import keep_keys
 from barlake.storage.files import exists
 from barlake.storage.partitioned import (
     Levels,
     append_rows,
     levels,
     prepare_for_writing,
+    read_folders,
     read_partitioned,
     replace_partitions,
 )
@@ -20,6 +22,14 @@ from barlake.storage.scratch import fresh_path, materialize_counting, scratch_sc
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Up to this many touched partitions are named in a filter, and more are found by a join.
+NAMED_PARTITIONS = 20_000
+
+# Up to this many outermost folders are listed by themselves. For more, the whole table is.
+_NAMED_FOLDERS = 128
+
+_PARTITION = "_partition"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -28,6 +38,7 @@ class KeyedTable:
     path: str
     schema: StructType
     by: Levels
+    named_partitions: int = NAMED_PARTITIONS
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_partitioned(spark, self.path, self.schema, self.by)
@@ -49,27 +60,46 @@ class KeyedTable:
                 append_rows(changes, self.path, self.by)
                 return
             prepare_for_writing(spark, self.path, self.by)
-            stored = self.read(spark)
+            stored = self._touched(changes)
             if news:
-                changes, count = self._stored(news(self._touched(stored, changes), changes))
-            if count:
-                merged = combine(self._touched(stored, changes), changes)
-                replace_partitions(merged.select(*self.schema.names), self.path, self.by)
+                changes, remaining = self._stored(news(stored, changes))
+                if not remaining:
+                    return
+                if remaining < count:
+                    stored = self._touched(changes, stored)
+            merged = combine(stored, changes)
+            replace_partitions(merged.select(*self.schema.names), self.path, self.by)
 
     def _stored(self, changes: DataFrame) -> tuple[DataFrame, int]:
         """Changes are stored, not cached: Spark skips no partitions for a join with cached rows."""
         path = fresh_path(changes.sparkSession, "changes")
         return materialize_counting(changes.select(*self.schema.names), path)
 
-    def _touched(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows of the partitions that changes fall in. Each level prunes folders by itself."""
-        by = levels(self.by)
-        for level in by:
-            stored = keep_keys(stored, changes, level)
-        if len(by) == 1:
-            return stored
-        partitions = changes.select(*by).distinct()
-        return spread_join(stored, partitions, by, "left_semi")
+    def _touched(self, changes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The rows of the partitions that changes fall in, out of `stored` or the whole table.
+
+        A partition goes by a hash of all its levels, so that one condition prunes them all. If two
+        should share a hash, the other one is merely written again as it was.
+        """
+        spark, keys = changes.sparkSession, self._keys()
+        partitions = changes.select(keys[0], F.xxhash64(*keys).alias(_PARTITION)).distinct()
+        named = partitions.limit(self.named_partitions + 1).toArrow()
+        complete = len(named) <= self.named_partitions
+        if stored is None:
+            folders = set(named[0].to_pylist())
+            if complete and len(folders) <= _NAMED_FOLDERS:
+                stored = read_folders(spark, self.path, self.schema, self.by, folders)
+            else:
+                stored = self.read(spark)
+        stored = stored.withColumn(_PARTITION, F.xxhash64(*keys))
+        if not complete:
+            return keep_keys(stored, partitions, _PARTITION).drop(_PARTITION)
+        hashes = ", ".join(map(str, named[_PARTITION].to_pylist()))
+        return stored.where(f"{_PARTITION} IN ({hashes})").drop(_PARTITION)
+
+    def _keys(self) -> list[Column]:
+        """Each level's key as text. Null and empty text share a folder, and so are one key."""
+        return [F.coalesce(F.col(level).cast("string"), F.lit("")) for level in levels(self.by)]
 
 
 def replacing(*key: str) -> Combine:

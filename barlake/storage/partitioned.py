@@ -9,7 +9,7 @@ append costs the same however many partitions there are. A folder must have one
 
 import logging
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -23,6 +23,7 @@ from barlake.storage.files import (
     child_names,
     exists,
     foreign_partitions,
+    partition_names,
     set_aside,
     touch,
 )
@@ -125,6 +126,22 @@ def read_partitioned(
     return rows.select(*schema.names)
 
 
+def read_folders(
+    spark: SparkSession, path: str, schema: StructType, by: Levels, keys: Iterable[str]
+) -> DataFrame:
+    """The rows under some keys of the outermost level. No file of any other key is even listed.
+
+    This is for a writer, after `prepare_for_writing`; it does not look for staged rows.
+    """
+    outermost = levels(by)[0]
+    folders = [child(path, name) for name in partition_names(spark, path, outermost, keys)]
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    with batched_listing(spark):
+        rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return restore_key(rows, outermost).select(*schema.names)
+
+
 def restore_key(rows: DataFrame, by: str) -> DataFrame:
     """Bring back a partition key of empty text, which storage turns into null."""
     if rows.schema[by].dataType.typeName() != "string":
