@@ -1,10 +1,13 @@
 """How closely the symbols that share a watchlist move together.
 
-There is no join of a list with itself. A list is cut into blocks of members, and every two blocks
-make a tile, which is one unit of work of bounded size however long the list is. Most lists are a
-single tile, so each member's series is shuffled once per list rather than once per pair.
+There is no join of a list with itself. Most lists are short and name the same popular symbols, so
+their distinct pairs are found first and each is correlated once, in a batch of many lists that gets
+each series once. A long list is cut into blocks of members, and every two blocks make a tile, which
+is one unit of work of bounded size however long the list is.
 """
 
+from typing import NamedTuple
+
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ from barlake.functions.numbers import is_finite, is_positive
 from barlake.operators.graphs import connected_components
 from barlake.operators.history import log_returns, only_symbols_of
 from barlake.operators.joins import spread_join
+from barlake.session import task_slots
+from barlake.storage.scratch import fresh_path, materialize_observing
 
 # Tasks carry that module's code with them, so executors need not have this package installed.
 register_pickle_by_value(tiles)
@@ -22,8 +27,19 @@ register_pickle_by_value(tiles)
 MIN_DAYS = 20
 BLOCK_SIZE = 256
 
+# A list is short up to this many members, if they also fit one block.
+SHORT_LIST = 64
+
 _TILE = ("list_id", "low_block", "high_block")
 _SERIES_PER_TASK = 20_000
+_MEMBERS_PER_BATCH = 1000
+
+
+class _Lists(NamedTuple):
+    """The members of short lists, each with its list's `batch`, and those of any long ones."""
+
+    short: DataFrame
+    long: DataFrame | None
 
 
 def watchlist_correlations(
@@ -36,12 +52,17 @@ def watchlist_correlations(
 
     A pair needs `min_days` common days. The correlation is null if either return is constant.
     """
-    pairs = _tiles(watchlists, history, min_days, block_size).applyInArrow(
+    lists, series = _by_length(watchlists, block_size), _series(watchlists, history, min_days)
+    pairs = _short_list_pairs(lists.short, series, min_days)
+    if lists.long is None:
+        return pairs
+    tiled = _tiles(lists.long, series, block_size).applyInArrow(
         lambda tile: tiles.pair_correlations(tile, min_days),
         "ticker_a string, ticker_b string, days bigint, correlation double",
     )
+    pairs = pairs.unionByName(tiled.withColumn("lists", F.lit(1)))
     return pairs.groupBy("ticker_a", "ticker_b").agg(
-        F.count("*").alias("lists"),
+        F.sum("lists").alias("lists"),
         F.max("days").alias("days"),
         F.max("correlation").alias("correlation"),
     )
@@ -58,9 +79,14 @@ def comoving_groups(
 
     A group is named by its least ticker. Tiles give out at most one edge per member, never pairs.
     """
-    edges = _tiles(watchlists, history, min_days, block_size).applyInArrow(
-        lambda tile: tiles.linking_edges(tile, min_days, at_least), "ticker string, root string"
-    )
+    lists, series = _by_length(watchlists, block_size), _series(watchlists, history, min_days)
+    pairs = _short_list_pairs(lists.short, series, min_days)
+    edges = pairs.where(F.col("correlation") >= at_least).select("ticker_a", "ticker_b")
+    if lists.long is not None:
+        tiled = _tiles(lists.long, series, block_size).applyInArrow(
+            lambda tile: tiles.linking_edges(tile, min_days, at_least), "ticker string, root string"
+        )
+        edges = edges.union(tiled)
     roots = connected_components(edges).toDF("ticker", "group_ticker")
     sizes = roots.groupBy("group_ticker").agg((F.count("*") + 1).alias("group_size"))
     priced = history.where(is_positive("adj_close")).select("ticker").distinct()
@@ -73,13 +99,47 @@ def comoving_groups(
     return sized.fillna(1, ["group_size"])
 
 
-def _tiles(
-    watchlists: DataFrame, history: DataFrame, min_days: int, block_size: int
-) -> GroupedData:
+def _by_length(watchlists: DataFrame, block_size: int) -> _Lists:
+    spark, members = watchlists.sparkSession, list_members(watchlists).drop("slot")
+    sizes = members.groupBy("list_id").agg(F.count("*").alias("size"))
+    long_lists = sizes.where(F.col("size") > min(SHORT_LIST, block_size))
+    members, seen = materialize_observing(
+        spread_join(members, long_lists, "list_id", "left", spread_by=["ticker"]),
+        fresh_path(spark, "members"),
+        {"all": F.count("*"), "long": F.count("size")},
+    )
+    batches = max(task_slots(spark), (seen["all"] - seen["long"]) // _MEMBERS_PER_BATCH)
+    batch, is_short = F.pmod(F.xxhash64("list_id"), F.lit(batches)), F.col("size").isNull()
+    short = members.where(is_short).withColumn("batch", batch)
+    return _Lists(short, members.where(~is_short) if seen["long"] else None)
+
+
+def _short_list_pairs(members: DataFrame, series: DataFrame, min_days: int) -> DataFrame:
+    """Each distinct pair with its `lists`, correlated in the first batch that has one of them."""
+    tickers = F.col("tickers")
+    later = F.slice(tickers, F.col("place") + 2, F.array_size(tickers))
+    pairs = (
+        members.groupBy("batch", "list_id")
+        .agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
+        .select("batch", tickers, F.posexplode(tickers).alias("place", "ticker_a"))
+        .select("batch", "ticker_a", F.explode(later).alias("ticker_b"))
+        .groupBy("ticker_a", "ticker_b")
+        .agg(F.count("*").alias("lists"), F.min("batch").alias("owner"))
+    )
+    needed = members.select("batch", "ticker").distinct()
+    supplied = spread_join(needed, series, "ticker", rows_per_task=_SERIES_PER_TASK)
+    batches = pairs.groupBy("owner").cogroup(supplied.groupBy("batch"))
+    return batches.applyInArrow(
+        lambda chosen, own: tiles.chosen_correlations(chosen, own, min_days),
+        "ticker_a string, ticker_b string, lists bigint, days bigint, correlation double",
+    )
+
+
+def _tiles(members: DataFrame, series: DataFrame, block_size: int) -> GroupedData:
     """Per tile, its members with their `block` and their whole series."""
     members = spread_join(
-        _place_in_tiles(list_members(watchlists), block_size),
-        _series(log_returns(history, only=watchlists), min_days),
+        _place_in_tiles(members, block_size),
+        series,
         "ticker",
         spread_by=_TILE,
         rows_per_task=_SERIES_PER_TASK,
@@ -89,12 +149,9 @@ def _tiles(
 
 def _place_in_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Hash each member into a block of its list, and repeat it for every tile of that block."""
-    sizes = members.groupBy("list_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    long_lists = sizes.where(F.col("blocks") > 1)
-    blocks = F.coalesce("blocks", F.lit(1))
+    blocks = F.ceil(F.col("size") / block_size)
     return (
-        spread_join(members, long_lists, "list_id", "left", spread_by=["ticker"])
-        .withColumn("block", F.pmod(F.xxhash64("ticker"), blocks))
+        members.withColumn("block", F.pmod(F.xxhash64("ticker"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
             "list_id",
@@ -106,9 +163,9 @@ def _place_in_tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _series(returns: DataFrame, min_days: int) -> DataFrame:
+def _series(watchlists: DataFrame, history: DataFrame, min_days: int) -> DataFrame:
     """Per symbol, its `days` and `returns` as two arrays in step, one entry per day at most."""
-    returns = returns.where(is_finite("log_return"))
+    returns = log_returns(history, only=watchlists).where(is_finite("log_return"))
     entry = F.struct(F.unix_date("date").alias("days"), F.col("log_return").alias("returns"))
     series = returns.groupBy("ticker").agg(F.collect_list(entry).alias("series"))
     long_enough = series.where(F.array_size("series") >= min_days)

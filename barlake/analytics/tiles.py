@@ -1,17 +1,21 @@
 """The part of the correlation jobs that runs in the tasks: all pairs of one tile at a time.
 
 A tile holds the return series of one block of a list's members, or of two such blocks. Its pairs
-are worked out by matrix products, so they never exist as rows with a date each.
+are worked out by matrix products, so they never exist as rows with a date each. A batch instead
+holds chosen pairs from many short lists, and the series that they need.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Sums of squares lose their digits if a variance is less than this part of them.
 _CANCELLATION = 1e-4
 
+_RETURNS_PER_STEP = 1 << 16
+
 
 class Pairs(NamedTuple):
     """Positions of two tickers in a tile, their common days, and their correlation or NaN."""
@@ -36,6 +40,29 @@ def pair_correlations(tile: pa.Table, min_days: int) -> pa.Table:
     )
 
 
+def chosen_correlations(pairs: pa.Table, series: pa.Table, min_days: int) -> pa.Table:
+    """Those of a batch's pairs that have enough common `days`, with their `correlation`."""
+    tickers = series["ticker"].combine_chunks()
+    places = [pc.index_in(pairs[side], tickers) for side in ("ticker_a", "ticker_b")]
+    priced = pc.and_(*map(pc.is_valid, places))
+    first, second = (place.filter(priced).to_numpy() for place in places)
+
+    returns, present = _as_matrix(series)
+    days, correlation = np.zeros((2, len(first)))
+    step = max(1, _RETURNS_PER_STEP // max(1, returns.shape[1]))
+    for part in (slice(start, start + step) for start in range(0, len(first), step)):
+        common = present[first[part]] * present[second[part]]
+        days[part] = common.sum(axis=1)
+        correlation[part] = _row_by_row(returns[first[part]], returns[second[part]], common)
+    found = (
+        pairs.filter(priced)
+        .select(["ticker_a", "ticker_b", "lists"])
+        .append_column("days", pa.array(days.astype(np.int64)))
+        .append_column("correlation", pa.array(correlation, mask=np.isnan(correlation)))
+    )
+    return found.filter(days >= min_days)
+
+
 def linking_edges(tile: pa.Table, min_days: int, at_least: float) -> pa.Table:
     """Edges that join what the tile's highly correlated pairs join, but at most one per ticker."""
     tile = tile.sort_by("ticker")
@@ -74,8 +101,8 @@ def _correlate(tile: pa.Table, min_days: int) -> Pairs:
     correlation[(squares_x == 0) | (squares_y == 0)] = np.nan
     shaky = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
     for pair in np.flatnonzero(shaky):
-        common = present[first[pair]] * present[second[pair]] > 0
-        correlation[pair] = _two_pass(returns[first[pair], common], returns[second[pair], common])
+        x, y = first[[pair]], second[[pair]]
+        (correlation[pair],) = _row_by_row(returns[x], returns[y], present[x] * present[y])
     return Pairs(first, second, count.astype(np.int64), np.clip(correlation, -1, 1))
 
 
@@ -90,8 +117,16 @@ def _as_matrix(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return returns, present
 
 
-def _two_pass(x: np.ndarray, y: np.ndarray) -> float:
-    if np.ptp(x) == 0 or np.ptp(y) == 0:
-        return np.nan
-    x, y = x - x.mean(), y - y.mean()
-    return x @ y / np.sqrt((x @ x) * (y @ y))
+def _row_by_row(x: np.ndarray, y: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The correlation of each two rows over their common days, or NaN if either is constant."""
+    days, first_day = np.maximum(common.sum(axis=1, keepdims=True), 1), common.argmax(axis=1)
+
+    def centred(rows: np.ndarray) -> np.ndarray:
+        # Measured from one of its own values, a constant row is exactly zero.
+        shifted = (rows - rows[np.arange(len(rows)), first_day, None]) * common
+        return (shifted - shifted.sum(axis=1, keepdims=True) / days) * common
+
+    x, y = centred(x), centred(y)
+    joint, spread_x, spread_y = (np.einsum("ij,ij->i", *two) for two in ((x, y), (x, x), (y, y)))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.clip(joint / np.sqrt(spread_x * spread_y), -1, 1)
