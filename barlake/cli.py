@@ -32,7 +32,7 @@ from barlake.sources.tables import read_checked
 from barlake.storage import catalog, lake, maintenance, refiling
 from barlake.storage.files import exists
 from barlake.storage.partitioned import UnfitFolder
-from barlake.storage.refreshed import Upkeep
+from barlake.storage.refreshed import RefreshedLake, Upkeep
 from barlake.storage.scratch import scratch_scope, set_single_machine_root
 from barlake.streaming import alerts, refresh, replies, trades
 from barlake.streaming.landing import Pace
@@ -45,6 +45,7 @@ Job = Callable[[SparkSession, Arguments], None]
 _OPTIONS = {
     "actions": {"help": "Parquet notices of splits and dividends"},
     "adjusted": {"action": "store_true", "help": "the provider has adjusted its prices already"},
+    "after-batch": {"type": int, "help": "the last batch seen before; -1 for none"},
     "as-of": {"type": date.fromisoformat, "help": "the last day to load, as YYYY-MM-DD"},
     "calls-per-second": {"type": float, "help": "ask the provider at most this often in all"},
     "changes": {"help": "Parquet notices of ticker changes"},
@@ -80,6 +81,7 @@ _OPTIONS = {
     "tail-batches": {"type": int, "help": "fold batches into the snapshot this many at a time"},
     "target": {"help": "folder to write to"},
     "trades": {"help": "Parquet trades"},
+    "until-batch": {"type": int, "help": "the last batch to take in; default: the latest"},
     "watchlist": {"help": "Parquet rows whose ticker column names the watched symbols"},
 }
 
@@ -270,10 +272,19 @@ def _daily_refresh(spark: SparkSession, args: Arguments) -> None:
     refresh.daily_refresh(spark, args.landing, args.target, args.checkpoint, _pace(args), upkeep)
 
 
-@_job("newest-bars lake output?")
+@_job("newest-bars lake start? end? output?")
 def _newest_bars(spark: SparkSession, args: Arguments) -> None:
     """Read the newest bar per symbol and day from a lake that daily-refresh fills."""
-    _present(refresh.read_newest(spark, args.lake), args)
+    _present(refresh.read_newest(spark, args.lake, args.start, args.end), args)
+
+
+@_job("changed-bars lake after-batch until-batch? output?")
+def _changed_bars(spark: SparkSession, args: Arguments) -> None:
+    """Read the bars that daily-refresh has added or corrected since one of its batches."""
+    refreshed = RefreshedLake(args.lake)
+    until = refreshed.last_batch(spark) if args.until_batch is None else args.until_batch
+    _present(refreshed.changes(spark, args.after_batch, until), args)
+    log.info("pass --after-batch %d next time", until)
 
 
 @_job("stream-upsert landing target checkpoint every? files-per-batch?")

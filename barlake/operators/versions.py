@@ -3,7 +3,7 @@
 Every choice is an aggregation, so copies are reduced where they are read, before any shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import is_empty_bar
@@ -19,6 +19,23 @@ def newest_bars(loaded: DataFrame) -> DataFrame:
     return loaded.groupBy(*BAR_KEY).agg(*winners).select(*LOADED_BARS.names)
 
 
+def changed_bars(loaded: DataFrame, is_new: Column) -> DataFrame:
+    """The newest bars that would be missing, or have other values, without the rows that are new.
+
+    Their `change` is `added` or `corrected`, and corrected ones have a `previous_load_id` and a
+    `previous_close`. A new row changes nothing if it repeats the values or is from an older load.
+    """
+    age, columns = F.coalesce("load_id", F.lit(_BEFORE_ANY_LOAD)), (*FIELDS, "load_id")
+    compared = loaded.groupBy(*BAR_KEY).agg(
+        *(F.max_by(column, age).alias(column) for column in columns),
+        *(F.max_by(column, F.when(~is_new, age)).alias(f"previous_{column}") for column in columns),
+        F.when(F.bool_and(is_new), "added").otherwise("corrected").alias("change"),
+    )
+    differs = F.struct(*FIELDS) != F.struct(*(f"previous_{field}" for field in FIELDS))
+    changed = compared.where((F.col("change") == "added") | differs)
+    return changed.select(*LOADED_BARS.names, "change", "previous_load_id", "previous_close")
+
+
 def fullest_bars(stored: DataFrame) -> DataFrame:
     """Per ticker and date, one of several copies whose age is unknown.
 

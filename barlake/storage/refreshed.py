@@ -4,9 +4,11 @@
     _refresh/bars/part=<month>/   the snapshot: the newest bar per symbol and day at the last fold
     _refresh/bars/part=tail/      the newest bars of each batch since
     _refresh/begun/               one empty file, named for the stream and its latest batch
+    _refresh/whole/               one empty file, named for the latest batch that is wholly stored
 
 A read of the newest bars opens only the snapshot and the tail, and merges only the months that the
-tail touches. Every few batches the tail is folded into those months.
+tail touches. Every few batches the tail is folded into those months. A reader that keeps a copy can
+instead ask what has changed since the batch that it saw last.
 
 Each step can be stopped and done again. The newest bar is a maximum, so a batch that reaches the
 tail twice changes nothing. In the symbols' folders a repeated batch adds only the rows that its
@@ -15,13 +17,14 @@ earlier attempts did not.
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from barlake.operators.versions import newest_bars
+from barlake.operators.versions import changed_bars, newest_bars
 from barlake.schemas import LANDED_BARS, LOADED_BARS
 from barlake.storage.compaction import FILE_BYTES, merge_small_files
 from barlake.storage.files import child, child_names, exists, rename, touch
@@ -39,6 +42,7 @@ log = logging.getLogger(__name__)
 
 _PART = "part"
 _TAIL = "tail"
+_UNDATED = "undated"
 _HISTORY = StructType([*LANDED_BARS, StructField("batch", LongType())])
 _BARS = StructType([*LOADED_BARS, StructField(_PART, StringType())])
 
@@ -79,13 +83,41 @@ class RefreshedLake:
         """Every landed row, with all the copies that overlapping loads brought."""
         return read_partitioned(spark, self.path, LANDED_BARS)
 
-    def newest(self, spark: SparkSession) -> DataFrame:
-        """Per symbol and day, the whole row of the highest `load_id`."""
+    def newest(
+        self, spark: SparkSession, start: date | None = None, end: date | None = None
+    ) -> DataFrame:
+        """Per symbol and day, the whole row of the highest `load_id`.
+
+        With a first or last day, which are compared as ISO text, other months are not opened.
+        """
         self._refuse_other_lakes(spark)
         bars = read_partitioned(spark, self._bars, _BARS, _PART)
+        part, day, mixed = F.col(_PART), F.col("date"), F.col(_PART).isin(_TAIL, _UNDATED)
+        if start:
+            bars = bars.where(mixed | (part >= str(start)[:7])).where(day >= str(start))
+        if end:
+            bars = bars.where(mixed | (part <= str(end)[:7])).where(day <= str(end))
         unsettled = F.col(_PART).isin(_unsettled_parts(bars))
         return bars.where(~unsettled).drop(_PART).unionByName(newest_bars(bars.where(unsettled)))
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The number of the latest batch whose rows are all stored, or -1 if there is none."""
+        return max(map(int, child_names(spark, self._whole)), default=-1)
+
+    def changes(self, spark: SparkSession, after: int, until: int) -> DataFrame:
+        """The bars that the batches after one and up to another changed, as `changed_bars` says.
+
+        Take `until` from `last_batch`, and pass it as `after` the next time: no change is then
+        missed or seen twice, even if the stream stops within a batch. After -1 every bar is added,
+        which gives the lake as it was at `until`. Only the days that those batches span are read.
+        """
+        if not after <= until <= (last := self.last_batch(spark)):
+            raise UnfitFolder(f"{self.path} has whole batches up to {last}, not {after} to {until}")
+        rows = read_partitioned(spark, self.path, _HISTORY).where(F.col("batch") <= until)
+        is_new = F.col("batch") > after
+        first_day, last_day = rows.where(is_new).agg(F.min("date"), F.max("date")).first()
+        return changed_bars(rows.where(F.col("date").between(first_day, last_day)), is_new)
+
     def add(self, landed: DataFrame, batch: Batch) -> None:
         """Store a batch of landed rows, of which an interrupted attempt may have stored a part."""
         if landed.isEmpty():
@@ -93,6 +125,7 @@ class RefreshedLake:
         spark = landed.sparkSession
         before = self._begin(spark, batch)
         self._append_once(landed, batch.number, is_repeat=before == batch.number)
+        self._note_whole(spark, batch.number)
 
         changes = newest_bars(landed)
         if not exists(spark, self._bars):
@@ -118,6 +151,17 @@ class RefreshedLake:
     def _bars(self) -> str:
         return child(self.path, REFRESH_STATE, "bars")
 
+    @property
+    def _whole(self) -> str:
+        return child(self.path, REFRESH_STATE, "whole")
+
+    def _note_whole(self, spark: SparkSession, number: int) -> None:
+        last, note = self.last_batch(spark), child(self._whole, str(number))
+        if last < 0:
+            touch(spark, note)
+        elif last != number:
+            rename(spark, child(self._whole, str(last)), note)
+
     def _refuse_other_lakes(self, spark: SparkSession) -> None:
         names = () if is_refreshed(spark, self.path) else child_names(spark, self.path)
         if names and REFRESH_STATE not in names:
@@ -162,7 +206,7 @@ class RefreshedLake:
 def _by_month(bars: DataFrame) -> DataFrame:
     """A load covers all symbols but only a month, so a fold rewrites few parts of the snapshot."""
     month = F.regexp_extract("date", r"^\d{4}-(0[1-9]|1[0-2])", 0)
-    return bars.withColumn(_PART, F.when(month != "", month).otherwise("undated"))
+    return bars.withColumn(_PART, F.when(month != "", month).otherwise(_UNDATED))
 
 
 def _unsettled_parts(bars: DataFrame) -> list[str]:

@@ -1,5 +1,7 @@
 """The daily schedule as a stream of landed loads."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -29,9 +31,11 @@ def daily_refresh(
     return read_newest(spark, target)
 
 
-def read_newest(spark: SparkSession, target: str) -> DataFrame:
+def read_newest(
+    spark: SparkSession, target: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Per symbol and day, the whole row of the highest `load_id` that `daily_refresh` stored."""
-    return RefreshedLake(target).newest(spark)
+    return RefreshedLake(target).newest(spark, start, end)
 
 
 def read_refreshed(spark: SparkSession, target: str) -> DataFrame:

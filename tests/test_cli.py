@@ -136,3 +136,11 @@ def test_the_package_runs_as_a_program():
     root = Path(barlake.__file__).parent.parent
     listed = subprocess.check_output([sys.executable, "-m", "barlake", "list"], cwd=root, text=True)
     assert "daily_returns" in listed
+
+
+def test_a_first_read_of_changes_gives_all_newest_bars(spark, run, awkward_dir, folder):
+    assert run("daily-refresh --landing @landed_* --checkpoint %checkpoint --target %lake") == 0
+    assert run("changed-bars --lake %lake --after-batch -1 --output %changes") == 0
+    expected = newest_bars(spark.read.parquet(f"{awkward_dir}/landed_bars.parquet"))
+    assert_rows(spark.read.parquet(folder("changes")).select(*expected.columns), expected)
+    assert run("changed-bars --lake %lake --after-batch 0 --until-batch 5") == 1

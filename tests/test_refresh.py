@@ -3,6 +3,7 @@
 import math
 import shutil
 from collections import Counter
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
@@ -172,3 +173,39 @@ def test_the_stream_folds_across_restarts_and_knows_its_checkpoint(spark, lake,
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         run("new checkpoint")
     assert_holds(spark, lake, 4)
+
+
+def test_changes_name_only_the_bars_that_a_batch_added_or_corrected(spark, lake):
+    add(spark, lake, 0, 1, 2, 3)
+
+    def changes(after, until):
+        found = lake.changes(spark, after, until)
+        return found.select("ticker", "date", "change", "load_id", "previous_load_id")
+
+    corrected = [("A", MAY_2, "corrected", 5, 2), ("0050", "2024-04-30", "corrected", 5, 2)]
+    assert_rows(changes(0, 1), [*corrected, ("A", "tail", "added", 5, None)])
+    # A load that lands late adds what was missing, and corrects nothing.
+    assert_rows(changes(1, 2), [("A", "", "added", 1, None)])
+    assert changes(3, 3).isEmpty()
+    assert_rows(lake.changes(spark, -1, 1).select(*LOADED_BARS.names), newest_of(2))
+
+
+def test_a_batch_that_was_stopped_is_not_offered_as_changes(spark, lake):
+    add(spark, lake, 0)
+    with patch.object(refreshed, "add_files", side_effect=Killed), pytest.raises(Killed):
+        add(spark, lake, 1)
+    assert lake.last_batch(spark) == 0
+    with pytest.raises(UnfitFolder):
+        lake.changes(spark, 0, 1)
+    add(spark, lake, 1)
+    assert lake.changes(spark, 0, lake.last_batch(spark)).count() == 3
+
+
+def test_a_read_of_some_days_opens_no_other_month(spark, lake):
+    add(spark, lake, 0, 1)
+    for month in ("2023-01", "2024-04"):
+        (file,) = Path(lake.path, "_refresh", "bars", f"part={month}").glob("*.parquet")
+        # Deliberately corrupted, so that opening it would fail the read.
+        file.write_bytes(b"not a Parquet file")
+    may = lake.newest(spark, date(2024, 5, 1), date(2024, 5, 31))
+    assert_rows(may, [row for row in newest_of(2) if row[0] == MAY_2])
