@@ -1,4 +1,4 @@
-"""Build bars from single trades."""
+"""Build bars from single trades, and pick first and last trades."""
 
 from decimal import Decimal
 
@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from barlake.functions.days import interval_start
 from barlake.functions.numbers import is_finite
-from barlake.schemas import BAR_COLUMNS, TRADES
+from barlake.schemas import BAR_COLUMNS, LAST_TRADES, TRADES
 
 ROUND_LOT = 100
 
 # Each microsecond gets 10 ** 20 places, which is room for every bigint.
 _PLACES_PER_SECOND = Decimal(10**26)
 
+_TRADE = ("traded_at", "trade_id", "price", "shares")
+
 
 def is_odd_lot() -> Column:
     """True for a trade of less than a round lot."""
@@ -52,6 +54,45 @@ def intraday_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     return _bars(ticks, interval_start(F.col("traded_at"), minutes).alias("bar_start"))
 
 
+def first_trades(trades: DataFrame, *key: str) -> DataFrame:
+    """The earliest row of each key, which must lie within one day. Ties in time go by trade id.
+
+    As long as the other columns are numbers or times, no step sorts.
+    """
+    others = (F.min_by(name, "_place").alias(name) for name in trades.drop(*key).columns)
+    return trades.withColumn("_place", place_in_day()).groupBy(*key).agg(*others)
+
+
+def closing_trades(ticks: DataFrame) -> DataFrame:
+    """The last priced trade of each ticker and day, with `day_high` and `day_low`; nothing sorts."""
+    return (
+        priced_trades(ticks)
+        .withColumn("place", place_in_day())
+        .groupBy("ticker", F.col("traded_at").cast("date").alias("date"))
+        .agg(
+            *(F.max_by(name, "place").alias(name) for name in _TRADE),
+            F.max("price").alias("day_high"),
+            F.min("price").alias("day_low"),
+        )
+        .select(*LAST_TRADES.names)
+    )
+
+
+def latest_closings(closings: DataFrame) -> DataFrame:
+    """Combine the `closing_trades` of any parts of a feed into each ticker's row of its last day.
+
+    The greatest pair of day and price is the high of the latest day, and likewise for the low.
+    Parts may therefore overlap, repeat and come in any order, and results can be combined again.
+    """
+    day = F.unix_date(F.col("traded_at").cast("date"))
+    combined = closings.groupBy("ticker").agg(
+        F.max(F.struct(*_TRADE)).alias("last"),
+        F.max(F.struct(day.alias("day"), "day_high"))["day_high"].alias("day_high"),
+        F.min(F.struct((-day).alias("age"), "day_low"))["day_low"].alias("day_low"),
+    )
+    return combined.select("*", "last.*").select(*LAST_TRADES.names)
+
+
 def _bars(ticks: DataFrame, period: Column) -> DataFrame:
     """Trades that were delivered again count once, and ties in time go by trade id.
 

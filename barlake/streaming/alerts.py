@@ -9,6 +9,7 @@ from barlake.analytics.watchlists import list_members
 from barlake.functions.numbers import is_positive
 from barlake.operators.history import by_date
 from barlake.operators.joins import spread_join
+from barlake.operators.trades import first_trades
 from barlake.schemas import PRICE_ALERTS, TICKS
 from barlake.storage.keyed import KeyedTable
 from barlake.storage.scratch import fresh_path, materialize, scratch_scope
@@ -112,13 +113,10 @@ def _first_moves(trades: DataFrame, closes: DataFrame, move: float) -> DataFrame
     direction = F.when(price > (1 + move) * close, "up").when(price < (1 - move) * close, "down")
     compared = spread_join(trades, limits, ["ticker", "date"], spread_by=["trade_id"])
     moved = compared.withColumn("direction", direction).where(F.col("direction").isNotNull())
-    return _earliest(moved, *_MOVE_KEY)
+    return first_trades(moved, *_MOVE_KEY)
 
 
 def _keep_earliest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return _earliest(stored.unionByName(changes), "list_id", *_MOVE_KEY)
-
-
-def _earliest(trades: DataFrame, *key: str) -> DataFrame:
+    alerts, key = stored.unionByName(changes), ("list_id", *_MOVE_KEY)
     trade = F.struct("traded_at", "trade_id", "price", "previous_close")
-    return trades.groupBy(*key).agg(F.min(trade).alias("trade")).select(*key, "trade.*")
+    return alerts.groupBy(*key).agg(F.min(trade).alias("trade")).select(*key, "trade.*")

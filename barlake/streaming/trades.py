@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from barlake.functions.days import interval_start, iso_day
 from barlake.operators.joins import spread_join
-from barlake.operators.trades import intraday_bars, priced_trades
+from barlake.operators.trades import closing_trades, intraday_bars, latest_closings, priced_trades
 from barlake.schemas import INTRADAY_BARS, LAST_TRADES, TICKS, TRADES
 from barlake.storage.files import child, exists
 from barlake.storage.inventory import FILE_LISTING
@@ -69,26 +69,20 @@ def stream_last_trade(
 ) -> DataFrame:
     """Keep each symbol's last trade and that day's range in a table, and return it.
 
-    The greatest pair of day and price is the high of the latest day, and likewise for the low. The
-    whole row is thus a plain aggregate: its state is one row per symbol, it is reduced before the
-    shuffle, and neither order nor repeats can change it.
+    A batch is reduced in hash tables to a row per symbol and day, and only those rows are sorted.
+    The table is the only state, and neither order nor repeats can change it. A batch may thus be
+    run again, and a checkpoint that was lost may be replaced by a new one.
     """
-    day = F.unix_date(F.col("traded_at").cast("date"))
-    latest = (
-        priced_trades(landed_files(spark, landing, TICKS, pace))
-        .groupBy("ticker")
-        .agg(
-            F.max(F.struct("traded_at", "trade_id", "price", "shares")).alias("last"),
-            F.max(F.struct(day.alias("day"), "price"))["price"].alias("day_high"),
-            F.min(F.struct((-day).alias("age"), "price"))["price"].alias("day_low"),
-        )
-        .select("*", "last.*", F.pmod(F.hash("ticker"), F.lit(_SHARDS)).alias("shard"))
-    )
-
-    def merge(changed: DataFrame) -> None:
-        _last_trade_table(target).merge(changed, replacing("ticker"))
-
-    run_to_end(start_merging(latest, merge, checkpoint, pace))
+
+    def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return _with_shard(latest_closings(stored.unionByName(changes)))
+
+    def merge(arrived: DataFrame) -> None:
+        changes = _with_shard(latest_closings(closing_trades(arrived)))
+        _last_trade_table(target).merge(changes, keep_latest)
+
+    feed = priced_trades(landed_files(spark, landing, TICKS, pace))
+    run_to_end(start_merging(feed, merge, child(checkpoint, "stream"), pace))
     return read_last_trades(spark, target)
 
 
@@ -133,6 +127,10 @@ def _bar_table(path: str) -> KeyedTable:
     return KeyedTable(path, _with_hour(INTRADAY_BARS), "hour")
 
 
+def _with_shard(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("shard", F.pmod(F.hash("ticker"), F.lit(_SHARDS)))
+
+
 def _last_trade_table(path: str) -> KeyedTable:
     schema = StructType([*LAST_TRADES, StructField("shard", IntegerType())])
     return KeyedTable(path, schema, "shard")

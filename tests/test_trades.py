@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from barlake.audit import queries
 from barlake.audit.screening import screen_trades, screened_trades
-from barlake.operators.trades import daily_bars, intraday_bars, place_in_day
+from barlake.operators.trades import (
+    closing_trades,
+    daily_bars,
+    first_trades,
+    intraday_bars,
+    latest_closings,
+    place_in_day,
+)
 from barlake.operators.windows import over_neighbours
 from barlake.schemas import TICKS, TRADES
 from barlake.session import overridden
 from barlake.sources.tables import read_table
+from barlake.streaming import queries as streams
+from barlake.streaming.trades import stream_last_trade
 from tests.builders import plan_of, table
 from tests.compare import assert_rows, sql_rows
 
@@ -43,11 +52,44 @@ def test_the_order_of_trades_is_exact(spark, zone_with_clock_changes, day):
     assert_rows(hours, [(0.0, 15.0), (16.0, 23.0), (24.0, 31.0), (32.0, 39.0)])
 
 
-@pytest.mark.parametrize("build", [daily_bars, intraday_bars])
+@pytest.mark.parametrize("build", [daily_bars, intraday_bars, closing_trades])
 def test_no_step_sorts_the_trades(spark, awkward_dir, build):
     assert "Sort" not in plan_of(build(read_table(spark, awkward_dir, "ticks")))
 
 
+def test_first_and_closing_trades_are_whole_rows_in_the_exact_order(spark):
+    trades = trades_in_order(datetime(2024, 5, 2))
+    trades[0]["shares"] = trades[-1]["shares"] = None
+    ticks = table(spark, TRADES, random.Random(0).sample(trades * 2, 2 * len(trades)))
+    first = first_trades(ticks, "ticker")
+    assert [row.asDict() for row in first.collect()] == [trades[0]]
+    assert "Sort" not in plan_of(first)
+    closing = dict(trades[-1], day_high=len(trades) - 1.0, day_low=0.0)
+    assert [row.asDict() for row in closing_trades(ticks).collect()] == [closing]
+
+
+def test_overlapping_parts_of_a_feed_give_the_last_trades_of_the_whole(spark, awkward_dir):
+    ticks = read_table(spark, awkward_dir, "ticks")
+    parts = (ticks.where(F.pmod(F.hash("trade_id"), F.lit(3)) != left_out) for left_out in (0, 1))
+    one, other = map(closing_trades, parts)
+    combined = latest_closings(latest_closings(one).union(other))
+    assert_rows(combined, sql_rows(streams.stream_last_trade, awkward_dir))
+
+
+def test_last_trades_outlive_their_checkpoint(spark, folder):
+    def run(name, *trades):
+        rows = [
+            dict(trade_id=n, ticker="A", traded_at=datetime(2024, 5, day, hour), price=price)
+            for n, day, hour, price in trades
+        ]
+        table(spark, TICKS, rows).write.parquet(folder(name))
+        last = stream_last_trade(spark, folder(name), folder("last"), folder(f"{name}-checkpoint"))
+        return last.select("trade_id", "day_high", "day_low")
+
+    assert_rows(run("early", (1, 2, 10, 5.0), (2, 2, 15, 7.0)), [(2, 7.0, 5.0)])
+    assert_rows(run("late", (3, 2, 12, 9.0), (4, 1, 16, 1.0)), [(2, 9.0, 5.0)])
+
+
 @pytest.mark.parametrize("rows_per_task", [2, 7, 100])
 def test_a_hot_group_is_cut_up_without_changing_any_window(spark, rows_per_task):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 2).when(F.col("id") % 5 > 0, F.col("id") % 90)
