@@ -6,6 +6,9 @@
 4. Tasks find each prefix's interval of members by binary searches in a sparse table of the
    neighbours' common prefix lengths; see `trie_intervals`.
 5. The few nodes that touch the edge of a task's run are added up by their prefix.
+
+A long conversation is several paths; see `trie_paths`. Its later stretches form subtrees of their
+own, whose sums are handed up to the paths that lead to them.
 """
 
 import hashlib
@@ -19,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.frames import stored, stored_with_total, whole_text, write_table
-from barlake.llm.trie_intervals import DIGEST_BYTES, PARTS, SIZE_BYTES, node_parts
+from barlake.llm.frames import stored, stored_with_total, write_table
+from barlake.llm.trie_intervals import BELOW, PARTS, node_parts
+from barlake.llm.trie_paths import STRETCH_TURNS, conversation_paths, in_ranges
 from barlake.operators.conform import union_all
 from barlake.operators.joins import spread_join
 from barlake.session import task_slots
@@ -47,7 +51,8 @@ class PrefixTrie(NamedTuple):
 
     A row of `members` has a `conv_id`, its `n_turns` and its `place` in the trie's order. A node's
     members are those from its `first_place` to its `last_place`. Places have gaps, and are only
-    meaningful within one trie.
+    meaningful within one trie. A long conversation has such a row for each stretch of its turns,
+    and at most one of them lies within any node's places.
     """
 
     nodes: DataFrame
@@ -55,7 +60,10 @@ class PrefixTrie(NamedTuple):
 
 
 def prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, run_bytes: int = RUN_BYTES
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    run_bytes: int = RUN_BYTES,
+    stretch_turns: int = STRETCH_TURNS,
 ) -> PrefixTrie:
     """The trie of rows of `conv_id`, `turn`, `role` and `text`. Turns are equal in role and text.
 
@@ -64,18 +72,28 @@ def prefix_trie(
     more turn, and different turns of one number go by their digest, whatever the rows' order. Rows
     without a `conv_id` are left out. Without any conversation there is no node, not even a root.
 
-    A conversation is held as one row, of 20 bytes a turn however long its texts are.
+    No row holds more than `stretch_turns` turns, of 20 bytes each however long their texts are, so
+    even a single conversation is shared by all tasks.
     """
+    if stretch_turns < 1:
+        raise ValueError("a stretch must hold at least one turn")
     spark = turns.sparkSession
     nodes, members = fresh_path(spark, "trie-nodes"), fresh_path(spark, "trie-members")
     with scratch_scope():
-        paths, size = stored_with_total(_paths(turns, conversations), "paths", F.length("path"))
-        ordered = stored(_in_order(paths, max(task_slots(spark), size // _RANGE_BYTES)), "ordered")
-        parts = _with_previous(ordered).mapInArrow(partial(node_parts, run_bytes), PARTS)
-        placed = spread_join(paths, ordered.select("path", "place"), "path", spread_by=["conv_id"])
+        paths = conversation_paths(turns, conversations, stretch_turns)
+        paths, size = stored_with_total(paths, "paths", F.length("path"))
+        ordered = _in_order(paths, max(task_slots(spark), size // _RANGE_BYTES))
+        ordered, continuing = stored_with_total(ordered, "ordered", F.col("continues"))
+        places = ordered.select("path", "place", F.col("conv_id").alias("smallest"))
+        placed = spread_join(paths, places, "path", spread_by=["conv_id"]).drop("path")
+        if continuing:
+            placed = stored(placed, "placed")
+            found = _nodes_of_stretches(ordered, placed, run_bytes, stretch_turns)
+        else:
+            found = _nodes(ordered, run_bytes)
         return PrefixTrie(
-            write_table(_whole_nodes(stored(parts, "node-parts")), nodes),
-            write_table(placed.drop("path"), members),
+            write_table(found, nodes),
+            write_table(placed.select("conv_id", "n_turns", "place"), members),
         )
 
 
@@ -101,34 +119,58 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     return marked.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Per `conv_id`, its `n_turns` and its `path`: each turn's digest and size, in their order."""
-    conv_id = F.col("conv_id").cast("bigint").alias("conv_id")
-    given = turns.select(conv_id, "turn", whole_text("role"), whole_text("text"))
-    content = F.concat_ws(":", F.octet_length("role"), "role", "text")
-    digest = F.substring(F.sha2(content, 256), 1, 2 * DIGEST_BYTES)
-    size = F.lpad(F.hex(F.octet_length("text")), 2 * SIZE_BYTES, "0")
-    record = F.struct("turn", F.concat(digest, size).alias("hex")).alias("record")
-    records = given.select("conv_id", record)
-    if conversations is not None:
-        records = union_all([records, conversations.select(conv_id)])
-    in_order = F.sort_array(F.collect_list("record"))["hex"]
-    return (
-        records.where(F.col("conv_id").isNotNull())
-        .groupBy("conv_id")
-        .agg(F.count("record").alias("n_turns"), F.unhex(F.array_join(in_order, "")).alias("path"))
-    )
-
-
 def _in_order(paths: DataFrame, ranges: int) -> DataFrame:
     """The distinct paths with their `range` and `place`, which counts up by one within a range."""
-    distinct = paths.groupBy("path").agg(
-        F.count("*").alias("copies"), F.min("conv_id").alias("conv_id")
+    distinct = paths.groupBy("stretch", "path").agg(
+        F.count("*").alias("copies"),
+        F.min("conv_id").alias("conv_id"),
+        F.max("continues").alias("continues"),
     )
-    ordered = distinct.repartitionByRange(ranges, "path").sortWithinPartitions("path")
-    return ordered.withColumns(
-        {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return in_ranges(distinct, ranges, "stretch", "path")
+
+
+def _nodes(ordered: DataFrame, run_bytes: int, below: DataFrame | None = None) -> DataFrame:
+    """The trie of some ordered paths. `below` has, by `place`, the sums of what follows a path."""
+    paths = _with_previous(ordered if below is None else ordered.join(below, "place", "left"))
+    if below is None:
+        paths = paths.withColumns(dict.fromkeys(BELOW, F.lit(0)))
+    parts = paths.fillna(0, BELOW).mapInArrow(partial(node_parts, run_bytes), PARTS)
+    return _whole_nodes(stored(parts, "node-parts"))
+
+
+def _nodes_of_stretches(
+    ordered: DataFrame, placed: DataFrame, run_bytes: int, stretch_turns: int
+) -> DataFrame:
+    """The nodes where some conversations have several stretches, in a fixed number of steps."""
+    stretch, depth = F.col("stretch"), F.col("depth")
+    first, later = ordered.where(stretch == 0), ordered.where(stretch > 0)
+    leading = placed.where("continues").withColumn("stretch", stretch + 1)
+    origins = later.select("conv_id", "stretch", F.col("place").alias("first_place"))
+    origins = origins.join(leading, ["conv_id", "stretch"])
+    origins = stored(origins.select("first_place", "stretch", "smallest"), "origins")
+
+    tops = _nodes(later, run_bytes).where(depth == 1).join(origins, "first_place")
+    below = stored(_sums_below(leading, tops), "below")
+    parent = F.when(depth == 1, F.col("smallest")).otherwise(F.col("parent_conv_id"))
+    deep = _nodes(later, run_bytes, below).where(depth > 0).join(origins, "first_place")
+    deep = deep.withColumns({"depth": depth + stretch * stretch_turns, "parent_conv_id": parent})
+    return union_all([_nodes(first, run_bytes, below), deep.select(*_NODE)])
+
+
+def _sums_below(leading: DataFrame, tops: DataFrame) -> DataFrame:
+    """`BELOW` by `place`, from the paths that lead to each stretch and from its topmost nodes.
+
+    The smallest member of a top carries its sums, through all of its own earlier stretches.
+    """
+    carried = tops.select("conv_id", "stretch", "n_leaves", "saved_bytes")
+    onward = Window.partitionBy("conv_id").orderBy(F.desc("stretch"))
+    sums = leading.join(carried, ["conv_id", "stretch"], "left").select(
+        "place",
+        F.col("n_leaves").isNotNull().cast("int").alias("children_below"),
+        F.sum("n_leaves").over(onward).alias("leaves_below"),
+        F.sum("saved_bytes").over(onward).alias("saved_below"),
     )
+    return sums.groupBy("place").agg(*(F.sum(name).alias(name) for name in BELOW))
 
 
 def _with_previous(ordered: DataFrame) -> DataFrame:

@@ -25,12 +25,16 @@ PARTS = (
     "first_place bigint, last_place bigint"
 )
 
+# What hangs from the end of a path that is only a stretch of longer conversations.
+BELOW = ("children_below", "leaves_below", "saved_below")
+
 _TURN = np.dtype([("digest", f"V{DIGEST_BYTES}"), ("size", f">u{SIZE_BYTES}")])
 
 
 def node_parts(run_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`PARTS` for rows of `place`, `path`, `previous` path, `copies` and smallest `conv_id`.
 
+    A row also says whether a conversation `continues` beyond its path, and has the sums `BELOW`.
     Rows with consecutive places form a run. Any order is right; the sorted one gives fewest parts.
     """
     for batch in batches:
@@ -108,6 +112,12 @@ def _nodes_of(run: pa.RecordBatch) -> pa.RecordBatch:
     adds_leaf = lcps < before.lengths
     n_leaves = over_members(adds_leaf) + (begins_here & ~adds_leaf[first])
 
+    n_children = np.bincount(parents[begins_here & ~is_root], minlength=len(rows))
+    children_below, leaves_below, saved_below = (run[name].to_numpy() for name in BELOW)
+    n_children += (depths == paths.lengths[rows]) * children_below[rows]
+    n_leaves += over_members(leaves_below - run["continues"].to_numpy(zero_copy_only=False))
+    saved += over_members(saved_below)
+
     conv_ids = SparseTable(run["conv_id"].to_numpy()).minimum(first, last)
     prefixes = np.full(len(rows), None)
     for row, touches_edge in ((0, ~begins_here), (len(run) - 1, last == len(run) - 1)):
@@ -120,7 +130,7 @@ def _nodes_of(run: pa.RecordBatch) -> pa.RecordBatch:
             "conv_id": conv_ids,
             "parent_conv_id": pa.array(conv_ids[parents], mask=is_root),
             "n_convs": n_convs,
-            "n_children": np.bincount(parents[begins_here & ~is_root], minlength=len(rows)),
+            "n_children": n_children,
             "n_leaves": n_leaves,
             "saved_bytes": saved,
             "first_place": places[first],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.prefix_trie import RUN_BYTES, prefix_trie, with_end_digests
 from barlake.llm.sparse_table import SparseTable
+from barlake.llm.trie_paths import STRETCH_TURNS, conversation_paths
 from tests.compare import assert_rows
 from tests.llm.plain import trie_rows
 
@@ -22,11 +23,11 @@ def turn_table(spark, rows):
     return turns.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
 
 
-def build(spark, conversations, run_bytes=RUN_BYTES):
+def build(spark, conversations, run_bytes=RUN_BYTES, stretch_turns=STRETCH_TURNS):
     rows = [(n, i, *turn) for n, turns in conversations.items() for i, turn in enumerate(turns)]
     random.Random(0).shuffle(rows)
     listed = spark.createDataFrame(list(zip(conversations)), "conv_id bigint")
-    return prefix_trie(turn_table(spark, rows), listed, run_bytes)
+    return prefix_trie(turn_table(spark, rows), listed, run_bytes, stretch_turns)
 
 
 def node_rows(trie):
@@ -77,6 +78,30 @@ def test_the_members_of_a_node_lie_between_its_places(spark):
         assert inside == {n for n, turns in conversations.items() if turns[: node.depth] == prefix}
 
 
+@pytest.mark.parametrize(("stretch_turns", "run_bytes"), [(1, RUN_BYTES), (2, 1), (3, 700)])
+def test_the_trie_is_the_same_however_conversations_are_cut(spark, stretch_turns, run_bytes):
+    conversations = random_conversations(stretch_turns, 400)
+    trie = build(spark, conversations, run_bytes, stretch_turns)
+    assert_rows(node_rows(trie), trie_rows(conversations))
+    members = trie.members.collect()
+    for node in trie.nodes.collect():
+        prefix = conversations[node.conv_id][: node.depth]
+        inside = [m.conv_id for m in members if node.first_place <= m.place <= node.last_place]
+        expected = [n for n, turns in conversations.items() if turns[: node.depth] == prefix]
+        assert sorted(inside) == sorted(expected)
+
+
+def test_a_conversation_of_one_repeated_row_is_cut_into_bounded_paths(spark, no_broadcasts):
+    turns = spark.range(3000).selectExpr(
+        "IF(id % 3 = 0, -1, id) conv_id", "int(NULL) turn", "'user' role", "'hi' text"
+    )
+    paths = conversation_paths(turns, None, 300).where("conv_id = -1").sort("stretch").collect()
+    assert [len(row.path) // 20 for row in paths] == [300, 300, 300, 100]
+    assert [row.continues for row in paths] == [True, True, True, False]
+    assert {row.n_turns for row in paths} == {1000}
+    assert len({bytes(row.path[:20]) for row in paths}) == 4
+
+
 def test_nulls_repeats_and_long_texts(spark):
     long = "é" * 300_000
     rows = [(1, 5, "a", long), (1, None, None, None), (2, 0, "", ""), (2, 1, "a", long)]
