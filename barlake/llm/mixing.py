@@ -6,6 +6,7 @@ all documents. Targets and factors are tables, so a dimension may have any numbe
 """
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,18 @@ from pyspark.sql import functions as F
 
 from barlake.llm.frames import boxed, per_batch, stored, unboxed, whole_text
 from barlake.llm.topics import Terms, Topics, fit_topics
-from barlake.llm.words import as_bytes, chunks, hash_words
+from barlake.llm.wide_raking import (
+    LOG_FACTOR_LIMIT,
+    MAX_SWEEPS,
+    TOLERANCE,
+    Block,
+    Sweep,
+    WideCells,
+    by_wide_value,
+    has_stalled,
+    rake_narrow,
+)
+from barlake.llm.words import as_bytes, bounds_of, chunks, hash_words
 from barlake.operators.joins import spread_join
 from barlake.operators.profiles import key_profile
 from barlake.storage.scratch import Steps, fresh_path, materialize_observing, scratch_scope
@@ -29,6 +41,9 @@ DIMENSIONS = ("source", "lang", "topic")
 # Up to this many cells and targets are raked in memory, and more on Spark, with the same result.
 IN_MEMORY_ROWS = 200_000
 
+# A sweep is one scan while all dimensions but the widest have at most this many combinations.
+MAX_GROUPS = 200_000
+
 # Shares by dimension and value, each as a mapping or as a table of `value` and `share`. The value
 # None stands for all that are not named, and for null.
 Targets = Mapping[str, Mapping[str | None, float] | DataFrame]
@@ -37,12 +52,7 @@ Targets = Mapping[str, Mapping[str | None, float] | DataFrame]
 _REST = ""
 _NAMED = "="
 
-_MAX_SWEEPS = 1000
-_TOLERANCE = 1e-9
-_LOG_FACTOR_LIMIT = 50.0
-
-# Raking has stalled if so many sweeps leave over this part of the misplaced tokens misplaced.
-_STALL_SWEEPS, _STALL_SHARE = 5, 0.999
+_DIGITS = ("share", "digit")
 _NOTABLE_RESIDUAL = 1e-4
 
 
@@ -226,8 +236,13 @@ def _fit(
         {"rows": F.count("*"), "tokens": F.sum("n_tokens")},
     )
 
-    rake = _rake_in_memory if seen["rows"] + sum(sizes) <= in_memory_rows else _rake_on_spark
-    fitted = rake(pooled, list(tables), keep * (seen["tokens"] or 0))
+    budget, wide = keep * (seen["tokens"] or 0), sizes.index(max(sizes))
+    if seen["rows"] + sum(sizes) <= in_memory_rows:
+        fitted = _rake_in_memory(pooled, list(tables), budget, wide)
+    elif math.prod(sizes) // sizes[wide] <= MAX_GROUPS:
+        fitted = _rake_by_scans(pooled, list(tables), budget, wide)
+    else:
+        fitted = _rake_by_joins(pooled, list(tables), budget)
     factors, residuals = {}, {}
     for name, table, path in zip(targets, fitted, paths):
         sums = {"misplaced": _misplaced(), "budget": F.sum("quota")}
@@ -242,12 +257,6 @@ def _misplaced() -> Column:
     return F.sum(F.abs(F.col("sampled") - F.col("quota")))
 
 
-def _has_stalled(misplaced: list[float]) -> bool:
-    """Whether the tokens that each sweep so far found misplaced have stopped getting fewer."""
-    earlier = misplaced[:-_STALL_SWEEPS]
-    return bool(earlier) and misplaced[-1] > _STALL_SHARE * earlier[-1]
-
-
 def _share_table(
     spark: SparkSession, shares: Mapping[str | None, float] | DataFrame
 ) -> tuple[DataFrame, int]:
@@ -269,27 +278,106 @@ def _share_table(
     return table, seen["rows"]
 
 
-def _rake_in_memory(cells: DataFrame, tables: list[DataFrame], budget: float) -> list[DataFrame]:
+def _rake_in_memory(
+    cells: DataFrame, tables: list[DataFrame], budget: float, wide: int
+) -> list[DataFrame]:
     """Each share table with its values' `log_factor`, `quota` and the tokens `sampled`."""
     keys = cells.drop("n_tokens").columns
     pooled = cells.toArrow().sort_by([(key, "ascending") for key in keys])
     values = [table.toArrow().sort_by("key") for table in tables]
-    members = [pc.index_in(pooled[k], v["key"]).to_numpy() for k, v in zip(keys, values)]
+    members = np.array([pc.index_in(pooled[k], v["key"]).to_numpy() for k, v in zip(keys, values)])
     shares = [table["share"].to_numpy() for table in values]
-    log_factors, quotas, sampled = _rake(
-        pooled["n_tokens"].to_numpy().astype(float), members, shares, budget
-    )
-    fitted = []
-    for table, member, factors, quota in zip(values, members, log_factors, quotas):
-        sums = pa.array(np.bincount(member, sampled, len(factors)), pa.float64())
-        table = table.append_column("log_factor", pa.array(factors)).append_column("sampled", sums)
-        table = table.append_column("quota", pa.array(quota, pa.float64()))
-        fitted.append(cells.sparkSession.createDataFrame(table).coalesce(1))
-    return fitted
-
-
-def _rake_on_spark(cells: DataFrame, tables: list[DataFrame], budget: float) -> list[DataFrame]:
-    """Like `_rake_in_memory`, with joins and a sum by value for each dimension of each sweep."""
+    wanted = np.all([share[member] > 0 for share, member in zip(shares, members)], axis=0)
+    members, tokens = members[:, wanted], pooled["n_tokens"].to_numpy().astype(float)[wanted]
+
+    narrow = {number: values[number] for number in _after(wide, len(tables))}
+    groups, group_of = np.unique(members[list(narrow)], axis=1, return_inverse=True)
+    quotas = _quotas(shares[wide], np.bincount(members[wide], tokens, len(shares[wide])), budget)
+    block, supplies = Block(quotas, members[wide], group_of, tokens), np.bincount(group_of, tokens)
+    fitted, exponents = _fit_narrow(narrow, wide, groups, supplies, budget, block.sweep)
+    fitted[wide] = _with_fit(values[wide], *block.fitted(*exponents), quotas)
+    return [cells.sparkSession.createDataFrame(fitted[n]).coalesce(1) for n in sorted(fitted)]
+
+
+def _rake_by_scans(
+    cells: DataFrame, tables: list[DataFrame], budget: float, wide: int
+) -> list[DataFrame]:
+    """Like `_rake_in_memory`, with the cells and the wide dimension left on the executors."""
+    spark = cells.sparkSession
+    narrow = {n: tables[n].toArrow().sort_by("key") for n in _after(wide, len(tables))}
+    cells = cells.withColumnRenamed(f"key_{wide}", "key").withColumn("group", F.lit(0))
+    for number, table in narrow.items():
+        key = f"key_{number}"
+        digits = pa.table([table["key"], table["share"], np.arange(len(table))], [key, *_DIGITS])
+        wanted = stored(spark.createDataFrame(digits).where("share > 0").coalesce(1), "digits")
+        group = F.col("group") * len(table) + F.col("digit")
+        cells = spread_join(cells, wanted, key).withColumn("group", group).drop(key, *_DIGITS)
+    rows = stored(by_wide_value(cells).join(tables[wide].where("share > 0"), "key"), "wide-cells")
+    rows = rows.withColumn("quota", _quota(rows, budget))
+
+    sizes = list(map(len, narrow.values()))
+    groups = np.indices(sizes).reshape(len(sizes), math.prod(sizes))
+    sums = rows.select(F.inline("cells")).groupBy("group").sum("tokens").toArrow()
+    supplies = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), groups.shape[1])
+    scans = WideCells(rows)
+    fitted, exponents = _fit_narrow(narrow, wide, groups, supplies, budget, scans.sweep)
+
+    found = {number: spark.createDataFrame(table).coalesce(1) for number, table in fitted.items()}
+    factors = scans.fitted(*exponents).join(rows.select("key", "quota"), "key")
+    factors = tables[wide].join(factors, "key", "left").fillna(0.0)
+    log_factor = F.when(F.col("share") > 0, F.col("log_factor")).otherwise(-np.inf)
+    found[wide] = factors.withColumn("log_factor", log_factor)
+    return [found[number] for number in sorted(found)]
+
+
+def _after(wide: int, dimensions: int) -> list[int]:
+    """The other dimensions, in the order in which raking reaches them after the wide one."""
+    return [*range(wide + 1, dimensions), *range(wide)]
+
+
+def _fit_narrow(
+    narrow: dict[int, pa.Table],
+    wide: int,
+    groups: np.ndarray,
+    supplies: np.ndarray,
+    budget: float,
+    sweep: Callable[[np.ndarray], Sweep],
+) -> tuple[dict[int, pa.Table], tuple[np.ndarray, np.ndarray]]:
+    """The narrow share tables with their fit, and the groups' exponents for `Block.fitted`."""
+    edges = bounds_of(list(map(len, narrow.values())))
+    members, parts = groups + edges[:-1, None], list(map(slice, edges, edges[1:]))
+
+    def by_value(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(members.ravel(), np.tile(amounts, len(members)), edges[-1])
+
+    quotas = by_value(supplies).astype(float)
+    for table, part in zip(narrow.values(), parts):
+        quotas[part] = _quotas(table["share"].to_numpy(), quotas[part], budget)
+    before, after = rake_narrow(sweep, members, quotas)
+    # The final sweep ends with the last dimension, so that it wins a conflict.
+    follows = np.repeat([number > wide for number in narrow], np.diff(edges))
+    factors = np.where(follows, after, before)
+    exponents = before[members].sum(axis=0), factors[members].sum(axis=0)
+    sampled = by_value(sweep(exponents[1]).sampled)
+    fitted = {
+        number: _with_fit(table, factors[part], sampled[part], quotas[part])
+        for (number, table), part in zip(narrow.items(), parts)
+    }
+    return fitted, exponents
+
+
+def _with_fit(
+    values: pa.Table, log_factors: np.ndarray, sampled: np.ndarray, quotas: np.ndarray
+) -> pa.Table:
+    unfitted = np.where(values["share"].to_numpy() > 0, 0.0, -np.inf)
+    log_factors = np.where(quotas > 0, log_factors, unfitted)
+    for name, column in {"log_factor": log_factors, "sampled": sampled, "quota": quotas}.items():
+        values = values.append_column(name, pa.array(column, pa.float64()))
+    return values
+
+
+def _rake_by_joins(cells: DataFrame, tables: list[DataFrame], budget: float) -> list[DataFrame]:
+    """For several wide dimensions: plain sweeps, with joins and a sum by value for each of them."""
     start = F.when(F.col("share") > 0, 0.0).otherwise(-np.inf)
     tables = [table.withColumn("log_factor", start) for table in tables]
 
@@ -303,20 +391,20 @@ def _rake_on_spark(cells: DataFrame, tables: list[DataFrame], budget: float) ->
         supplies = stored(with_sampled(number).withColumnRenamed("sampled", "supply"), "supplies")
         tables[number] = supplies.withColumn("quota", _quota(supplies, budget)).drop("supply")
 
-    live, limit = F.col("quota") > 0, F.lit(_LOG_FACTOR_LIMIT)
+    live, limit = F.col("quota") > 0, F.lit(LOG_FACTOR_LIMIT)
     step = F.when(live, F.log(F.col("quota") / F.col("sampled"))).otherwise(0.0)
     clipped = F.greatest(-limit, F.least(limit, F.col("log_factor") + step))
     updated = F.when(live, clipped).otherwise(F.col("log_factor"))
     states = [Steps(cells.sparkSession, "sweep") for _ in tables]
     misplaced: list[float] = []
-    while len(misplaced) < _MAX_SWEEPS and not _has_stalled(misplaced):
+    while len(misplaced) < MAX_SWEEPS and not has_stalled(misplaced):
         moving = 0
         misplaced.append(0.0)
         for number, state in enumerate(states):
             seen = Observation()
             stepped = with_sampled(number).withColumn("log_factor", updated)
             stepped = stepped.observe(seen, _misplaced().alias("tokens"))
-            table, count = state.store(stepped, F.abs(step) >= _TOLERANCE)
+            table, count = state.store(stepped, F.abs(step) >= TOLERANCE)
             tables[number] = table.drop("sampled")
             moving += count
             misplaced[-1] += seen.get["tokens"]
@@ -343,33 +431,6 @@ def _shares(amounts: np.ndarray) -> np.ndarray:
     return amounts / (amounts.sum() or 1)
 
 
-def _rake(
-    tokens: np.ndarray, members: list[np.ndarray], shares: list[np.ndarray], budget: float
-) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """The log factors and quotas of each dimension's values, and each cell's expected tokens."""
-    log_factors = [np.where(share > 0, 0.0, -np.inf) for share in shares]
-
-    def sampled() -> np.ndarray:
-        exponent = sum(factors[member] for factors, member in zip(log_factors, members))
-        return tokens * np.exp(np.minimum(exponent, 0))
-
-    supplies = [np.bincount(m, sampled(), len(s)) for m, s in zip(members, shares)]
-    quotas = [_quotas(share, supply, budget) for share, supply in zip(shares, supplies)]
-    misplaced: list[float] = []
-    while len(misplaced) < _MAX_SWEEPS and not _has_stalled(misplaced):
-        worst = 0.0
-        misplaced.append(0.0)
-        for factors, member, quota in zip(log_factors, members, quotas):
-            live, drawn = quota > 0, np.bincount(member, sampled(), len(quota))
-            misplaced[-1] += np.abs(drawn - quota).sum()
-            step = np.log(quota[live] / drawn[live])
-            factors[live] = np.clip(factors[live] + step, -_LOG_FACTOR_LIMIT, _LOG_FACTOR_LIMIT)
-            worst = max(worst, np.abs(step).max(initial=0))
-        if worst < _TOLERANCE:
-            break
-    return log_factors, quotas, sampled()
-
-
 def _quotas(shares: np.ndarray, supplies: np.ndarray, budget: float) -> np.ndarray:
     """Split a budget by shares, giving no value more than it has."""
     short = supplies == 0

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.llm import mixing
 from barlake.llm.mixing import (
     IN_MEMORY_ROWS,
     attainable_targets,
@@ -13,6 +14,7 @@ from barlake.llm.mixing import (
     token_cells,
     with_tokens_and_topic,
 )
+from barlake.llm.wide_raking import Block, rake_narrow
 from tests.llm.corpus import documents, odd_rows, words_of
 
 TARGETS = {
@@ -93,6 +95,46 @@ def test_raking_on_spark_equals_raking_in_memory(spark):
         assert on_spark.attained[name] == pytest.approx(in_memory.attained[name])
 
 
+def test_raking_by_joins_gives_the_chances_of_raking_by_scans(corpus, monkeypatch):
+    cells = token_cells(corpus, ["source", "topic"])
+    targets = {name: TARGETS[name] for name in ("source", "topic")}
+
+    def chances():
+        mixture = fit_mixture(cells, targets, keep=0.1, in_memory_rows=0)
+        marked = mark_sample(cells.withColumn("doc_id", F.lit(0)), mixture)
+        return {(row.source, row.topic): row.probability for row in marked.collect()}
+
+    by_scans = chances()
+    monkeypatch.setattr(mixing, "MAX_GROUPS", 0)
+    assert chances() == pytest.approx(by_scans)
+
+
+@pytest.mark.parametrize("level", [-3.0, -0.5])
+def test_correlated_cells_regain_known_chances_in_few_sweeps(level):
+    """Each site has nearly all its tokens in one language. At the higher level many are capped."""
+    draw = np.random.default_rng(0)
+    sites, langs = np.indices((500, 4)).reshape(2, -1)
+    tokens = draw.lognormal(5, 1, len(sites)) * np.where(langs == sites % 4, 200, 1)
+    exponents = draw.normal(level, 0.5, 500)[sites] + np.linspace(-0.5, 0.5, 4)[langs]
+    expected = tokens * np.exp(np.minimum(exponents, 0))
+    block, sweeps = Block(np.bincount(sites, expected), sites, langs, tokens), []
+
+    def sweep(of_groups):
+        sweeps.append(of_groups)
+        return block.sweep(of_groups)
+
+    before, after = rake_narrow(sweep, np.arange(4)[None], np.bincount(langs, expected))
+    found = block.sampled(block.exponents(after, block.log_factors(before)))
+    assert found == pytest.approx(expected, rel=1e-5)
+    assert len(sweeps) < 40
+
+
+@pytest.mark.parametrize("in_memory_rows", [IN_MEMORY_ROWS, 0])
+def test_without_cells_nothing_is_off_target(corpus, in_memory_rows):
+    mixture = fit_mixture(token_cells(corpus.limit(0)), TARGETS, in_memory_rows=in_memory_rows)
+    assert mixture.residuals == dict.fromkeys(TARGETS, 0)
+
+
 def test_tokens_and_topics_of_odd_texts(spark):
     rows = [(1, "the apple a pearl apple"), (2, "APPLE"), *odd_rows()]
     docs = documents(spark, rows).withColumn("n_tokens", F.lit("x"))
