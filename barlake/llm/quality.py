@@ -19,6 +19,8 @@ from barlake.operators.joins import spread_join
 from barlake.storage.scratch import scratch_scope
 
 THRESHOLD = 0.3
+POOLING = 0.1
+SHRINKAGE = 0.05
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,15 @@ class QualityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The posterior probability of the good class."""
-        points = text_statistics(texts)
+        return self.scores_at(text_statistics(texts))
+
+    def scores_at(self, points: np.ndarray) -> pa.Array:
         log_odds = self.good.log_density(points) - self.bad.log_density(points)
         return pa.array(0.5 + 0.5 * np.tanh(log_odds / 2))
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.05
+    docs: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE
 ) -> QualityModel:
     """Learn from every document whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
@@ -56,19 +60,26 @@ def fit_quality_model(
     under its majority label; ties, nulls and other values teach nothing. One imagined row per class
     keeps the model defined on few labels, and without any every score is 0.5.
     """
-    usable = labels.where(F.col("quality").isin(0, 1))
-    votes = usable.groupBy("doc_id").agg(F.avg("quality").alias("vote"))
-    decided = votes.where("vote != 0.5").select("doc_id", (F.col("vote") > 0.5).alias("good"))
-    point = per_batch(_described, "array<double>", whole_text())
-    described = docs.select("doc_id", point.alias("point"))
     with scratch_scope():
-        points = stored(described, "statistics")
-        labelled = spread_join(points, decided, "doc_id", spread_by=["point"])
-        sums = labelled.mapInArrow(_moments, "cell bigint, total double")
-        totals = sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    size = len(STATISTICS) + 1
-    moments = np.bincount(totals["cell"].to_numpy(), totals["total"].to_numpy(), 2 * size * size)
-    return QualityModel(*_gaussians(moments.reshape(2, size, size), pooling, shrinkage))
+        return _fit(_stored_points(docs), labels, pooling, shrinkage)
+
+
+def fit_and_score(
+    docs: DataFrame,
+    labels: DataFrame,
+    threshold: float = THRESHOLD,
+    pooling: float = POOLING,
+    shrinkage: float = SHRINKAGE,
+) -> tuple[QualityModel, DataFrame]:
+    """`fit_quality_model`, and each row's `doc_id`, `score` and `predicted`, reading texts once.
+
+    The scores come from stored statistics, which last until the caller's `scratch_scope` ends.
+    """
+    points = _stored_points(docs)
+    model = _fit(points, labels, pooling, shrinkage)
+    score = per_batch(lambda lists: model.scores_at(_matrix(lists)), "double", F.col("point"))
+    scored = points.select("doc_id", score.alias("score"))
+    return model, scored.withColumn("predicted", _predicted(threshold))
 
 
 def quality_score(model: QualityModel) -> Column:
@@ -79,8 +90,7 @@ def quality_score(model: QualityModel) -> Column:
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Every row with its `score`, and `predicted`: 1 from the threshold on, else 0."""
     scored = boxed(docs, score=quality_score(model))
-    predicted = (F.col("score") >= threshold).cast("int")
-    return unboxed(scored, score=F.col("score"), predicted=predicted)
+    return unboxed(scored, score=F.col("score"), predicted=_predicted(threshold))
 
 
 def drop_low_quality(
@@ -90,6 +100,32 @@ def drop_low_quality(
     return docs.where(quality_score(model) >= threshold)
 
 
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int")
+
+
+def _stored_points(docs: DataFrame) -> DataFrame:
+    point = per_batch(_described, "array<double>", whole_text())
+    return stored(docs.select("doc_id", point.alias("point")), "statistics")
+
+
+def _fit(points: DataFrame, labels: DataFrame, pooling: float, shrinkage: float) -> QualityModel:
+    usable = labels.where(F.col("quality").isin(0, 1))
+    votes = usable.groupBy("doc_id").agg(F.avg("quality").alias("vote"))
+    decided = votes.where("vote != 0.5").select("doc_id", (F.col("vote") > 0.5).alias("good"))
+    with scratch_scope():
+        labelled = spread_join(points, decided, "doc_id", spread_by=["point"])
+        sums = labelled.mapInArrow(_moments, "cell bigint, total double")
+        totals = sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    size = len(STATISTICS) + 1
+    moments = np.bincount(totals["cell"].to_numpy(), totals["total"].to_numpy(), 2 * size * size)
+    return QualityModel(*_gaussians(moments.reshape(2, size, size), pooling, shrinkage))
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, len(STATISTICS))
+
+
 def _described(texts: pa.Array) -> pa.Array:
     points = text_statistics(texts)
     return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(STATISTICS), points.ravel())
@@ -100,8 +136,7 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = len(STATISTICS) + 1
     moments = np.zeros((2, size, size))
     for batch in batches:
-        points = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
-        points = np.column_stack([np.ones(len(batch)), points])
+        points = np.column_stack([np.ones(len(batch)), _matrix(batch["point"])])
         good = batch["good"].to_numpy(zero_copy_only=False)
         for total, rows in zip(moments, (points[~good], points[good])):
             total += rows.T @ rows

@@ -99,8 +99,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality, as learned from four fifths of the labels."""
     docs, held_out = _documents(spark, sf_dir), _in_fold(0, of=5)
-    model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
-    scored = quality.score_quality(docs, model)
+    _, scored = quality.fit_and_score(docs, read_table(spark, sf_dir, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

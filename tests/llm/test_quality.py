@@ -1,8 +1,9 @@
 import numpy as np
 import pyarrow as pa
 
-from barlake.llm.quality import fit_quality_model, score_quality
+from barlake.llm.quality import fit_and_score, fit_quality_model, score_quality
 from barlake.llm.text_statistics import text_statistics
+from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, text_of
 
 LABELS = "doc_id bigint, quality int"
@@ -59,3 +60,12 @@ def test_scores_equal_those_of_densities_computed_directly(spark):
         distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
         densities.append(len(rows) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
     assert np.allclose(model.scores(pa.array(texts)), densities[1] / sum(densities))
+
+
+def test_stored_statistics_score_as_the_texts_do(spark):
+    texts = [junk(n) if n % 2 else text_of(n, 40) for n in range(40)]
+    docs = documents(spark, [*enumerate(texts), *odd_rows()])
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(30)], LABELS)
+    model, scores = fit_and_score(docs, labels)
+    assert_rows(scores, score_quality(docs, model).select(*scores.columns))
+    assert np.allclose(model.good.whitening, fit_quality_model(docs, labels).good.whitening)
