@@ -75,6 +75,12 @@ def partition_names(spark: SparkSession, folder: str, by: str, keys: Iterable[st
     return [name for name in child_names(spark, folder) if name in wanted]
 
 
+def partition_keys(spark: SparkSession, folder: str, by: str) -> set[str]:
+    """The keys, as text, for which Spark or PyArrow has made a folder. Null is empty text."""
+    parts = (name.partition("=") for name in child_names(spark, folder))
+    return {"" if key == _NO_KEY else unquote(key) for column, _, key in parts if column == by}
+
+
 def set_aside(spark: SparkSession, folder: str, by: str, keys: Iterable[str]) -> str:
     """Move partitions into a new hidden folder, which readers skip, and return its path.
 

@@ -2,20 +2,24 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.functions.names import quoted
 from barlake.operators.joins import keep_keys
-from barlake.storage.files import exists
+from barlake.storage.files import exists, partition_keys
 from barlake.storage.partitioned import (
     Levels,
+    add_files,
     append_rows,
     levels,
     prepare_for_writing,
     read_folders,
     read_partitioned,
+    refuse_foreign_names,
     replace_partitions,
 )
 from barlake.storage.scratch import fresh_path, materialize_counting, scratch_scope
@@ -31,6 +35,16 @@ _NAMED_FOLDERS = 128
 _PARTITION = "_partition"
 
 
+class _Partition(NamedTuple):
+    """A partition's outermost key, and a hash of all its levels by which one condition finds it.
+
+    If two should share a hash, the other one is merely written again as it was.
+    """
+
+    folder: str
+    code: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A partitioned Parquet folder whose partition `by` follows from each row's key."""
@@ -50,6 +64,9 @@ class KeyedTable:
         changes twice equals applying them once, so does the merge, and it can simply be run again
         after a stop at any point. `news(stored, changes)` can narrow the changes to those that make
         a difference, so that partitions without any are not written.
+
+        Changes under an outermost key that the table lacks put no stored row at risk. They are
+        added first, as they are, and are neither combined nor staged.
         """
         spark = changes.sparkSession
         with scratch_scope():
@@ -60,13 +77,23 @@ class KeyedTable:
                 append_rows(changes, self.path, self.by)
                 return
             prepare_for_writing(spark, self.path, self.by)
-            stored = self._touched(changes)
+            refuse_foreign_names(spark, self.path, levels(self.by)[0])
+            named = self._named(changes)
+            if named is not None:
+                folders = partition_keys(spark, self.path, levels(self.by)[0])
+                held = [partition for partition in named if partition.folder in folders]
+                if len(held) < len(named):
+                    count -= add_files(changes.where(~self._is_in(held)), self.path, self.by)
+                    changes, named = changes.where(self._is_in(held)), held
+                if not count:
+                    return
+            stored = self._touched(self._listed(spark, named), changes, named)
             if news:
                 changes, remaining = self._stored(news(stored, changes))
                 if not remaining:
                     return
                 if remaining < count:
-                    stored = self._touched(changes, stored)
+                    stored = self._touched(stored, changes, self._named(changes))
             merged = combine(stored, changes)
             replace_partitions(merged.select(*self.schema.names), self.path, self.by)
 
@@ -75,31 +102,41 @@ class KeyedTable:
         path = fresh_path(changes.sparkSession, "changes")
         return materialize_counting(changes.select(*self.schema.names), path)
 
-    def _touched(self, changes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """The rows of the partitions that changes fall in, out of `stored` or the whole table.
-
-        A partition goes by a hash of all its levels, so that one condition prunes them all. If two
-        should share a hash, the other one is merely written again as it was.
-        """
-        spark, keys = changes.sparkSession, self._keys()
-        partitions = changes.select(keys[0], F.xxhash64(*keys).alias(_PARTITION)).distinct()
+    def _named(self, changes: DataFrame) -> list[_Partition] | None:
+        """The partitions that changes fall in, unless they are too many to name."""
+        partitions = changes.selectExpr(self._keys()[0], self._code()).distinct()
         named = partitions.limit(self.named_partitions + 1).toArrow()
-        complete = len(named) <= self.named_partitions
-        if stored is None:
-            folders = set(named[0].to_pylist())
-            if complete and len(folders) <= _NAMED_FOLDERS:
-                stored = read_folders(spark, self.path, self.schema, self.by, folders)
-            else:
-                stored = self.read(spark)
-        stored = stored.withColumn(_PARTITION, F.xxhash64(*keys))
-        if not complete:
-            return keep_keys(stored, partitions, _PARTITION).drop(_PARTITION)
-        hashes = ", ".join(map(str, named[_PARTITION].to_pylist()))
-        return stored.where(f"{_PARTITION} IN ({hashes})").drop(_PARTITION)
-
-    def _keys(self) -> list[Column]:
+        if len(named) > self.named_partitions:
+            return None
+        return list(map(_Partition, named[0].to_pylist(), named[1].to_pylist()))
+
+    def _listed(self, spark: SparkSession, named: list[_Partition] | None) -> DataFrame:
+        """The outermost folders of a few partitions, or else the whole table."""
+        folders = {partition.folder for partition in named or ()}
+        if 0 < len(folders) <= _NAMED_FOLDERS:
+            return read_folders(spark, self.path, self.schema, self.by, folders)
+        return self.read(spark)
+
+    def _touched(
+        self, stored: DataFrame, changes: DataFrame, named: list[_Partition] | None
+    ) -> DataFrame:
+        """The stored rows of the partitions that changes fall in."""
+        if named is not None:
+            return stored.where(self._is_in(named))
+        code = F.expr(self._code()).alias(_PARTITION)
+        coded = stored.select("*", code)
+        return keep_keys(coded, changes.select(code), _PARTITION).drop(_PARTITION)
+
+    def _is_in(self, partitions: list[_Partition]) -> Column:
+        codes = ", ".join(str(partition.code) for partition in partitions)
+        return F.expr(f"{self._code()} IN ({codes})") if partitions else F.lit(False)
+
+    def _code(self) -> str:
+        return f"xxhash64({', '.join(self._keys())})"
+
+    def _keys(self) -> list[str]:
         """Each level's key as text. Null and empty text share a folder, and so are one key."""
-        return [F.coalesce(F.col(level).cast("string"), F.lit("")) for level in levels(self.by)]
+        return [f"coalesce(string({quoted(level)}), '')" for level in levels(self.by)]
 
 
 def replacing(*key: str) -> Combine:

@@ -8,11 +8,10 @@ from barlake.functions.days import interval_start, iso_day
 from barlake.operators.joins import spread_join
 from barlake.operators.trades import closing_trades, intraday_bars, latest_closings, priced_trades
 from barlake.schemas import INTRADAY_BARS, LAST_TRADES, TICKS, TRADES
-from barlake.storage.files import child, exists
+from barlake.storage.files import child, partition_keys
 from barlake.storage.inventory import FILE_LISTING
 from barlake.storage.keyed import KeyedTable, replacing
-from barlake.storage.partitioned import partitioned_append, replace_partitions
-from barlake.storage.scratch import cached
+from barlake.storage.partitioned import partitioned_append, prepare_for_writing, replace_partitions
 from barlake.streaming.landing import Pace, landed_files, run_to_end, start_merging
 
 LOG_FILES = 16
@@ -37,20 +36,26 @@ def stream_intraday_bars(
 
     No watermark can promise that, and stream state that remembers every trade would grow for ever.
     Trades are instead logged in Parquet, in the checkpoint folder. Log and table are both divided
-    by the hour in which a bar starts, and a batch opens only the hours that it touches. A batch
-    that is run again logs copies, which count once. When an hour is reopened and has more than
-    `log_files` files to spare, they are merged and its copies dropped.
+    by the hour in which a bar starts. A batch reads back only the hours that it reopens, and builds
+    the bars of a new hour from its own trades. A batch that is run again logs copies, which count
+    once. When a reopened hour has more than `log_files` files to spare, they are merged and its
+    copies dropped.
     """
     trade_log, table = child(checkpoint, "trades"), _bar_table(target)
 
     def merge(arrived: DataFrame) -> None:
-        nothing_logged = not exists(arrived.sparkSession, trade_log)
+        # An hour whose files were being merged at a stop may lack its folder until this is done.
+        prepare_for_writing(arrived.sparkSession, trade_log, "hour")
+        logged = partition_keys(arrived.sparkSession, trade_log, "hour")
         start = interval_start(F.col("traded_at"), minutes)
         trades = arrived.withColumn("hour", _hour_of(start))
         if not partitioned_append(trades, trade_log, by="hour"):
             return
-        if not nothing_logged:
-            trades = _of_touched_bars(_reopened(trade_log, trades, log_files), arrived, start)
+        if hours := _hours_among(trades, logged):
+            is_reopened = F.array_contains(F.split(F.lit(",".join(hours)), ","), F.col("hour"))
+            earlier = _reopened(arrived.sparkSession, trade_log, hours, log_files)
+            earlier = _of_touched_bars(earlier, trades.where(is_reopened), start)
+            trades = trades.where(~is_reopened).unionByName(earlier.select(*trades.columns))
         bars = intraday_bars(trades, minutes).withColumn("hour", _hour_of(F.col("bar_start")))
         table.merge(bars, replacing("ticker", "bar_start"))
 
@@ -91,22 +96,24 @@ def read_last_trades(spark: SparkSession, target: str) -> DataFrame:
     return _last_trade_table(target).read(spark).drop("shard")
 
 
-def _reopened(trade_log: str, arrived: DataFrame, log_files: int) -> DataFrame:
-    """The logged trades of a batch's hours, tidied where need be. Others are not even listed."""
-    spark = arrived.sparkSession
+def _hours_among(trades: DataFrame, logged: set[str]) -> list[str]:
+    touched = trades.select("hour").distinct().collect() if logged else []
+    return [row.hour for row in touched if row.hour in logged]
 
-    def read(hours: DataFrame, source: str, schema: StructType) -> DataFrame | None:
-        folders = [child(trade_log, f"hour={row.hour}") for row in hours.collect()]
-        reader = spark.read.format(source).option("basePath", trade_log)
-        return reader.schema(_with_hour(schema)).load(folders) if folders else None
 
-    with cached(arrived.select("hour").distinct()) as touched:
-        spare = (F.count("*") - F.ceil(F.sum("length") / _LOG_FILE_BYTES)).alias("spare")
-        files = read(touched, "binaryFile", StructType.fromDDL(FILE_LISTING))
-        cluttered = files.groupBy("hour").agg(spare).where(F.col("spare") > log_files)
-        if (scattered := read(cluttered, "parquet", TRADES)) is not None:
-            replace_partitions(scattered.distinct(), trade_log, "hour")
-        return read(touched, "parquet", TRADES)
+def _reopened(spark: SparkSession, trade_log: str, hours: list[str], log_files: int) -> DataFrame:
+    """The logged trades of some hours, tidied where need be. No file of another is even listed."""
+
+    def read(hours: list[str], source: str, schema: StructType) -> DataFrame:
+        reader = spark.read.format(source).option("basePath", trade_log).schema(_with_hour(schema))
+        return reader.load([child(trade_log, f"hour={hour}") for hour in hours])
+
+    spare = (F.count("*") - F.ceil(F.sum("length") / _LOG_FILE_BYTES)).alias("spare")
+    files = read(hours, "binaryFile", StructType.fromDDL(FILE_LISTING))
+    if cluttered := files.groupBy("hour").agg(spare).where(F.col("spare") > log_files).collect():
+        scattered = read([row.hour for row in cluttered], "parquet", TRADES)
+        replace_partitions(scattered.distinct(), trade_log, "hour")
+    return read(hours, "parquet", TRADES)
 
 
 def _of_touched_bars(logged: DataFrame, arrived: DataFrame, start: Column) -> DataFrame:

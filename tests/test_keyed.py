@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from barlake.storage.keyed import NAMED_PARTITIONS, KeyedTable, replacing
 from tests.builders import data_files, table
 from tests.compare import assert_rows
+from tests.crashes import Killed, killed
 
 TICKERS = ("0050", "^BCD", "BCD=X", "BCD/W", "BCD U", "A*", "{A,B}", "%41", "")
 
@@ -49,3 +50,19 @@ def test_a_null_key_does_not_erase_its_folder(spark, folder, rows, no_broadcasts
     for change in ((1, 1, "", "Q1"), (2, 1, None, "Q1")):
         prices.merge(rows(change), replacing("id"))
     assert_rows(prices.read(spark).select("id"), [(1,), (2,)])
+
+
+def test_rows_of_new_folders_are_not_staged_and_a_stop_does_not_double_them(spark, folder, rows):
+    prices, combined = KeyedTable(folder("prices"), rows().schema, "ticker"), []
+
+    def combine(stored, changes):
+        combined.append(sorted(row.id for row in changes.collect()))
+        return replacing("id")(stored, changes)
+
+    prices.merge(rows((1, 1, "É/W", "Q1")), combine)
+    changes = [(1, 2, "É/W", "Q1"), (2, 2, "NEW", "Q1")]
+    with killed("after staging"), pytest.raises(Killed):
+        prices.merge(rows(*changes), combine)
+    prices.merge(rows(*changes), combine)
+    assert combined == [[1], [1, 2]]
+    assert_rows(prices.read(spark), changes)

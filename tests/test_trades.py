@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -22,7 +23,8 @@ from barlake.schemas import TICKS, TRADES
 from barlake.session import overridden
 from barlake.sources.tables import read_table
 from barlake.streaming import queries as streams
-from barlake.streaming.trades import stream_last_trade
+from barlake.streaming import trades as trade_streams
+from barlake.streaming.trades import stream_intraday_bars, stream_last_trade
 from tests.builders import plan_of, table
 from tests.compare import assert_rows, sql_rows
 
@@ -90,6 +92,23 @@ def test_last_trades_outlive_their_checkpoint(spark, folder):
     assert_rows(run("late", (3, 2, 12, 9.0), (4, 1, 16, 1.0)), [(2, 9.0, 5.0)])
 
 
+def test_only_reopened_hours_are_read_back_from_the_log(spark, folder):
+    def run(*trades):
+        rows = [
+            dict(trade_id=n, ticker="A", traded_at=datetime(2024, 5, 2, hour), price=float(n))
+            for n, hour in trades
+        ]
+        table(spark, TICKS, rows).write.mode("append").parquet(folder("landing"))
+        bars = stream_intraday_bars(spark, folder("landing"), folder("bars"), folder("checkpoint"))
+        return bars.select("open", "close", "trades")
+
+    run((1, 9), (2, 10))
+    with patch.object(trade_streams, "_reopened", wraps=trade_streams._reopened) as reopened:
+        bars = run((2, 10), (3, 10), (4, 11), (4, 11))
+    assert reopened.call_args.args[2] == ["2024-05-02_10"]
+    assert_rows(bars, [(1.0, 1.0, 1), (2.0, 3.0, 2), (4.0, 4.0, 1)])
+
+
 @pytest.mark.parametrize("rows_per_task", [2, 7, 100])
 def test_a_hot_group_is_cut_up_without_changing_any_window(spark, rows_per_task):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 2).when(F.col("id") % 5 > 0, F.col("id") % 90)
