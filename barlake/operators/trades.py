@@ -64,7 +64,7 @@ def first_trades(trades: DataFrame, *key: str) -> DataFrame:
 
 
 def closing_trades(ticks: DataFrame) -> DataFrame:
-    """The last priced trade of each ticker and day, with `day_high` and `day_low`; nothing sorts."""
+    """The last priced trade of each ticker and day, with `day_high` and `day_low`."""
     return (
         priced_trades(ticks)
         .withColumn("place", place_in_day())
