@@ -1,13 +1,15 @@
 """Merge the small files that appends leave in a lake's folders."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.operators.joins import keep_keys, spread_join
-from barlake.storage.inventory import lake_files
-from barlake.storage.partitioned import SLICE, replace_partitions
+from barlake.storage.files import mounted_path
+from barlake.storage.inventory import lake_files, rows_in
+from barlake.storage.partitioned import SLICE, batched_scans, read_partitioned, replace_partitions
 from barlake.storage.scratch import fresh_path, materialize_observing, scratch_scope
 
 FILE_BYTES = 256 * 2**20
@@ -21,13 +23,48 @@ def merge_small_files(
     A symbol needs a file per `file_bytes` that it has. Only symbols with `spare_files` more than
     that are read and written. `optional` is as in `replace_partitions`.
     """
-    spark = rows.sparkSession
+
+    def read(symbols: DataFrame) -> DataFrame:
+        return keep_keys(rows, symbols, "ticker") if spare_files else rows
+
+    files = lake_files(rows.sparkSession, path)
+    return _merge(files, read, path, file_bytes, spare_files, optional)
+
+
+def merge_stored_rows(
+    spark: SparkSession, path: str, schema: StructType, file_bytes: int, spare_files: int
+) -> int:
+    """`merge_small_files` for a prepared lake whose rows all stay as they are.
+
+    On a mounted file system tasks read them through PyArrow, which opens small files much faster.
+    """
+    if mounted_path(spark, path) is None:
+        rows = read_partitioned(spark, path, schema)
+        return merge_small_files(rows, path, file_bytes, spare_files)
+    files = lake_files(spark, path)
+
+    def read(symbols: DataFrame) -> DataFrame:
+        return rows_in(keep_keys(files, symbols, "ticker"), schema)
+
+    return _merge(files, read, path, file_bytes, spare_files)
+
+
+def _merge(
+    files: DataFrame,
+    read: Callable[[DataFrame], DataFrame],
+    path: str,
+    file_bytes: int,
+    spare_files: int,
+    optional: Sequence[str] = (),
+) -> int:
+    """Find the symbols that have too many `files`, and rewrite the rows that `read` gives them."""
+    spark = files.sparkSession
     needed = F.least(F.count("*"), F.ceil(F.sum("length") / file_bytes))
-    sizes = lake_files(spark, path).groupBy("ticker").agg(
+    sizes = files.groupBy("ticker").agg(
         needed.alias("slices"), (F.count("*") - needed).alias("spare")
     )
     is_large = F.col("slices") > 1
-    with scratch_scope():
+    with scratch_scope(), batched_scans(spark):
         bloated, counted = materialize_observing(
             sizes.where(F.col("spare") >= spare_files).drop("spare"),
             fresh_path(spark, "bloated"),
@@ -35,9 +72,7 @@ def merge_small_files(
         )
         if not counted["symbols"]:
             return 0
-        if spare_files:
-            rows = keep_keys(rows, bloated, "ticker")
-        dealt = F.lit(0)
+        rows, dealt = read(bloated), F.lit(0)
         if counted["large"]:
             dealt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("slices", F.lit(1)))
             rows = spread_join(rows, bloated.where(is_large), "ticker", "left", spread_by=["date"])

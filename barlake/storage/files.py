@@ -5,7 +5,7 @@ They go through Hadoop's file system, so they work wherever Spark can read and w
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -41,6 +41,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """A path as the operating system knows it, or None if it lies in a store such as S3 or HDFS."""
+    system, location = _locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -70,11 +77,17 @@ def foreign_partitions(spark: SparkSession, folder: str, by: str) -> list[str]:
 
 def partition_names(spark: SparkSession, folder: str, by: str, keys: Iterable[str]) -> list[str]:
     """The names of the partition folders that exist for these keys."""
-    escapes = _escapes(spark)
-    wanted = {f"{by}={key.translate(escapes) if key else _NO_KEY}" for key in keys}
+    folder_of = partition_namer(spark)
+    wanted = {folder_of(by, key) for key in keys}
     return [name for name in child_names(spark, folder) if name in wanted]
 
 
+def partition_namer(spark: SparkSession) -> Callable[[str, str | None], str]:
+    """Gives Spark's name for the folder of a column and a key. It can be sent to tasks."""
+    escapes = _escapes(spark)
+    return lambda by, key: f"{by.translate(escapes)}={key.translate(escapes) if key else _NO_KEY}"
+
+
 def partition_keys(spark: SparkSession, folder: str, by: str) -> set[str]:
     """The keys, as text, for which Spark or PyArrow has made a folder. Null is empty text."""
     parts = (name.partition("=") for name in child_names(spark, folder))

@@ -62,10 +62,15 @@ def volume_types(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(classify, f"{files.schema.toDDL()}, floating boolean, refiled boolean")
 
 
-def bars_in(files: DataFrame) -> DataFrame:
-    """The bars in files that `volume_types` lists, each read by its own schema in a task."""
+def rows_in(files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in listed files, each read by its own schema in a task and given in this one."""
     spark = files.sparkSession
-    read = partial(parquet_files.read_rows, to_arrow_schema(_EITHER_VOLUME), object_stores(spark))
-    rows = files.repartition(shuffle_partitions(spark), "path").mapInArrow(read, _EITHER_VOLUME)
+    read = partial(parquet_files.read_rows, to_arrow_schema(schema), object_stores(spark))
+    return files.repartition(shuffle_partitions(spark), "path").mapInArrow(read, schema)
+
+
+def bars_in(files: DataFrame) -> DataFrame:
+    """The bars in files that `volume_types` lists, whichever type their volume has."""
+    rows = rows_in(files, _EITHER_VOLUME)
     whole = conform_value("volume", F.col("floating_volume"), DoubleType())
     return rows.withColumn("volume", F.coalesce("volume", whole)).select(*REFILED_BARS.names)

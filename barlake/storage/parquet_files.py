@@ -33,7 +33,7 @@ def read_rows(
             for rows in file.iter_batches(use_threads=False):
                 found = dict(zip(map(str.lower, rows.schema.names), rows.columns))
                 found["ticker"] = pa.repeat(listed["ticker"], len(rows))
-                if listed["floating"]:
+                if listed.get("floating"):
                     found["floating_volume"] = found.pop("volume")
                 columns = [found.get(field.name, pa.nulls(len(rows))) for field in layout]
                 yield pa.record_batch(columns, names=layout.names).cast(layout)

@@ -11,18 +11,26 @@ import logging
 import secrets
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
+from functools import partial
+from pathlib import Path
 
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.session import overridden, task_slots
+from barlake.session import overridden, shuffle_partitions, task_slots
+from barlake.storage import mounted
 from barlake.storage.files import (
     NestedFolder,
+    OwnFolder,
     child,
     child_names,
     exists,
     foreign_partitions,
+    hadoop_settings,
+    mounted_path,
+    partition_namer,
     partition_names,
     set_aside,
     touch,
@@ -31,6 +39,9 @@ from barlake.storage.scratch import materialize_observing
 
 log = logging.getLogger(__name__)
 
+# Tasks carry that module's code with them, so executors need not have this package installed.
+register_pickle_by_value(mounted)
+
 # Rows to be replaced may carry this column. Each of a partition's slices then becomes one file.
 SLICE = "file_slice"
 
@@ -40,12 +51,20 @@ Levels = str | tuple[str, ...]
 # Where a refreshed lake keeps what follows from its rows, which other writers would leave stale.
 REFRESH_STATE = "_refresh"
 
+_ADDING = "_adding"
 _STAGED = "_staged"
 _ROWS = "rows"
 _EMPTIED = "emptied"
 _READY = "ready"
 _APPLIED = "applied"
 _STREAM_LOG = "_spark_metadata"
+_SUCCESS = "_SUCCESS"
+
+# Hadoop's plain local file system, which makes no checksum file beside each file.
+_WITHOUT_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class UnfitFolder(ValueError):
@@ -78,6 +97,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return overridden(spark, {setting: task_slots(spark)})
 
 
+def batched_scans(spark: SparkSession) -> AbstractContextManager:
+    """Give a task hundreds of small files to read, where Spark would count each as 4 MB."""
+    return overridden(spark, {"spark.sql.files.openCostInBytes": "512k"})
+
+
 def partitioned_append(
     rows: DataFrame, path: str, by: Levels = "ticker", *, few_partitions: bool = False
 ) -> int:
@@ -99,6 +123,8 @@ def append_rows(rows: DataFrame, path: str, by: Levels, *, few_partitions: bool
 
 def add_files(rows: DataFrame, path: str, by: Levels, *, few_partitions: bool = False) -> int:
     """The write of an append alone, for a caller that has prepared the folder."""
+    if not few_partitions and _suits_mounted_write(rows, path, by):
+        return _add_mounted_files(clustered(rows, by), path, levels(by))
     written = Observation()
     rows = rows if few_partitions else clustered(rows, by)
     with parallel_writes(rows.sparkSession):
@@ -223,6 +249,45 @@ def refuse_foreign_names(spark: SparkSession, path: str, by: str = "ticker") ->
         )
 
 
+def _suits_mounted_write(rows: DataFrame, path: str, by: Levels) -> bool:
+    """Whether plain rows go to symbols' folders on a mount, and no setting needs Spark's writer."""
+    spark, types = rows.sparkSession, dict(rows.dtypes)
+    return (
+        levels(by)[0] == "ticker"
+        and all(types.pop(level, None) == "string" for level in levels(by))
+        and set() < set(types.values()) <= mounted.TYPES
+        and mounted_path(spark, path) is not None
+        and _codec(spark) in mounted.CODECS
+        and int(spark.conf.get("spark.sql.files.maxRecordsPerFile")) <= 0
+        and not hadoop_settings(spark).getValByRegex(r"^parquet\.")
+    )
+
+
+def _codec(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.parquet.compression.codec").lower()
+
+
+def _add_mounted_files(rows: DataFrame, path: str, keys: list[str]) -> int:
+    """Write all files out of the readers' sight, and only then move them into their partitions."""
+    spark = rows.sparkSession
+    stage = OwnFolder(spark, path, _ADDING)
+    hidden, target = mounted_path(spark, stage.path), mounted_path(spark, path)
+    write = partial(mounted.write_files, hidden, keys, partition_namer(spark), _codec(spark))
+    try:
+        with parallel_writes(spark):
+            files, counted = materialize_observing(
+                rows.sortWithinPartitions(*keys).mapInArrow(write, mounted.WRITTEN),
+                child(stage.path, "files"),
+                {_ROWS: F.sum("rows")},
+            )
+        files.foreachPartition(partial(mounted.move_files, target))
+    finally:
+        stage.remove()
+    Path(target, _SUCCESS).touch()
+    spark.catalog.refreshByPath(path)
+    return counted[_ROWS] or 0
+
+
 def _unapplied(spark: SparkSession, path: str) -> list[str]:
     stages = (child(path, _STAGED, name) for name in child_names(spark, child(path, _STAGED)))
     return [
@@ -235,12 +300,13 @@ def _unapplied(spark: SparkSession, path: str) -> list[str]:
 def _apply(staged: DataFrame, stage: str, path: str, by: Levels) -> None:
     spark = staged.sparkSession
     if SLICE in staged.columns:
-        staged = staged.repartition(*levels(by), SLICE).drop(SLICE)
+        # Merged by their bytes, the tasks come out just over one per core, and the last run alone.
+        staged = staged.repartition(shuffle_partitions(spark), *levels(by), SLICE).drop(SLICE)
     else:
         staged = clustered(staged, by)
     with parallel_writes(spark):
         writer = _writer(staged, by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(path)
+        writer.options(**_WITHOUT_SIDE_FILES).mode("overwrite").parquet(path)
     if exists(spark, child(stage, _EMPTIED)):
         keys = (key for (key,) in spark.read.parquet(child(stage, _EMPTIED)).toLocalIterator())
         if exists(spark, kept := set_aside(spark, path, levels(by)[0], keys)):

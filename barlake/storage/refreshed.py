@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from barlake.operators.versions import changed_bars, newest_bars
 from barlake.schemas import LANDED_BARS, LOADED_BARS
-from barlake.storage.compaction import FILE_BYTES, merge_small_files
+from barlake.storage.compaction import FILE_BYTES, merge_stored_rows
 from barlake.storage.files import child, child_names, exists, rename, touch
 from barlake.storage.partitioned import (
     REFRESH_STATE,
@@ -144,8 +144,8 @@ class RefreshedLake:
     def merge_files(self, spark: SparkSession) -> int:
         """Merge the files of the symbols that have too many, and return the rows written."""
         finish_replacements(spark, self.path)
-        rows = read_partitioned(spark, self.path, _HISTORY)
-        return merge_small_files(rows, self.path, self.upkeep.file_bytes, self.upkeep.spare_files)
+        limits = self.upkeep.file_bytes, self.upkeep.spare_files
+        return merge_stored_rows(spark, self.path, _HISTORY, *limits)
 
     @property
     def _bars(self) -> str:
